@@ -1,0 +1,12 @@
+"""Choosing between a broadcast and a shuffle for the small side of a join."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a few numbers take well under 100 bytes each in a hash table.
+MAX_BROADCAST_ROWS = 500_000
+
+
+def as_lookup(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark a counted table of fixed-width rows for a broadcast if it is small, else for a merge join."""
+    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows.hint("merge")
