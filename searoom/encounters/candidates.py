@@ -47,9 +47,17 @@ def _closeness() -> list[Column | str]:
 def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataFrame:
     """The candidates with the density of the pairs, and the duration of the candidates, around each.
 
-    One shuffle by vessel pair and block of time serves the two sliding frames and the choice of
-    each minute's closest pair between them.
+    Pairs are first reduced to one row per second, which bounds the frames. One more shuffle, by
+    vessel pair and block of time, then serves both frames and the choice of candidates between them.
     """
+    key = [*CANDIDATE_KEY, "collision_ts"]
+    closest = F.min_by(F.struct(*(name for name in CANDIDATE_COLUMNS if name not in key)), F.struct(*_closeness()))
+    seconds = _with_minute(pairs).groupBy(key[::-1]).agg(
+        closest.alias("closest"),
+        F.count("*").alias("n_pairs"),
+        F.min("distance_m").alias("nearest_m"),
+        F.max("distance_m").alias("farthest_m"),
+    )
     # Context comes in whole minutes, or a block could choose another candidate than its neighbour.
     context = math.ceil(max(windows.density_seconds, windows.duration_seconds) / MINUTE) * MINUTE
     in_order = Window.partitionBy(*VESSEL_PAIR, "block").orderBy("second")
@@ -57,9 +65,9 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
     candidates_around = in_order.rangeBetween(-windows.duration_seconds, windows.duration_seconds)
     closest_first = Window.partitionBy(*VESSEL_PAIR, "block", "collision_minute").orderBy(*_closeness())
     density = {
-        "raw_close_event_count": F.count("*").over(pairs_around),
-        "raw_min_distance_m": F.min("distance_m").over(pairs_around),
-        "raw_max_distance_m": F.max("distance_m").over(pairs_around),
+        "raw_close_event_count": F.sum("n_pairs").over(pairs_around),
+        "raw_min_distance_m": F.min("nearest_m").over(pairs_around),
+        "raw_max_distance_m": F.max("farthest_m").over(pairs_around),
     }
     duration = {
         "close_event_count": F.count("*").over(candidates_around),
@@ -67,7 +75,7 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
         "last_close_ts": F.max("collision_ts").over(candidates_around),
     }
     return (
-        in_blocks(_with_minute(pairs), "collision_ts", _BLOCK_SECONDS, context, context)
+        in_blocks(seconds.select("*", "closest.*"), "collision_ts", _BLOCK_SECONDS, context, context)
         .withColumn("second", F.unix_seconds("collision_ts"))
         .withColumns(density)
         .withColumn("place", F.row_number().over(closest_first))

@@ -48,15 +48,15 @@ _MOMENT = ["mmsi", "collision_ts"]
 
 
 def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Speed and movement around each distinct `mmsi` and `collision_ts` of materialized candidates.
+    """Two rows per candidate, with the speed and the movement of each of its vessels around it.
 
-    A report at that very second is neither before nor after. Movement is the diagonal of the box
-    around the positions, not the length of the path.
+    A report at the candidate's very second is neither before nor after. Movement is the diagonal of
+    the box around the positions, not the length of the path.
     """
     windows = settings.windows
     reach = max(windows.speed_seconds, windows.movement_seconds)
     seconds = Span("collision_ts", reach, reach).join_seconds(
-        per_vessel(candidates).select(_MOMENT).distinct(),
+        per_vessel(candidates).select(*CANDIDATE_KEY, *_MOMENT),
         reports.where(is_moving(settings.speeds)),
         F.count("*").alias("n_reports"),
         F.sum("sog").alias("sog_sum"),
@@ -77,7 +77,7 @@ def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAU
 
     south, west, north, east = (F.when(around, F.col(side)) for side in ("south", "west", "north", "east"))
     ratio = F.when(mean_sog(before) > settings.aftermath.ratio_floor_knots, mean_sog(after) / mean_sog(before))
-    return seconds.groupBy(_MOMENT).agg(
+    return seconds.groupBy(*CANDIDATE_KEY, *_MOMENT).agg(
         points(before).alias("points_before_10m"),
         points(after).alias("points_after_10m"),
         F.round(mean_sog(before), SPEED_DECIMALS).alias("avg_sog_before_10m"),
@@ -90,20 +90,16 @@ def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAU
     )
 
 
-def motion_per_vessel(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Two rows per candidate, one with the `motion` of each of its vessels."""
-    moments = materialize(candidates.select(*CANDIDATE_KEY, "collision_ts"))
-    return per_vessel(moments).join(motion(moments, reports, settings), _MOMENT)
-
-
 def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
-    rows = materialize(with_contact(pairs, settings.windows))
-    measured = motion(rows, reports, settings)
-    for side in (1, 2):
-        names = {source: f"vessel_{side}_{name}" for name, source in _VESSEL_FEATURES.items()}
-        rows = rows.join(measured.withColumnsRenamed(names | {"mmsi": f"mmsi_{side}"}), [f"mmsi_{side}", "collision_ts"])
-    return rows.select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
+    candidates = materialize(with_contact(pairs, settings.windows))
+    side_by_side = (
+        F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(source))).alias(f"vessel_{side}_{name}")
+        for side in (1, 2)
+        for name, source in _VESSEL_FEATURES.items()
+    )
+    vessels = motion(candidates, reports, settings).groupBy(CANDIDATE_KEY).agg(*side_by_side)
+    return candidates.join(vessels, CANDIDATE_KEY).select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
 
 
 def disappears(limits: Aftermath, prefix: str = "") -> Column:
@@ -118,7 +114,7 @@ def explain_disappearances(candidates: DataFrame, feed: DataFrame, settings: Set
     Its `fate` is 'stopped' if it reported lying still, 'garbled' if it sent only unusable reports,
     and 'silent' if it sent nothing.
     """
-    vanished = motion_per_vessel(candidates, feed, settings).where(disappears(settings.aftermath))
+    vanished = motion(candidates, feed, settings).where(disappears(settings.aftermath))
     vanished = materialize(vanished.select(*CANDIDATE_KEY, *_MOMENT))
     moments = vanished.select(_MOMENT).distinct()
     heard = (

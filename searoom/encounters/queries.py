@@ -151,7 +151,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _motion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evidence.motion_per_vessel(encounter_candidates(spark, data_dir), read_moving(spark, data_dir))
+    return evidence.motion(encounter_candidates(spark, data_dir), read_moving(spark, data_dir))
 
 
 def _features(spark: SparkSession, data_dir: str) -> DataFrame:

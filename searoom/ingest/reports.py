@@ -44,7 +44,7 @@ def in_region(region: Region) -> Column:
 
 
 def _in_band(latitude: Column, region: Region) -> Column:
-    reach = latitude_reach(F.lit(region.radius_m))
+    reach = latitude_reach(region.radius_m)
     return latitude.between(region.latitude - reach, region.latitude + reach)
 
 

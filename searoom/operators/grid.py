@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from searoom.functions.geo import METRES_PER_DEGREE
 
-CELL = ["cell_ring", "cell_sector"]
+# A cell is one number, ring above sector, because Spark sorts a single number far faster than two.
+# With cells of at least the minimum size, it fits in CELL_BITS.
+MIN_CELL_M = 20.0
+CELL_BITS = 41
+_SECTOR_BITS = 21
 
 
-def latitude_reach(radius_m: Column) -> Column:
+def latitude_reach(radius_m: Column | float) -> Column | float:
     """Half the height of a circle in degrees, plus a millimetre against floating-point error."""
     return (radius_m + 0.001) / METRES_PER_DEGREE
 
@@ -32,37 +36,42 @@ class Grid:
     cell_m: float
 
     def place(self, points: DataFrame, latitude: Column, longitude: Column) -> DataFrame:
-        """Add each point's home cell."""
+        """Add each point's home `cell`."""
         ring = self._ring(latitude)
         sectors = self._sectors(ring)
-        return points.withColumns({"cell_ring": ring, "cell_sector": F.pmod(_sector(longitude, sectors), sectors)})
+        return points.withColumn("cell", _cell(ring, _sector(longitude, sectors), sectors))
 
     def cover(self, circles: DataFrame, latitude: Column, longitude: Column, radius_m: Column) -> DataFrame:
-        """Repeat each circle once for every cell that it may reach, and add its `longitude_reach`."""
+        """Repeat each circle once for every `cell` that it may reach, and add its `longitude_reach`."""
         height, width = latitude_reach(radius_m), F.col("longitude_reach")
         south, north = F.greatest(latitude - height, F.lit(-90.0)), F.least(latitude + height, F.lit(90.0))
-        sectors = self._sectors(F.col("cell_ring"))
+        ring = F.col("ring")
+        sectors = self._sectors(ring)
         west = _sector(longitude - width, sectors)
         east = F.least(_sector(longitude + width, sectors), west + sectors - 1)
         return (
             circles.withColumn("longitude_reach", longitude_reach(latitude, radius_m))
-            .withColumn("cell_ring", F.explode(F.sequence(self._ring(south), self._ring(north))))
-            .withColumn("cell_sector", F.explode(F.sequence(west, east)))
-            .withColumn("cell_sector", F.pmod("cell_sector", sectors))
+            .withColumn("ring", F.explode(F.sequence(self._ring(south), self._ring(north))))
+            .withColumn("sector", F.explode(F.sequence(west, east)))
+            .select(*circles.columns, "longitude_reach", _cell(ring, F.col("sector"), sectors).alias("cell"))
         )
 
     @property
     def _degrees(self) -> float:
-        return self.cell_m / METRES_PER_DEGREE
+        return max(self.cell_m, MIN_CELL_M) / METRES_PER_DEGREE
 
     def _ring(self, latitude: Column) -> Column:
-        return F.floor(latitude / self._degrees)
+        return F.floor((latitude + 90) / self._degrees)
 
     def _sectors(self, ring: Column) -> Column:
         # A parabola stands in for the cosine: plain arithmetic gives the same count on every machine.
-        poleward = (ring + 0.5) * (self._degrees / 90)
+        poleward = (ring + 0.5) * (self._degrees / 90) - 1
         return F.greatest(F.floor((1 - poleward * poleward) * (360 / self._degrees)), F.lit(1))
 
 
 def _sector(longitude: Column, sectors: Column) -> Column:
     return F.floor((longitude + 180) / 360 * sectors)
+
+
+def _cell(ring: Column, sector: Column, sectors: Column) -> Column:
+    return F.shiftleft(ring, _SECTOR_BITS) + F.pmod(sector, sectors)

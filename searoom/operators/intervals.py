@@ -36,7 +36,7 @@ class Span:
 
         An event then meets at most one row per second of its span, however much the vessel sends.
         """
-        return self.join(events, self.prune(events, reports).groupBy(*self.keys, "ts").agg(*summaries))
+        return self.join(events, reports.groupBy(*self.keys, "ts").agg(*summaries))
 
     def prune(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """Drop the reports in slots that no event touches."""

@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import seconds_between, slots_touched, time_slot
 from searoom.functions.columns import all_of, difference
 from searoom.functions.geo import haversine_m, signed_angle
-from searoom.operators.grid import CELL, Grid, latitude_reach
-from searoom.operators.lookup import as_lookup
+from searoom.operators.grid import CELL_BITS, Grid, latitude_reach
 from searoom.sources.workspace import materialize
 
 # The side of a cell as a multiple of the limit searched. Larger cells copy fewer rows but compare more.
-CELL_FACTOR = 4
+CELL_FACTOR = 6
 # A cell with more rows than this is dealt out to several join keys.
-ROWS_PER_SHARD = 1000
-CIRCLE_GRID = Grid(cell_m=10_000.0)
-
-_SPACE_TIME_CELL = ["cell_slot", *CELL]
+ROWS_PER_SHARD = 2000
+# Rows of a few numbers take under 100 bytes each in a hash table.
+MAX_BROADCAST_ROWS = 500_000
+AREA_GRID = Grid(cell_m=10_000.0)
 
 
 def join_nearby(
@@ -27,29 +26,29 @@ def join_nearby(
     Both need `ts`, `latitude` and `longitude`. Their columns come back ending in `_1` and `_2`, as
     `conditions` see them, with `time_diff_seconds` and `distance_m` added.
 
-    Rows of `first` go to their cell of space and time, and rows of `second` to the three or four
-    cells within their reach. A batch `first` is also read to find crowded cells, so materialize it
-    if it is costly to compute.
+    Rows of `first` go to their cell of space and time, and rows of `second` to the cells within
+    their reach, 2.4 on average. A batch `first` is also read to find crowded cells, so materialize
+    it if it is costly to compute.
     """
     grid, slot = Grid(CELL_FACTOR * radius_m), max(1, CELL_FACTOR * max_seconds)
     homes = grid.place(_suffixed(first, 1), F.col("latitude_1"), F.col("longitude_1"))
-    homes = homes.withColumn("cell_slot", time_slot("ts_1", slot))
+    homes = _in_slot(homes, time_slot("ts_1", slot))
     visitors = grid.cover(_suffixed(second, 2), F.col("latitude_2"), F.col("longitude_2"), F.lit(radius_m))
-    visitors = visitors.withColumn("cell_slot", F.explode(slots_touched("ts_2", max_seconds, max_seconds, slot)))
-    joined = homes.join(visitors, _SPACE_TIME_CELL) if first.isStreaming else _join_in_shards(homes, visitors)
+    visitors = _in_slot(visitors, F.explode(slots_touched("ts_2", max_seconds, max_seconds, slot)))
+    joined = homes.join(visitors, "cell") if first.isStreaming else _join_in_shards(homes, visitors)
 
     seconds = F.abs(seconds_between("ts_1", "ts_2"))
     metres = haversine_m("latitude_1", "longitude_1", "latitude_2", "longitude_2")
     cheapest_first = [
-        difference("latitude") <= latitude_reach(F.lit(radius_m)),
         seconds <= max_seconds,
+        difference("latitude") <= latitude_reach(radius_m),
         F.abs(signed_angle("longitude_1", "longitude_2")) <= F.col("longitude_reach"),
         *conditions,
         metres <= radius_m,
     ]
     return (
         joined.where(all_of(cheapest_first))
-        .drop(*_SPACE_TIME_CELL, "longitude_reach")
+        .drop("cell", "longitude_reach")
         .withColumns({"time_diff_seconds": seconds, "distance_m": metres})
     )
 
@@ -63,26 +62,37 @@ def _suffixed(rows: DataFrame, side: int) -> DataFrame:
     return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
 
 
+def _in_slot(rows: DataFrame, slot: Column) -> DataFrame:
+    """Put a time slot in the free bits of `cell`. Slots millions apart share a key, which is harmless."""
+    cell = F.shiftleft("cell_slot", CELL_BITS).bitwiseOR(F.col("cell"))
+    return rows.withColumn("cell_slot", slot).withColumn("cell", cell).drop("cell_slot")
+
+
 def _join_in_shards(homes: DataFrame, visitors: DataFrame) -> DataFrame:
     """Join on the cell, salting the crowded ones.
 
     The work in a cell grows with the square of its rows, so a cell stalls its task long before it
-    has the bytes at which adaptive execution would split it.
+    has the bytes at which adaptive execution would split it. The join is a merge join because that
+    one spills, and because size estimates overlook the copies of the visitors.
     """
-    census = homes.groupBy(*_SPACE_TIME_CELL).agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
+    census = homes.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
     crowded = materialize(census.where(F.col("shards") > 1))
     if not (n_crowded := crowded.count()):
-        return homes.join(visitors.hint("merge"), _SPACE_TIME_CELL)
+        return homes.join(visitors.hint("merge"), "cell")
 
     def deal(rows: DataFrame, shard: Column) -> DataFrame:
-        counted = rows.join(as_lookup(crowded, n_crowded), _SPACE_TIME_CELL, "left")
-        return counted.withColumn("shard", shard).drop("shards")
+        return rows.join(_as_lookup(crowded, n_crowded), "cell", "left").withColumn("shard", shard).drop("shards")
 
     shards = F.coalesce("shards", F.lit(1))
     # The salt comes from the row's content, so a retried task deals its rows the same way.
     homes = deal(homes, F.pmod(F.xxhash64(*homes.columns), shards))
     visitors = deal(visitors, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return homes.join(visitors.hint("merge"), [*_SPACE_TIME_CELL, "shard"]).drop("shard")
+    return homes.join(visitors.hint("merge"), ["cell", "shard"]).drop("shard")
+
+
+def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a counted table of fixed-width rows for a broadcast if it is small, and else for a merge join."""
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
 
 
 def join_areas(
@@ -94,14 +104,14 @@ def join_areas(
     The points are not shuffled as long as the areas' cells are few enough to broadcast.
     """
     circles = areas.select("area_id", "center_latitude", "center_longitude", "radius_m")
-    cells = CIRCLE_GRID.cover(circles, F.col("center_latitude"), F.col("center_longitude"), F.col("radius_m"))
+    cells = AREA_GRID.cover(circles, F.col("center_latitude"), F.col("center_longitude"), F.col("radius_m"))
     in_band = F.abs(F.col(latitude) - F.col("center_latitude")) <= latitude_reach(F.col("radius_m"))
     return (
-        CIRCLE_GRID.place(points, F.col(latitude), F.col(longitude))
-        .join(as_lookup(cells, cells.count()), CELL)
+        AREA_GRID.place(points, F.col(latitude), F.col(longitude))
+        .join(_as_lookup(cells, cells.count()), "cell")
         .withColumn("distance_from_center_m", distance_from_center_m(latitude, longitude))
         .where(in_band & (F.col("distance_from_center_m") <= F.col("radius_m")))
-        .drop(*CELL, "longitude_reach")
+        .drop("cell", "longitude_reach")
     )
 
 

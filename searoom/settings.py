@@ -6,6 +6,7 @@ All limits are inclusive unless a field says otherwise.
 
 from __future__ import annotations
 
+import math
 import tomllib
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date, timedelta
@@ -38,6 +39,11 @@ class Region:
     longitude: float = 14.245
     radius_m: float = 92_600.0
 
+    def km_per_degree(self) -> tuple[float, float]:
+        """The eastward and northward scale of a flat chart of the region, to the nearest 100 m."""
+        north = METRES_PER_DEGREE / 1000
+        return round(north * math.cos(math.radians(self.latitude)), 1), round(north, 1)
+
 
 @dataclass(frozen=True)
 class SpeedRange:

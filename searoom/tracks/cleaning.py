@@ -38,7 +38,7 @@ def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFra
     each second is reduced to those two before anything is put in order.
     """
     position = F.struct("latitude", "longitude")
-    seconds = reports.groupBy("mmsi", "ts").agg(
+    seconds = reports.groupBy("ts", "mmsi").agg(
         F.min(position).alias("first"),
         F.max(position).alias("last"),
         # An aggregate of its own, so that it is pruned where no one reads the name or the speed.
