@@ -50,9 +50,9 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
     Pairs are first reduced to one row per second, which bounds the frames. One more shuffle, by
     vessel pair and block of time, then serves both frames and the choice of candidates between them.
     """
-    key = [*CANDIDATE_KEY, "collision_ts"]
+    key = ["collision_ts", *CANDIDATE_KEY]
     closest = F.min_by(F.struct(*(name for name in CANDIDATE_COLUMNS if name not in key)), F.struct(*_closeness()))
-    seconds = _with_minute(pairs).groupBy(key[::-1]).agg(
+    seconds = _with_minute(pairs).groupBy(key).agg(
         closest.alias("closest"),
         F.count("*").alias("n_pairs"),
         F.min("distance_m").alias("nearest_m"),
@@ -88,10 +88,20 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
 
 
 def closest_overall(candidates: DataFrame, limit: int = 1_000_000) -> DataFrame:
-    """The `limit` closest candidates, numbered in `candidate_id`. Too many for one task, so ranges number them."""
-    order = F.struct(millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY)
+    """The `limit` closest candidates, numbered in `candidate_id`.
+
+    That is too many for one task. A count per decimetre shows how far out the limit falls, and only
+    the candidates up to there are sorted, in parallel.
+    """
     narrow = materialize(candidates.select(*CANDIDATE_KEY, "collision_ts", "time_diff_seconds", "distance_m"))
-    return number_all(narrow, order, "candidate_id").where(F.col("candidate_id") <= limit)
+    decimetre = F.floor(millimetres("distance_m") / 100)
+    n_nearer, farthest = 0, 0
+    for farthest, count in sorted(narrow.groupBy(decimetre).count().collect()):
+        n_nearer += count
+        if n_nearer >= limit:
+            break
+    order = F.struct(millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY)
+    return number_all(narrow.where(decimetre <= farthest), order, "candidate_id").where(F.col("candidate_id") <= limit)
 
 
 def episodes(pairs: DataFrame, max_gap_seconds: int = 600) -> DataFrame:

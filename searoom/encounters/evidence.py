@@ -64,6 +64,7 @@ def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAU
         F.min("longitude").alias("west"),
         F.max("latitude").alias("north"),
         F.max("longitude").alias("east"),
+        sparse=False,
     )
     offset = F.col("seconds_from_event")
     before, after = offset.between(-windows.speed_seconds, -1), offset.between(1, windows.speed_seconds)

@@ -1,7 +1,4 @@
-"""Finding reports of different vessels that are close in space and time.
-
-The joins here read their tracks several times, so these should come from `prepare_tracks`.
-"""
+"""Finding reports of different vessels that are close in space and time."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -40,8 +37,9 @@ def detect(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def close_pairs(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The close pairs of the study period, with the midpoint of each as the place of a possible collision.
 
-    Both reports lie on one UTC day, so that days can be computed and replaced independently.
-    `all_close_pairs` also finds those across midnight, across the 180th meridian and near the poles.
+    The tracks are read three times and should come from `prepare_tracks`. Both reports of a pair lie
+    on one UTC day, so that days can be computed and replaced independently. `all_close_pairs` also
+    finds those across midnight, across the 180th meridian and near the poles.
     """
     rule = settings.pairs
     same_day = time_slot("ts_1", DAY) == time_slot("ts_2", DAY)
@@ -62,7 +60,7 @@ def within_box(rule: PairRule) -> Column:
 
 def all_close_pairs(tracks: DataFrame, rule: PairRule = DEFAULTS.pairs) -> DataFrame:
     """The pairs within the rule's distance and time, anywhere and on any day."""
-    pairs = pair_vessels(tracks.select(POSITION_KEY), rule.max_distance_m, rule.max_seconds)
+    pairs = pair_vessels(materialize(tracks.select(POSITION_KEY)), rule.max_distance_m, rule.max_seconds)
     return pairs.select(*PAIR_KEY, "time_diff_seconds", "distance_m")
 
 
@@ -70,7 +68,7 @@ def passes_by(
     tracks: DataFrame, stationary: DataFrame, radius_m: float = 100.0, max_seconds: int = 120, min_knots: float = 2.0
 ) -> DataFrame:
     """Per minute, each vessel under way that came close to one that lay still."""
-    movers = tracks.where(F.col("sog") >= min_knots).select(*POSITION_KEY, "sog")
+    movers = materialize(tracks.where(F.col("sog") >= min_knots).select(*POSITION_KEY, "sog"))
     targets = stationary.select(POSITION_KEY).distinct()
     return (
         join_nearby(movers, targets, radius_m, max_seconds, F.col("mmsi_1") != F.col("mmsi_2"))
@@ -98,7 +96,7 @@ def count_by_limits(
         return first_match((F.col(name) <= limit, limit) for limit in sorted(limits)).alias(name)
 
     tiers = (
-        pair_vessels(tracks.select(POSITION_KEY), max(distances_m), max(time_diffs_seconds))
+        pair_vessels(materialize(tracks.select(POSITION_KEY)), max(distances_m), max(time_diffs_seconds))
         .groupBy(*VESSEL_PAIR, tightest("distance_m", distances_m), tightest("time_diff_seconds", time_diffs_seconds))
         .count()
     )

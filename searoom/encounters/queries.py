@@ -8,6 +8,7 @@ from searoom.functions.validity import in_period, is_stationary
 from searoom.settings import DEFAULTS
 from searoom.sources.inputs import read_input, read_moving
 from searoom.sources.workspace import materialize
+from searoom.tracks.cleaning import remove_jumps
 
 
 def close_pairs_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +105,13 @@ def disappearance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least simultaneous distance of each candidate's vessels, from their interpolated tracks."""
-    tracks = _tracks(spark, data_dir)
+    tracks = pairs.prepare_tracks(read_moving(spark, data_dir))
     return kinematics.closest_approach(candidates.closest_per_minute(pairs.close_pairs(tracks)), tracks)
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate's vessels were sailing the same way, crossing or meeting head-on."""
-    tracks = _tracks(spark, data_dir)
+    tracks = pairs.prepare_tracks(read_moving(spark, data_dir))
     return kinematics.approach_geometry(candidates.closest_per_minute(pairs.close_pairs(tracks)), tracks)
 
 
@@ -143,7 +144,7 @@ def vessel_encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.prepare_tracks(read_moving(spark, data_dir))
+    return remove_jumps(read_moving(spark, data_dir))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

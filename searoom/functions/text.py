@@ -24,8 +24,8 @@ def parse_time(text: ColumnOrName) -> Column:
 def parse_decimal(text: ColumnOrName) -> Column:
     """A finite decimal number, with optional sign, exponent and surrounding spaces."""
     text = column(text)
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_SHAPE) & (F.abs(value) < float("inf")), value)
+    value = F.when(text.rlike(_DECIMAL_SHAPE), text).try_cast("double")
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.encounters import evidence, pairs, scoring
-from searoom.incidents import inquiry, trajectories
+from searoom.incidents import inquiry, plots, trajectories
 from searoom.sources.inputs import read_input, read_located, read_moving
 
 
@@ -32,6 +32,11 @@ def plot_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return trajectories.bounds(_incidents(spark, data_dir), read_moving(spark, data_dir))
 
 
+def incident_plots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An SVG picture of the tracks around each incident."""
+    return plots.plot_incidents(_incidents(spark, data_dir), read_moving(spark, data_dir))
+
+
 def incident_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each involved vessel's last position before an incident and its next sign of life."""
     return inquiry.last_positions(_incidents(spark, data_dir), read_located(spark, data_dir))

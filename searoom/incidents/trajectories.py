@@ -26,6 +26,18 @@ MARGIN_SHARE = 0.15
 MIN_MARGIN_DEGREES = 0.01
 
 
+def as_incidents(ranked: DataFrame) -> DataFrame:
+    """Ranked encounters in the shape of incidents, with the rank as the id."""
+    return ranked.withColumnsRenamed(
+        {
+            "score_rank": "incident_id",
+            "collision_ts": "event_ts",
+            "collision_latitude": "latitude",
+            "collision_longitude": "longitude",
+        }
+    )
+
+
 def involved_vessels(incidents: DataFrame) -> DataFrame:
     """The timed incidents, once for each distinct vessel that they name, with its `mmsi` and `display_name`."""
     second_id = F.when(fails(F.col("mmsi_1") == F.col("mmsi_2")), F.col("mmsi_2"))
@@ -36,7 +48,7 @@ def involved_vessels(incidents: DataFrame) -> DataFrame:
     return incidents.select("*", F.inline(F.array(*vessels))).dropna(subset=["event_ts", "mmsi"])
 
 
-def _track_keys(incidents: DataFrame) -> DataFrame:
+def track_keys(incidents: DataFrame) -> DataFrame:
     return involved_vessels(incidents).select(*TRACK_KEY, "event_ts")
 
 
@@ -52,7 +64,7 @@ def endpoints(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVEN
     """The length of each track and its first and last report."""
     fields = ("ts", "latitude", "longitude")
     seconds = span.join_seconds(
-        _track_keys(incidents),
+        track_keys(incidents),
         reports,
         F.count("*").alias("n_points"),
         F.min(F.struct(*fields)).alias("start"),
@@ -73,7 +85,7 @@ def bounds(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT)
         low, high = F.min(f"min_{short}"), F.max(f"max_{short}")
         margin = F.greatest((high - low) * MARGIN_SHARE, F.lit(MIN_MARGIN_DEGREES))
         edges += [(low - margin).alias(f"min_{short}"), (high + margin).alias(f"max_{short}")]
-    return span.join_seconds(_track_keys(incidents), reports, *extremes).groupBy("incident_id").agg(*edges)
+    return span.join_seconds(track_keys(incidents), reports, *extremes).groupBy("incident_id").agg(*edges)
 
 
 def labels(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
@@ -108,7 +120,7 @@ def _pick(
     A track is never numbered report by report. Counts per second say in which second a number
     falls, and counts per position within that second say at which position.
     """
-    tracks = _track_keys(incidents)
+    tracks = track_keys(incidents)
     in_second = Window.partitionBy("mmsi", "ts").orderBy("latitude", "longitude")
     positions = span.prune(tracks, reports).groupBy(POSITION_KEY).agg(F.count("*").alias("copies"))
     seconds = positions.groupBy("mmsi", "ts").agg(F.sum("copies").alias("n_reports"))

@@ -3,26 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.functions.text import null_if_empty
 from searoom.ingest.relay import BAD_QUOTES, parse_lines
-from searoom.ingest.reports import KEPT, count_verdicts, with_verdict
+from searoom.ingest.reports import KEPT, with_verdict
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.workspace import materialize
 
 
 def load_relay_lines(lines: DataFrame, reports_path: str, quarantine_path: str) -> None:
     """Write the typed table of all lines, and the text of those that could not be split."""
-    parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(_is_unreadable(), F.col("line_text"))))
+    is_unreadable = F.col("line_status") == BAD_QUOTES
+    parsed = materialize(parse_lines(lines).withColumn("line_text", F.when(is_unreadable, F.col("line_text"))))
     parsed.drop("line_text").write.mode("overwrite").parquet(reports_path)
-    unreadable = parsed.where(_is_unreadable()).select("source_file", "line_no", "line_text")
+    unreadable = parsed.where(is_unreadable).select("source_file", "line_no", "line_text")
     unreadable.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
 
 
-def _is_unreadable():
-    return F.col("line_status") == BAD_QUOTES
-
-
 def quarantine(raw: DataFrame, quarantine_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Write every rejected report as it came, with its verdict. Returns the counts by file and verdict."""
-    judged = with_verdict(raw, settings)
-    judged.where(F.col("verdict") != KEPT).write.mode("overwrite").parquet(quarantine_path)
-    return count_verdicts(judged)
+    """Write every rejected report as it came, with its verdict. Returns the counts by file and verdict.
+
+    Whatever is not in quarantine was kept, so the counts take no second parsing of the archive.
+    """
+    rejects = with_verdict(raw, settings).where(F.col("verdict") != KEPT)
+    rejects.write.mode("overwrite").parquet(quarantine_path)
+    stored = raw.sparkSession.read.schema(rejects.schema).parquet(quarantine_path)
+
+    sender = ["source_file", null_if_empty("mmsi").alias("mmsi")]
+    ledger = (
+        stored.select(*sender, "verdict", F.lit(1).alias("n_rows"))
+        .union(raw.select(*sender, F.lit(KEPT), F.lit(1)))
+        .union(stored.select(*sender, F.lit(KEPT), F.lit(-1)))
+    )
+    return (
+        ledger.groupBy("source_file", "verdict", "mmsi")
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .where(F.col("n_rows") > 0)
+        .groupBy("source_file", "verdict")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count("mmsi").alias("n_vessels"))
+    )

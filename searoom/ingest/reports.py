@@ -86,12 +86,6 @@ def with_verdict(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         (F.col("sog") > settings.speeds.max_knots, "too_fast"),
         (~in_region(settings.region), "outside_region"),
     ]
-    typed = type_reports(raw.withColumn("original", F.struct(*raw.columns)), "original")
-    return typed.select("original.*", first_match(reasons, KEPT).alias("verdict"))
-
-
-def count_verdicts(judged: DataFrame) -> DataFrame:
-    """Account for every row of each source file."""
-    return judged.groupBy("source_file", "verdict").agg(
-        F.count("*").alias("n_rows"), F.count_distinct(null_if_empty("mmsi")).alias("n_vessels")
-    )
+    originals = {f"original_{name}": name for name in raw.columns}
+    typed = type_reports(raw.withColumns(originals), *originals)
+    return typed.select(*originals, first_match(reasons, KEPT).alias("verdict")).withColumnsRenamed(originals)

@@ -10,5 +10,5 @@ def with_columns_once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
     The optimizer copies a plain column's expression into every later condition that mentions it,
     so a range test on a parsed number parses it twice. It leaves a generator's output alone.
     """
-    values = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(values)))
+    others = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*others, F.inline(F.array(F.struct(*columns))))

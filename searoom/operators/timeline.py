@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR, seconds_between, slots_touched, time_slot
 from searoom.functions.columns import first_match
+from searoom.sources.workspace import materialize
 
 
 def in_blocks(rows: DataFrame, ts: str, length: int, look_back: int, look_ahead: int) -> DataFrame:
@@ -61,7 +62,7 @@ def look_up_as_of(instants: DataFrame, history: DataFrame) -> DataFrame:
     """
     value = F.struct("ts", *(name for name in history.columns if name not in ("mmsi", "ts")))
     hour = time_slot("ts", HOUR).alias("hour")
-    asked = instants.select("mmsi", hour, "ts").distinct()
+    asked = materialize(instants.select("mmsi", hour, "ts").distinct())
     asked_hours = asked.select("mmsi", "hour").distinct()
     known = history.select("mmsi", hour, "ts", value.alias("value"))
 

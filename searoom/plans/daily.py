@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.encounters import pairs
-from searoom.functions.clock import utc_date
+from searoom.plans.store import stored_day
 from searoom.settings import DEFAULTS, Period, Settings
 from searoom.sources import files
 from searoom.sources.tables import Table
@@ -48,7 +48,7 @@ class DailyDetection:
     def store(self, days: Sequence[date]) -> None:
         """Replace the stored pairs of some days, without recording the days as finished."""
         settings = replace(self.settings, period=Period(min(days), max(days)))
-        self.table.replace(pairs.detect(self.reports.where(utc_date("ts").isin(*days)), settings), days)
+        self.table.replace(pairs.detect(self.reports.where(stored_day(self.reports).isin(*days)), settings), days)
 
     def finished_days(self) -> set[date]:
         return {date.fromisoformat(name) for name in files.list_names(self.table.spark, self._markers)}

@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.encounters import pairs
+from searoom.incidents.trajectories import as_incidents, trajectories
 from searoom.plans import corrections, search
 from searoom.plans.daily import DailyDetection
 from searoom.plans.store import Outputs, corrected_table, pair_table
 from searoom.sources.archive import add_to_archive
-from searoom.sources.inputs import input_path, read_input
+from searoom.sources.inputs import input_path, read_input, read_moving
 from searoom.sources.tables import Table
 from searoom.sources.workspace import new_run_folder
 
@@ -47,6 +48,12 @@ def export_best_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.export_report(spark, _ranked(spark, data_dir))
 
 
+def shortlist_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both vessels' reports within ten minutes of each of the 100 likeliest collisions."""
+    shortlist = as_incidents(rank_encounters(spark, data_dir))
+    return trajectories(shortlist, read_moving(spark, data_dir)).withColumnRenamed("incident_id", "score_rank")
+
+
 def resume_daily_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per day after a recovery drill: a run stops mid-month, with one day stored but not recorded."""
     reports = read_input(spark, data_dir, "ais_positions")

@@ -5,6 +5,8 @@ by itself, for instance to rank the same pairs with other weights.
 """
 
 import logging
+from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,14 +15,20 @@ from searoom.encounters import pairs, scoring
 from searoom.encounters.candidates import CANDIDATE_COLUMNS, usable_pairs
 from searoom.errors import EmptyResultError
 from searoom.functions.clock import utc_date, utc_text
+from searoom.functions.columns import first_match
 from searoom.functions.text import display_name, null_if_empty
 from searoom.functions.validity import is_moving
+from searoom.incidents.plots import BLANK_PAGE, plot_incidents
+from searoom.incidents.trajectories import as_incidents
 from searoom.ingest.reports import clean_reports
-from searoom.plans.store import Outputs, cleaned_table, pair_table, read_reports, with_day
+from searoom.operators.intervals import Span
+from searoom.plans.store import Outputs, cleaned_table, pair_table, read_reports, stored_day, with_day
 from searoom.settings import DEFAULTS, Settings
+from searoom.sources import files
 from searoom.sources.archive import read_archive
 from searoom.sources.results import read_csv_file, write_csv_file
 from searoom.sources.workspace import materialize
+from searoom.tracks.cleaning import POSITION_KEY
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +38,8 @@ _RANKED_SCHEMA = """score_rank int, mmsi_1 string, mmsi_2 string, collision_minu
     vessel_name_2 string, ts_2 timestamp, latitude_2 double, longitude_2 double, sog_2 double,
     time_diff_seconds bigint, distance_m double,
     collision_ts timestamp, collision_latitude double, collision_longitude double, score double"""
+_TRAJECTORY_SCHEMA = """ts timestamp, mmsi string, vessel_name string, latitude double, longitude double, sog double,
+    display_name string"""
 
 
 def find_collision(
@@ -95,26 +105,26 @@ def extract_trajectory(
     Without an encounter or a track, the file holds only its header; that is logged or, if `strict`, raised.
     """
     reports = read_reports(spark, outputs.positions).where(is_moving(settings.speeds))
-    columns = {
-        "second": F.unix_seconds("collision_ts"),
-        **{f"mmsi_{side}": F.col(f"mmsi_{side}") for side in (1, 2)},
-        **{f"name_{side}": display_name(F.trim(f"vessel_name_{side}"), f"mmsi_{side}") for side in (1, 2)},
-    }
-    row = _read_best(spark, outputs).withColumns(columns).select(*columns).first()
-    # As literals, the ids and times let the scan skip all other days and nearly all row groups.
-    best = {name: F.lit(row[name] if row else None) for name in columns}
-    reach = settings.windows.trajectory_seconds
-    start, end = (F.timestamp_seconds(best["second"].cast("long") + shift) for shift in (-reach, reach))
-    if "event_date" in reports.columns:
-        reports = reports.where(F.col("event_date").between(utc_date(start), utc_date(end)))
-    track = (
-        reports.where(F.col("mmsi").isin(best["mmsi_1"], best["mmsi_2"]) & F.col("ts").between(start, end))
-        .select("ts", "mmsi", "vessel_name", "latitude", "longitude", "sog")
-        .withColumn("display_name", F.when(F.col("mmsi") == best["mmsi_1"], best["name_1"].cast("string")).otherwise(best["name_2"]))
-        .orderBy("mmsi", "ts", "latitude", "longitude")
+    best = _read_best(spark, outputs)
+    track = _reports_around(best, reports, settings.windows.trajectory_seconds)
+    problem = _no_encounter(outputs) if best.isEmpty() else f"{outputs.positions} has no track for {outputs.best}"
+    return _publish(track, outputs.trajectory, problem, strict, order_by=POSITION_KEY)
+
+
+def _reports_around(best: DataFrame, reports: DataFrame, seconds: int) -> DataFrame:
+    """The reports of one encounter's vessels around it, with the `display_name` of each.
+
+    The encounter goes into the filter as literals, so the scan skips other days and most row groups.
+    """
+    shown = [(F.col(f"mmsi_{n}"), display_name(F.trim(f"vessel_name_{n}"), f"mmsi_{n}")) for n in (1, 2)]
+    second, names = best.select(F.unix_seconds("collision_ts"), F.create_map(*chain(*shown))).first() or (0, {})
+    start, end = (F.timestamp_seconds(F.lit(second + shift)) for shift in (-seconds, seconds))
+    name = first_match((F.col("mmsi") == mmsi, name) for mmsi, name in names.items()).cast("string")
+    return (
+        reports.where(stored_day(reports).between(utc_date(start), utc_date(end)))
+        .where(F.col("mmsi").isin(*names) & F.col("ts").between(start, end))
+        .select("ts", "mmsi", "vessel_name", "latitude", "longitude", "sog", name.alias("display_name"))
     )
-    problem = f"{outputs.positions} has no reports around the best encounter" if row else _no_encounter(outputs)
-    return _publish(track, outputs.trajectory, problem, strict)
 
 
 def export_report(spark: SparkSession, outputs: Outputs, strict: bool = False) -> DataFrame:
@@ -125,6 +135,15 @@ def export_report(spark: SparkSession, outputs: Outputs, strict: bool = False) -
     return _publish(readable(_read_best(spark, outputs)), outputs.report, _no_encounter(outputs), strict)
 
 
+def plot(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
+    """Publish a picture of the trajectory from stage 4, which is blank if that has no rows."""
+    seconds = settings.windows.trajectory_seconds
+    track = read_csv_file(spark, outputs.trajectory, _TRAJECTORY_SCHEMA)
+    drawn = plot_incidents(as_incidents(_read_best(spark, outputs)), track, Span("event_ts", seconds, seconds)).first()
+    files.write_text(spark, outputs.plot, drawn.svg if drawn else BLANK_PAGE)
+    log.info("Published %s", outputs.plot)
+
+
 def readable(ranked: DataFrame) -> DataFrame:
     """Ranked encounters with times as UTC text, numbers cut to their real precision, and plain names."""
 
@@ -156,9 +175,10 @@ def _no_encounter(outputs: Outputs) -> str:
     return f"{outputs.best} holds no encounter: the ranking found no valid candidate"
 
 
-def _publish(rows: DataFrame, path: str, problem_if_empty: str, strict: bool) -> DataFrame:
+def _publish(rows: DataFrame, path: str, problem_if_empty: str, strict: bool, order_by: Sequence[str] = ()) -> DataFrame:
+    # Computed first, or the single task that writes the file would also do the whole scan.
     rows = materialize(rows)
-    write_csv_file(rows, path)
+    write_csv_file(rows, path, order_by)
     if not rows.isEmpty():
         log.info("Published %s", path)
     elif strict:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from searoom.encounters.pairs import PAIR_SCHEMA
 from searoom.functions.clock import utc_date
@@ -15,7 +15,7 @@ CLEANED_SCHEMA = """ts timestamp, time_bucket bigint, mmsi string, vessel_name s
 
 @dataclass(frozen=True)
 class Outputs:
-    """Where the five stages of a search put their results."""
+    """Where the stages of a search put their results."""
 
     positions: str
     pairs: str
@@ -23,6 +23,7 @@ class Outputs:
     best: str
     trajectory: str
     report: str
+    plot: str
 
     @classmethod
     def inside(cls, folder: str) -> "Outputs":
@@ -33,6 +34,7 @@ class Outputs:
             best=f"{folder}/best_encounter.csv",
             trajectory=f"{folder}/best_trajectory.csv",
             report=f"{folder}/collision_report.csv",
+            plot=f"{folder}/collision_plot.svg",
         )
 
 
@@ -40,6 +42,11 @@ def with_day(reports: DataFrame) -> DataFrame:
     return reports.withColumn("event_date", utc_date("ts"))
 
 
+def stored_day(reports: DataFrame) -> Column:
+    """The day of a report, from the partition column if there is one, so that a filter on it prunes."""
+    return reports["event_date"] if "event_date" in reports.columns else utc_date("ts")
+
+
 def cleaned_table(spark: SparkSession, path: str) -> Table:
     """The study's moving reports as they came, repeats included."""
     return Table(spark, path, f"{CLEANED_SCHEMA}, event_date date", "event_date", ("mmsi", "ts"))

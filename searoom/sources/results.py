@@ -1,6 +1,7 @@
 """Small results that people open by hand, each published as a single CSV file."""
 
 import posixpath
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +10,12 @@ from searoom.sources import files
 from searoom.sources.archive import CSV_DIALECT
 
 
-def write_csv_file(rows: DataFrame, path: str) -> None:
-    """Publish rows, in their order, as exactly the file `path`. Only for report-sized results."""
+def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[str] = ()) -> None:
+    """Publish rows as exactly the file `path`. Only for report-sized results."""
     spark = rows.sparkSession
+    single = rows.coalesce(1).sortWithinPartitions(*order_by) if order_by else rows.coalesce(1)
     with files.staging_folder(spark, posixpath.dirname(path)) as folder:
-        rows.coalesce(1).write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(f"{folder}/parts")
+        single.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(f"{folder}/parts")
         (part,) = (name for name in files.list_names(spark, f"{folder}/parts") if name.endswith(".csv"))
         files.publish(spark, f"{folder}/parts/{part}", path)
 

@@ -90,8 +90,13 @@ def track_sessions(feed: DataFrame, output: StreamOutput, settings: Settings = D
         .withColumn("ended_under_way", F.col("last_sog") >= settings.aftermath.under_way_knots)
     )
     # Without this, every report of a flooding id would be shuffled to the one task that holds its state.
-    feed.sparkSession.conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, True)
-    return [output.append(sessions, "sessions")]
+    conf = feed.sparkSession.conf
+    previous = conf.get(_MERGE_SESSIONS_BEFORE_SHUFFLE)
+    conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, True)
+    try:
+        return [output.append(sessions, "sessions")]
+    finally:
+        conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, previous)
 
 
 def latest_positions(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:

@@ -23,11 +23,11 @@ _SLICE_SECONDS = 300
 
 def drop_repeats(reports: DataFrame) -> DataFrame:
     """One report per vessel, time and position: the copy with the smallest name, then speed."""
-    return best_per_group(reports.select(REPORT_COLUMNS), POSITION_KEY, _copy_preference())
+    return best_per_group(reports.select(REPORT_COLUMNS), POSITION_KEY, F.struct(*_copy_preference()))
 
 
-def _copy_preference() -> Column:
-    return F.struct(F.isnull("vessel_name").alias("is_nameless"), "vessel_name", "sog")
+def _copy_preference() -> list[Column | str]:
+    return [F.isnull("vessel_name"), "vessel_name", "sog"]
 
 
 def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:
@@ -42,12 +42,11 @@ def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFra
         F.min(position).alias("first"),
         F.max(position).alias("last"),
         # An aggregate of its own, so that it is pruned where no one reads the name or the speed.
-        F.min(F.struct(position, _copy_preference().alias("copy"))).alias("best"),
+        F.min(F.struct("latitude", "longitude", *_copy_preference())).alias("copy"),
     )
     in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
-    steps = seconds.select(
-        "mmsi", "ts", "first.*", "best.copy.*", F.lag(F.struct("ts", "last.*")).over(in_order).alias("previous")
-    )
+    previous = F.lag(F.struct("ts", "last.*")).over(in_order).alias("previous")
+    steps = seconds.select("mmsi", "ts", "first.*", "copy.vessel_name", "copy.sog", previous)
     return _with_step(steps).where(jump_reason(rule).isNull()).select(REPORT_COLUMNS)
 
 
