@@ -99,7 +99,8 @@ def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
     }
     at_rest = F.struct(F.lit(0.0).alias("east"), F.lit(0.0).alias("north"))
     return (
-        tracks.withColumns({"last": F.lag(fix).over(in_order), "recent": F.lag(fix, _RECENT_STEPS).over(in_order)})
+        tracks.select(*POSITION_KEY, "sog")
+        .withColumns({"last": F.lag(fix).over(in_order), "recent": F.lag(fix, _RECENT_STEPS).over(in_order)})
         .where(opens_slot)
         .join(courses, POSITION_KEY, "left")
         .withColumns(measured)

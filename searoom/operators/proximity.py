@@ -1,5 +1,7 @@
 """Exact joins by distance: points to points in space and time, and points to circles."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,13 @@ def join_nearby(
 
     Rows of `first` go to their cell of space and time, and rows of `second` to the cells within
     their reach, 2.4 on average. A batch `first` is also read to find crowded cells, so materialize
-    it if it is costly to compute.
+    it if it is costly to compute. Streams need a watermark on `ts`.
     """
     grid, slot = Grid(CELL_FACTOR * radius_m), max(1, CELL_FACTOR * max_seconds)
     homes = grid.place(_suffixed(first, 1), F.col("latitude_1"), F.col("longitude_1"))
     homes = _in_slot(homes, time_slot("ts_1", slot))
     visitors = grid.cover(_suffixed(second, 2), F.col("latitude_2"), F.col("longitude_2"), F.lit(radius_m))
     visitors = _in_slot(visitors, F.explode(slots_touched("ts_2", max_seconds, max_seconds, slot)))
-    joined = homes.join(visitors, "cell") if first.isStreaming else _join_in_shards(homes, visitors)
 
     seconds = F.abs(seconds_between("ts_1", "ts_2"))
     metres = haversine_m("latitude_1", "longitude_1", "latitude_2", "longitude_2")
@@ -46,11 +47,11 @@ def join_nearby(
         *conditions,
         metres <= radius_m,
     ]
-    return (
-        joined.where(all_of(cheapest_first))
-        .drop("cell", "longitude_reach")
-        .withColumns({"time_diff_seconds": seconds, "distance_m": metres})
-    )
+    if first.isStreaming:
+        pairs = _join_streams(homes, visitors, all_of(cheapest_first), max_seconds)
+    else:
+        pairs = _join_in_shards(homes, visitors).where(all_of(cheapest_first))
+    return pairs.drop("cell", "longitude_reach").withColumns({"time_diff_seconds": seconds, "distance_m": metres})
 
 
 def pair_vessels(points: DataFrame, radius_m: float, max_seconds: int, *conditions: Column) -> DataFrame:
@@ -68,6 +69,16 @@ def _in_slot(rows: DataFrame, slot: Column) -> DataFrame:
     return rows.withColumn("cell_slot", slot).withColumn("cell", cell).drop("cell_slot")
 
 
+def _join_streams(homes: DataFrame, visitors: DataFrame, condition: Column, max_seconds: int) -> DataFrame:
+    """Join on the cell, with the time limit repeated in the one form by which Spark expires the state.
+
+    The other tests are wrapped into one, or Spark would warn about each of them in every batch.
+    """
+    limit = F.lit(timedelta(seconds=max_seconds))
+    expires = F.col("ts_2").between(F.col("ts_1") - limit, F.col("ts_1") + limit)
+    return homes.join(visitors, "cell").where(condition.eqNullSafe(True) & expires)
+
+
 def _join_in_shards(homes: DataFrame, visitors: DataFrame) -> DataFrame:
     """Join on the cell, salting the crowded ones.
 

@@ -51,6 +51,11 @@ def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished file or folder its final name in one rename, taking the place of an older file."""
     system, source = _locate(spark, staged)
     hadoop = spark._jvm.org.apache.hadoop.fs
+    if system.getUri().getScheme() == "file":
+        # The raw file system leaves Hadoop's checksum file behind instead of publishing that too.
+        if not system.getRawFileSystem().rename(source, hadoop.Path(target)):
+            raise OSError(f"Could not move {staged} to {target}")
+        return
     rename = getattr(hadoop, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -15,7 +15,7 @@ def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[str] = ()) ->
     spark = rows.sparkSession
     single = rows.coalesce(1).sortWithinPartitions(*order_by) if order_by else rows.coalesce(1)
     with files.staging_folder(spark, posixpath.dirname(path)) as folder:
-        single.write.options(**CSV_DIALECT, maxRecordsPerFile=0).csv(f"{folder}/parts")
+        single.write.options(**CSV_DIALECT, timeZone="UTC", maxRecordsPerFile=0).csv(f"{folder}/parts")
         (part,) = (name for name in files.list_names(spark, f"{folder}/parts") if name.endswith(".csv"))
         files.publish(spark, f"{folder}/parts/{part}", path)
 

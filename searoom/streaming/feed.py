@@ -5,6 +5,7 @@ that depends on the report alone, results do not depend on how the feed is cut i
 transponder with a wrong clock cannot drag the watermark ahead.
 """
 
+import math
 from collections.abc import Callable
 from datetime import date
 
@@ -17,7 +18,10 @@ from searoom.sources import files
 from searoom.sources.inputs import SCHEMAS
 
 MAX_DELAY_SECONDS = 600
+
 _CLOSING_DAY = date(9999, 1, 1)
+_MIN_DELIVERIES = 3
+_REPORTS_PER_STATE_PARTITION = 100_000
 
 
 def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -57,12 +61,15 @@ def timely_reports(feed: DataFrame, condition: Column) -> DataFrame:
     )
 
 
-def replay(reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None], n_deliveries: int = 3) -> None:
+def replay(reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None]) -> None:
     """Backfill a job from recorded reports: land them in order of arrival, and close the feed with the last.
 
     After each delivery, `catch_up` gets the feed and must run the job until it has seen all of it.
+    State only expires between batches, so a larger recording is cut into more deliveries.
     """
     spark = reports.sparkSession
+    per_delivery = _REPORTS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_deliveries = max(_MIN_DELIVERIES, math.ceil(reports.count() / per_delivery))
     with files.staging_folder(spark, folder) as staging:
         with_batch(reports, "received_at", n_deliveries).write.partitionBy("batch").parquet(f"{staging}/reports")
         for number in range(n_deliveries):

@@ -45,11 +45,8 @@ def _distinct_moving(feed: DataFrame, settings: Settings) -> DataFrame:
 def close_pairs(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Store two close positions in `close_pairs` as soon as the second of them arrives."""
     rule = settings.pairs
-    # The join applies this limit anyway, but only in this form does it let Spark expire the state.
-    limit = F.expr(f"INTERVAL {rule.max_seconds} SECONDS")
-    expires = F.col("ts_2").between(F.col("ts_1") - limit, F.col("ts_1") + limit)
     positions = _distinct_moving(feed, settings).select(POSITION_KEY)
-    pairs = pair_vessels(positions, rule.max_distance_m, rule.max_seconds, within_box(rule), expires)
+    pairs = pair_vessels(positions, rule.max_distance_m, rule.max_seconds, within_box(rule))
     return [output.append(pairs, "close_pairs")]
 
 

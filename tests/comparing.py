@@ -47,3 +47,8 @@ def _plain(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     fields = [f.with_type(pa.timestamp("us")) if pa.types.is_timestamp(f.type) else f for f in table.schema]
     return table.cast(pa.schema(fields))
+
+
+def data_files(folder: str) -> set[Path]:
+    """The Parquet files under a folder. Every write names its files anew, so equal sets mean no write."""
+    return set(Path(folder).rglob("*.parquet"))
