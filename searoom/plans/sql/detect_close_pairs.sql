@@ -7,6 +7,7 @@ SELECT a.ts::DATE AS event_date,
     haversine_m(a.latitude, a.longitude, b.latitude, b.longitude) AS distance_m,
     make_timestamp((a.t + b.t) // 2 * 1000000) AS collision_ts,
     (a.latitude + b.latitude) / 2 AS collision_latitude, (a.longitude + b.longitude) / 2 AS collision_longitude
-FROM clean_tracks AS a JOIN clean_tracks AS b ON b.t BETWEEN a.t - 30 AND a.t + 30
+FROM (SELECT *, t // 30 + unnest([-1, 0, 1]) AS slot FROM clean_tracks) AS a
+JOIN clean_tracks AS b ON b.t // 30 = a.slot AND abs(a.t - b.t) <= 30
 WHERE a.mmsi < b.mmsi AND a.ts::DATE = b.ts::DATE AND a.ts::DATE BETWEEN '2021-12-01' AND '2021-12-31'
     AND abs(a.latitude - b.latitude) <= 0.002 AND abs(a.longitude - b.longitude) <= 0.004 AND distance_m <= 100

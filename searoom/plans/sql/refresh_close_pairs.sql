@@ -12,7 +12,8 @@ WITH steps AS (
     SELECT a.mmsi AS mmsi_1, a.ts AS ts_1, b.mmsi AS mmsi_2, b.ts AS ts_2,
         haversine_m(a.latitude, a.longitude, b.latitude, b.longitude) AS new_distance_m,
         (a.vessel_name, a.latitude, a.longitude, a.sog, b.vessel_name, b.latitude, b.longitude, b.sog) AS new_values
-    FROM corrected AS a JOIN corrected AS b ON b.t BETWEEN a.t - 30 AND a.t + 30
+    FROM (SELECT *, t // 30 + unnest([-1, 0, 1]) AS slot FROM corrected) AS a
+    JOIN corrected AS b ON b.t // 30 = a.slot AND abs(a.t - b.t) <= 30
     WHERE a.mmsi < b.mmsi AND a.ts::DATE = b.ts::DATE AND new_distance_m <= 100
         AND abs(a.latitude - b.latitude) <= 0.002 AND abs(a.longitude - b.longitude) <= 0.004
 ), stale AS (
