@@ -18,7 +18,9 @@ def linked_events(candidates: DataFrame, max_gap_seconds: int = 600, min_vessels
     linked, and each candidate ties a spell of one of its vessels to a spell of the other.
     """
     links = materialize(
-        candidates.select(*VESSEL_PAIR, "collision_ts", "distance_m", time_slot("collision_ts", max_gap_seconds).alias("slot"))
+        candidates.select(
+            *VESSEL_PAIR, "collision_ts", "distance_m", time_slot("collision_ts", max_gap_seconds).alias("slot")
+        )
     )
     spell = F.concat_ws("/", F.unix_seconds("session_start"), "mmsi")
     spells = session_slots(per_vessel(links), ["mmsi"], "collision_ts", max_gap_seconds).select("mmsi", "slot", spell)
@@ -75,7 +77,9 @@ def vessel_profiles(tracks: DataFrame, episodes: DataFrame, scored: DataFrame) -
 def encounter_records(episodes: DataFrame) -> DataFrame:
     """One row per vessel that has an episode, summing them up."""
     by_partner = per_vessel(episodes).groupBy("mmsi", "partner").agg(
-        F.count("*").alias("episodes"), F.sum("duration_seconds").alias("seconds"), F.min("min_distance_m").alias("metres")
+        F.count("*").alias("episodes"),
+        F.sum("duration_seconds").alias("seconds"),
+        F.min("min_distance_m").alias("metres"),
     )
     return by_partner.groupBy("mmsi").agg(
         F.sum("episodes").alias("n_episodes"),

@@ -120,7 +120,9 @@ def explain_disappearances(candidates: DataFrame, feed: DataFrame, settings: Set
     moments = vanished.select(_MOMENT).distinct()
     heard = (
         Span("collision_ts", before=-1, after=settings.windows.speed_seconds)
-        .join_seconds(moments, feed, F.count("*").alias("n"), F.bool_or(is_stationary(settings.speeds)).alias("stopped"))
+        .join_seconds(
+            moments, feed, F.count("*").alias("n"), F.bool_or(is_stationary(settings.speeds)).alias("stopped")
+        )
         .groupBy(_MOMENT)
         .agg(
             F.sum("n").alias("n_reports_after"),

@@ -99,7 +99,13 @@ def collision_courses(
     the distance there, if neither vessel gives way.
     """
     steering = reports.where(has_course()).select(
-        "mmsi", slot_start("ts", MINUTE).alias("ts"), F.unix_seconds("ts").alias("second"), "latitude", "longitude", "sog", "cog"
+        "mmsi",
+        slot_start("ts", MINUTE).alias("ts"),
+        F.unix_seconds("ts").alias("second"),
+        "latitude",
+        "longitude",
+        "sog",
+        "cog",
     )
     latest = best_per_group(steering, ["mmsi", "ts"], F.struct(-F.col("second"), "latitude", "longitude", "sog", "cog"))
     east, north = velocity_m_per_s("sog", "cog")

@@ -77,7 +77,9 @@ def passes_by(
             F.col("mmsi_2").alias("stationary_mmsi"),
             slot_start("ts_1", MINUTE).alias("minute_start"),
         )
-        .agg(F.count("*").alias("n_pairs"), F.min("distance_m").alias("min_distance_m"), F.max("sog_1").alias("max_sog"))
+        .agg(
+            F.count("*").alias("n_pairs"), F.min("distance_m").alias("min_distance_m"), F.max("sog_1").alias("max_sog")
+        )
     )
 
 

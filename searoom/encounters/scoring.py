@@ -146,7 +146,12 @@ def shortlist_per_area_day(scored: DataFrame, areas: DataFrame, size: int = 3) -
     """For each watched area and day, its most suspicious vessel pairs, each with its best candidate."""
     area_day = ["area_id", "event_date"]
     inside = join_areas(scored, areas, "collision_latitude", "collision_longitude").select(
-        "area_id", utc_date("collision_ts").alias("event_date"), *CANDIDATE_KEY, "time_diff_seconds", "distance_m", "score"
+        "area_id",
+        utc_date("collision_ts").alias("event_date"),
+        *CANDIDATE_KEY,
+        "time_diff_seconds",
+        "distance_m",
+        "score",
     )
     per_pair = best_per_group(inside, [*area_day, *VESSEL_PAIR], likeliest_first())
     ranked = top_per_group(per_pair, area_day, likeliest_first(), size, "day_rank")

@@ -7,7 +7,8 @@ WITH latest AS (
     SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, minute_start, b.east - a.east AS vx, b.north - a.north AS vy,
         greatest(a.t, b.t) AS later, b.longitude - a.longitude AS sweep,
         (CASE WHEN sweep > 180 THEN sweep - 360 WHEN sweep < -180 THEN sweep + 360 ELSE sweep END)
-            * 111195 * cos(radians((a.latitude + b.latitude) / 2)) + b.east * (later - b.t) - a.east * (later - a.t) AS x,
+            * 111195 * cos(radians((a.latitude + b.latitude) / 2)) + b.east * (later - b.t)
+                - a.east * (later - a.t) AS x,
         (b.latitude - a.latitude) * 111195 + b.north * (later - b.t) - a.north * (later - a.t) AS y,
         -(x * vx + y * vy) / nullif(vx * vx + vy * vy, 0) AS ahead
     FROM latest AS a JOIN latest AS b USING (minute_start)

@@ -1,7 +1,9 @@
 SELECT mmsi_1, mmsi_2, collision_minute, mmsi,
-    (SELECT count(*) FROM feed_reports AS r WHERE r.mmsi = c.mmsi AND r.t - c.moment BETWEEN 1 AND 600) AS n_reports_after,
+    (SELECT count(*) FROM feed_reports AS r WHERE r.mmsi = c.mmsi AND r.t - c.moment BETWEEN 1 AND 600)
+        AS n_reports_after,
     CASE
-        WHEN EXISTS (FROM stationary_reports AS r WHERE r.mmsi = c.mmsi AND r.t - c.moment BETWEEN 1 AND 600) THEN 'stopped'
+        WHEN EXISTS (FROM stationary_reports AS r WHERE r.mmsi = c.mmsi AND r.t - c.moment BETWEEN 1 AND 600)
+            THEN 'stopped'
         WHEN EXISTS (FROM feed_reports AS r WHERE r.mmsi = c.mmsi AND r.t - c.moment BETWEEN 1 AND 600) THEN 'garbled'
         ELSE 'silent'
     END AS fate,

@@ -4,7 +4,8 @@ SELECT mmsi_1, mmsi_2, min(collision_ts) AS start_ts, max(collision_ts) AS end_t
 FROM (
     SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_ts) AS episode
     FROM (
-        SELECT *, epoch(collision_ts) - lag(epoch(collision_ts)) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_ts) AS gap
+        SELECT *, epoch(collision_ts)
+            - lag(epoch(collision_ts)) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY collision_ts) AS gap
         FROM detect_close_pairs
     )
 )

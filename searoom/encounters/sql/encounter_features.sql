@@ -5,10 +5,12 @@ WITH vessel AS (
 )
 SELECT * EXCLUDE (first_close_ts, last_close_ts)
 FROM (
-    SELECT mmsi_1, mmsi_2, collision_minute, COLUMNS('.*(?:points|movement|sog).*') AS "vessel_1_\0" FROM vessel WHERE mmsi = mmsi_1
+    SELECT mmsi_1, mmsi_2, collision_minute, COLUMNS('.*(?:points|movement|sog).*') AS "vessel_1_\0"
+        FROM vessel WHERE mmsi = mmsi_1
 )
 JOIN (
-    SELECT mmsi_1, mmsi_2, collision_minute, COLUMNS('.*(?:points|movement|sog).*') AS "vessel_2_\0" FROM vessel WHERE mmsi = mmsi_2
+    SELECT mmsi_1, mmsi_2, collision_minute, COLUMNS('.*(?:points|movement|sog).*') AS "vessel_2_\0"
+        FROM vessel WHERE mmsi = mmsi_2
 ) USING (mmsi_1, mmsi_2, collision_minute)
 JOIN encounter_duration USING (mmsi_1, mmsi_2, collision_minute)
 JOIN encounter_density USING (mmsi_1, mmsi_2, collision_minute)

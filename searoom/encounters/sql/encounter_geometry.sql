@@ -7,7 +7,8 @@ WITH runs AS (
 ), courses AS (
     SELECT *, degrees(atan2(
             sin(radians(lon_b - lon_a)) * cos(radians(lat_b)),
-            cos(radians(lat_a)) * sin(radians(lat_b)) - sin(radians(lat_a)) * cos(radians(lat_b)) * cos(radians(lon_b - lon_a))
+            cos(radians(lat_a)) * sin(radians(lat_b))
+                - sin(radians(lat_a)) * cos(radians(lat_b)) * cos(radians(lon_b - lon_a))
         )) AS course
     FROM runs WHERE haversine_m(lat_a, lon_a, lat_b, lon_b) >= 50
 ), angles AS (

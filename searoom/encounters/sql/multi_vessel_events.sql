@@ -11,7 +11,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
     SELECT origin, other FROM reached JOIN links USING (id)
 )
 SELECT opening.mmsi_1 AS first_mmsi, min(sides.collision_ts) AS start_ts, max(sides.collision_ts) AS end_ts,
-    count(DISTINCT sides.id) AS n_candidates, count(DISTINCT mmsi) AS n_vessels, list(DISTINCT mmsi ORDER BY mmsi) AS vessels,
+    count(DISTINCT sides.id) AS n_candidates, count(DISTINCT mmsi) AS n_vessels,
+        list(DISTINCT mmsi ORDER BY mmsi) AS vessels,
     min(sides.distance_m) AS min_distance_m
 FROM sides
 JOIN (SELECT id, min(origin) AS origin FROM reached GROUP BY id) AS labelled USING (id)

@@ -4,7 +4,8 @@ WITH based AS (
         ) AS base_rank
     FROM encounter_scores JOIN encounter_penalties USING (mmsi_1, mmsi_2, collision_minute)
 ), variants AS (
-    SELECT *, score - points * if(left_out IN ('long_close_penalty', 'movement_balance_penalty'), 0.2, 1) AS variant_score
+    SELECT *, score - points * if(left_out IN ('long_close_penalty', 'movement_balance_penalty'), 0.2, 1)
+        AS variant_score
     FROM (UNPIVOT based ON COLUMNS('_penalty$|^none$') INTO NAME left_out VALUE points)
 )
 SELECT left_out, (row_number() OVER (

@@ -5,7 +5,8 @@ WITH placed AS (
     FROM encounter_scores
 ), per_pair AS (
     SELECT * FROM placed
-    JOIN watch_areas ON haversine_m(collision_latitude, collision_longitude, center_latitude, center_longitude) <= radius_m
+    JOIN watch_areas ON haversine_m(collision_latitude, collision_longitude, center_latitude,
+        center_longitude) <= radius_m
     QUALIFY place = min(place) OVER (PARTITION BY area_id, event_date, mmsi_1, mmsi_2)
 )
 SELECT area_id, event_date, (row_number() OVER (PARTITION BY area_id, event_date ORDER BY place))::INTEGER AS day_rank,

@@ -12,6 +12,7 @@ FROM (
 )
 LEFT JOIN partners USING (mmsi)
 LEFT JOIN (
-    SELECT mmsi, min(score) AS best_score FROM (SELECT score, unnest([mmsi_1, mmsi_2]) AS mmsi FROM encounter_scores) GROUP BY mmsi
+    SELECT mmsi, min(score) AS best_score
+        FROM (SELECT score, unnest([mmsi_1, mmsi_2]) AS mmsi FROM encounter_scores) GROUP BY mmsi
 ) USING (mmsi)
 GROUP BY ALL

@@ -32,7 +32,11 @@ def witnesses(
 ) -> DataFrame:
     """The other vessels that were near each incident at about its time."""
     scenes = incidents.where(F.col("event_ts").isNotNull() & has_position()).select(
-        "incident_id", F.col("event_ts").alias("ts"), "latitude", "longitude", F.struct("mmsi_1", "mmsi_2").alias("named")
+        "incident_id",
+        F.col("event_ts").alias("ts"),
+        "latitude",
+        "longitude",
+        F.struct("mmsi_1", "mmsi_2").alias("named"),
     )
     uninvolved = all_of(fails(F.col("mmsi_2") == F.col(f"named_1.mmsi_{side}")) for side in (1, 2))
     return (
@@ -54,7 +58,10 @@ def match_candidates(incidents: DataFrame, assessed: DataFrame, max_seconds: int
     """
     is_complete = F.col("event_ts").isNotNull() & (F.col("mmsi_1") != F.col("mmsi_2"))
     filed = incidents.where(is_complete).select(
-        "incident_id", "event_ts", F.least("mmsi_1", "mmsi_2").alias("mmsi_1"), F.greatest("mmsi_1", "mmsi_2").alias("mmsi_2")
+        "incident_id",
+        "event_ts",
+        F.least("mmsi_1", "mmsi_2").alias("mmsi_1"),
+        F.greatest("mmsi_1", "mmsi_2").alias("mmsi_2"),
     )
     found = (
         Span("event_ts", max_seconds, max_seconds, keys=("mmsi_1", "mmsi_2"))

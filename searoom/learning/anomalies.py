@@ -37,7 +37,9 @@ def rank_stretches(tracks: DataFrame, statics: DataFrame) -> DataFrame:
 
     bits = [f"{aspect}_bits" for aspect in ASPECTS]
     sums = (F.round(F.sum(F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0)), 6) for aspect in ASPECTS)
-    oddest = F.greatest(*(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS))
+    oddest = F.greatest(
+        *(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS)
+    )
     scored = (
         observed.join(_histograms(observed), [*_CONTEXTS[-1], "aspect", "bin"])
         # The mean over the minutes, discounted where there are only a few of them.

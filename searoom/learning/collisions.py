@@ -22,8 +22,13 @@ TIME_SLACK_SECONDS = 120
 
 def collision_probability(incidents: DataFrame, feed: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
     """For each timed incident, its `data_split` and the learned probability that it was a collision."""
-    splits = [(fails(F.col("outcome").isin(*OUTCOMES)), UNLABELLED), (F.col("event_ts") < midnight(first_test_day), TRAIN)]
-    cases = incidents.dropna(subset="event_ts").select("incident_id", "outcome", first_match(splits, TEST).alias("data_split"))
+    splits = [
+        (fails(F.col("outcome").isin(*OUTCOMES)), UNLABELLED),
+        (F.col("event_ts") < midnight(first_test_day), TRAIN),
+    ]
+    cases = incidents.dropna(subset="event_ts").select(
+        "incident_id", "outcome", first_match(splits, TEST).alias("data_split")
+    )
     features = incident_features(incidents, feed)
     scored = with_probability(
         cases.join(features, "incident_id", "left"),
@@ -61,7 +66,8 @@ def _behaviour(seconds: DataFrame) -> DataFrame:
     }
     per_vessel = seconds.groupBy(TRACK_KEY).agg(*(value.alias(name) for name, value in measures.items()))
     return per_vessel.groupBy("incident_id").agg(
-        *(F.min(name).alias(f"lower_{name}") for name in measures), *(F.max(name).alias(f"higher_{name}") for name in measures)
+        *(F.min(name).alias(f"lower_{name}") for name in measures),
+        *(F.max(name).alias(f"higher_{name}") for name in measures),
     )
 
 
@@ -71,7 +77,9 @@ def _closeness(seconds: DataFrame) -> DataFrame:
     is_first, fix = F.col("is_first"), F.struct("second", "latitude", "longitude")
 
     def other_vessel(order: Column) -> Column:
-        first, second = (F.last(F.when(side, fix), True).over(incident.orderBy(order)) for side in (is_first, ~is_first))
+        first, second = (
+            F.last(F.when(side, fix), True).over(incident.orderBy(order)) for side in (is_first, ~is_first)
+        )
         return F.when(is_first, second).otherwise(first)
 
     earlier, later = F.col("earlier"), F.col("later")
@@ -86,7 +94,9 @@ def _closeness(seconds: DataFrame) -> DataFrame:
     return (
         seconds.withColumn("is_first", F.col("mmsi") == F.min("mmsi").over(incident))
         .withColumns({"earlier": other_vessel(F.asc("second")), "later": other_vessel(F.desc("second"))})
-        .withColumns({"apart": apart, "from_last": haversine_m("latitude", "longitude", earlier.latitude, earlier.longitude)})
+        .withColumns(
+            {"apart": apart, "from_last": haversine_m("latitude", "longitude", earlier.latitude, earlier.longitude)}
+        )
         .groupBy("incident_id")
         .agg(
             F.min(F.when(at_event, F.col("apart"))).alias("closest_m"),

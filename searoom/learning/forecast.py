@@ -65,10 +65,15 @@ def fit_blend(examples: DataFrame) -> tuple[float, ...]:
     examples, weights = materialize(examples), DEAD_RECKONING
     if examples.where(F.col("actual") != 0).isEmpty():
         return weights
-    regression = LinearRegression(labelCol="actual", weightCol="trust", fitIntercept=False, regParam=1e-6, solver="normal")
+    regression = LinearRegression(
+        labelCol="actual", weightCol="trust", fitIntercept=False, regParam=1e-6, solver="normal"
+    )
     for _ in range(_REWEIGHTINGS):
         error = F.abs(F.col("actual") - _blend([F.col("estimates")[i] for i in range(len(ESTIMATES))], weights))
-        columns = {"features": array_to_vector(F.col("estimates")), "trust": 1 / F.greatest(error, F.lit(_NOISE_M_PER_S))}
+        columns = {
+            "features": array_to_vector(F.col("estimates")),
+            "trust": 1 / F.greatest(error, F.lit(_NOISE_M_PER_S)),
+        }
         weights = tuple(regression.fit(examples.withColumns(columns)).coefficients.toArray().tolist())
     return weights
 
@@ -88,7 +93,8 @@ def _velocity(start: Column, end: Column) -> Column:
 
 def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
     """The reports to forecast from, each with all `ESTIMATES`. A missing estimate borrows from the others."""
-    fix, in_order = F.struct("ts", "latitude", "longitude"), Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
+    fix = F.struct("ts", "latitude", "longitude")
+    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
     opens_slot = ~time_slot("last.ts", FORECAST_EVERY_SECONDS).eqNullSafe(time_slot("ts", FORECAST_EVERY_SECONDS))
     courses = reports.where(has_course()).groupBy(POSITION_KEY).agg(F.min("cog").alias("cog"))
     east, north = velocity_m_per_s("sog", "cog")
@@ -114,10 +120,15 @@ def _examples(origins: DataFrame, tracks: DataFrame) -> DataFrame:
     latitude, longitude = position_at(F.col("leg"), due)
     reached = F.struct(F.col("due").alias("ts"), latitude.alias("latitude"), longitude.alias("longitude"))
     asked = origins.select(
-        "mmsi", *ESTIMATES, F.struct("ts", "latitude", "longitude").alias("start"), shifted("ts", HORIZON_SECONDS).alias("due")
+        "mmsi",
+        *ESTIMATES,
+        F.struct("ts", "latitude", "longitude").alias("start"),
+        shifted("ts", HORIZON_SECONDS).alias("due"),
     )
     per_axis = (
-        F.struct(F.array(*(F.col(name)[axis] for name in ESTIMATES)).alias("estimates"), F.col("truth")[axis].alias("actual"))
+        F.struct(
+            F.array(*(F.col(name)[axis] for name in ESTIMATES)).alias("estimates"), F.col("truth")[axis].alias("actual")
+        )
         for axis in ("east", "north")
     )
     return (

@@ -43,7 +43,10 @@ def lane_network(
         .where(F.abs(signed_angle(2 * F.col("axis_1"), 2 * F.col("axis_2"))) / 2 <= MAX_BEND_DEGREES)
     )
     members = currents.join(connected_components(links), "node")
-    lanes = members.groupBy("component").agg(F.min("node").alias("lane_id"), F.count_distinct(*MAP_CELL).alias("lane_cells"))
+    lanes = members.groupBy("component").agg(
+        F.min("node").alias("lane_id"), F.count_distinct(*MAP_CELL).alias("lane_cells")
+    )
+    same_cell = Window.partitionBy(MAP_CELL)
     return members.join(lanes.where(F.col("lane_cells") >= min_cells), "component").select(
         "lane_id",
         "lane_cells",
@@ -53,8 +56,8 @@ def lane_network(
         "axis_degrees",
         "n_passages",
         "avg_knots",
-        (F.count("*").over(Window.partitionBy(MAP_CELL)) > 1).alias("is_junction"),
-        F.sort_array(F.array_remove(F.collect_set("lane_id").over(Window.partitionBy(MAP_CELL)), F.col("lane_id"))).alias("meets_lanes"),
+        (F.count("*").over(same_cell) > 1).alias("is_junction"),
+        F.sort_array(F.array_remove(F.collect_set("lane_id").over(same_cell), F.col("lane_id"))).alias("meets_lanes"),
     )
 
 
@@ -93,7 +96,8 @@ def _currents(tracks: DataFrame, degrees: float, min_passages: int, min_excess:
             F.round(F.avg("knots"), 2).alias("avg_knots"),
         )
     )
-    n, by_sector = F.col("n_passages"), F.map_from_entries(F.collect_list(F.struct("sector", "n_passages")).over(Window.partitionBy(MAP_CELL)))
+    n = F.col("n_passages")
+    by_sector = F.map_from_entries(F.collect_list(F.struct("sector", n)).over(Window.partitionBy(MAP_CELL)))
 
     def passages_in(sector: Column) -> Column:
         return F.zeroifnull(F.try_element_at("by_sector", _sector(sector)))
@@ -102,4 +106,5 @@ def _currents(tracks: DataFrame, degrees: float, min_passages: int, min_excess:
     median = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(_N_SECTORS)), passages_in))[_N_SECTORS // 2 - 1]
     beats_chance = n - median >= min_excess * F.sqrt(median + 1)
     is_peak = (n > passages_in(F.col("sector") - 1)) & (n >= passages_in(F.col("sector") + 1))
-    return sectors.withColumn("by_sector", by_sector).where((n >= min_passages) & beats_chance & is_peak).drop("by_sector")
+    is_current = (n >= min_passages) & beats_chance & is_peak
+    return sectors.withColumn("by_sector", by_sector).where(is_current).drop("by_sector")

@@ -24,7 +24,8 @@ def best_per_group(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> Da
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], sort_key: Column, k: int, rank: str) -> DataFrame:
     """The best `k` rows of each group, numbered from 1. Spark applies a small `k` before the shuffle too."""
-    return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(sort_key))).where(F.col(rank) <= k)
+    best_first = Window.partitionBy(*keys).orderBy(sort_key)
+    return rows.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) <= k)
 
 
 def top(rows: DataFrame, sort_key: Column, k: int, rank: str) -> DataFrame:

@@ -27,7 +27,9 @@ def start_table(reports: DataFrame, table: Table, speeds: SpeedRange = DEFAULTS.
     table.overwrite(with_day(distinct.withColumn("last_change_id", F.lit(None).cast("long"))))
 
 
-def merge_changes(changes: DataFrame, table: Table, rejected_path: str, speeds: SpeedRange = DEFAULTS.speeds) -> list[date]:
+def merge_changes(
+    changes: DataFrame, table: Table, rejected_path: str, speeds: SpeedRange = DEFAULTS.speeds
+) -> list[date]:
     """Apply one or more deliveries to a `corrected_table`, and return the days that they touch.
 
     The latest change to a report decides. An upsert at a speed that is not moving withdraws it,
@@ -60,7 +62,9 @@ def _rejection_reason() -> Column:
     return first_match(reasons)
 
 
-def refresh_pairs(positions: Table, stored_pairs: Table, days: Collection[date], settings: Settings = DEFAULTS) -> DataFrame:
+def refresh_pairs(
+    positions: Table, stored_pairs: Table, days: Collection[date], settings: Settings = DEFAULTS
+) -> DataFrame:
     """Detect the given days again and store those whose pairs differ. Returns the differences."""
     positions.recover()
     stored_pairs.recover()
@@ -73,7 +77,9 @@ def refresh_pairs(positions: Table, stored_pairs: Table, days: Collection[date],
 
 def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     """The pairs that were 'added', 'removed' or 'changed', with their distance before and after."""
-    content = F.struct(*(f"{name}_{side}" for side in (1, 2) for name in ("vessel_name", "latitude", "longitude", "sog")))
+    content = F.struct(
+        *(f"{name}_{side}" for side in (1, 2) for name in ("vessel_name", "latitude", "longitude", "sog"))
+    )
     key = [*pairs.PAIR_KEY, "event_date"]
     before, after = (
         rows.select(*key, content.alias(age), F.col("distance_m").alias(f"{age}_distance_m"))

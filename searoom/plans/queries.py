@@ -19,7 +19,9 @@ from searoom.sources.workspace import new_run_folder
 def find_collision_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole search, from the archive as CSV files to the report of the likeliest collision."""
     folder = new_run_folder(spark, "search")
-    return search.find_collision(spark, _export_archive(spark, data_dir, folder), Outputs.inside(folder), multiline=True)
+    return search.find_collision(
+        spark, _export_archive(spark, data_dir, folder), Outputs.inside(folder), multiline=True
+    )
 
 
 def preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,7 +93,10 @@ def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -
     write_csv_file(best, outputs.best)
 
     n_valid = scored.count()
-    log.log(logging.INFO if n_valid else logging.WARNING, "Ranked %d valid candidates at %s", n_valid, outputs.shortlist)
+    if n_valid:
+        log.info("Stored the best of %d valid candidates at %s", n_valid, outputs.shortlist)
+    else:
+        log.warning("No candidate passed validation")
     return n_valid
 
 
@@ -175,7 +178,9 @@ def _no_encounter(outputs: Outputs) -> str:
     return f"{outputs.best} holds no encounter: the ranking found no valid candidate"
 
 
-def _publish(rows: DataFrame, path: str, problem_if_empty: str, strict: bool, order_by: Sequence[str] = ()) -> DataFrame:
+def _publish(
+    rows: DataFrame, path: str, problem_if_empty: str, strict: bool, order_by: Sequence[str] = ()
+) -> DataFrame:
     # Computed first, or the single task that writes the file would also do the whole scan.
     rows = materialize(rows)
     write_csv_file(rows, path, order_by)

@@ -2,7 +2,8 @@ WITH deciding AS (
     SELECT * REPLACE (make_timestamp(epoch_us(ts)) AS ts) FROM position_changes
     WHERE change_kind IN ('upsert', 'delete') AND mmsi IS NOT NULL AND ts IS NOT NULL
         AND abs(latitude) <= 90 AND abs(longitude) <= 180
-    QUALIFY row_number() OVER (PARTITION BY mmsi, ts, latitude, longitude ORDER BY delivered_at DESC, change_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY mmsi, ts, latitude, longitude
+        ORDER BY delivered_at DESC, change_id DESC) = 1
 )
 SELECT *, NULL::BIGINT AS last_change_id FROM dedup_positions ANTI JOIN deciding USING (mmsi, ts, latitude, longitude)
 UNION ALL

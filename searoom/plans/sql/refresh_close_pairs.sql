@@ -22,7 +22,8 @@ WITH steps AS (
     FROM detect_close_pairs
 )
 SELECT mmsi_1, ts_1, mmsi_2, ts_2, ts_1::DATE AS event_date,
-    CASE WHEN old_distance_m IS NULL THEN 'added' WHEN new_distance_m IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+    CASE WHEN old_distance_m IS NULL THEN 'added' WHEN new_distance_m IS NULL
+        THEN 'removed' ELSE 'changed' END AS change_kind,
     old_distance_m, new_distance_m
 FROM stale FULL JOIN fresh USING (mmsi_1, ts_1, mmsi_2, ts_2)
 WHERE old_values IS DISTINCT FROM new_values

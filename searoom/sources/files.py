@@ -37,11 +37,6 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and search(location)
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.create(location).close()

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.encounters import pairs, scoring
+from searoom.errors import MissingInputError
 from searoom.functions.clock import MINUTE
 from searoom.functions.validity import is_moving
 from searoom.settings import DEFAULTS, Settings
@@ -62,7 +63,9 @@ def collision_rule(settings: Settings = DEFAULTS, score_below: float = 0.0) -> A
     return AlertRule("collision_alerts", find, "collision_ts", look_back, look_ahead=max(pair_reach, track_reach))
 
 
-def raise_alerts(feed: DataFrame, output: StreamOutput, rule: AlertRule, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
+def raise_alerts(
+    feed: DataFrame, output: StreamOutput, rule: AlertRule, settings: Settings = DEFAULTS
+) -> list[StreamingQuery]:
     """Store each alert of the rule exactly once, as soon as all reports that it depends on are in."""
     reports = feed.where((is_timely() & is_moving(settings.speeds)) | is_closing_notice())
     settle = partial(_settle, feed.sparkSession, output, rule)
@@ -84,7 +87,10 @@ class _Progress:
 def _settle(spark: SparkSession, output: StreamOutput, rule: AlertRule, batch: DataFrame, number: int) -> None:
     """Handle one batch. All that it writes is named after the batch, so handling it again changes nothing."""
     state = output.path(f"{rule.name}_state")
-    before = _Progress(**json.loads(files.read_text(spark, f"{state}/progress/{number - 1}.json"))) if number else _Progress()
+    saved = files.read_text(spark, f"{state}/progress/{number - 1}.json") if number else "{}"
+    if saved is None:
+        raise MissingInputError(f"{state} has no record of batch {number - 1}, so the job cannot resume")
+    before = _Progress(**json.loads(saved))
 
     def read(*batches: str) -> DataFrame:
         return spark.read.schema(batch.schema).parquet(*(f"{state}/evidence/{name}" for name in batches))

@@ -39,7 +39,16 @@ def close_feed(spark: SparkSession, folder: str) -> None:
     moves a job's filters ahead of the watermark, which must still see it.
     """
     end = midnight(_CLOSING_DAY)
-    notice = {"mmsi": "", "ts": end, "vessel_name": "", "latitude": 0.0, "longitude": 0.0, "sog": 1.0, "cog": 0.0, "received_at": end}
+    notice = {
+        "mmsi": "",
+        "ts": end,
+        "vessel_name": "",
+        "latitude": 0.0,
+        "longitude": 0.0,
+        "sog": 1.0,
+        "cog": 0.0,
+        "received_at": end,
+    }
     record = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in notice.items()))
     record.write.mode("ignore").parquet(f"{folder}/closed")
 

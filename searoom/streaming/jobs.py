@@ -69,7 +69,8 @@ def area_traffic(
         "max_sog": F.max("max_sog"),
     }
     per_area = per_vessel.groupBy("area_id", "window").agg(*(value.alias(name) for name, value in figures.items()))
-    return [output.append(per_area.select("area_id", F.col("window.start").alias("hour_start"), *figures), "area_traffic")]
+    hours = per_area.select("area_id", F.col("window.start").alias("hour_start"), *figures)
+    return [output.append(hours, "area_traffic")]
 
 
 def track_sessions(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:

@@ -118,6 +118,8 @@ def slowdowns(reports: DataFrame, minutes: int = 10, limits: Aftermath = DEFAULT
     }
     return (
         drop_context(means)
-        .select("mmsi", "minute_start", *(F.round(value, SPEED_DECIMALS).alias(name) for name, value in measures.items()))
+        .select(
+            "mmsi", "minute_start", *(F.round(value, SPEED_DECIMALS).alias(name) for name, value in measures.items())
+        )
         .where((F.col("sog_drop") >= limits.slowdown_knots) & (F.col("sog_ratio") <= limits.slowdown_ratio))
     )

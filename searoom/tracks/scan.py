@@ -54,8 +54,7 @@ def whole_days(batches: Batches) -> Batches:
 
 def metres_between(lat_1, lon_1, lat_2, lon_2, maths=np):
     """Haversine distance between arrays of positions or, faster with `maths=math`, between two."""
-    share = (
-        maths.sin(maths.radians(lat_2 - lat_1) / 2) ** 2
-        + maths.cos(maths.radians(lat_1)) * maths.cos(maths.radians(lat_2)) * maths.sin(maths.radians(lon_2 - lon_1) / 2) ** 2
-    )
+    north, east = maths.radians(lat_2 - lat_1), maths.radians(lon_2 - lon_1)
+    parallels = maths.cos(maths.radians(lat_1)) * maths.cos(maths.radians(lat_2))
+    share = maths.sin(north / 2) ** 2 + parallels * maths.sin(east / 2) ** 2
     return 2 * EARTH_RADIUS_M * maths.atan2(maths.sqrt(share), maths.sqrt(abs(1 - share)))

@@ -41,12 +41,15 @@ def visits(reports: DataFrame, areas: DataFrame, max_gap_seconds: int = 3600) ->
         .withColumn("seen_leaving", F.when(fails(stays("next")), ~fails(heard("next"))))
         .withColumn("first_ts", F.max("first_ts").over(Window.partitionBy("mmsi", "block", "area_id").orderBy("ts")))
         .groupBy("mmsi", "block", "area_id", "first_ts")
-        .agg(F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"), F.max("seen_leaving").alias("seen_leaving"))
+        .agg(
+            F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"), F.max("seen_leaving").alias("seen_leaving")
+        )
     )
     # A piece with both of its ends is a whole visit and gets a window to itself.
     whole = F.when(F.isnotnull("seen_leaving"), F.col("first_ts"))
+    in_order = Window.partitionBy("area_id", "mmsi", whole).orderBy("last_ts")
     return (
-        pieces.withColumn("first_ts", F.max("first_ts").over(Window.partitionBy("area_id", "mmsi", whole).orderBy("last_ts")))
+        pieces.withColumn("first_ts", F.max("first_ts").over(in_order))
         .groupBy("area_id", "mmsi", "first_ts")
         .agg(
             F.max("last_ts").alias("last_ts"),

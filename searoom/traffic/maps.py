@@ -14,11 +14,15 @@ FINE_DEGREES = 0.005
 COARSE_DEGREES = 0.05
 
 
-def crowded_cells(tracks: DataFrame, seconds: int = 30, degrees: float = FINE_DEGREES, min_vessels: int = 2) -> DataFrame:
+def crowded_cells(
+    tracks: DataFrame, seconds: int = 30, degrees: float = FINE_DEGREES, min_vessels: int = 2
+) -> DataFrame:
     """The cells of space and time that hold several vessels."""
     return (
         tracks.groupBy(time_slot("ts", seconds).alias("time_bin"), *map_cell(degrees))
-        .agg(F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_vessels"), F.max("sog").alias("max_sog"))
+        .agg(
+            F.count("*").alias("n_reports"), F.count_distinct("mmsi").alias("n_vessels"), F.max("sog").alias("max_sog")
+        )
         .where(F.col("n_vessels") >= min_vessels)
     )
 

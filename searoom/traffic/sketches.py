@@ -32,13 +32,18 @@ def vessel_density(daily_sketches: DataFrame) -> DataFrame:
     return (
         daily_sketches.withColumn("day_label", F.explode(labels))
         .groupBy(*MAP_CELL, "day_label")
-        .agg(F.sum("n_reports").alias("n_reports"), F.hll_sketch_estimate(F.hll_union_agg("vessels")).alias("approx_vessels"))
+        .agg(
+            F.sum("n_reports").alias("n_reports"),
+            F.hll_sketch_estimate(F.hll_union_agg("vessels")).alias("approx_vessels"),
+        )
     )
 
 
 def step_quantiles(steps: DataFrame) -> DataFrame:
     """The daily median and upper quantiles of each measure of the steps between reports."""
-    values = steps.withColumn("event_date", utc_date("ts")).unpivot("event_date", STEP_MEASURES, "measure_name", "value")
+    values = steps.withColumn("event_date", utc_date("ts")).unpivot(
+        "event_date", STEP_MEASURES, "measure_name", "value"
+    )
     estimates = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         values.dropna(subset="value")

@@ -22,7 +22,9 @@ def twins(reports: DataFrame, rule: TwinRule = DEFAULTS.twins) -> DataFrame:
     # A circle that holds the whole square of the rule's tolerance.
     radius_m = 2 * rule.degrees * METRES_PER_DEGREE
     pairs = pair_vessels(distinct, radius_m, 0, are_twins(rule)).groupBy(VESSEL_PAIR).agg(
-        F.count_distinct("ts_1").alias("n_twin_seconds"), F.min("ts_1").alias("first_ts"), F.max("ts_1").alias("last_ts")
+        F.count_distinct("ts_1").alias("n_twin_seconds"),
+        F.min("ts_1").alias("first_ts"),
+        F.max("ts_1").alias("last_ts"),
     )
     seconds_heard = distinct.groupBy("mmsi").agg(F.count_distinct("ts"))
     return (
@@ -56,7 +58,9 @@ def shared_id_days(
 
 def fill_names(reports: DataFrame, statics: DataFrame) -> DataFrame:
     """Each distinct position with a usable name: its 'own', or that of an 'earlier' or 'later' static message."""
-    announced = statics.where(is_usable_name("vessel_name")).select("mmsi", F.col("reported_at").alias("ts"), "vessel_name")
+    announced = statics.where(is_usable_name("vessel_name")).select(
+        "mmsi", F.col("reported_at").alias("ts"), "vessel_name"
+    )
     nameless = reports.where(~is_usable_name("vessel_name"))
     sources = {
         "own": F.when(is_usable_name("vessel_name"), F.col("vessel_name")),

@@ -49,5 +49,7 @@ def _merge(rows: DataFrame) -> DataFrame:
         preference = F.when(at.isNotNull(), F.struct(-F.unix_micros(at), name))
         latest += [F.min(preference)[name].alias(name), F.max(at).alias(f"{name}_at")]
     return rows.groupBy("mmsi").agg(
-        F.min("first_reported_at").alias("first_reported_at"), F.max("last_reported_at").alias("last_reported_at"), *latest
+        F.min("first_reported_at").alias("first_reported_at"),
+        F.max("last_reported_at").alias("last_reported_at"),
+        *latest,
     )

@@ -16,7 +16,24 @@ from tests.builders import CENTRE, DAY, METRES_PER_DEGREE, MIDNIGHT, as_text, at
 
 IDS = ["007", "7", "10", "9", "", " 7", "Ø1", "～", "\U0001f6a2", "a/b"]
 NAMES = [None, "", "  ", "@@@ @", "PILOT 1", "pilot", "XRESCUEX", ' A, "B" ', "C\\", "#1", "～", "\U0001f6a2", "<b>&"]
-NUMBERS = ["", " ", " 55.2 ", "+55.2", "5.52e1", "55,2", "NaN", "Infinity", "1e999", "0x1p3", "5d", ".5", "55.", ".", "\t5", "٥"]
+NUMBERS = [
+    "",
+    " ",
+    " 55.2 ",
+    "+55.2",
+    "5.52e1",
+    "55,2",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "0x1p3",
+    "5d",
+    ".5",
+    "55.",
+    ".",
+    "\t5",
+    "٥",
+]
 TIMES = [
     "31/11/2021 10:00:00",
     "29/02/2020 10:00:00",
@@ -112,7 +129,16 @@ def _raw_reports(rng: random.Random, positions: list[dict]) -> list[dict]:
 def _lines(rng: random.Random) -> list[dict]:
     fields = ["13/12/2021 10:00:00", "", '""', '"a,""b"""', '"55.2"', "x", *NUMBERS] * 3 + ['"', 'a"b', '"a"b', ' "a"']
     texts = [",".join([fields[0], *rng.choices(fields, k=rng.choice([0, 4, 11, 11, 12]))]) for _ in range(150)]
-    texts += [None, "", " ", "# Timestamp,x", "# Timestamp", '"' + '""' * 20_000 + '"', "," * 20_000, '"' + "x" * 50_000]
+    texts += [
+        None,
+        "",
+        " ",
+        "# Timestamp,x",
+        "# Timestamp",
+        '"' + '""' * 20_000 + '"',
+        "," * 20_000,
+        '"' + "x" * 50_000,
+    ]
     rows = [{"source_file": "awkward.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     return rows + rows[:20]
 
@@ -124,7 +150,10 @@ def _change(rng: random.Random, change_id: int, row: dict) -> dict:
 
 
 def _static(rng: random.Random, row: dict) -> dict:
-    particulars = {"ship_type": rng.choice([None, "", "Undefined", "Tug", "Cargo"]), "length_m": rng.choice([None, -1, 0, 9, 80])}
+    particulars = {
+        "ship_type": rng.choice([None, "", "Undefined", "Tug", "Cargo"]),
+        "length_m": rng.choice([None, -1, 0, 9, 80]),
+    }
     return particulars | {"mmsi": row["mmsi"], "reported_at": row["ts"], "vessel_name": rng.choice(NAMES)}
 
 
@@ -132,9 +161,14 @@ def _incident(rng: random.Random, incident_id: int, row: dict) -> dict:
     told = {"event_ts": row["ts"], "latitude": row["latitude"], "longitude": row["longitude"]}
     names = {"vessel_name_1": rng.choice(NAMES), "vessel_name_2": rng.choice(NAMES)}
     ids = rng.sample([row["mmsi"], rng.choice([None, row["mmsi"], *IDS])], 2)
-    return incident(incident_id, None, *ids, outcome=rng.choice([None, "collision", "Collision", "routine"])) | told | names
+    outcome = rng.choice([None, "collision", "Collision", "routine"])
+    return incident(incident_id, None, *ids, outcome=outcome) | told | names
 
 
 def _area(rng: random.Random, area_id: int, scene: tuple) -> dict:
-    circle = {"center_latitude": scene[0], "center_longitude": scene[1], "radius_m": rng.choice([60.0, 90.0, 300_000.0])}
+    circle = {
+        "center_latitude": scene[0],
+        "center_longitude": scene[1],
+        "radius_m": rng.choice([60.0, 90.0, 300_000.0]),
+    }
     return circle | {"area_id": area_id, "area_kind": "reserve"}

@@ -41,7 +41,9 @@ def report(mmsi: str | None, second: int, north_m: float = 0.0, east_m: float =
     return values | {"vessel_name": f"BOAT {mmsi}", "received_at": at(second + delay)} | changes
 
 
-def voyage(mmsi: str, seconds: range, course: float, knots: float = 10.0, through=(0, 0.0, 0.0), **changes) -> list[dict]:
+def voyage(
+    mmsi: str, seconds: range, course: float, knots: float = 10.0, through=(0, 0.0, 0.0), **changes
+) -> list[dict]:
     """A straight run that is at `through` = (second, north_m, east_m) at that second."""
     second, north_m, east_m = through
     north, east = (knots * 1852 / 3600 * part(math.radians(course)) for part in (math.cos, math.sin))
@@ -56,7 +58,13 @@ def collision(second: int = 0, ids: tuple[str, str] = ("007", "42"), north_m: fl
 
 
 def incident(incident_id: int, second: int | None, mmsi_1: str | None, mmsi_2: str | None, **changes) -> dict:
-    values = {"incident_id": incident_id, "mmsi_1": mmsi_1, "mmsi_2": mmsi_2, "latitude": CENTRE[0], "longitude": CENTRE[1]}
+    values = {
+        "incident_id": incident_id,
+        "mmsi_1": mmsi_1,
+        "mmsi_2": mmsi_2,
+        "latitude": CENTRE[0],
+        "longitude": CENTRE[1],
+    }
     return values | {"event_ts": None if second is None else at(second)} | changes
 
 
@@ -64,7 +72,12 @@ def as_text(row: dict, source_file: str = "day.csv") -> dict:
     """A report as the CSV archive would hold it."""
     numbers = {name: repr(row[name]) for name in ("latitude", "longitude", "sog", "cog") if row[name] is not None}
     time = row["ts"] and row["ts"].strftime("%d/%m/%Y %H:%M:%S")
-    return numbers | {"timestamp_raw": time, "mmsi": row["mmsi"], "vessel_name": row["vessel_name"], "source_file": source_file}
+    return numbers | {
+        "timestamp_raw": time,
+        "mmsi": row["mmsi"],
+        "vessel_name": row["vessel_name"],
+        "source_file": source_file,
+    }
 
 
 def table(spark: SparkSession, rows: list[dict], name: str = "ais_positions") -> DataFrame:

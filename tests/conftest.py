@@ -57,6 +57,9 @@ def configured(spark):
 @pytest.fixture
 def tiny_batches(configured):
     """Spread small inputs over many tasks and Arrow batches, as large ones would be."""
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     with configured(settings):
         yield

@@ -33,14 +33,24 @@ def test_limits_of_a_close_pair(spark):
 
 
 def test_a_pair_is_ordered_as_text_and_meets_in_the_middle(spark):
-    rows = [report("9", 0, latitude=55.223067, longitude=14.24373), report("10", 29, latitude=55.223092, longitude=14.243683)]
+    rows = [
+        report("9", 0, latitude=55.223067, longitude=14.24373),
+        report("10", 29, latitude=55.223092, longitude=14.243683),
+    ]
     (found,) = records(pairs.detect(table(spark, rows)))
     assert (found["mmsi_1"], found["collision_ts"], found["event_date"]) == ("10", at(14), NOON.date())
-    assert (found["collision_latitude"], found["collision_longitude"]) == pytest.approx((55.2230795, 14.2437065), abs=1e-9)
+    assert (found["collision_latitude"], found["collision_longitude"]) == pytest.approx(
+        (55.2230795, 14.2437065), abs=1e-9
+    )
 
 
 def test_loose_stored_pairs_are_not_ranked(spark):
-    rows = [pair(0, 500.0, time_diff_seconds=120), pair(1, 500.1), pair(2, time_diff_seconds=121), pair(3, collision_ts=None)]
+    rows = [
+        pair(0, 500.0, time_diff_seconds=120),
+        pair(1, 500.1),
+        pair(2, time_diff_seconds=121),
+        pair(3, collision_ts=None),
+    ]
     assert records(candidates.usable_pairs(pair_rows(spark, rows)), "ts_1") == [(at(0),)]
 
 
@@ -93,7 +103,10 @@ def test_closest_approach_and_angle_of_a_head_on_pass(spark):
         (0, None, None),
         (121, at(0), 7.0),
     ]
-    assert records(kinematics.approach_geometry(met, tracks), "course_angle", "situation") == [(None, "unknown"), (180, "head_on")]
+    assert records(kinematics.approach_geometry(met, tracks), "course_angle", "situation") == [
+        (None, "unknown"),
+        (180, "head_on"),
+    ]
 
 
 def test_a_collision_course_is_announced_minutes_ahead(spark):

@@ -42,14 +42,36 @@ def test_bearings_and_turns(spark):
 @pytest.mark.parametrize("ansi", [True, False])
 def test_only_finite_decimal_numbers_are_read(spark, configured, ansi):
     readable = {" 1.5 ": 1.5, "+2": 2.0, "-.5": -0.5, "5.": 5.0, "1E-2": 0.01, "091": 91.0}
-    unreadable = [None, "", ".", "1,5", "NaN", "Infinity", "1e999", "1d", "0x1p3", "\t1", "1\n", "1 2", "5°", "9" * 10**5 + "x"]
+    unreadable = [
+        None,
+        "",
+        ".",
+        "1,5",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "1d",
+        "0x1p3",
+        "\t1",
+        "1\n",
+        "1 2",
+        "5°",
+        "9" * 10**5 + "x",
+    ]
     with configured({"spark.sql.ansi.enabled": ansi}):
         found = evaluate(spark, text.parse_decimal("t"), [*readable, *unreadable], "t string")
     assert found == [*readable.values()] + [None] * len(unreadable)
 
 
 def test_only_exact_times_are_read_and_as_utc(spark):
-    unreadable = [None, "", "31/11/2021 10:00:00", "1/12/2021 10:00:00", "01/12/2021 24:00:00", "01/12/2021 10:00:00 UTC"]
+    unreadable = [
+        None,
+        "",
+        "31/11/2021 10:00:00",
+        "1/12/2021 10:00:00",
+        "01/12/2021 24:00:00",
+        "01/12/2021 10:00:00 UTC",
+    ]
     found = evaluate(spark, text.parse_time("t"), ["02/01/2021 03:04:05", *unreadable], "t string")
     assert found == [datetime(2021, 1, 2, 3, 4, 5, tzinfo=UTC)] + [None] * len(unreadable)
 
@@ -70,7 +92,8 @@ def test_moving_includes_its_limits_and_excludes_nulls_and_nan(spark):
     good = [{"sog": 0.5}, {"sog": 60.0}, {"latitude": -90.0}, {"longitude": 180.0}]
     bad = [{"sog": 0.49}, {"sog": 60.01}, {"sog": math.nan}, {"latitude": math.nan}, {"longitude": None}, {"ts": None}]
     rows = [report("good", 0, **change) for change in good] + [report("bad", 0, **change) for change in bad]
-    assert records(table(spark, [*rows, report(None, 0)]).where(validity.is_moving()), "mmsi") == [("good",)] * len(good)
+    moving = table(spark, [*rows, report(None, 0)]).where(validity.is_moving())
+    assert records(moving, "mmsi") == [("good",)] * len(good)
 
 
 def test_first_match_skips_null_conditions(spark):

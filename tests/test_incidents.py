@@ -40,7 +40,8 @@ def test_a_plot_shows_both_tracks_to_scale_and_escapes_names(spark):
         text.text for text in page.iter(f"{SVG}text")
     }
     north, east = (
-        [tuple(map(float, point.split(","))) for point in line.get("points").split()] for line in page.iter(f"{SVG}polyline")
+        [tuple(map(float, point.split(","))) for point in line.get("points").split()]
+        for line in page.iter(f"{SVG}polyline")
     )
     assert (len(north), len(east)) == (31, 61)
     assert all(90 <= x <= 930 and 100 <= y <= 660 for x, y in north + east)
@@ -50,4 +51,5 @@ def test_a_plot_shows_both_tracks_to_scale_and_escapes_names(spark):
 def test_every_incident_with_a_track_gets_a_well_formed_plot(spark, data_dir):
     drawn = dict(queries.incident_plots(spark, data_dir).collect())
     n_tracks = expected_rows(data_dir, "track_endpoints").to_pandas().incident_id.value_counts().to_dict()
-    assert {key: len(list(ElementTree.fromstring(svg).iter(f"{SVG}polyline"))) for key, svg in drawn.items()} == n_tracks
+    n_lines = {key: len(ElementTree.fromstring(svg).findall(f".//{SVG}polyline")) for key, svg in drawn.items()}
+    assert n_lines == n_tracks

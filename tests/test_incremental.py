@@ -42,13 +42,17 @@ def change(change_id, delivery, kind, row):
 
 
 def test_corrections_reach_only_their_days_and_can_be_repeated(spark, reports, tmp_path):
-    positions, stored = store.corrected_table(spark, f"{tmp_path}/positions"), store.pair_table(spark, f"{tmp_path}/pairs")
+    positions = store.corrected_table(spark, f"{tmp_path}/positions")
+    stored = store.pair_table(spark, f"{tmp_path}/pairs")
     corrections.start_table(reports, positions)
     stored.overwrite(pairs.detect(reports))
     quiet_day = [f"{folder}/event_date={DAYS[2]}" for folder in (positions.path, stored.path)]
     untouched = list(map(data_files, quiet_day))
     first = [change(9, 5, "delete", report("1", 0)), change(8, 5, "hold", report("1", 2 * DAY))]
-    second = [change(1, 6, "upsert", report("1", DAY, 1, vessel_name=None)), change(2, 6, "upsert", report("2", 0, 2, sog=0.1))]
+    second = [
+        change(1, 6, "upsert", report("1", DAY, 1, vessel_name=None)),
+        change(2, 6, "upsert", report("2", 0, 2, sog=0.1)),
+    ]
 
     for delivery in (first, second, second):
         days = corrections.merge_changes(table(spark, delivery, "position_changes"), positions, f"{tmp_path}/rejected")

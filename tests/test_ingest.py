@@ -35,7 +35,8 @@ def test_relay_lines_are_split_strictly_and_bad_ones_are_kept_as_text(spark, tmp
     lines = [{"source_file": "r.csv", "line_no": n, "line_text": text} for n, text in enumerate(texts, 1)]
     loading.load_relay_lines(table(spark, lines * 2, "ais_csv_lines"), str(tmp_path / "typed"), str(tmp_path / "bad"))
 
-    assert records(spark.read.parquet(str(tmp_path / "typed")), "line_no", "line_status", "mmsi", "vessel_name", "sog") == [
+    typed = spark.read.parquet(str(tmp_path / "typed"))
+    assert records(typed, "line_no", "line_status", "mmsi", "vessel_name", "sog") == [
         (1, "ok", "007", 'A, "B"', 9.5),
         (2, "short", "007", "C", 9.5),
         (3, "long", "007", "D", 9.5),

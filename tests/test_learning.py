@@ -25,7 +25,8 @@ def test_collisions_are_recognised_in_later_incidents_whose_labels_play_no_part(
     held_out = found[found.data_split == "test"].merge(to_pandas(incidents.select("incident_id", "outcome")))
     assert area_under_roc(held_out.outcome == "collision", held_out.collision_probability) >= 0.85
 
-    relabelled = F.when(F.col("incident_id").isin(held_out.incident_id.tolist()), "collision").otherwise(F.col("outcome"))
+    is_held_out = F.col("incident_id").isin(held_out.incident_id.tolist())
+    relabelled = F.when(is_held_out, "collision").otherwise(F.col("outcome"))
     assert to_pandas(collisions.collision_probability(incidents.withColumn("outcome", relabelled), feed)).equals(found)
 
 
@@ -71,10 +72,10 @@ def test_the_forecast_learns_to_distrust_useless_courses(spark):
         for n, start in enumerate([0] * 20 + [10 * DAY])
         for row in voyage(str(n), range(start - 100, start + 3600, 20), 17 * n, through=(start, 0, 0))
     ]
-    found = {(row["mmsi"], row["ts"]): row for row in records(forecast.forecast_positions(table(spark, rows), table(spark, rows)))}
-    (truth,) = (row for row in rows if row["ts"] == at(10 * DAY + 900))
-    guess = found["20", at(10 * DAY + 600)]
-    assert metres_between(guess["forecast_latitude"], guess["forecast_longitude"], truth["latitude"], truth["longitude"]) < 50
+    found = records(forecast.forecast_positions(table(spark, rows), table(spark, rows)))
+    (guess,) = ((r["forecast_latitude"], r["forecast_longitude"]) for r in found if r["ts"] == at(10 * DAY + 600))
+    (truth,) = ((r["latitude"], r["longitude"]) for r in rows if r["ts"] == at(10 * DAY + 900))
+    assert metres_between(*guess, *truth) < 50
 
 
 def test_forecasts_are_valid_at_the_poles_and_the_180th_meridian(spark, data_dir):
@@ -83,19 +84,30 @@ def test_forecasts_are_valid_at_the_poles_and_the_180th_meridian(spark, data_dir
 
 
 def convoy(prefix, course, n_vessels):
-    return [row for n in range(n_vessels) for row in voyage(f"{prefix}{n}", range(-3600, 3600, 60), course, through=(0, 20 * n, 0))]
+    return [
+        row
+        for n in range(n_vessels)
+        for row in voyage(f"{prefix}{n}", range(-3600, 3600, 60), course, through=(0, 20 * n, 0))
+    ]
 
 
 def test_a_wrong_way_run_and_a_racing_freighter_are_the_most_unusual(spark):
     oddities = voyage("wrong way", range(0, 600, 60), 280) + voyage("racing", range(0, 600, 60), 100, knots=30)
     statics = [{"mmsi": mmsi, "reported_at": at(0), "ship_type": "Cargo"} for mmsi in ("racing", "c1", "c2")]
-    ranked = anomalies.rank_stretches(table(spark, convoy("c", 100, 15) + oddities), table(spark, statics, "vessel_statics"))
-    assert records(ranked.where("anomaly_rank <= 2"), "mmsi", "main_aspect") == [("racing", "speed"), ("wrong way", "course")]
+    ranked = anomalies.rank_stretches(
+        table(spark, convoy("c", 100, 15) + oddities), table(spark, statics, "vessel_statics")
+    )
+    assert records(ranked.where("anomaly_rank <= 2"), "mmsi", "main_aspect") == [
+        ("racing", "speed"),
+        ("wrong way", "course"),
+    ]
 
 
 def test_two_crossing_routes_make_two_lanes_with_a_junction(spark):
     stray = voyage("stray", range(-3600, 3600, 60), 130)
-    found = to_pandas(lanes.lane_network(table(spark, convoy("a", 80, 15) + convoy("b", 260, 15) + convoy("c", 179, 6) + stray)))
+    found = to_pandas(
+        lanes.lane_network(table(spark, convoy("a", 80, 15) + convoy("b", 260, 15) + convoy("c", 179, 6) + stray))
+    )
     assert sorted(found.groupby("lane_id").axis_degrees.median()) == pytest.approx([80, 179], abs=1)
     junctions = found[found.is_junction]
     assert junctions.lane_id.nunique() == 2

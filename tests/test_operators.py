@@ -76,18 +76,30 @@ def test_one_crowded_cell_is_shared_among_tasks(spark, monkeypatch, tiny_batches
 @pytest.mark.parametrize("max_broadcast_rows", [500_000, 0])
 def test_points_meet_each_area_that_holds_them_once(spark, scattered, monkeypatch, max_broadcast_rows):
     monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
-    circles = [(55.225, 14.25, 300.0), (-17.0, 179.999, 150.0), (89.9, 10.0, 11_100.0), (-89.995, 0.0, 600.0), (9.0, 0.0, 1_000_760.0)]
+    circles = [
+        (55.225, 14.25, 300.0),
+        (-17.0, 179.999, 150.0),
+        (89.9, 10.0, 11_100.0),
+        (-89.995, 0.0, 600.0),
+        (9.0, 0.0, 1_000_760.0),
+    ]
     areas = spark.createDataFrame(
-        [(n, *circle) for n, circle in enumerate(circles)], ["area_id", "center_latitude", "center_longitude", "radius_m"]
+        [(n, *circle) for n, circle in enumerate(circles)],
+        ["area_id", "center_latitude", "center_longitude", "radius_m"],
     )
     expected = sorted(
-        (n, row["mmsi"]) for n, circle in enumerate(circles) for row in scattered if distance_m(circle[:2], position(row)) <= circle[2]
+        (n, row["mmsi"])
+        for n, circle in enumerate(circles)
+        for row in scattered
+        if distance_m(circle[:2], position(row)) <= circle[2]
     )
     assert records(proximity.join_areas(table(spark, scattered), areas), "area_id", "mmsi") == expected
 
 
 def test_a_span_includes_both_ends_wherever_its_slots_fall(spark):
-    events = spark.createDataFrame([("1", second, at(second)) for second in range(-70, 70)], "mmsi string, id int, t timestamp")
+    events = spark.createDataFrame(
+        [("1", second, at(second)) for second in range(-70, 70)], "mmsi string, id int, t timestamp"
+    )
     reports = table(spark, [report(mmsi, second) for mmsi in "12" for second in range(-200, 200)])
     found = records(Span("t", before=90, after=30).join(events, reports), "id", "seconds_from_event")
     assert found == [(event, offset) for event in range(-70, 70) for offset in range(-90, 31)]
@@ -115,7 +127,9 @@ def test_as_of_lookups_reach_across_any_silence(spark):
 
 def test_a_session_survives_a_gap_of_exactly_the_limit(spark):
     rows = table(spark, [report("1", second) for second in (0, 600, 1199, 1800, 1801, 9000)])
-    sessions = timeline.session_slots(rows, ["mmsi"], "ts", 600).groupBy("session_start").agg(F.max("last_ts").alias("end"))
+    sessions = timeline.session_slots(rows, ["mmsi"], "ts", 600).groupBy("session_start").agg(
+        F.max("last_ts").alias("end")
+    )
     assert records(sessions, "session_start", "end") == [(at(0), at(1199)), (at(1800), at(1801)), (at(9000), at(9000))]
 
 

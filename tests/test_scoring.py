@@ -41,7 +41,8 @@ CASES = {
     ],
     "both_continue_after_collision": [(CARRY_ON, True), (CARRY_ON | GONE, None), (GONE, False)],
     "one_vessel_disappears_after": [
-        (GONE | {"vessel_2_avg_sog_before_10m": before}, gone) for before, gone in [(2.0, True), (1.99, False), (None, False)]
+        (GONE | {"vessel_2_avg_sog_before_10m": before}, gone)
+        for before, gone in [(2.0, True), (1.99, False), (None, False)]
     ],
     "duplicate_penalty": [
         ({}, 0),
@@ -53,7 +54,8 @@ CASES = {
         ({"close_duration_seconds": n}, points) for n, points in {300: 0, 301: 10, 900: 10, 901: 30, 1801: 80}.items()
     ],
     "raw_density_penalty": [
-        ({"raw_close_event_count": n}, points) for n, points in {200: 0, 201: 15, 500: 15, 501: 40, 1000: 40, 1001: 80}.items()
+        ({"raw_close_event_count": n}, points)
+        for n, points in {200: 0, 201: 15, 500: 15, 501: 40, 1000: 40, 1001: 80}.items()
     ],
     "post_collision_speed_penalty": [
         ({}, 0),
@@ -74,7 +76,12 @@ CASES = {
         ({}, 0),
         ({"vessel_1_points": 1}, None),
         (
-            GONE | {"raw_min_distance_m": 10.0, "time_diff_seconds": 20, "vessel_1_movement_m": 800.0, "close_duration_seconds": 500},
+            GONE | {
+                "raw_min_distance_m": 10.0,
+                "time_diff_seconds": 20,
+                "vessel_1_movement_m": 800.0,
+                "close_duration_seconds": 500,
+            },
             4 + 2 + 1 + 0.5 + 2 - 60,
         ),
     ],

@@ -43,7 +43,9 @@ def test_a_search_finds_the_collision_and_a_rerun_replaces_its_results(spark, tm
     track = [(row["mmsi"], row["ts"], row["display_name"]) for row in read_csv(outputs.trajectory)]
     assert track == sorted(track) and len(track) == 31 + 61
     assert (track[0], track[-1][2]) == (("007", "2021-12-13T11:50:00.000Z", 'ASK, "THE" ELM'), "MMSI 42")
-    assert {"one_vessel_disappears_after", "rescue_penalty", "vessel_2_points"} < set(spark.read.parquet(outputs.shortlist).columns)
+    assert {"one_vessel_disappears_after", "rescue_penalty", "vessel_2_points"} < set(
+        spark.read.parquet(outputs.shortlist).columns
+    )
     assert len(ElementTree.parse(outputs.plot).findall(".//{*}polyline")) == 2
     assert {str(path) for path in (tmp_path / "out").iterdir()} == set(vars(outputs).values())
 
@@ -58,7 +60,9 @@ def test_a_search_finds_the_collision_and_a_rerun_replaces_its_results(spark, tm
             stage(spark, outputs, strict=True)
 
 
-@pytest.mark.parametrize("stage", [search.detect, search.rank, search.extract_trajectory, search.export_report, search.plot])
+@pytest.mark.parametrize(
+    "stage", [search.detect, search.rank, search.extract_trajectory, search.export_report, search.plot]
+)
 def test_a_stage_names_the_input_that_it_misses(spark, tmp_path, stage):
     with pytest.raises(MissingInputError, match=str(tmp_path)):
         stage(spark, Outputs.inside(str(tmp_path)))
@@ -68,7 +72,11 @@ def test_the_whole_search_equals_its_stages_in_sql(spark, data_dir, tmp_path):
     cleaned = expected_rows(data_dir, "preprocess_reports")
     pq.write_table(cleaned.append_column("received_at", cleaned["ts"]), tmp_path / "ais_positions.parquet")
     expected = expected_rows(str(tmp_path), "export_best_report").append_column("n_positions", [[len(cleaned)]])
-    counted = {"n_pairs": "detect_close_pairs", "n_valid_candidates": "encounter_scores", "n_trajectory_rows": "extract_best_trajectory"}
+    counted = {
+        "n_pairs": "detect_close_pairs",
+        "n_valid_candidates": "encounter_scores",
+        "n_trajectory_rows": "extract_best_trajectory",
+    }
     for column, name in counted.items():
         expected = expected.append_column(column, [[len(expected_rows(str(tmp_path), name))]])
     assert_same_rows(queries.find_collision_end_to_end(spark, data_dir), expected)

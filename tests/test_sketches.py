@@ -23,8 +23,12 @@ def test_vessel_counts_of_quiet_cells_are_nearly_exact(spark, data_dir):
 
 def test_vessels_seen_on_two_days_count_once_overall(spark):
     days = [spark.range(first, first + 100_000).withColumn("day", F.lit(day)) for day, first in enumerate((0, 50_000))]
-    reports = days[0].union(days[1]).selectExpr("string(id) mmsi", "timestamp_seconds(day * 86400) ts", "1d latitude", "1d longitude")
-    found = dict(records(sketches.vessel_density(sketches.daily_vessel_sketches(reports)), "day_label", "approx_vessels"))
+    reports = days[0].union(days[1]).selectExpr(
+        "string(id) mmsi", "timestamp_seconds(day * 86400) ts", "1d latitude", "1d longitude"
+    )
+    found = dict(
+        records(sketches.vessel_density(sketches.daily_vessel_sketches(reports)), "day_label", "approx_vessels")
+    )
     for label, truth in {"1970-01-01": 100_000, "1970-01-02": 100_000, "all": 150_000}.items():
         assert abs(found[label] - truth) <= 0.05 * truth
 
@@ -32,10 +36,14 @@ def test_vessels_seen_on_two_days_count_once_overall(spark):
 def test_quantiles_are_within_two_thousandths_of_their_rank(spark, sample_dir):
     steps = expected_rows(sample_dir(0.01), "track_segments").to_pandas()
     values = {
-        (day, name): sorted(rows[name].dropna()) for day, rows in steps.groupby(steps.ts.dt.date) for name in sketches.STEP_MEASURES
+        (day, name): sorted(rows[name].dropna())
+        for day, rows in steps.groupby(steps.ts.dt.date)
+        for name in sketches.STEP_MEASURES
     }
     found = {row[:2]: row for row in queries.approx_segment_quantiles(spark, sample_dir(0.01)).collect()}
-    assert {key: row.n_values for key, row in found.items()} == {key: len(exact) for key, exact in values.items() if exact}
+    assert {key: row.n_values for key, row in found.items()} == {
+        key: len(exact) for key, exact in values.items() if exact
+    }
     for key, row in found.items():
         for name, share in sketches.QUANTILES.items():
             low, high = math.floor((share - 0.002) * row.n_values), math.ceil((share + 0.002) * row.n_values)
@@ -44,7 +52,8 @@ def test_quantiles_are_within_two_thousandths_of_their_rank(spark, sample_dir):
 
 
 def test_heavy_senders_stand_out_among_more_ids_than_the_sketch_holds(spark):
-    sender = "CASE WHEN id < 60000 THEN '0' WHEN id < 62000 THEN '' WHEN id < 62999 THEN '00' WHEN id < 200000 THEN string(id) END"
+    sender = """CASE WHEN id < 60000 THEN '0' WHEN id < 62000 THEN '' WHEN id < 62999 THEN '00'
+        WHEN id < 200000 THEN string(id) END"""
     feed = spark.range(200_500).repartition(4).select(F.expr(sender).alias("mmsi"), F.lit(NOON).alias("received_at"))
     found = records(sketches.heavy_senders(feed), "mmsi", "day_reports", "approx_reports")
     assert [row[:2] for row in found] == [("", 200_000), ("0", 200_000)]

@@ -61,7 +61,9 @@ def test_reports_pair_up_across_restarts_and_then_leave_the_state(spark, output,
 
 def test_a_session_is_stored_once_it_has_ended(spark, output, deliver):
     def stored():
-        return records(spark.read.parquet(output.path("sessions")).where("mmsi = '1'"), "start_ts", "end_ts", "ended_under_way")
+        return records(
+            spark.read.parquet(output.path("sessions")).where("mmsi = '1'"), "start_ts", "end_ts", "ended_under_way"
+        )
 
     deliver(jobs.track_sessions, [report("1", 0), report("clock", 1200, delay=0)])
     deliver(jobs.track_sessions, [report("1", 600, delay=600), report("1", 1201, sog=0.0), report("clock", 1900)])

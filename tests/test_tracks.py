@@ -13,7 +13,9 @@ from tests.builders import MIDNIGHT, at, distance_m, place, records, report, tab
 
 
 def test_the_surviving_copy_has_the_smallest_name_and_its_own_speed(spark):
-    copies = [report("1", 0, vessel_name=name, sog=sog) for name, sog in [(None, 1.0), ("B", 2.0), ("", 9.0), ("", 8.0)]]
+    copies = [
+        report("1", 0, vessel_name=name, sog=sog) for name, sog in [(None, 1.0), ("B", 2.0), ("", 9.0), ("", 8.0)]
+    ]
     for clean in (cleaning.drop_repeats, cleaning.remove_jumps, following.remove_jumps_anchored):
         assert records(clean(table(spark, copies)), "vessel_name", "sog") == [("", 8.0)]
 
@@ -48,7 +50,9 @@ def test_resampling_bridges_short_gaps_only(spark):
 def reports(spark, data_dir):
     """The awkward data, and an id that four boats use at once."""
     rng = random.Random(2)
-    shared = [report("shared", rng.randrange(400), rng.choice([0, 300, 900, 9000]) + rng.randrange(30)) for _ in range(400)]
+    shared = [
+        report("shared", rng.randrange(400), rng.choice([0, 300, 900, 9000]) + rng.randrange(30)) for _ in range(400)
+    ]
     return read_moving(spark, data_dir).unionByName(table(spark, shared))
 
 
@@ -99,7 +103,8 @@ def test_simplifying_matches_plain_recursion(reports, any_batches):
     def inner_points(track):
         a, b = track[0], track[-1]
         errors = [
-            round(distance_m(p[2:], [a[i] + (b[i] - a[i]) * (gap(a, p) / gap(a, b)) for i in (2, 3)]), 3) for p in track[1:-1]
+            round(distance_m(p[2:], [a[i] + (b[i] - a[i]) * (gap(a, p) / gap(a, b)) for i in (2, 3)]), 3)
+            for p in track[1:-1]
         ]
         if max(errors, default=0) <= 50:
             return []
@@ -118,7 +123,8 @@ def test_smoothing_matches_dense_least_squares(reports, any_batches):
         cuts = [i for i, (a, b) in enumerate(pairwise(day), 1) if gap(a, b) > 600 or abs(a[3] - b[3]) > 180]
         for start, stop in pairwise([0, *cuts, len(day)]):
             t, identity = np.array([gap(day[0], point) for point in day[start:stop]]), np.eye(stop - start)
-            bend = np.diff(np.diff(identity, axis=0) / np.diff(t)[:, None], axis=0) / np.sqrt((t[2:] - t[:-2]) / 2)[:, None]
+            velocity = np.diff(identity, axis=0) / np.diff(t)[:, None]
+            bend = np.diff(velocity, axis=0) / np.sqrt((t[2:] - t[:-2]) / 2)[:, None]
             expected.extend(np.linalg.solve(identity + 1000 * bend.T @ bend, [point[2:] for point in day[start:stop]]))
 
     found = records(shaping.smooth(tracks), "mmsi", "ts", "smooth_latitude", "smooth_longitude")
