@@ -11,13 +11,15 @@ from searoom.functions.geo import millimetres
 from searoom.operators.ranking import best_per_group, number_all
 from searoom.operators.timeline import drop_context, in_blocks, session_slots
 from searoom.settings import DEFAULTS, Validation, Windows
-from searoom.sources.workspace import materialize
+from searoom.sources.workspace import materialize, materialize_with_ids
 
 CANDIDATE_KEY = [*VESSEL_PAIR, "collision_minute"]
 CANDIDATE_COLUMNS = [*CANDIDATE_KEY, *(name for name in PAIR_COLUMNS if name not in VESSEL_PAIR)]
 DENSITY_COLUMNS = ["raw_close_event_count", "raw_min_distance_m", "raw_max_distance_m"]
 DURATION_COLUMNS = ["close_event_count", "first_close_ts", "last_close_ts", "close_duration_seconds"]
 
+# What decides between pairs that are equally far apart.
+_TIE_BREAKERS = ["time_diff_seconds", "ts_1", "ts_2"]
 # Two vessels that stay together for weeks are windowed in blocks of this length.
 _BLOCK_SECONDS = 3 * HOUR
 
@@ -33,7 +35,12 @@ def usable_pairs(pairs: DataFrame, limits: Validation = DEFAULTS.validation) ->
 
 def closest_per_minute(pairs: DataFrame) -> DataFrame:
     """The candidates: for each two vessels and minute, their closest pair."""
-    return best_per_group(_with_minute(pairs), CANDIDATE_KEY, F.struct(*_closeness()))
+    return best_per_group(_with_minute(pairs), ["collision_minute", *VESSEL_PAIR], _closeness())
+
+
+def candidate_moments(candidates: DataFrame) -> DataFrame:
+    """The key and the time of each candidate, materialized with a `row_id` under which to gather evidence."""
+    return materialize_with_ids(candidates.select(*CANDIDATE_KEY, "collision_ts"))
 
 
 def _with_minute(pairs: DataFrame) -> DataFrame:
@@ -41,7 +48,7 @@ def _with_minute(pairs: DataFrame) -> DataFrame:
 
 
 def _closeness() -> list[Column | str]:
-    return [millimetres("distance_m"), "time_diff_seconds", "ts_1", "ts_2"]
+    return [millimetres("distance_m"), *_TIE_BREAKERS]
 
 
 def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataFrame:
@@ -51,9 +58,9 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
     vessel pair and block of time, then serves both frames and the choice of candidates between them.
     """
     key = ["collision_ts", *CANDIDATE_KEY]
-    closest = F.min_by(F.struct(*(name for name in CANDIDATE_COLUMNS if name not in key)), F.struct(*_closeness()))
+    details = (name for name in CANDIDATE_COLUMNS if name not in [*key, *_TIE_BREAKERS])
     seconds = _with_minute(pairs).groupBy(key).agg(
-        closest.alias("closest"),
+        F.min(F.struct(*_closeness(), *details)).alias("closest"),
         F.count("*").alias("n_pairs"),
         F.min("distance_m").alias("nearest_m"),
         F.max("distance_m").alias("farthest_m"),
@@ -100,7 +107,7 @@ def closest_overall(candidates: DataFrame, limit: int = 1_000_000) -> DataFrame:
         n_nearer += count
         if n_nearer >= limit:
             break
-    order = F.struct(millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY)
+    order = [millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY]
     return number_all(narrow.where(decimetre <= farthest), order, "candidate_id").where(F.col("candidate_id") <= limit)
 
 

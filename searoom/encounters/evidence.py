@@ -6,14 +6,20 @@ Evidence comes from the moving reports as they were received, with repeats and G
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.encounters.candidates import CANDIDATE_COLUMNS, CANDIDATE_KEY, DENSITY_COLUMNS, with_contact
+from searoom.encounters.candidates import (
+    CANDIDATE_COLUMNS,
+    CANDIDATE_KEY,
+    DENSITY_COLUMNS,
+    candidate_moments,
+    with_contact,
+)
 from searoom.functions.geo import haversine_m
 from searoom.functions.validity import is_moving, is_stationary
 from searoom.operators.intervals import Span
-from searoom.operators.pairing import per_vessel
+from searoom.operators.pairing import of_side, per_vessel
 from searoom.operators.timeline import look_up_as_of
 from searoom.settings import DEFAULTS, Aftermath, Settings
-from searoom.sources.workspace import materialize
+from searoom.sources.workspace import materialize, materialize_with_ids
 from searoom.tracks.activity import SPEED_DECIMALS
 
 SPEED_COLUMNS = [
@@ -26,7 +32,7 @@ SPEED_COLUMNS = [
 ]
 MOVEMENT_COLUMNS = ["point_count", "avg_sog", "bbox_distance_m"]
 
-# What follows `vessel_1_` and `vessel_2_` in the wide row, and the column of `motion` that fills it.
+# What follows `vessel_1_` and `vessel_2_` in the wide row, and the measure that fills it.
 _VESSEL_FEATURES = {
     "points": "point_count",
     "movement_m": "bbox_distance_m",
@@ -47,16 +53,47 @@ FEATURE_COLUMNS = [
 _MOMENT = ["mmsi", "collision_ts"]
 
 
-def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Two rows per candidate, with the speed and the movement of each of its vessels around it.
+def speed_changes(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Two rows per candidate, with the `SPEED_COLUMNS` of each of its vessels.
 
-    A report at the candidate's very second is neither before nor after. Movement is the diagonal of
-    the box around the positions, not the length of the path.
+    A report at the candidate's very second is neither before nor after.
     """
+    moments = candidate_moments(candidates)
+    speeds = _measure(moments, reports, settings, settings.windows.speed_seconds, _speed_measures(settings))
+    return _with_keys(speeds, moments).select(*CANDIDATE_KEY, *_MOMENT, *SPEED_COLUMNS)
+
+
+def movements(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Two rows per candidate, with the `MOVEMENT_COLUMNS` of each of its vessels.
+
+    Movement is the diagonal of the box around the positions, not the length of the path.
+    """
+    moments = candidate_moments(candidates)
+    extents = _measure(moments, reports, settings, settings.windows.movement_seconds, _movement_measures(settings))
+    return _with_keys(extents, moments).select(*CANDIDATE_KEY, *_MOMENT, *MOVEMENT_COLUMNS)
+
+
+def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
     windows = settings.windows
+    candidates = materialize_with_ids(with_contact(pairs, windows))
     reach = max(windows.speed_seconds, windows.movement_seconds)
+    vessels = _measure(candidates, reports, settings, reach, _speed_measures(settings) + _movement_measures(settings))
+    side_by_side = (
+        of_side(side, source).alias(f"vessel_{side}_{name}")
+        for side in (1, 2)
+        for name, source in _VESSEL_FEATURES.items()
+    )
+    both_vessels = vessels.groupBy("row_id").agg(*side_by_side)
+    return candidates.join(both_vessels, "row_id").select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
+
+
+def _measure(
+    candidates: DataFrame, reports: DataFrame, settings: Settings, reach: int, measures: list[Column]
+) -> DataFrame:
+    """Per `row_id` and `side`, aggregates over the seconds within `reach` in which that vessel reported."""
     seconds = Span("collision_ts", reach, reach).join_seconds(
-        per_vessel(candidates).select(*CANDIDATE_KEY, *_MOMENT),
+        per_vessel(candidates).select("row_id", "side", *_MOMENT),
         reports.where(is_moving(settings.speeds)),
         F.count("*").alias("n_reports"),
         F.sum("sog").alias("sog_sum"),
@@ -66,41 +103,42 @@ def motion(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAU
         F.max("longitude").alias("east"),
         sparse=False,
     )
-    offset = F.col("seconds_from_event")
-    before, after = offset.between(-windows.speed_seconds, -1), offset.between(1, windows.speed_seconds)
-    around = F.abs(offset) <= windows.movement_seconds
-
-    def points(span: Column) -> Column:
-        return F.sum(F.when(span, F.col("n_reports")).otherwise(0))
-
-    def mean_sog(span: Column) -> Column:
-        return F.try_divide(F.sum(F.when(span, F.col("sog_sum"))), points(span))
-
-    south, west, north, east = (F.when(around, F.col(side)) for side in ("south", "west", "north", "east"))
-    ratio = F.when(mean_sog(before) > settings.aftermath.ratio_floor_knots, mean_sog(after) / mean_sog(before))
-    return seconds.groupBy(*CANDIDATE_KEY, *_MOMENT).agg(
-        points(before).alias("points_before_10m"),
-        points(after).alias("points_after_10m"),
-        F.round(mean_sog(before), SPEED_DECIMALS).alias("avg_sog_before_10m"),
-        F.round(mean_sog(after), SPEED_DECIMALS).alias("avg_sog_after_10m"),
-        F.round(mean_sog(before) - mean_sog(after), SPEED_DECIMALS).alias("sog_drop_10m"),
+    return seconds.groupBy("row_id", "side").agg(*measures)
+
+
+def _with_keys(measured: DataFrame, moments: DataFrame) -> DataFrame:
+    return per_vessel(moments).join(measured, ["row_id", "side"])
+
+
+def _speed_measures(settings: Settings) -> list[Column]:
+    offset, seconds = F.col("seconds_from_event"), settings.windows.speed_seconds
+    points_before, before = _points_and_mean_sog(offset.between(-seconds, -1))
+    points_after, after = _points_and_mean_sog(offset.between(1, seconds))
+    ratio = F.when(before > settings.aftermath.ratio_floor_knots, after / before)
+    return [
+        points_before.alias("points_before_10m"),
+        points_after.alias("points_after_10m"),
+        F.round(before, SPEED_DECIMALS).alias("avg_sog_before_10m"),
+        F.round(after, SPEED_DECIMALS).alias("avg_sog_after_10m"),
+        F.round(before - after, SPEED_DECIMALS).alias("sog_drop_10m"),
         F.round(ratio, SPEED_DECIMALS).alias("sog_after_before_ratio"),
-        points(around).alias("point_count"),
-        mean_sog(around).alias("avg_sog"),
+    ]
+
+
+def _movement_measures(settings: Settings) -> list[Column]:
+    is_around = F.abs("seconds_from_event") <= settings.windows.movement_seconds
+    points, mean_sog = _points_and_mean_sog(is_around)
+    south, west, north, east = (F.when(is_around, F.col(edge)) for edge in ("south", "west", "north", "east"))
+    return [
+        points.alias("point_count"),
+        mean_sog.alias("avg_sog"),
         haversine_m(F.min(south), F.min(west), F.max(north), F.max(east)).alias("bbox_distance_m"),
-    )
+    ]
 
 
-def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
-    candidates = materialize(with_contact(pairs, settings.windows))
-    side_by_side = (
-        F.max(F.when(F.col("mmsi") == F.col(f"mmsi_{side}"), F.col(source))).alias(f"vessel_{side}_{name}")
-        for side in (1, 2)
-        for name, source in _VESSEL_FEATURES.items()
-    )
-    vessels = motion(candidates, reports, settings).groupBy(CANDIDATE_KEY).agg(*side_by_side)
-    return candidates.join(vessels, CANDIDATE_KEY).select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
+def _points_and_mean_sog(counts: Column) -> tuple[Column, Column]:
+    points = F.sum(F.when(counts, F.col("n_reports")).otherwise(0))
+    return points, F.try_divide(F.sum(F.when(counts, F.col("sog_sum"))), points)
 
 
 def disappears(limits: Aftermath, prefix: str = "") -> Column:
@@ -115,7 +153,7 @@ def explain_disappearances(candidates: DataFrame, feed: DataFrame, settings: Set
     Its `fate` is 'stopped' if it reported lying still, 'garbled' if it sent only unusable reports,
     and 'silent' if it sent nothing.
     """
-    vanished = motion(candidates, feed, settings).where(disappears(settings.aftermath))
+    vanished = speed_changes(candidates, feed, settings).where(disappears(settings.aftermath))
     vanished = materialize(vanished.select(*CANDIDATE_KEY, *_MOMENT))
     moments = vanished.select(_MOMENT).distinct()
     heard = (

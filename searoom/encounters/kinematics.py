@@ -1,18 +1,18 @@
 """The geometry of meetings: how near vessels came, from which directions, and where they were heading."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.encounters.candidates import CANDIDATE_KEY
+from searoom.encounters.candidates import CANDIDATE_KEY, candidate_moments
 from searoom.encounters.pairs import VESSEL_PAIR
 from searoom.functions.clock import MINUTE, slot_start
 from searoom.functions.columns import first_match
 from searoom.functions.geo import NAUTICAL_MILE_M, bearing, haversine_m, millimetres, signed_angle, velocity_m_per_s
 from searoom.functions.validity import has_course
 from searoom.operators.intervals import Span
-from searoom.operators.pairing import per_vessel
+from searoom.operators.pairing import of_side, per_vessel
 from searoom.operators.projection import with_columns_once
-from searoom.operators.proximity import join_nearby, pair_vessels
+from searoom.operators.proximity import pair_vessels
 from searoom.operators.ranking import best_per_group
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY
@@ -29,17 +29,19 @@ def closest_approach(candidates: DataFrame, tracks: DataFrame, seconds: int = 60
 
     A candidate's two reports are not simultaneous, so their distance can be far off the true one.
     """
-    moments = materialize(candidates.select(*CANDIDATE_KEY, "collision_ts"))
+    moments = candidate_moments(candidates)
     centre = F.unix_seconds("collision_ts")
     nearby = (
         Span("collision_ts", before=seconds + MAX_LEG_SECONDS, after=seconds)
         .join(per_vessel(moments), legs(tracks))
         .where(F.col("leg.last_second") >= centre - seconds)
     )
-    # A vessel has at most one leg per second of the span, which bounds these lists.
-    listed = nearby.groupBy(*CANDIDATE_KEY, "collision_ts").agg(
-        *(F.collect_list(F.when(F.col("mmsi") == F.col(f"mmsi_{n}"), F.col("leg"))).alias(f"legs_{n}") for n in (1, 2))
-    )
+    # Two legs can only overlap if one is the other vessel's latest when the second begins.
+    in_order = Window.partitionBy("row_id").orderBy("ts", "side").rowsBetween(Window.unboundedPreceding, 0)
+    current_legs = {
+        f"leg_{side}": F.last(F.when(F.col("side") == side, F.col("leg")), ignorenulls=True).over(in_order)
+        for side in (1, 2)
+    }
     first = F.greatest("leg_1.first_second", "leg_2.first_second", centre - seconds)
     last = F.least("leg_1.last_second", "leg_2.last_second", centre + seconds)
     second = F.col("second")
@@ -47,46 +49,43 @@ def closest_approach(candidates: DataFrame, tracks: DataFrame, seconds: int = 60
     # Distance, then time, as one number: an aggregate over numbers needs no sort.
     nearest_then_earliest = F.col("apart_mm") * (2 * seconds + 1) + (second - centre)
     measured = (
-        listed.withColumn("leg_1", F.explode("legs_1"))
-        .withColumn("leg_2", F.explode("legs_2"))
-        .where(first <= last)
+        nearby.withColumns(current_legs)
+        .where(F.isnotnull("leg_1") & F.isnotnull("leg_2") & (first <= last))
         .withColumn("second", F.explode(F.sequence(first, last)))
         .withColumn("apart_mm", millimetres(apart))
-        .groupBy(*CANDIDATE_KEY, "collision_ts")
+        .groupBy("row_id")
         .agg(
             F.count("*").alias("n_seconds"),
             F.timestamp_seconds(F.min_by(second, nearest_then_earliest)).alias("closest_ts"),
             (F.min("apart_mm") / 1000).alias("closest_distance_m"),
         )
     )
-    return moments.join(measured, moments.columns, "left").drop("collision_ts").fillna({"n_seconds": 0})
+    return moments.join(measured, "row_id", "left").drop("row_id", "collision_ts").fillna({"n_seconds": 0})
 
 
 def approach_geometry(
     candidates: DataFrame, tracks: DataFrame, seconds: int = 300, min_run_m: float = 50.0
 ) -> DataFrame:
     """The angle between the courses made good before each candidate, and the situation that it means."""
-    moments = materialize(candidates.select(*CANDIDATE_KEY, "collision_ts"))
-    vessels = per_vessel(moments)
+    moments = candidate_moments(candidates)
     run = [pick(axis, "ts") for pick in (F.min_by, F.max_by) for axis in ("latitude", "longitude")]
-    courses = (
+    between = F.abs(signed_angle(of_side(1, "course"), of_side(2, "course")))
+    angles = (
         Span("collision_ts", before=seconds, after=0)
-        .join(vessels.select("mmsi", "collision_ts").distinct(), tracks)
-        .groupBy("mmsi", "collision_ts")
+        .join(per_vessel(moments), tracks)
+        .groupBy("row_id", "side")
         .agg(F.when(haversine_m(*run) >= min_run_m, bearing(*run)).alias("course"))
+        .groupBy("row_id")
+        .agg(F.round(between, 3).alias("course_angle"))
     )
-    between = F.when(F.count("course") == 2, F.abs(signed_angle(F.min("course"), F.max("course"))))
     angle = F.col("course_angle")
     situations = [
         (angle.isNull(), "unknown"),
         (angle <= ALIGNED_DEGREES, "same_direction"),
         (angle >= 180 - ALIGNED_DEGREES, "head_on"),
     ]
-    return (
-        vessels.join(courses, ["mmsi", "collision_ts"], "left")
-        .groupBy(CANDIDATE_KEY)
-        .agg(F.round(between, 3).alias("course_angle"))
-        .withColumn("situation", first_match(situations, "crossing"))
+    return moments.join(angles, "row_id", "left").select(
+        *CANDIDATE_KEY, angle, first_match(situations, "crossing").alias("situation")
     )
 
 
@@ -107,13 +106,13 @@ def collision_courses(
         "sog",
         "cog",
     )
-    latest = best_per_group(steering, ["mmsi", "ts"], F.struct(-F.col("second"), "latitude", "longitude", "sog", "cog"))
+    latest = best_per_group(steering, ["ts", "mmsi"], [-F.col("second"), "latitude", "longitude", "sog", "cog"])
     east, north = velocity_m_per_s("sog", "cog")
-    states = materialize(latest.select(*POSITION_KEY, "second", east.alias("east"), north.alias("north")))
+    states = latest.select(*POSITION_KEY, "second", east.alias("east"), north.alias("north"))
 
     x, y, vx, vy = map(F.col, ("x", "y", "vx", "vy"))
     ahead = F.try_divide(-(x * vx + y * vy), vx * vx + vy * vy)
-    relative = with_columns_once(pair_vessels(states, range_m, 0), _relative_motion())
+    relative = with_columns_once(pair_vessels(states, range_m, 0, source=steering), _relative_motion())
     approach = with_columns_once(relative, {"tcpa": ahead, "dcpa": F.hypot(x + vx * ahead, y + vy * ahead)})
     tcpa, dcpa = F.round("tcpa", 3), F.round("dcpa", 3)
     return (
@@ -140,13 +139,14 @@ def _relative_motion() -> dict[str, Column]:
 def nearest_neighbours(tracks: DataFrame, range_m: float = NAUTICAL_MILE_M) -> DataFrame:
     """At each whole minute, how many other vessels each one has in range, and which is nearest."""
     fixes = materialize(resample(tracks).select(POSITION_KEY))
-    nearest = F.min(F.struct(millimetres("distance_m").alias("apart_mm"), "mmsi_2"))
+    nearest = F.min(F.struct("apart_mm", "partner"))
     return (
-        join_nearby(fixes, fixes, range_m, 0, F.col("mmsi_1") != F.col("mmsi_2"))
-        .groupBy(F.col("mmsi_1").alias("mmsi"), F.col("ts_1").alias("ts"))
+        per_vessel(pair_vessels(fixes, range_m, 0).withColumn("apart_mm", millimetres("distance_m")))
+        .groupBy(F.col("ts_1").alias("ts"), "mmsi")
         .agg(
             F.count("*").alias("n_neighbours"),
-            nearest.mmsi_2.alias("nearest_mmsi"),
+            nearest.partner.alias("nearest_mmsi"),
             (nearest.apart_mm / 1000).alias("distance_m"),
         )
+        .select("mmsi", "ts", "n_neighbours", "nearest_mmsi", "distance_m")
     )

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, MINUTE, slot_start, time_slot, utc_date
 from searoom.functions.columns import difference, first_match
-from searoom.functions.validity import in_period, is_moving
+from searoom.functions.validity import in_period, is_moving, is_stationary
 from searoom.operators.proximity import join_nearby, pair_vessels
 from searoom.settings import DEFAULTS, PairRule, Settings
-from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY, remove_jumps
 
 VESSEL_PAIR = ["mmsi_1", "mmsi_2"]
@@ -24,54 +23,58 @@ PAIR_SCHEMA = """event_date date,
 PAIR_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(",")]
 
 
-def prepare_tracks(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Validate typed reports, remove repeats and jumps, and materialize the tracks that remain."""
-    return materialize(remove_jumps(reports.where(is_moving(settings.speeds)), settings.jumps))
-
-
 def detect(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The close pairs of the study period, from typed but uncleaned reports."""
-    return close_pairs(prepare_tracks(reports.where(in_period(settings.period)), settings), settings)
-
-
-def close_pairs(tracks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The close pairs of the study period, with the midpoint of each as the place of a possible collision.
+    """The close pairs of the study period, from typed but uncleaned reports.
 
-    The tracks are read three times and should come from `prepare_tracks`. Both reports of a pair lie
-    on one UTC day, so that days can be computed and replaced independently. `all_close_pairs` also
-    finds those across midnight, across the 180th meridian and near the poles.
+    The midpoint of each pair is the place of a possible collision. Both of its reports lie on one UTC
+    day, so that days can be computed and replaced independently. `all_close_pairs` also finds the
+    pairs across midnight, across the 180th meridian and near the poles.
     """
     rule = settings.pairs
     same_day = time_slot("ts_1", DAY) == time_slot("ts_2", DAY)
-    in_study = tracks.where(in_period(settings.period))
+    in_study = reports.where(in_period(settings.period))
     midpoint = {
         "event_date": utc_date("ts_1"),
         "collision_ts": F.timestamp_seconds(F.floor((F.unix_seconds("ts_1") + F.unix_seconds("ts_2")) / 2)),
         "collision_latitude": (F.col("latitude_1") + F.col("latitude_2")) / 2,
         "collision_longitude": (F.col("longitude_1") + F.col("longitude_2")) / 2,
     }
-    pairs = pair_vessels(in_study, rule.max_distance_m, rule.max_seconds, same_day, within_box(rule))
+    pairs = _pair_cleaned(in_study, settings, rule.max_distance_m, rule.max_seconds, same_day, within_box(rule))
     return pairs.withColumns(midpoint).select(PAIR_COLUMNS)
 
 
 def within_box(rule: PairRule) -> Column:
+    """The two positions of a pair differ by no more degrees than the rule allows."""
     return (difference("latitude") <= rule.max_latitude_diff) & (difference("longitude") <= rule.max_longitude_diff)
 
 
-def all_close_pairs(tracks: DataFrame, rule: PairRule = DEFAULTS.pairs) -> DataFrame:
-    """The pairs within the rule's distance and time, anywhere and on any day."""
-    pairs = pair_vessels(materialize(tracks.select(POSITION_KEY)), rule.max_distance_m, rule.max_seconds)
+def all_close_pairs(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The pairs within the distance and time of a close pair, anywhere and on any day."""
+    pairs = _pair_cleaned(reports, settings, settings.pairs.max_distance_m, settings.pairs.max_seconds)
     return pairs.select(*PAIR_KEY, "time_diff_seconds", "distance_m")
 
 
+def _pair_cleaned(
+    reports: DataFrame, settings: Settings, radius_m: float, max_seconds: int, *conditions: Column
+) -> DataFrame:
+    moving = reports.where(is_moving(settings.speeds))
+    return pair_vessels(remove_jumps(moving, settings.jumps), radius_m, max_seconds, *conditions, source=moving)
+
+
 def passes_by(
-    tracks: DataFrame, stationary: DataFrame, radius_m: float = 100.0, max_seconds: int = 120, min_knots: float = 2.0
+    reports: DataFrame,
+    settings: Settings = DEFAULTS,
+    radius_m: float = 100.0,
+    max_seconds: int = 120,
+    min_knots: float = 2.0,
 ) -> DataFrame:
     """Per minute, each vessel under way that came close to one that lay still."""
-    movers = materialize(tracks.where(F.col("sog") >= min_knots).select(*POSITION_KEY, "sog"))
+    moving, stationary = reports.where(is_moving(settings.speeds)), reports.where(is_stationary(settings.speeds))
+    movers = remove_jumps(moving, settings.jumps).where(F.col("sog") >= min_knots).select(*POSITION_KEY, "sog")
     targets = stationary.select(POSITION_KEY).distinct()
+    are_two_vessels = F.col("mmsi_1") != F.col("mmsi_2")
     return (
-        join_nearby(movers, targets, radius_m, max_seconds, F.col("mmsi_1") != F.col("mmsi_2"))
+        join_nearby(movers, targets, radius_m, max_seconds, are_two_vessels, sources=(moving, stationary))
         .groupBy(
             F.col("mmsi_1").alias("moving_mmsi"),
             F.col("mmsi_2").alias("stationary_mmsi"),
@@ -84,7 +87,8 @@ def passes_by(
 
 
 def count_by_limits(
-    tracks: DataFrame,
+    reports: DataFrame,
+    settings: Settings = DEFAULTS,
     distances_m: Sequence[int] = (25, 50, 100, 250, 500),
     time_diffs_seconds: Sequence[int] = (10, 30, 60, 120),
 ) -> DataFrame:
@@ -98,7 +102,7 @@ def count_by_limits(
         return first_match((F.col(name) <= limit, limit) for limit in sorted(limits)).alias(name)
 
     tiers = (
-        pair_vessels(materialize(tracks.select(POSITION_KEY)), max(distances_m), max(time_diffs_seconds))
+        _pair_cleaned(reports, settings, max(distances_m), max(time_diffs_seconds))
         .groupBy(*VESSEL_PAIR, tightest("distance_m", distances_m), tightest("time_diff_seconds", time_diffs_seconds))
         .count()
     )

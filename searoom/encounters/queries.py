@@ -1,163 +1,151 @@
-"""Ready-made queries on the encounters in a data folder, with the default settings."""
+"""Ready-made queries on the encounters in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.encounters import candidates, company, evidence, kinematics, pairs, scoring
 from searoom.encounters.candidates import CANDIDATE_KEY
-from searoom.functions.validity import in_period, is_stationary
-from searoom.settings import DEFAULTS
-from searoom.sources.inputs import read_input, read_moving
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import remove_jumps
+from searoom.study import Study
 
 
 def close_pairs_worldwide(spark: SparkSession, data_dir: str) -> DataFrame:
     """All reports of two vessels within 100 m and 30 s, also at midnight, the 180th meridian and the poles."""
-    return pairs.all_close_pairs(_tracks(spark, data_dir))
+    study = Study(spark, data_dir)
+    return pairs.all_close_pairs(study.feed, study.settings)
 
 
 def passes_near_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close passes by moored or anchored vessels, which detection leaves out for being too slow."""
-    stationary = read_input(spark, data_dir, "ais_positions").where(is_stationary())
-    return pairs.passes_by(_tracks(spark, data_dir), stationary)
+    study = Study(spark, data_dir)
+    return pairs.passes_by(study.feed, study.settings)
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs detection would find under 20 combinations of distance and time limits."""
-    return pairs.count_by_limits(_tracks(spark, data_dir))
+    study = Study(spark, data_dir)
+    return pairs.count_by_limits(study.feed, study.settings)
 
 
 def encounter_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest pair of each two vessels in each minute."""
-    return candidates.closest_per_minute(_pairs(spark, data_dir))
+    return Study(spark, data_dir).candidates
 
 
 def closest_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The million closest candidates, numbered, for when not all can be looked at."""
-    return candidates.closest_overall(encounter_candidates(spark, data_dir))
+    return candidates.closest_overall(Study(spark, data_dir).candidates)
 
 
 def encounter_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and distances of the pairs within 90 s of each candidate; many suggest harbour work."""
-    return candidates.with_contact(_pairs(spark, data_dir)).select(*CANDIDATE_KEY, *candidates.DENSITY_COLUMNS)
+    study = Study(spark, data_dir)
+    contact = candidates.with_contact(study.close_pairs, study.settings.windows)
+    return contact.select(*CANDIDATE_KEY, *candidates.DENSITY_COLUMNS)
 
 
 def encounter_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the vessels stay close within ten minutes of each candidate; long suggests following."""
-    return candidates.with_contact(_pairs(spark, data_dir)).select(*CANDIDATE_KEY, *candidates.DURATION_COLUMNS)
+    study = Study(spark, data_dir)
+    contact = candidates.with_contact(study.close_pairs, study.settings.windows)
+    return contact.select(*CANDIDATE_KEY, *candidates.DURATION_COLUMNS)
 
 
 def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each whole spell of closeness between two vessels, with its length and its closest moment."""
-    return candidates.episodes(_pairs(spark, data_dir))
+    return candidates.episodes(Study(spark, data_dir).close_pairs)
 
 
 def speed_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's mean speed in the ten minutes before and after each of its candidates."""
-    return _motion(spark, data_dir).select(*CANDIDATE_KEY, "mmsi", *evidence.SPEED_COLUMNS)
+    study = Study(spark, data_dir)
+    return evidence.speed_changes(study.candidates, study.feed, study.settings).drop("collision_ts")
 
 
 def movement_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vessel ranges within twenty minutes of each of its candidates."""
-    return _motion(spark, data_dir).select(*CANDIDATE_KEY, "mmsi", *evidence.MOVEMENT_COLUMNS)
+    study = Study(spark, data_dir)
+    return evidence.movements(study.candidates, study.feed, study.settings).drop("collision_ts")
 
 
 def encounter_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 23 statistics of each candidate in one row."""
-    return _features(spark, data_dir).select(*CANDIDATE_KEY, *evidence.FEATURE_COLUMNS)
+    return Study(spark, data_dir).features.select(*CANDIDATE_KEY, *evidence.FEATURE_COLUMNS)
 
 
 def encounter_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate has the evidence to be scored, and if not, what it lacks."""
-    return _features(spark, data_dir).select(*CANDIDATE_KEY, scoring.verdict().alias("verdict"))
+    study = Study(spark, data_dir)
+    return study.features.select(*CANDIDATE_KEY, scoring.verdict(study.settings.validation).alias("verdict"))
 
 
 def encounter_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vessels of each valid candidate carry on, slow down or vanish."""
-    return _scored(spark, data_dir).select(*CANDIDATE_KEY, *scoring.FLAG_COLUMNS)
+    return Study(spark, data_dir).scored.select(*CANDIDATE_KEY, *scoring.FLAG_COLUMNS)
 
 
 def encounter_penalties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven penalties behind each valid candidate's score."""
-    return _scored(spark, data_dir).select(*CANDIDATE_KEY, *scoring.PENALTY_COLUMNS)
+    return Study(spark, data_dir).scored.select(*CANDIDATE_KEY, *scoring.PENALTY_COLUMNS)
 
 
 def encounter_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of each valid candidate. Lower is more like a collision."""
-    return _scored(spark, data_dir).select(scoring.SCORE_COLUMNS)
+    return Study(spark, data_dir).scored.select(scoring.SCORE_COLUMNS)
 
 
 def penalty_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten with each penalty switched off, which shows what each one keeps out."""
-    return scoring.leave_one_out(_scored(spark, data_dir))
+    study = Study(spark, data_dir)
+    return scoring.leave_one_out(study.scored, study.settings.weights)
 
 
 def top_encounters_per_area_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most suspicious vessel pairs of each watched area and day."""
-    return scoring.shortlist_per_area_day(_scored(spark, data_dir), read_input(spark, data_dir, "watch_areas"))
+    study = Study(spark, data_dir)
+    return scoring.shortlist_per_area_day(study.scored, study.table("watch_areas"))
 
 
 def disappearance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vessels that the score takes for vanished really fell silent or only stopped."""
-    feed = read_input(spark, data_dir, "ais_positions")
-    return evidence.explain_disappearances(encounter_candidates(spark, data_dir), feed)
+    study = Study(spark, data_dir)
+    return evidence.explain_disappearances(study.candidates, study.feed, study.settings)
 
 
 def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least simultaneous distance of each candidate's vessels, from their interpolated tracks."""
-    tracks = pairs.prepare_tracks(read_moving(spark, data_dir))
-    return kinematics.closest_approach(candidates.closest_per_minute(pairs.close_pairs(tracks)), tracks)
+    study = Study(spark, data_dir)
+    return kinematics.closest_approach(study.candidates, study.tracks)
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate's vessels were sailing the same way, crossing or meeting head-on."""
-    tracks = pairs.prepare_tracks(read_moving(spark, data_dir))
-    return kinematics.approach_geometry(candidates.closest_per_minute(pairs.close_pairs(tracks)), tracks)
+    study = Study(spark, data_dir)
+    return kinematics.approach_geometry(study.candidates, study.tracks)
 
 
 def collision_course_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which two vessels were heading to pass within 100 m in the next ten minutes."""
-    return kinematics.collision_courses(read_moving(spark, data_dir))
+    return kinematics.collision_courses(Study(spark, data_dir).moving)
 
 
 def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's nearest neighbour within a nautical mile, minute by minute."""
-    return kinematics.nearest_neighbours(_tracks(spark, data_dir))
+    return kinematics.nearest_neighbours(Study(spark, data_dir).tracks)
 
 
 def multi_vessel_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of encounters that draw in three or more vessels, such as rescues and tows."""
-    return company.linked_events(encounter_candidates(spark, data_dir))
+    return company.linked_events(Study(spark, data_dir).candidates)
 
 
 def working_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vessels that are often close to each other, so that their encounters are routine."""
-    return company.working_groups(encounter_candidates(spark, data_dir))
+    return company.working_groups(Study(spark, data_dir).candidates)
 
 
 def vessel_encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's time under way, encounters, usual partner and most suspicious score."""
-    reports = read_moving(spark, data_dir)
-    tracks = pairs.prepare_tracks(reports.where(in_period(DEFAULTS.period)))
-    close = materialize(pairs.close_pairs(tracks))
-    return company.vessel_profiles(tracks, candidates.episodes(close), scoring.score_pairs(close, reports))
-
-
-def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return remove_jumps(read_moving(spark, data_dir))
-
-
-def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pairs.detect(read_moving(spark, data_dir))
-
-
-def _motion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evidence.motion(encounter_candidates(spark, data_dir), read_moving(spark, data_dir))
-
-
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evidence.gather(_pairs(spark, data_dir), read_moving(spark, data_dir))
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.score_pairs(_pairs(spark, data_dir), read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    close = materialize(study.close_pairs)
+    scored = scoring.score_pairs(close, study.feed, study.settings)
+    return company.vessel_profiles(study.tracks_in_period, candidates.episodes(close), scored)

@@ -15,7 +15,7 @@ from searoom.functions.columns import any_of, difference, first_match
 from searoom.functions.geo import millimetres
 from searoom.functions.text import contains_any
 from searoom.operators.proximity import join_areas
-from searoom.operators.ranking import best_per_group, number_all, top, top_per_group
+from searoom.operators.ranking import Order, best_per_group, number_all, top, top_per_group
 from searoom.settings import DEFAULTS, Aftermath, Settings, Tiers, TwinRule, Validation, Weights
 from searoom.sources.workspace import materialize
 
@@ -132,9 +132,9 @@ def weighted_score(weights: Weights) -> Column:
     return reduce(operator.add, (F.col(name) * weight for name, weight in asdict(weights).items()))
 
 
-def likeliest_first(score: str = "score") -> Column:
-    """The sort key of every ranking. It leaves no ties and ignores floating-point noise."""
-    return F.struct(F.round(score, 6), millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY)
+def likeliest_first(score: str = "score") -> Order:
+    """The order of every ranking. It leaves no ties and ignores floating-point noise."""
+    return [F.round(score, 6), millimetres("distance_m"), "time_diff_seconds", *CANDIDATE_KEY]
 
 
 def shortlist(scored: DataFrame, size: int = DEFAULTS.shortlist_size) -> DataFrame:

@@ -21,13 +21,12 @@ def haversine_m(lat_1: Degrees, lon_1: Degrees, lat_2: Degrees, lon_2: Degrees)
     lat_1, lon_1, lat_2, lon_2 = map(column, (lat_1, lon_1, lat_2, lon_2))
     parallels = F.cos(F.radians(lat_1)) * F.cos(F.radians(lat_2))
     share = _haversine(lat_2 - lat_1) + parallels * _haversine(lon_2 - lon_1)
-    # `least` keeps antipodes inside the domain of asin, but it would also swallow a null.
-    known = (lat_1 + lon_1 + lat_2 + lon_2).isNotNull()
-    return F.when(known, F.asin(F.sqrt(F.least(share, F.lit(1.0)))) * (2 * EARTH_RADIUS_M))
+    # Rounding can take antipodes just outside the domain of asin.
+    return F.nanvl(F.asin(F.sqrt(share)), F.lit(math.pi / 2)) * (2 * EARTH_RADIUS_M)
 
 
 def _haversine(angle: Column) -> Column:
-    return F.pow(F.sin(F.radians(angle) / 2), 2)
+    return F.pow(F.sin(F.radians(angle) * 0.5), 2)
 
 
 def millimetres(metres: ColumnOrName) -> Column:

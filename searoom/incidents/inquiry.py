@@ -10,7 +10,7 @@ from searoom.incidents.trajectories import TRACK_KEY, involved_vessels
 from searoom.operators.intervals import Span
 from searoom.operators.proximity import join_nearby
 from searoom.operators.timeline import look_up_as_of
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import POSITION_KEY, treat_floods
 
 
 def last_positions(incidents: DataFrame, reports: DataFrame) -> DataFrame:
@@ -38,14 +38,15 @@ def witnesses(
         "longitude",
         F.struct("mmsi_1", "mmsi_2").alias("named"),
     )
-    uninvolved = all_of(fails(F.col("mmsi_2") == F.col(f"named_1.mmsi_{side}")) for side in (1, 2))
+    positions = treat_floods(reports.select(POSITION_KEY), lambda flood: flood.distinct())
+    uninvolved = all_of(fails(F.col("mmsi_1") == F.col(f"named_2.mmsi_{side}")) for side in (1, 2))
     return (
-        join_nearby(scenes, reports.select(POSITION_KEY).distinct(), radius_m, max_seconds, uninvolved)
-        .groupBy(F.col("incident_id_1").alias("incident_id"), F.col("mmsi_2").alias("mmsi"))
+        join_nearby(positions, scenes, radius_m, max_seconds, uninvolved)
+        .groupBy(F.col("incident_id_2").alias("incident_id"), F.col("mmsi_1").alias("mmsi"))
         .agg(
-            F.count("*").alias("n_positions"),
-            F.min("ts_2").alias("first_ts"),
-            F.max("ts_2").alias("last_ts"),
+            F.count_distinct("ts_1", "latitude_1", "longitude_1").alias("n_positions"),
+            F.min("ts_1").alias("first_ts"),
+            F.max("ts_1").alias("last_ts"),
             F.min("distance_m").alias("min_distance_m"),
         )
     )

@@ -2,57 +2,60 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters import evidence, pairs, scoring
+from searoom.encounters import scoring
 from searoom.incidents import inquiry, plots, trajectories
-from searoom.sources.inputs import read_input, read_located, read_moving
+from searoom.operators.intervals import Span
+from searoom.study import Study
 
 
 def incident_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving reports of each incident's vessels, from ten minutes before it to ten minutes after."""
-    return trajectories.trajectories(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return trajectories.trajectories(*_track_inputs(spark, data_dir))
 
 
 def track_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each track around an incident starts and ends."""
-    return trajectories.endpoints(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return trajectories.endpoints(*_track_inputs(spark, data_dir))
 
 
 def track_arrows(spark: SparkSession, data_dir: str) -> DataFrame:
     """About six steps of each track around an incident, to draw as arrows."""
-    return trajectories.arrows(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return trajectories.arrows(*_track_inputs(spark, data_dir))
 
 
 def track_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four points of each track around an incident, to label with their time."""
-    return trajectories.labels(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return trajectories.labels(*_track_inputs(spark, data_dir))
 
 
 def plot_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map window that fits the tracks of each incident."""
-    return trajectories.bounds(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return trajectories.bounds(*_track_inputs(spark, data_dir))
 
 
 def incident_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     """An SVG picture of the tracks around each incident."""
-    return plots.plot_incidents(_incidents(spark, data_dir), read_moving(spark, data_dir))
+    return plots.plot_incidents(*_track_inputs(spark, data_dir))
 
 
 def incident_last_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each involved vessel's last position before an incident and its next sign of life."""
-    return inquiry.last_positions(_incidents(spark, data_dir), read_located(spark, data_dir))
+    study = Study(spark, data_dir)
+    return inquiry.last_positions(study.table("incidents"), study.located)
 
 
 def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other vessels within a nautical mile and ten minutes of each incident."""
-    return inquiry.witnesses(_incidents(spark, data_dir), read_located(spark, data_dir))
+    study = Study(spark, data_dir)
+    return inquiry.witnesses(study.table("incidents"), study.located)
 
 
 def incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which filed incidents the search scores, rejects or misses."""
-    reports = read_moving(spark, data_dir)
-    assessed = scoring.assess(evidence.gather(pairs.detect(reports), reports))
-    return inquiry.match_candidates(_incidents(spark, data_dir), assessed)
+    study = Study(spark, data_dir)
+    return inquiry.match_candidates(study.table("incidents"), scoring.assess(study.features, study.settings))
 
 
-def _incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "incidents")
+def _track_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Span]:
+    study = Study(spark, data_dir)
+    return study.table("incidents"), study.moving, trajectories.around_event(study.settings.windows)

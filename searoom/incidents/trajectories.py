@@ -15,17 +15,24 @@ from searoom.functions.clock import utc_time_text
 from searoom.functions.columns import fails
 from searoom.functions.text import display_name
 from searoom.operators.intervals import Span
-from searoom.settings import DEFAULTS
+from searoom.settings import DEFAULTS, Windows
 from searoom.tracks.cleaning import POSITION_KEY
 
 TRACK_KEY = ["incident_id", "mmsi"]
-AROUND_EVENT = Span("event_ts", DEFAULTS.windows.trajectory_seconds, DEFAULTS.windows.trajectory_seconds)
 
 ARROWS_PER_TRACK = 6
 MARGIN_SHARE = 0.15
 MIN_MARGIN_DEGREES = 0.01
 
 
+def around_event(windows: Windows) -> Span:
+    """The stretch of time that the tracks of an incident cover."""
+    return Span("event_ts", windows.trajectory_seconds, windows.trajectory_seconds)
+
+
+AROUND_EVENT = around_event(DEFAULTS.windows)
+
+
 def as_incidents(ranked: DataFrame) -> DataFrame:
     """Ranked encounters in the shape of incidents, with the rank as the id."""
     return ranked.withColumnsRenamed(

@@ -3,22 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.ingest import loading, reports
-from searoom.sources.inputs import read_input
 from searoom.sources.workspace import new_run_folder
+from searoom.study import Study
 
 
 def parse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive record with typed fields; what cannot be read is null and no row is dropped."""
-    return reports.type_reports(read_input(spark, data_dir, "ais_reports"), "source_file")
+    return reports.type_reports(Study(spark, data_dir).table("ais_reports"), "source_file")
 
 
 def load_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relay stations' lines as a stored table of typed reports, each marked with how intact it was."""
+    study = Study(spark, data_dir)
     folder = new_run_folder(spark, "relay-lines")
-    loading.load_relay_lines(read_input(spark, data_dir, "ais_csv_lines"), f"{folder}/reports", f"{folder}/quarantine")
+    loading.load_relay_lines(study.table("ais_csv_lines"), f"{folder}/reports", f"{folder}/quarantine")
     return spark.read.parquet(f"{folder}/reports")
 
 
 def quarantine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each file are kept or rejected, and why; the rejects go to a quarantine table."""
-    return loading.quarantine(read_input(spark, data_dir, "ais_reports"), new_run_folder(spark, "quarantine"))
+    study = Study(spark, data_dir)
+    return loading.quarantine(study.table("ais_reports"), new_run_folder(spark, "quarantine"), study.settings)

@@ -48,7 +48,7 @@ def rank_stretches(tracks: DataFrame, statics: DataFrame) -> DataFrame:
         .agg(*(total.alias(name) for name, total in zip(bits, sums, strict=True)))
         .withColumns({"anomaly_bits": sum(map(F.col, bits)), "main_aspect": oddest.aspect})
     )
-    return number_all(materialize(scored), F.struct(-F.col("anomaly_bits"), "mmsi", "stretch_start"), "anomaly_rank")
+    return number_all(materialize(scored), [-F.col("anomaly_bits"), "mmsi", "stretch_start"], "anomaly_rank")
 
 
 def _bins() -> dict[str, Column]:

@@ -1,7 +1,6 @@
 """The classifier that the yes-or-no models share, and the names of the data splits."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,8 +10,6 @@ from pyspark.sql import functions as F
 from searoom.sources.workspace import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
-# Models that are tested on later data learn from what lies before this day.
-FIRST_TEST_DAY = date(2021, 12, 21)
 SEED = 7
 
 # Far below every real feature value, so that a tree can split the unknown ones off.

@@ -1,7 +1,5 @@
 """Learning from labelled incidents what a collision looks like in the two vessels' reports."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,8 +8,9 @@ from searoom.functions.columns import fails, first_match
 from searoom.functions.geo import haversine_m, signed_angle
 from searoom.functions.validity import has_speed
 from searoom.incidents.trajectories import TRACK_KEY, involved_vessels
-from searoom.learning.classifier import FIRST_TEST_DAY, TEST, TRAIN, UNLABELLED, with_probability
+from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
 from searoom.operators.intervals import Span
+from searoom.settings import DEFAULTS, Settings
 from searoom.sources.workspace import materialize
 
 OUTCOMES = ("collision", "near_miss", "routine")
@@ -20,31 +19,31 @@ EVIDENCE = Span("event_ts", before=1200, after=1200)
 TIME_SLACK_SECONDS = 120
 
 
-def collision_probability(incidents: DataFrame, feed: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
+def collision_probability(incidents: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each timed incident, its `data_split` and the learned probability that it was a collision."""
     splits = [
         (fails(F.col("outcome").isin(*OUTCOMES)), UNLABELLED),
-        (F.col("event_ts") < midnight(first_test_day), TRAIN),
+        (F.col("event_ts") < midnight(settings.first_test_day), TRAIN),
     ]
-    cases = incidents.dropna(subset="event_ts").select(
-        "incident_id", "outcome", first_match(splits, TEST).alias("data_split")
-    )
-    features = incident_features(incidents, feed)
+    split = first_match(splits, TEST)
+    label = F.when(split == TRAIN, F.col("outcome") == "collision").alias("is_collision")
+    cases = incidents.dropna(subset="event_ts").select("incident_id", split.alias("data_split"), label)
+    features = incident_features(incidents, feed.where(has_speed(settings.speeds)))
     scored = with_probability(
         cases.join(features, "incident_id", "left"),
         features.drop("incident_id").columns,
-        label=F.col("outcome") == "collision",
+        label=F.col("is_collision"),
         output="collision_probability",
     )
     return scored.select("incident_id", "data_split", "collision_probability")
 
 
-def incident_features(incidents: DataFrame, feed: DataFrame) -> DataFrame:
+def incident_features(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """Closeness and behaviour of each incident's vessels, the same in whichever order they were filed."""
     seconds = materialize(
         EVIDENCE.join_seconds(
             involved_vessels(incidents).select(*TRACK_KEY, "event_ts"),
-            feed.where(has_speed()),
+            reports,
             F.avg("sog").alias("sog"),
             F.min(F.struct("latitude", "longitude")).alias("position"),
         ).select(*TRACK_KEY, F.col("seconds_from_event").alias("second"), "sog", "position.*")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import DAY, midnight, seconds_between, shifted, time_slot
 from searoom.functions.geo import KNOT_M_PER_S, METRES_PER_DEGREE, signed_angle, velocity_m_per_s
 from searoom.functions.validity import has_course
-from searoom.learning.classifier import FIRST_TEST_DAY, TEST, TRAIN
+from searoom.learning.classifier import TEST, TRAIN
 from searoom.operators.intervals import Span
 from searoom.settings import DEFAULTS
 from searoom.sources.workspace import materialize
@@ -35,8 +35,10 @@ _REWEIGHTINGS = 3
 _NOISE_M_PER_S = 0.02
 
 
-def forecast_positions(tracks: DataFrame, reports: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
-    """A forecast from each vessel's first report in every ten minutes of materialized tracks.
+def forecast_positions(
+    tracks: DataFrame, reports: DataFrame, first_test_day: date = DEFAULTS.first_test_day
+) -> DataFrame:
+    """A forecast from each vessel's first report in every ten minutes of the tracks.
 
     `reports` supply the course, which tracks lack. Nothing from `first_test_day` on is learned from.
     """

@@ -14,7 +14,7 @@ MIN_MOVE_M = 30.0
 
 def minute_moves(tracks: DataFrame) -> DataFrame:
     """Each whole minute of a track with the `knots` and `course` made good, and the `turn` since the last."""
-    course = bearing("previous.latitude", "previous.longitude", "latitude", "longitude")
+    course = bearing("prev_latitude", "prev_longitude", "latitude", "longitude")
     is_move = F.col("time_gap_seconds") == MINUTE
     last_course = F.lag("course").over(Window.partitionBy("mmsi", "day").orderBy("ts"))
     return (

@@ -2,41 +2,40 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters.pairs import prepare_tracks
 from searoom.learning import anomalies, collisions, forecast, lanes, patterns, service_craft
-from searoom.sources.inputs import read_input, read_moving
-from searoom.tracks.cleaning import remove_jumps
+from searoom.study import Study
 
 
 def learn_collision_probability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each filed incident was a collision, learned from those labelled before 21 December."""
-    feed = read_input(spark, data_dir, "ais_positions")
-    return collisions.collision_probability(read_input(spark, data_dir, "incidents"), feed)
+    """How likely each filed incident was a collision, learned from the earlier ones with a known outcome."""
+    study = Study(spark, data_dir)
+    return collisions.collision_probability(study.table("incidents"), study.feed, study.settings)
 
 
 def learn_service_craft(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each vessel is a pilot, rescue, patrol or tug boat, judged by its behaviour alone."""
-    tracks = prepare_tracks(read_moving(spark, data_dir))
-    return service_craft.service_probability(tracks, read_input(spark, data_dir, "vessel_statics"))
+    study = Study(spark, data_dir)
+    return service_craft.service_probability(study.moving, study.table("vessel_statics"), study.settings)
 
 
 def learn_traffic_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's hourly passages through the study region, sorted into twelve typical ones."""
-    return patterns.cluster_passages(patterns.hourly_passages(remove_jumps(read_moving(spark, data_dir))))
+    study = Study(spark, data_dir)
+    return patterns.cluster_passages(patterns.hourly_passages(study.tracks, study.settings.region))
 
 
 def learn_position_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ten minutes, where each vessel is expected to be five minutes later."""
-    reports = read_moving(spark, data_dir)
-    return forecast.forecast_positions(prepare_tracks(reports), reports)
+    study = Study(spark, data_dir)
+    return forecast.forecast_positions(study.tracks, study.moving, study.settings.first_test_day)
 
 
 def learn_track_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ten-minute stretches of track, ranked by how unusual their speed, course and turning are."""
-    tracks = remove_jumps(read_moving(spark, data_dir))
-    return anomalies.rank_stretches(tracks, read_input(spark, data_dir, "vessel_statics"))
+    study = Study(spark, data_dir)
+    return anomalies.rank_stretches(study.tracks, study.table("vessel_statics"))
 
 
 def learn_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping lanes that the tracks reveal, cell by cell, with their directions and junctions."""
-    return lanes.lane_network(remove_jumps(read_moving(spark, data_dir)))
+    return lanes.lane_network(Study(spark, data_dir).tracks)

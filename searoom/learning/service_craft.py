@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from searoom.encounters.candidates import episodes
 from searoom.encounters.company import encounter_records
-from searoom.encounters.pairs import close_pairs
+from searoom.encounters.pairs import detect
 from searoom.functions.clock import MINUTE, time_slot
 from searoom.functions.columns import first_match
 from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
-from searoom.tracks.cleaning import with_steps
+from searoom.settings import DEFAULTS, Settings
+from searoom.tracks.cleaning import remove_jumps, with_steps
 from searoom.vessels.register import entries
 
 SERVICE_TYPES = ("Pilot", "SAR", "Tug", "Law enforcement")
@@ -19,25 +20,25 @@ TEST_DIGITS = ("7", "8", "9")
 TRIP_GAP_SECONDS = 600
 
 
-def service_probability(tracks: DataFrame, statics: DataFrame) -> DataFrame:
-    """For each vessel of materialized tracks, what its type says and what its behaviour suggests.
+def service_probability(reports: DataFrame, statics: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each vessel with moving reports, what its type says and what its behaviour suggests.
 
     The declared type is only the label; names, ids and particulars are never features.
     """
     labels = entries(statics).select("mmsi", F.col("ship_type").isin(*SERVICE_TYPES).alias("is_service"))
     splits = [(F.isnull("is_service"), UNLABELLED), (F.right("mmsi", F.lit(1)).isin(*TEST_DIGITS), TEST)]
-    features = vessel_features(tracks)
+    features = vessel_features(reports, settings)
     vessels = features.join(labels, "mmsi", "left").withColumn("data_split", first_match(splits, TRAIN))
     scored = with_probability(vessels, features.drop("mmsi").columns, F.col("is_service"), "service_probability")
     return scored.select("mmsi", "data_split", "is_service", "service_probability")
 
 
-def vessel_features(tracks: DataFrame) -> DataFrame:
+def vessel_features(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vessel's speeds, range, rhythm of reporting and habits of meeting others."""
     in_trip = F.col("time_gap_seconds") <= TRIP_GAP_SECONDS
     n_trips = F.count("*") - F.count_if(in_trip)
     minutes = F.count("*") - F.count_if(time_slot("ts", MINUTE) == time_slot("prev_ts", MINUTE))
-    motion = with_steps(tracks).groupBy("mmsi").agg(
+    motion = with_steps(remove_jumps(reports, settings.jumps)).groupBy("mmsi").agg(
         F.avg("sog").alias("avg_sog"),
         F.min("sog").alias("min_sog"),
         F.max("sog").alias("max_sog"),
@@ -49,7 +50,7 @@ def vessel_features(tracks: DataFrame) -> DataFrame:
         minutes.alias("minutes"),
         n_trips.alias("n_trips"),
     )
-    meetings = encounter_records(episodes(close_pairs(tracks))).drop("top_partner")
+    meetings = encounter_records(episodes(detect(reports, settings))).drop("top_partner")
     rates = {
         "episodes_per_trip": F.col("n_episodes") / F.col("n_trips"),
         "close_seconds_per_minute": F.col("close_seconds") / F.col("minutes"),

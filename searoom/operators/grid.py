@@ -1,8 +1,13 @@
 """A grid of roughly square cells over the whole globe, which turns distance joins into equi-joins.
 
-The globe is cut into rings of equal height, and each ring into as many sectors as fit around it.
-A point has one home cell, and a circle covers every cell that its bounding box touches. So a point
-inside a circle meets it in exactly one cell, also at the 180th meridian and at the poles.
+The globe is cut into rings of equal height, and each ring into as many sectors as fit around it;
+the two polar caps stay whole. A point has one home cell, and a circle covers every cell that its
+bounding box touches. So a point inside a circle meets it in exactly one cell, also at the 180th
+meridian and at the poles.
+
+Two circles can share several cells. To pick one, each copy of a circle notes in `overflow` whether
+it lies north or east of the circle's first cell. The south-western shared cell is the only one in
+which the two have not both overflowed in the same direction.
 """
 
 from dataclasses import dataclass
@@ -18,55 +23,66 @@ MIN_CELL_M = 20.0
 CELL_BITS = 41
 _SECTOR_BITS = 21
 
+# The bits of `overflow`. The last is for joins that cut time into slots as well.
+NORTHWARD, EASTWARD, LATER = 1, 2, 4
+
 
 def latitude_reach(radius_m: Column | float) -> Column | float:
     """Half the height of a circle in degrees, plus a millimetre against floating-point error."""
     return (radius_m + 0.001) / METRES_PER_DEGREE
 
 
-def longitude_reach(latitude: Column, radius_m: Column) -> Column:
+def longitude_reach(latitude: Column, radius_m: Column | float) -> Column:
     """Half the width of a circle in degrees. A circle that holds a pole spans all longitudes."""
-    reach = latitude_reach(radius_m)
+    reach = F.lit(latitude_reach(radius_m))
     width = F.degrees(F.asin(F.sin(F.radians(reach)) / F.cos(F.radians(latitude))))
     return F.when(F.abs(latitude) + reach < 90, F.nanvl(width, F.lit(180.0))).otherwise(180.0)
 
 
+def overflow_bit(step: str, bit: int) -> Column:
+    """`bit` unless the column `step`, which numbers the copies of a row in one direction, marks the first."""
+    return F.expr(f"if({step} > 0, {bit}, 0)")
+
+
 @dataclass(frozen=True)
 class Grid:
+    """Cells whose side is about `cell_m` metres."""
+
     cell_m: float
 
-    def place(self, points: DataFrame, latitude: Column, longitude: Column) -> DataFrame:
-        """Add each point's home `cell`."""
+    def home_cell(self, latitude: Column, longitude: Column) -> Column:
+        """The cell that holds a point."""
         ring = self._ring(latitude)
         sectors = self._sectors(ring)
-        return points.withColumn("cell", _cell(ring, _sector(longitude, sectors), sectors))
+        return _cell(ring, _sector(longitude, sectors), sectors)
 
-    def cover(self, circles: DataFrame, latitude: Column, longitude: Column, radius_m: Column) -> DataFrame:
-        """Repeat each circle once for every `cell` that it may reach, and add its `longitude_reach`."""
-        height, width = latitude_reach(radius_m), F.col("longitude_reach")
-        south, north = F.greatest(latitude - height, F.lit(-90.0)), F.least(latitude + height, F.lit(90.0))
-        ring = F.col("ring")
-        sectors = self._sectors(ring)
+    def cover(self, circles: DataFrame, latitude: Column, longitude: Column, radius_m: Column | float) -> DataFrame:
+        """Repeat each circle once for every `cell` that it may reach, with that copy's `overflow`."""
+        height, width = latitude_reach(radius_m), F.col("half_width")
+        ring, sectors = F.col("ring"), F.col("sectors")
+        rings = F.sequence(self._ring(latitude - height), self._ring(latitude + height))
         west = _sector(longitude - width, sectors)
         east = F.least(_sector(longitude + width, sectors), west + sectors - 1)
+        overflow = overflow_bit("ring_step", NORTHWARD) + overflow_bit("sector_step", EASTWARD)
         return (
-            circles.withColumn("longitude_reach", longitude_reach(latitude, radius_m))
-            .withColumn("ring", F.explode(F.sequence(self._ring(south), self._ring(north))))
-            .withColumn("sector", F.explode(F.sequence(west, east)))
-            .select(*circles.columns, "longitude_reach", _cell(ring, F.col("sector"), sectors).alias("cell"))
+            circles.select("*", F.posexplode(rings).alias("ring_step", "ring"))
+            .withColumns({"half_width": longitude_reach(latitude, radius_m), "sectors": self._sectors(ring)})
+            .select("*", F.posexplode(F.sequence(west, east)).alias("sector_step", "sector"))
+            .select(*circles.columns, _cell(ring, F.col("sector"), sectors).alias("cell"), overflow.alias("overflow"))
         )
 
     @property
-    def _degrees(self) -> float:
-        return max(self.cell_m, MIN_CELL_M) / METRES_PER_DEGREE
+    def _n_rings(self) -> int:
+        return max(1, int(180 * METRES_PER_DEGREE / max(self.cell_m, MIN_CELL_M)))
 
     def _ring(self, latitude: Column) -> Column:
-        return F.floor((latitude + 90) / self._degrees)
+        ring = F.floor((latitude + 90) * (self._n_rings / 180))
+        return F.greatest(F.lit(0), F.least(ring, F.lit(self._n_rings - 1)))
 
     def _sectors(self, ring: Column) -> Column:
         # A parabola stands in for the cosine: plain arithmetic gives the same count on every machine.
-        poleward = (ring + 0.5) * (self._degrees / 90) - 1
-        return F.greatest(F.floor((1 - poleward * poleward) * (360 / self._degrees)), F.lit(1))
+        rings_to_the_north = self._n_rings - 1 - ring
+        return F.greatest(F.floor(ring * rings_to_the_north * (8 / self._n_rings)), F.lit(1))
 
 
 def _sector(longitude: Column, sectors: Column) -> Column:

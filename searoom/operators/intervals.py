@@ -42,7 +42,8 @@ class Span:
 
     def prune(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """Drop the reports in slots that no event touches."""
-        touched = self._spread(events).select(*self.keys, "span_slot").distinct()
+        # Not made distinct: adaptive execution only splits a skewed join whose sides come straight from a shuffle.
+        touched = self._spread(events).select(*self.keys, "span_slot")
         return self._place(reports).join(touched, touched.columns, "semi").drop("span_slot")
 
     @property

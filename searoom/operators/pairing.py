@@ -1,13 +1,18 @@
 """Turning rows about two vessels into rows about each of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def per_vessel(pairs: DataFrame) -> DataFrame:
-    """Repeat each row for both of its vessels in one pass, adding that vessel's `mmsi` and its `partner`."""
+    """Repeat each row for both of its vessels in one pass, adding that vessel's `side`, `mmsi` and `partner`."""
     views = [
-        F.struct(F.col(own).alias("mmsi"), F.col(other).alias("partner"))
-        for own, other in (("mmsi_1", "mmsi_2"), ("mmsi_2", "mmsi_1"))
+        F.struct(F.lit(own).alias("side"), F.col(f"mmsi_{own}").alias("mmsi"), F.col(f"mmsi_{other}").alias("partner"))
+        for own, other in ((1, 2), (2, 1))
     ]
     return pairs.select("*", F.inline(F.array(*views)))
+
+
+def of_side(side: int, name: str) -> Column:
+    """The aggregate that takes a column from one of the two rows that `per_vessel` made."""
+    return F.expr(f"max({name}) FILTER (WHERE side = {side})")

@@ -1,109 +1,146 @@
-"""Exact joins by distance: points to points in space and time, and points to circles."""
+"""Exact joins by distance: points to points in space and time, and points to circles.
 
-from datetime import timedelta
+Points have `ts`, `latitude` and `longitude`, and are joined on a cell of space and time. The columns
+of a pair end in `_1` and `_2`, and `time_diff_seconds` and `distance_m` are added.
+
+The work in a cell grows with the square of its rows, so a crowded cell stalls its task long before
+it has the bytes at which adaptive execution would split it. Such cells are therefore looked for
+beforehand and salted. Where the points are costly to compute, pass the reports that they come from
+as their `source`, and the crowds are looked for there.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import seconds_between, slots_touched, time_slot
 from searoom.functions.columns import all_of, difference
-from searoom.functions.geo import haversine_m, signed_angle
-from searoom.operators.grid import CELL_BITS, Grid, latitude_reach
-from searoom.sources.workspace import materialize
+from searoom.functions.geo import haversine_m
+from searoom.operators import skew
+from searoom.operators.grid import CELL_BITS, LATER, Grid, latitude_reach, overflow_bit
 
 # The side of a cell as a multiple of the limit searched. Larger cells copy fewer rows but compare more.
 CELL_FACTOR = 6
 # A cell with more rows than this is dealt out to several join keys.
 ROWS_PER_SHARD = 2000
-# Rows of a few numbers take under 100 bytes each in a hash table.
-MAX_BROADCAST_ROWS = 500_000
 AREA_GRID = Grid(cell_m=10_000.0)
 
 
-def join_nearby(
-    first: DataFrame, second: DataFrame, radius_m: float, max_seconds: int, *conditions: Column
+def pair_vessels(
+    points: DataFrame, radius_m: float, max_seconds: int, *conditions: Column, source: DataFrame | None = None
 ) -> DataFrame:
-    """Pair the rows of two tables that are within `radius_m` and `max_seconds`, each pair once.
+    """The rows of different vessels within `radius_m` and `max_seconds`, each pair once, smaller `mmsi` first.
+
+    Each row goes to the cells within half of those limits, 1.6 on average, and two rows meet halfway.
+    Both sides of the join are then the same, so Spark computes and shuffles them only once.
+    """
+    search = _Search(radius_m, max_seconds)
+    copies = search.cover(points, radius_m / 2, before=0, after=max_seconds)
+    first, second = _as_side(copies, 1), _as_side(copies, 2)
+    in_first_shared_cell = F.expr("overflow_1 & overflow_2 = 0")
+    is_pair = in_first_shared_cell & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)
+    crowded = search.crowded_cells(points if source is None else source)
+    return search.measure(_join_cells(first, second, None, crowded).where(is_pair))
+
 
-    Both need `ts`, `latitude` and `longitude`. Their columns come back ending in `_1` and `_2`, as
-    `conditions` see them, with `time_diff_seconds` and `distance_m` added.
+def join_nearby(
+    first: DataFrame,
+    second: DataFrame,
+    radius_m: float,
+    max_seconds: int,
+    *conditions: Column,
+    sources: tuple[DataFrame, DataFrame] | None = None,
+) -> DataFrame:
+    """The rows of two tables within `radius_m` and `max_seconds`, each pair once.
 
-    Rows of `first` go to their cell of space and time, and rows of `second` to the cells within
-    their reach, 2.4 on average. A batch `first` is also read to find crowded cells, so materialize
-    it if it is costly to compute. Streams need a watermark on `ts`.
+    Rows of `first` go to their own cell, and rows of `second` to all within their reach, 2.4 on
+    average. So the larger table should come first.
     """
-    grid, slot = Grid(CELL_FACTOR * radius_m), max(1, CELL_FACTOR * max_seconds)
-    homes = grid.place(_suffixed(first, 1), F.col("latitude_1"), F.col("longitude_1"))
-    homes = _in_slot(homes, time_slot("ts_1", slot))
-    visitors = grid.cover(_suffixed(second, 2), F.col("latitude_2"), F.col("longitude_2"), F.lit(radius_m))
-    visitors = _in_slot(visitors, F.explode(slots_touched("ts_2", max_seconds, max_seconds, slot)))
+    search = _Search(radius_m, max_seconds)
+    homes = _as_side(first.withColumn("cell", search.home_cell()), 1)
+    visitors = _as_side(search.cover(second, radius_m, before=max_seconds, after=max_seconds), 2)
+    crowded = [search.crowded_cells(rows) for rows in sources or (first, second)]
+    return search.measure(_join_cells(homes, visitors, *crowded).where(search.is_near(*conditions)))
 
-    seconds = F.abs(seconds_between("ts_1", "ts_2"))
-    metres = haversine_m("latitude_1", "longitude_1", "latitude_2", "longitude_2")
-    cheapest_first = [
-        seconds <= max_seconds,
-        difference("latitude") <= latitude_reach(radius_m),
-        F.abs(signed_angle("longitude_1", "longitude_2")) <= F.col("longitude_reach"),
-        *conditions,
-        metres <= radius_m,
-    ]
-    if first.isStreaming:
-        pairs = _join_streams(homes, visitors, all_of(cheapest_first), max_seconds)
-    else:
-        pairs = _join_in_shards(homes, visitors).where(all_of(cheapest_first))
-    return pairs.drop("cell", "longitude_reach").withColumns({"time_diff_seconds": seconds, "distance_m": metres})
 
+@dataclass(frozen=True)
+class _Search:
+    """The limits of a search for pairs, and the cells of space and time that suit them."""
 
-def pair_vessels(points: DataFrame, radius_m: float, max_seconds: int, *conditions: Column) -> DataFrame:
-    """The nearby rows of different vessels within one table, with the smaller `mmsi` as number 1."""
-    return join_nearby(points, points, radius_m, max_seconds, F.col("mmsi_1") < F.col("mmsi_2"), *conditions)
+    radius_m: float
+    max_seconds: int
 
+    def home_cell(self) -> Column:
+        return _in_slot(self._grid.home_cell(F.col("latitude"), F.col("longitude")), time_slot("ts", self._slot))
 
-def _suffixed(rows: DataFrame, side: int) -> DataFrame:
-    return rows.toDF(*(f"{name}_{side}" for name in rows.columns))
+    def cover(self, points: DataFrame, radius_m: float, before: int, after: int) -> DataFrame:
+        slots = F.posexplode(slots_touched("ts", before, after, self._slot)).alias("slot_step", "slot")
+        cell = _in_slot(F.col("cell"), F.col("slot"))
+        overflow = F.col("overflow") + overflow_bit("slot_step", LATER)
+        return (
+            self._grid.cover(points, F.col("latitude"), F.col("longitude"), radius_m)
+            .select("*", slots)
+            .select(*points.columns, cell.alias("cell"), overflow.alias("overflow"))
+        )
 
+    def crowded_cells(self, points: DataFrame) -> DataFrame | None:
+        return skew.find_hot_keys(points, self.home_cell(), ROWS_PER_SHARD)
 
-def _in_slot(rows: DataFrame, slot: Column) -> DataFrame:
-    """Put a time slot in the free bits of `cell`. Slots millions apart share a key, which is harmless."""
-    cell = F.shiftleft("cell_slot", CELL_BITS).bitwiseOR(F.col("cell"))
-    return rows.withColumn("cell_slot", slot).withColumn("cell", cell).drop("cell_slot")
+    def is_near(self, *conditions: Column) -> Column:
+        cheapest_first = [
+            _seconds_apart() <= self.max_seconds,
+            difference("latitude") <= latitude_reach(self.radius_m),
+            *conditions,
+            _metres_apart() <= self.radius_m,
+        ]
+        return all_of(cheapest_first)
 
+    def measure(self, pairs: DataFrame) -> DataFrame:
+        measures = {"time_diff_seconds": _seconds_apart(), "distance_m": _metres_apart()}
+        return pairs.drop("cell", "overflow_1", "overflow_2").withColumns(measures)
 
-def _join_streams(homes: DataFrame, visitors: DataFrame, condition: Column, max_seconds: int) -> DataFrame:
-    """Join on the cell, with the time limit repeated in the one form by which Spark expires the state.
+    @property
+    def _grid(self) -> Grid:
+        return Grid(CELL_FACTOR * self.radius_m)
 
-    The other tests are wrapped into one, or Spark would warn about each of them in every batch.
-    """
-    limit = F.lit(timedelta(seconds=max_seconds))
-    expires = F.col("ts_2").between(F.col("ts_1") - limit, F.col("ts_1") + limit)
-    return homes.join(visitors, "cell").where(condition.eqNullSafe(True) & expires)
+    @property
+    def _slot(self) -> int:
+        return max(1, CELL_FACTOR * self.max_seconds)
 
 
-def _join_in_shards(homes: DataFrame, visitors: DataFrame) -> DataFrame:
-    """Join on the cell, salting the crowded ones.
+def _seconds_apart() -> Column:
+    return F.abs(seconds_between("ts_1", "ts_2"))
+
+
+def _metres_apart() -> Column:
+    return haversine_m("latitude_1", "longitude_1", "latitude_2", "longitude_2")
 
-    The work in a cell grows with the square of its rows, so a cell stalls its task long before it
-    has the bytes at which adaptive execution would split it. The join is a merge join because that
-    one spills, and because size estimates overlook the copies of the visitors.
-    """
-    census = homes.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_SHARD).alias("shards"))
-    crowded = materialize(census.where(F.col("shards") > 1))
-    if not (n_crowded := crowded.count()):
-        return homes.join(visitors.hint("merge"), "cell")
 
-    def deal(rows: DataFrame, shard: Column) -> DataFrame:
-        return rows.join(_as_lookup(crowded, n_crowded), "cell", "left").withColumn("shard", shard).drop("shards")
+def _in_slot(cell: Column, slot: Column) -> Column:
+    """Put a time slot in the free bits of a cell. Slots millions apart share a key, which is harmless."""
+    return F.shiftleft(slot, CELL_BITS).bitwiseOR(cell)
 
-    shards = F.coalesce("shards", F.lit(1))
-    # The salt comes from the row's content, so a retried task deals its rows the same way.
-    homes = deal(homes, F.pmod(F.xxhash64(*homes.columns), shards))
-    visitors = deal(visitors, F.explode(F.sequence(F.lit(0), shards - 1)))
-    return homes.join(visitors.hint("merge"), ["cell", "shard"]).drop("shard")
 
+def _as_side(rows: DataFrame, side: int) -> DataFrame:
+    return rows.toDF(*(name if name == "cell" else f"{name}_{side}" for name in rows.columns))
 
-def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of fixed-width rows for a broadcast if it is small, and else for a merge join."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows.hint("merge")
+
+def _join_cells(
+    first: DataFrame, second: DataFrame, crowded_in_first: DataFrame | None, crowded_in_second: DataFrame | None
+) -> DataFrame:
+    """Join on the cell, dealing out each side's rows in the cells that it crowds.
+
+    It is a merge join because that one spills, and because size estimates overlook the copies.
+    """
+    shards = []
+    if crowded_in_first is not None:
+        first, second = skew.salt(first, second, "cell", crowded_in_first, "shard_1")
+        shards.append("shard_1")
+    if crowded_in_second is not None:
+        second, first = skew.salt(second, first, "cell", crowded_in_second, "shard_2")
+        shards.append("shard_2")
+    return first.join(second.hint("merge"), ["cell", *shards]).drop(*shards)
 
 
 def join_areas(
@@ -118,11 +155,11 @@ def join_areas(
     cells = AREA_GRID.cover(circles, F.col("center_latitude"), F.col("center_longitude"), F.col("radius_m"))
     in_band = F.abs(F.col(latitude) - F.col("center_latitude")) <= latitude_reach(F.col("radius_m"))
     return (
-        AREA_GRID.place(points, F.col(latitude), F.col(longitude))
-        .join(_as_lookup(cells, cells.count()), "cell")
+        points.withColumn("cell", AREA_GRID.home_cell(F.col(latitude), F.col(longitude)))
+        .join(F.broadcast(cells) if skew.is_broadcastable(cells) else cells.hint("merge"), "cell")
         .withColumn("distance_from_center_m", distance_from_center_m(latitude, longitude))
         .where(in_band & (F.col("distance_from_center_m") <= F.col("radius_m")))
-        .drop("cell", "longitude_reach")
+        .drop("cell", "overflow")
     )
 
 

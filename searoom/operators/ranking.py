@@ -1,47 +1,54 @@
-"""Picking and numbering rows by a sort key, without sorting a large group in one task.
+"""Picking and numbering rows in a given order, without sorting a large group in one task.
 
-A sort key is one column, usually a struct, and smaller is better. It should leave no ties.
+An `order` lists columns or expressions, all ascending, and smaller is better. It should leave no ties.
 """
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from searoom.functions.columns import ColumnOrName
 from searoom.sources.workspace import materialize
 
+Order = Sequence[ColumnOrName]
+
 # monotonically_increasing_id puts the partition above this many bits of row number.
 _ROW_NUMBER_BITS = 33
 
 
-def best_per_group(rows: DataFrame, keys: Sequence[str], sort_key: Column) -> DataFrame:
-    """The best row of each group. As an aggregate, it shrinks every group before the shuffle."""
-    others = F.struct(*(name for name in rows.columns if name not in keys))
-    best = rows.groupBy(*keys).agg(F.min_by(others, sort_key).alias("best"))
-    return best.select(*keys, "best.*").select(*rows.columns)
+def best_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The best row of each group. As an aggregate, it shrinks every group before the shuffle.
+
+    Spark sorts the rows by their keys to do so, which is fastest if the first key has many values.
+    """
+    listed = {*keys, *(term for term in order if isinstance(term, str))}
+    best = F.min(F.struct(*order, *(name for name in rows.columns if name not in listed)))
+    groups = rows.groupBy(*keys).agg(best.alias("best"))
+    return groups.select(*(name if name in keys else f"best.{name}" for name in rows.columns))
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], sort_key: Column, k: int, rank: str) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, k: int, rank: str) -> DataFrame:
     """The best `k` rows of each group, numbered from 1. Spark applies a small `k` before the shuffle too."""
-    best_first = Window.partitionBy(*keys).orderBy(sort_key)
+    best_first = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(best_first)).where(F.col(rank) <= k)
 
 
-def top(rows: DataFrame, sort_key: Column, k: int, rank: str) -> DataFrame:
+def top(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     """The best `k` rows, numbered from 1, for a `k` of report size. Every task hands on only its own best."""
-    best = rows.select(sort_key.alias("sort_key"), F.struct(*rows.columns).alias("row")).orderBy("sort_key").limit(k)
-    listed = best.agg(F.sort_array(F.collect_list(F.struct("sort_key", "row"))).alias("listed"))
-    return listed.select(F.posexplode("listed.row")).select((F.col("pos") + 1).alias(rank), "col.*")
+    best = rows.withColumn("sort_key", F.struct(*order)).orderBy("sort_key").limit(k)
+    listed = best.agg(F.sort_array(F.collect_list(F.struct("sort_key", *rows.columns))).alias("listed"))
+    return listed.select(F.posexplode("listed")).select((F.col("pos") + 1).alias(rank), "col.*").drop("sort_key")
 
 
-def number_all(rows: DataFrame, sort_key: Column, rank: str) -> DataFrame:
+def number_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     """Number any quantity of rows from 1: sort into ranges, then add the sizes of the ranges before.
 
     The ranges are materialized, because a second computation could draw other boundaries.
     """
     ranges = materialize(
-        rows.orderBy(sort_key).withColumns({"range": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
+        rows.orderBy(*order).withColumns({"range": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
     )
     sizes = dict(ranges.groupBy("range").count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import HOUR, seconds_between, slots_touched, time_slot
@@ -22,6 +22,7 @@ def in_blocks(rows: DataFrame, ts: str, length: int, look_back: int, look_ahead:
 
 
 def drop_context(rows: DataFrame) -> DataFrame:
+    """Remove the copies that `in_blocks` added."""
     return rows.where(~F.col("is_context")).drop("is_context")
 
 
@@ -66,7 +67,7 @@ def look_up_as_of(instants: DataFrame, history: DataFrame) -> DataFrame:
     asked_hours = asked.select("mmsi", "hour").distinct()
     known = history.select("mmsi", hour, "ts", value.alias("value"))
 
-    inside = known.join(asked_hours, ["mmsi", "hour"], "semi")
+    inside = known.join(asked, ["mmsi", "hour"], "semi")
     seconds = (
         inside.unionByName(_nearest_outside(asked_hours, known))
         .unionByName(asked.withColumn("is_asked", F.lit(True)), allowMissingColumns=True)
@@ -105,5 +106,5 @@ def _nearest_outside(asked_hours: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _last_before(name: str, order) -> Column:
+def _last_before(name: str, order: WindowSpec) -> Column:
     return F.last(name, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))

@@ -42,7 +42,7 @@ def merge_changes(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(rejected_path)
 
     usable = with_day(judged.where(F.col("reason").isNull()))
-    latest_first = F.struct(-F.unix_micros("delivered_at"), F.bitwise_not("change_id"))
+    latest_first = [-F.unix_micros("delivered_at"), F.bitwise_not("change_id")]
     deciding = best_per_group(usable, POSITION_KEY, latest_first)
     upserts = deciding.where((F.col("change_kind") == "upsert") & is_moving(speeds)).select(
         *REPORT_COLUMNS, F.col("change_id").alias("last_change_id"), "event_date"
@@ -67,7 +67,6 @@ def refresh_pairs(
 ) -> DataFrame:
     """Detect the given days again and store those whose pairs differ. Returns the differences."""
     positions.recover()
-    stored_pairs.recover()
     fresh = materialize(pairs.detect(positions.read(days), settings))
     differences = materialize(compare_pairs(stored_pairs.read(days), fresh))
     changed_days = partition_values(differences, "event_date")

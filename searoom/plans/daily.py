@@ -36,7 +36,6 @@ class DailyDetection:
         Days share a Spark job in steps of `days_per_step`; a stop costs at most one step's work.
         """
         self.table.create()
-        self.table.recover()
         todo = sorted(set(self.settings.period.days() if days is None else days) - self.finished_days())
         for step in batched(todo, days_per_step):
             self.store(step)
@@ -48,7 +47,9 @@ class DailyDetection:
     def store(self, days: Sequence[date]) -> None:
         """Replace the stored pairs of some days, without recording the days as finished."""
         settings = replace(self.settings, period=Period(min(days), max(days)))
-        self.table.replace(pairs.detect(self.reports.where(stored_day(self.reports).isin(*days)), settings), days)
+        reports = self.reports.where(stored_day(self.reports).isin(*days))
+        self.table.clear(days)
+        self.table.overwrite_partitions(pairs.detect(reports, settings))
 
     def finished_days(self) -> set[date]:
         return {date.fromisoformat(name) for name in files.list_names(self.table.spark, self._markers)}

@@ -5,107 +5,119 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters import pairs
-from searoom.incidents.trajectories import as_incidents, trajectories
+from searoom.incidents.trajectories import around_event, as_incidents, trajectories
 from searoom.plans import corrections, search
 from searoom.plans.daily import DailyDetection
 from searoom.plans.store import Outputs, corrected_table, pair_table
 from searoom.sources.archive import add_to_archive
-from searoom.sources.inputs import input_path, read_input, read_moving
+from searoom.sources.inputs import input_path
 from searoom.sources.tables import Table
 from searoom.sources.workspace import new_run_folder
+from searoom.study import Study
 
 
 def find_collision_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole search, from the archive as CSV files to the report of the likeliest collision."""
+    study = Study(spark, data_dir)
     folder = new_run_folder(spark, "search")
-    return search.find_collision(
-        spark, _export_archive(spark, data_dir, folder), Outputs.inside(folder), multiline=True
-    )
+    archive = _export_archive(study, folder)
+    return search.find_collision(spark, archive, Outputs.inside(folder), study.settings, multiline=True)
 
 
 def preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of moving reports in the study's month and region, made from the archive as CSV files."""
+    study = Study(spark, data_dir)
     folder = new_run_folder(spark, "preprocess")
-    return search.preprocess(spark, _export_archive(spark, data_dir, folder), Outputs.inside(folder), multiline=True)
+    archive = _export_archive(study, folder)
+    return search.preprocess(spark, archive, Outputs.inside(folder), study.settings, multiline=True)
 
 
 def detect_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all reports of two moving vessels within 100 m and 30 s on one day."""
-    return search.detect(spark, _outputs_for_feed(spark, data_dir))
+    study = Study(spark, data_dir)
+    return search.detect(spark, _outputs_for_feed(study), study.settings)
 
 
 def rank_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored shortlist of the 100 likeliest collisions."""
-    return spark.read.parquet(_ranked(spark, data_dir).shortlist).select(search.RANKED_COLUMNS)
+    return _shortlist(Study(spark, data_dir))
 
 
 def extract_best_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published reports of both vessels within ten minutes of the likeliest collision."""
-    return search.extract_trajectory(spark, _ranked(spark, data_dir))
+    study = Study(spark, data_dir)
+    return search.extract_trajectory(spark, _ranked(study), study.settings)
 
 
 def export_best_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published, readable description of the likeliest collision."""
-    return search.export_report(spark, _ranked(spark, data_dir))
+    return search.export_report(spark, _ranked(Study(spark, data_dir)))
 
 
 def shortlist_trajectories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both vessels' reports within ten minutes of each of the 100 likeliest collisions."""
-    shortlist = as_incidents(rank_encounters(spark, data_dir))
-    return trajectories(shortlist, read_moving(spark, data_dir)).withColumnRenamed("incident_id", "score_rank")
+    study = Study(spark, data_dir)
+    tracks = trajectories(as_incidents(_shortlist(study)), study.moving, around_event(study.settings.windows))
+    return tracks.withColumnRenamed("incident_id", "score_rank")
 
 
 def resume_daily_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per day after a recovery drill: a run stops mid-month, with one day stored but not recorded."""
-    reports = read_input(spark, data_dir, "ais_positions")
+    study = Study(spark, data_dir)
     table = pair_table(spark, new_run_folder(spark, "daily-pairs"))
-    interrupted = DailyDetection(reports, table)
-    days = interrupted.settings.period.days()
+    days = study.settings.period.days()
     halfway = len(days) // 2
+    interrupted = DailyDetection(study.feed, table, study.settings)
     interrupted.run(days[:halfway])
     interrupted.store([days[halfway]])
 
-    resumed = DailyDetection(reports, table)
+    resumed = DailyDetection(study.feed, table, study.settings)
     resumed.run()
     return resumed.summary()
 
 
 def merge_position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of moving positions after all deliveries of corrections."""
-    positions, _ = _corrected_positions(spark, data_dir, new_run_folder(spark, "merge"))
+    study = Study(spark, data_dir)
+    positions, _ = _corrected_positions(study, new_run_folder(spark, "merge"))
     return positions.read().drop("event_date")
 
 
 def refresh_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changes in the stored close pairs when the corrections are merged."""
+    study = Study(spark, data_dir)
     folder = new_run_folder(spark, "refresh")
     stored_pairs = pair_table(spark, f"{folder}/close_pairs")
-    stored_pairs.overwrite(pairs.detect(read_input(spark, data_dir, "ais_positions")))
-    positions, touched_days = _corrected_positions(spark, data_dir, folder)
-    return corrections.refresh_pairs(positions, stored_pairs, touched_days)
+    stored_pairs.overwrite(study.close_pairs)
+    positions, touched_days = _corrected_positions(study, folder)
+    return corrections.refresh_pairs(positions, stored_pairs, touched_days, study.settings)
 
 
-def _export_archive(spark: SparkSession, data_dir: str, folder: str) -> str:
+def _export_archive(study: Study, folder: str) -> str:
     """The files are at most one task's worth each, so reading them as `multiline` costs no parallelism."""
-    add_to_archive(read_input(spark, data_dir, "ais_reports"), f"{folder}/csv")
+    add_to_archive(study.table("ais_reports"), f"{folder}/csv")
     return f"{folder}/csv"
 
 
-def _outputs_for_feed(spark: SparkSession, data_dir: str) -> Outputs:
+def _outputs_for_feed(study: Study) -> Outputs:
     """The feed is a typed position table already, so it takes the place of the first stage's output."""
-    return replace(Outputs.inside(new_run_folder(spark, "search")), positions=input_path(data_dir, "ais_positions"))
+    outputs = Outputs.inside(new_run_folder(study.spark, "search"))
+    return replace(outputs, positions=input_path(study.data_dir, "ais_positions"))
 
 
-def _ranked(spark: SparkSession, data_dir: str) -> Outputs:
-    outputs = _outputs_for_feed(spark, data_dir)
-    search.detect(spark, outputs)
-    search.rank(spark, outputs)
+def _ranked(study: Study) -> Outputs:
+    outputs = _outputs_for_feed(study)
+    search.detect(study.spark, outputs, study.settings)
+    search.rank(study.spark, outputs, study.settings)
     return outputs
 
 
-def _corrected_positions(spark: SparkSession, data_dir: str, folder: str) -> tuple[Table, list[date]]:
-    positions = corrected_table(spark, f"{folder}/positions")
-    corrections.start_table(read_input(spark, data_dir, "ais_positions"), positions)
-    changes = read_input(spark, data_dir, "position_changes")
-    return positions, corrections.merge_changes(changes, positions, f"{folder}/rejected_changes")
+def _shortlist(study: Study) -> DataFrame:
+    return study.spark.read.parquet(_ranked(study).shortlist).select(search.RANKED_COLUMNS)
+
+
+def _corrected_positions(study: Study, folder: str) -> tuple[Table, list[date]]:
+    positions, speeds = corrected_table(study.spark, f"{folder}/positions"), study.settings.speeds
+    corrections.start_table(study.feed, positions, speeds)
+    changes = study.table("position_changes")
+    return positions, corrections.merge_changes(changes, positions, f"{folder}/rejected_changes", speeds)

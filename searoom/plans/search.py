@@ -19,9 +19,8 @@ from searoom.functions.columns import first_match
 from searoom.functions.text import display_name, null_if_empty
 from searoom.functions.validity import is_moving
 from searoom.incidents.plots import BLANK_PAGE, plot_incidents
-from searoom.incidents.trajectories import as_incidents
+from searoom.incidents.trajectories import around_event, as_incidents
 from searoom.ingest.reports import clean_reports
-from searoom.operators.intervals import Span
 from searoom.plans.store import Outputs, cleaned_table, pair_table, read_reports, stored_day, with_day
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources import files
@@ -74,7 +73,7 @@ def preprocess(
 def detect(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage 2: store all close pairs of the stored positions. Returns the stored rows."""
     table = pair_table(spark, outputs.pairs)
-    table.overwrite(pairs.detect(read_reports(spark, outputs.positions), settings))
+    table.overwrite(pairs.detect(read_reports(spark, outputs.positions, settings.period), settings))
     log.info("Stored the close pairs at %s", table.path)
     return table.read().select(pairs.PAIR_COLUMNS)
 
@@ -140,9 +139,8 @@ def export_report(spark: SparkSession, outputs: Outputs, strict: bool = False) -
 
 def plot(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
     """Publish a picture of the trajectory from stage 4, which is blank if that has no rows."""
-    seconds = settings.windows.trajectory_seconds
     track = read_csv_file(spark, outputs.trajectory, _TRAJECTORY_SCHEMA)
-    drawn = plot_incidents(as_incidents(_read_best(spark, outputs)), track, Span("event_ts", seconds, seconds)).first()
+    drawn = plot_incidents(as_incidents(_read_best(spark, outputs)), track, around_event(settings.windows)).first()
     files.write_text(spark, outputs.plot, drawn.svg if drawn else BLANK_PAGE)
     log.info("Published %s", outputs.plot)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from searoom.encounters.pairs import PAIR_SCHEMA
 from searoom.functions.clock import utc_date
+from searoom.settings import Period
 from searoom.sources.tables import Table, read_parquet
 
 REPORT_SCHEMA = "mmsi string, ts timestamp, vessel_name string, latitude double, longitude double, sog double"
@@ -27,6 +28,7 @@ class Outputs:
 
     @classmethod
     def inside(cls, folder: str) -> "Outputs":
+        """The standard names within one folder."""
         return cls(
             positions=f"{folder}/positions",
             pairs=f"{folder}/close_pairs",
@@ -39,6 +41,7 @@ class Outputs:
 
 
 def with_day(reports: DataFrame) -> DataFrame:
+    """Add the partition column `event_date`."""
     return reports.withColumn("event_date", utc_date("ts"))
 
 
@@ -58,9 +61,14 @@ def corrected_table(spark: SparkSession, path: str) -> Table:
 
 
 def pair_table(spark: SparkSession, path: str) -> Table:
+    """The close pairs that detection found."""
     return Table(spark, path, PAIR_SCHEMA, "event_date", ("mmsi_1", "mmsi_2", "collision_ts"))
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """The report columns of any typed position table, and its partition column if it has one."""
-    return read_parquet(spark, path, REPORT_SCHEMA)
+def read_reports(spark: SparkSession, path: str, period: Period | None = None) -> DataFrame:
+    """The report columns of any typed position table, and its partition column if it has one.
+
+    With a `period`, a table that is partitioned by day is only opened for those days.
+    """
+    reports = read_parquet(spark, path, REPORT_SCHEMA)
+    return reports.where(stored_day(reports).between(period.first_day, period.last_day)) if period else reports

@@ -173,6 +173,8 @@ class Settings:
     penalties: Penalties = Penalties()
     weights: Weights = Weights()
     shortlist_size: int = 100
+    # Models that are tested on later data learn from what lies before this day.
+    first_test_day: date = date(2021, 12, 21)
 
     @classmethod
     def from_toml(cls, text: str) -> Settings:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.functions.validity import is_located, is_moving
 from searoom.sources.tables import read_parquet
 
 SCHEMAS = {
@@ -24,18 +23,10 @@ SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table with its declared schema."""
     return read_parquet(spark, input_path(data_dir, name), SCHEMAS[name])
 
 
 def input_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table."""
     return f"{data_dir}/{name}.parquet"
-
-
-def read_located(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports with an id, a time and a valid position, at any speed."""
-    return read_input(spark, data_dir, "ais_positions").where(is_located())
-
-
-def read_moving(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The located reports of vessels under way, still with repeats and GPS jumps."""
-    return read_input(spark, data_dir, "ais_positions").where(is_moving())

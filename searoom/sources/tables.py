@@ -35,6 +35,7 @@ class Table:
     sort_by: tuple[str, ...]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
+        """The whole table, or only some of its partitions."""
         rows = read_parquet(self.spark, self.path, self.schema)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
 
@@ -47,10 +48,26 @@ class Table:
         """Replace the whole table. `regroup=False` saves a shuffle if rows already come partition by partition."""
         self._writer(rows, regroup).option("partitionOverwriteMode", "static").parquet(self.path)
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions in which the rows lie."""
+        self._writer(rows, regroup=True).option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+    def clear(self, partitions: Collection) -> None:
+        """Leave the given partitions without rows."""
+        folders = {f"{self.partition}={value}" for value in partitions}
+        for folder in folders.intersection(files.list_names(self.spark, self.path)):
+            nothing = self.spark.createDataFrame([], self.schema).drop(self.partition).limit(0)
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
     def replace(self, rows: DataFrame, partitions: Collection) -> None:
-        """Make `rows`, which may derive from this table, the content of the given partitions.
+        """Make stored or materialized rows the content of the given partitions, some of which may get none."""
+        self.overwrite_partitions(rows)
+        self.clear(set(map(str, partitions)) - set(map(str, partition_values(rows, self.partition))))
+
+    def update(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the given partitions with `change` applied to their rows. Others are not read.
 
-        Spark swaps partitions one by one, so a stop can catch one of them missing. The rows are
+        Spark swaps partitions one by one, so a stop can catch one of them missing. The new rows are
         therefore staged and noted as pending first, and `recover` finishes the swap from that copy.
         """
         self.recover()
@@ -58,18 +75,13 @@ class Table:
             return
         with files.staging_folder(self.spark, self.path, keep_on_error=True) as folder:
             staged = f"{folder}/rows"
-            rows.write.parquet(staged)
+            change(self.read(partitions)).write.parquet(staged)
             pending = {"staged": staged, "partitions": [str(value) for value in partitions]}
             files.write_text(self.spark, self._pending_note, json.dumps(pending))
             self._swap_in(**pending)
 
-    def update(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite the given partitions with `change` applied to their rows. Others are not read."""
-        self.recover()
-        self.replace(change(self.read(partitions)), partitions)
-
     def recover(self) -> None:
-        """Finish a replacement that was stopped halfway, if there is one."""
+        """Finish an update that was stopped halfway, if there is one."""
         if pending := files.read_text(self.spark, self._pending_note):
             self._swap_in(**json.loads(pending))
 
@@ -78,13 +90,7 @@ class Table:
         return f"{self.path}/_pending.json"
 
     def _swap_in(self, staged: str, partitions: list[str]) -> None:
-        rows = read_parquet(self.spark, staged, self.schema)
-        self._writer(rows, regroup=True).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        # A dynamic overwrite leaves the old rows of a partition that got no new ones.
-        without_rows = set(partitions) - {str(value) for value in partition_values(rows, self.partition)}
-        folders = {f"{self.partition}={value}" for value in without_rows}
-        for folder in folders.intersection(files.list_names(self.spark, self.path)):
-            rows.drop(self.partition).limit(0).write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        self.replace(read_parquet(self.spark, staged, self.schema), partitions)
         files.write_text(self.spark, self._pending_note, "")
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
@@ -102,6 +108,7 @@ class VesselTable:
         self._n_buckets = n_buckets
 
     def read(self) -> DataFrame:
+        """The row of every vessel."""
         return self._table.read().drop("bucket")
 
     def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:

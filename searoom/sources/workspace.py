@@ -7,6 +7,7 @@ import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -37,3 +38,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, for plans that read them several times."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_with_ids(rows: DataFrame) -> DataFrame:
+    """Materialize rows with a unique `row_id`, which is far cheaper to group and join by than a key of texts."""
+    return materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))

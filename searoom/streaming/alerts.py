@@ -1,29 +1,25 @@
 """Alerts that must wait for their evidence, raised by the same code as in a batch run.
 
 Whether a report is a jump, or a candidate a collision, depends on reports before and after it that
-may still be on their way. So each batch is stored, the feed's clock says up to which time nothing
-can change any more, and the batch rule is applied to just the stretch that has newly settled. That
-work is spread like any batch job's; per-vessel state would put a flooding id into one task.
+may still be on their way. The feed's clock says up to which time nothing can change any more, and
+each batch applies the rule to just the stretch that has newly settled.
 """
 
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.encounters import pairs, scoring
-from searoom.errors import MissingInputError
 from searoom.functions.clock import MINUTE
 from searoom.functions.validity import is_moving
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources import files
-from searoom.streaming.feed import MAX_DELAY_SECONDS, is_closing_notice, is_timely
+from searoom.streaming.feed import timely_or_closing
+from searoom.streaming.lookback import Advance, LookbackJob, read_results
 from searoom.streaming.output import StreamOutput
-from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, jump_reason, measure_steps
+from searoom.tracks.cleaning import POSITION_KEY, jump_reason, measure_steps
 
 
 @dataclass(frozen=True)
@@ -36,6 +32,11 @@ class AlertRule:
     look_back: int
     look_ahead: int
 
+    def newly_settled(self, advance: Advance) -> DataFrame:
+        """The alerts whose evidence was completed by one batch."""
+        needs_until = F.unix_seconds(self.time_column) + self.look_ahead
+        return self.find(advance.reports).where(needs_until.between(advance.was_complete, advance.now_complete - 1))
+
 
 def jump_rule(settings: Settings = DEFAULTS) -> AlertRule:
     """An alert for each position that cannot follow from the one before it."""
@@ -67,53 +68,10 @@ def raise_alerts(
     feed: DataFrame, output: StreamOutput, rule: AlertRule, settings: Settings = DEFAULTS
 ) -> list[StreamingQuery]:
     """Store each alert of the rule exactly once, as soon as all reports that it depends on are in."""
-    reports = feed.where((is_timely() & is_moving(settings.speeds)) | is_closing_notice())
-    settle = partial(_settle, feed.sparkSession, output, rule)
-    return [output.for_each_batch(reports.select(*REPORT_COLUMNS, "received_at"), rule.name, settle)]
+    job = LookbackJob(output, rule.name, rule.look_ahead + rule.look_back, rule.newly_settled)
+    return [job.start(timely_or_closing(feed, is_moving(settings.speeds)))]
 
 
 def read_alerts(spark: SparkSession, output: StreamOutput, rule: AlertRule) -> DataFrame:
-    return spark.read.parquet(output.path(rule.name)).drop("batch")
-
-
-@dataclass(frozen=True)
-class _Progress:
-    """Alerts before the epoch second `settled` are stored. `evidence` has each needed batch's last second."""
-
-    settled: int | None = None
-    evidence: dict[str, int] = field(default_factory=dict)
-
-
-def _settle(spark: SparkSession, output: StreamOutput, rule: AlertRule, batch: DataFrame, number: int) -> None:
-    """Handle one batch. All that it writes is named after the batch, so handling it again changes nothing."""
-    state = output.path(f"{rule.name}_state")
-    saved = files.read_text(spark, f"{state}/progress/{number - 1}.json") if number else "{}"
-    if saved is None:
-        raise MissingInputError(f"{state} has no record of batch {number - 1}, so the job cannot resume")
-    before = _Progress(**json.loads(saved))
-
-    def read(*batches: str) -> DataFrame:
-        return spark.read.schema(batch.schema).parquet(*(f"{state}/evidence/{name}" for name in batches))
-
-    name = str(number)
-    batch.write.mode("overwrite").parquet(f"{state}/evidence/{name}")
-    clock = read(name).agg(F.max(F.unix_seconds("received_at"))).first()[0]
-    after = before if clock is None else _advance(before, rule, name, clock)
-
-    second = F.unix_seconds(rule.time_column)
-    reports = read(*before.evidence, name).where(~is_closing_notice())
-    is_new = second < F.lit(after.settled)
-    if before.settled is not None:
-        reports = reports.where(F.col("ts") >= F.timestamp_seconds(F.lit(before.settled - rule.look_back)))
-        is_new &= second >= before.settled
-    rule.find(reports).where(is_new).write.mode("overwrite").parquet(output.path(f"{rule.name}/batch={number}"))
-    files.write_text(spark, f"{state}/progress/{number}.json", json.dumps(asdict(after)))
-
-
-def _advance(progress: _Progress, rule: AlertRule, batch: str, clock: int) -> _Progress:
-    """Reports that arrive from `clock` on are timely only if they date from the ten minutes before it or later."""
-    settled = clock - MAX_DELAY_SECONDS - rule.look_ahead
-    if progress.settled is not None:
-        settled = max(settled, progress.settled)
-    evidence = progress.evidence | {batch: clock}
-    return _Progress(settled, {name: last for name, last in evidence.items() if last >= settled - rule.look_back})
+    """All alerts of the rule that have been raised so far."""
+    return read_results(spark, output, rule.name)

@@ -20,8 +20,7 @@ from searoom.sources.inputs import SCHEMAS
 MAX_DELAY_SECONDS = 600
 
 _CLOSING_DAY = date(9999, 1, 1)
-_MIN_DELIVERIES = 3
-_REPORTS_PER_STATE_PARTITION = 100_000
+_MIN_DELIVERIES = 2
 
 
 def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
@@ -54,31 +53,36 @@ def close_feed(spark: SparkSession, folder: str) -> None:
 
 
 def is_closing_notice() -> Column:
+    """The row is the record that `close_feed` wrote."""
     return F.col("received_at") == midnight(_CLOSING_DAY)
 
 
 def is_timely() -> Column:
+    """The report arrived within ten minutes of its own time."""
     return seconds_between("ts", "received_at").between(0, MAX_DELAY_SECONDS)
 
 
-def timely_reports(feed: DataFrame, condition: Column) -> DataFrame:
-    """The timely reports that meet a condition, under a watermark that never drops one of them."""
-    return (
-        feed.where((is_timely() & condition) | is_closing_notice())
-        .withWatermark("ts", f"{MAX_DELAY_SECONDS + 1} seconds")
-        .where(F.col("ts") < midnight(_CLOSING_DAY))
-    )
+def timely_or_closing(feed: DataFrame, condition: Column) -> DataFrame:
+    """The timely reports that meet a condition, and the closing notice."""
+    return feed.where((is_timely() & condition) | is_closing_notice())
 
 
-def replay(reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None]) -> None:
+def with_watermark(reports: DataFrame) -> DataFrame:
+    """Put timely reports under a watermark that never drops one of them and that the closing notice ends."""
+    return reports.withWatermark("ts", f"{MAX_DELAY_SECONDS + 1} seconds").where(F.col("ts") < midnight(_CLOSING_DAY))
+
+
+def replay(
+    reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None], max_reports: int | None = None
+) -> None:
     """Backfill a job from recorded reports: land them in order of arrival, and close the feed with the last.
 
     After each delivery, `catch_up` gets the feed and must run the job until it has seen all of it.
-    State only expires between batches, so a larger recording is cut into more deliveries.
+    State only expires between batches, so a job that keeps some for every report should ask for
+    deliveries of about `max_reports`.
     """
     spark = reports.sparkSession
-    per_delivery = _REPORTS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_deliveries = max(_MIN_DELIVERIES, math.ceil(reports.count() / per_delivery))
+    n_deliveries = max(_MIN_DELIVERIES, math.ceil(reports.count() / max_reports) if max_reports else 0)
     with files.staging_folder(spark, folder) as staging:
         with_batch(reports, "received_at", n_deliveries).write.partitionBy("batch").parquet(f"{staging}/reports")
         for number in range(n_deliveries):

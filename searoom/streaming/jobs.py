@@ -1,4 +1,4 @@
-"""Jobs built on Spark's own streaming state. Each takes the feed and an output, and returns its running queries."""
+"""Jobs that keep tables up to date. Each takes the feed and an output, and returns its running queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from searoom.encounters.pairs import within_box
 from searoom.functions.validity import has_speed, is_located, is_moving
 from searoom.ingest.reports import clean_reports
+from searoom.operators.batches import drop_nearby_duplicates
 from searoom.operators.proximity import join_areas, pair_vessels
 from searoom.operators.ranking import best_per_group
 from searoom.plans.store import with_day
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.tables import VesselTable
-from searoom.streaming.feed import is_closing_notice, is_timely, timely_reports
+from searoom.streaming.feed import is_closing_notice, is_timely, timely_or_closing, with_watermark
+from searoom.streaming.lookback import Advance, LookbackJob
 from searoom.streaming.output import StreamOutput
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS
 
@@ -29,25 +31,29 @@ def preprocess(raw: DataFrame, output: StreamOutput, settings: Settings = DEFAUL
 
 def deduplicate(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Store the first timely copy of each moving report in `distinct_positions`, and all others in `untimely`."""
+    # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
+    unsigned_zeros = {axis: F.col(axis) + 0.0 for axis in ("latitude", "longitude")}
+    reports = timely_or_closing(feed, is_moving(settings.speeds)).select(REPORT_COLUMNS).withColumns(unsigned_zeros)
+    # On a stream, dropDuplicates alone would shuffle every copy of a report to the task with its state.
+    distinct = with_watermark(drop_nearby_duplicates(reports, POSITION_KEY)).dropDuplicates(POSITION_KEY)
     return [
-        output.append(_distinct_moving(feed, settings), "distinct_positions"),
+        output.append(distinct, "distinct_positions"),
         output.append(feed.where(is_moving(settings.speeds) & ~is_timely()), "untimely"),
     ]
 
 
-def _distinct_moving(feed: DataFrame, settings: Settings) -> DataFrame:
-    # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
-    unsigned_zeros = {axis: F.col(axis) + 0.0 for axis in ("latitude", "longitude")}
-    reports = timely_reports(feed, is_moving(settings.speeds)).select(REPORT_COLUMNS)
-    return reports.withColumns(unsigned_zeros).dropDuplicates(POSITION_KEY)
-
-
 def close_pairs(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Store two close positions in `close_pairs` as soon as the second of them arrives."""
     rule = settings.pairs
-    positions = _distinct_moving(feed, settings).select(POSITION_KEY)
-    pairs = pair_vessels(positions, rule.max_distance_m, rule.max_seconds, within_box(rule))
-    return [output.append(pairs, "close_pairs")]
+
+    def new_pairs(advance: Advance) -> DataFrame:
+        positions = advance.reports.groupBy(POSITION_KEY).agg(F.bool_and("is_new").alias("is_new"))
+        is_wanted = (F.col("is_new_1") | F.col("is_new_2")) & within_box(rule)
+        pairs = pair_vessels(positions, rule.max_distance_m, rule.max_seconds, is_wanted, source=advance.reports)
+        return pairs.drop("is_new_1", "is_new_2")
+
+    reports = timely_or_closing(feed, is_moving(settings.speeds)).select(*POSITION_KEY, "received_at")
+    return [LookbackJob(output, "close_pairs", rule.max_seconds, new_pairs).start(reports)]
 
 
 def area_traffic(
@@ -58,7 +64,7 @@ def area_traffic(
     Counting per vessel first gives exact distinct counts without a set of ids in any one state row.
     """
     per_vessel = (
-        join_areas(timely_reports(feed, is_moving(settings.speeds)), areas)
+        join_areas(with_watermark(timely_or_closing(feed, is_moving(settings.speeds))), areas)
         .groupBy("area_id", F.window("ts", "1 hour"), "mmsi")
         .agg(F.count("*").alias("n_reports"), F.sum("sog").alias("sog_sum"), F.max("sog").alias("max_sog"))
     )
@@ -76,7 +82,7 @@ def area_traffic(
 def track_sessions(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Store each unbroken spell of a vessel's reports in `sessions` once it has ended."""
     sessions = (
-        timely_reports(feed, has_speed(settings.speeds))
+        with_watermark(timely_or_closing(feed, has_speed(settings.speeds)))
         .groupBy("mmsi", F.session_window("ts", f"{SESSION_GAP_SECONDS} seconds"))
         .agg(
             F.min("ts").alias("start_ts"),
@@ -113,7 +119,7 @@ def latest_positions(feed: DataFrame, output: StreamOutput) -> list[StreamingQue
 
     def upsert(batch: DataFrame, _number: int) -> None:
         # Rows carry running totals, so the higher count is the newer row and a repeated batch changes nothing.
-        table.upsert(batch, lambda rows: best_per_group(rows, ["mmsi"], -F.col("n_reports")))
+        table.upsert(batch, lambda rows: best_per_group(rows, ["mmsi"], [-F.col("n_reports")]))
 
     return [output.for_each_batch(changed, "latest_positions", upsert, mode="update")]
 

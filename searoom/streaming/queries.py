@@ -13,67 +13,83 @@ from pyspark.sql.streaming import StreamingQuery
 
 from searoom.plans.store import cleaned_table
 from searoom.sources.archive import add_to_archive, watch_archive
-from searoom.sources.inputs import read_input
 from searoom.sources.workspace import new_run_folder
 from searoom.streaming import alerts, jobs
 from searoom.streaming.feed import replay
+from searoom.streaming.lookback import read_results
 from searoom.streaming.output import StreamOutput, wait_for
+from searoom.study import Study
+
+Job = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
+
+# Deduplication holds a key for every report of a batch, and the default state store keeps them on the heap.
+_KEYS_PER_STATE_PARTITION = 150_000
 
 
 def stream_preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned position table, appended to as the archive's CSV files land in two waves, out of order."""
+    study = Study(spark, data_dir)
     output = StreamOutput(new_run_folder(spark, "stream"))
-    reports, landing = read_input(spark, data_dir, "ais_reports"), output.path("landing")
+    reports, landing = study.table("ais_reports"), output.path("landing")
     lands_first = F.hash("source_file") < 0
     for wave in (lands_first, ~lands_first):
         add_to_archive(reports.where(wave), landing)
-        wait_for(jobs.preprocess(watch_archive(spark, landing, multiline=True), output))
+        wait_for(jobs.preprocess(watch_archive(spark, landing, multiline=True), output, study.settings))
     return cleaned_table(spark, output.path("positions")).read().drop("event_date")
 
 
 def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely moving report of the feed, once."""
-    return spark.read.parquet(_backfill(spark, data_dir, jobs.deduplicate).path("distinct_positions"))
+    study = Study(spark, data_dir)
+    max_reports = _KEYS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    output = _backfill(study, partial(jobs.deduplicate, settings=study.settings), max_reports)
+    return spark.read.parquet(output.path("distinct_positions"))
 
 
 def stream_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions of two vessels within 100 m and 30 s, paired as they arrive."""
-    return spark.read.parquet(_backfill(spark, data_dir, jobs.close_pairs).path("close_pairs"))
+    study = Study(spark, data_dir)
+    output = _backfill(study, partial(jobs.close_pairs, settings=study.settings))
+    return read_results(spark, output, "close_pairs")
 
 
 def stream_area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports, vessels and speeds per watched area and hour."""
-    job = partial(jobs.area_traffic, areas=read_input(spark, data_dir, "watch_areas"))
-    return spark.read.parquet(_backfill(spark, data_dir, job).path("area_traffic"))
+    study = Study(spark, data_dir)
+    output = _backfill(study, partial(jobs.area_traffic, areas=study.table("watch_areas"), settings=study.settings))
+    return spark.read.parquet(output.path("area_traffic"))
 
 
 def stream_track_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's spells of reporting, flagged where it fell silent while under way."""
-    return spark.read.parquet(_backfill(spark, data_dir, jobs.track_sessions).path("sessions"))
+    study = Study(spark, data_dir)
+    output = _backfill(study, partial(jobs.track_sessions, settings=study.settings))
+    return spark.read.parquet(output.path("sessions"))
 
 
 def stream_latest_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest position of each vessel and the number of its reports."""
-    return jobs.latest_table(spark, _backfill(spark, data_dir, jobs.latest_positions)).read()
+    return jobs.latest_table(spark, _backfill(Study(spark, data_dir), jobs.latest_positions)).read()
 
 
 def stream_jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for impossible jumps, judged in order of time although reports arrive out of it."""
-    return _alerts(spark, data_dir, alerts.jump_rule())
+    study = Study(spark, data_dir)
+    return _alerts(study, alerts.jump_rule(study.settings))
 
 
 def stream_collision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts for likely collisions, each raised once the twenty minutes after it are known."""
-    return _alerts(spark, data_dir, alerts.collision_rule())
+    study = Study(spark, data_dir)
+    return _alerts(study, alerts.collision_rule(study.settings))
 
 
-def _backfill(
-    spark: SparkSession, data_dir: str, job: Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
-) -> StreamOutput:
-    output = StreamOutput(new_run_folder(spark, "stream"))
-    replay(read_input(spark, data_dir, "ais_positions"), output.path("feed"), lambda feed: wait_for(job(feed, output)))
+def _backfill(study: Study, job: Job, max_reports: int | None = None) -> StreamOutput:
+    output = StreamOutput(new_run_folder(study.spark, "stream"))
+    replay(study.feed, output.path("feed"), lambda feed: wait_for(job(feed, output)), max_reports)
     return output
 
 
-def _alerts(spark: SparkSession, data_dir: str, rule: alerts.AlertRule) -> DataFrame:
-    return alerts.read_alerts(spark, _backfill(spark, data_dir, partial(alerts.raise_alerts, rule=rule)), rule)
+def _alerts(study: Study, rule: alerts.AlertRule) -> DataFrame:
+    output = _backfill(study, partial(alerts.raise_alerts, rule=rule, settings=study.settings))
+    return alerts.read_alerts(study.spark, output, rule)

@@ -8,7 +8,7 @@ from searoom.functions.geo import haversine_m, speed_knots
 from searoom.functions.validity import is_located, is_moving
 from searoom.operators.timeline import drop_context, in_blocks
 from searoom.settings import DEFAULTS, Aftermath, Settings
-from searoom.tracks.cleaning import POSITION_KEY, remove_jumps, with_steps
+from searoom.tracks.cleaning import jump_reason, measure_steps, with_steps
 
 TIME_BIN_SECONDS = 30
 # Mean speeds are cut to this many decimals, so that the order of summing cannot tip a threshold.
@@ -18,21 +18,22 @@ SPEED_DECIMALS = 9
 def cleaning_funnel(feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day, the rows of the unfiltered feed that are left after each cleaning stage."""
     day = utc_date("ts").alias("event_date")
-    moving = feed.where(is_moving(settings.speeds))
     received = feed.dropna(subset="ts").groupBy(day).agg(
         F.count("*").alias("n_rows"),
         F.count_if(is_located()).alias("n_located"),
         F.count_if(is_moving(settings.speeds)).alias("n_moving"),
     )
-    distinct = moving.select(POSITION_KEY).distinct().groupBy(day).agg(F.count("*").alias("n_distinct"))
-    kept = remove_jumps(moving, settings.jumps).groupBy(day).agg(
-        F.count("*").alias("n_kept"),
+    steps = measure_steps(feed.where(is_moving(settings.speeds)))
+    kept_bin = F.when(jump_reason(settings.jumps).isNull(), time_slot("ts", TIME_BIN_SECONDS))
+    cleaned = steps.withColumn("kept_bin", kept_bin).groupBy(day).agg(
+        F.count("*").alias("n_distinct"),
+        F.count("kept_bin").alias("n_kept"),
+        # Every vessel keeps at least its first position of the day.
         F.count_distinct("mmsi").alias("n_vessels"),
-        F.min(time_slot("ts", TIME_BIN_SECONDS)).alias("min_time_bin"),
-        F.max(time_slot("ts", TIME_BIN_SECONDS)).alias("max_time_bin"),
+        F.min("kept_bin").alias("min_time_bin"),
+        F.max("kept_bin").alias("max_time_bin"),
     )
-    funnel = received.join(distinct, "event_date", "left").join(kept, "event_date", "left")
-    return funnel.fillna(0, ["n_distinct", "n_kept", "n_vessels"])
+    return received.join(cleaned, "event_date", "left").fillna(0, ["n_distinct", "n_kept", "n_vessels"])
 
 
 def daily_summary(tracks: DataFrame, max_gap_seconds: int = 3600) -> DataFrame:

@@ -4,50 +4,69 @@ A vessel's positions are ordered by time, latitude and longitude, and start afre
 Throughout the library, `reports` are rows that may still hold repeats and jumps, and `tracks` are
 the output of `remove_jumps`. Tracks have at most one row per vessel and second, which is what
 bounds a window over one vessel's day to 86,400 rows however much that vessel sends.
+
+Reports have no such bound: a stuck relay or an id that a whole fleet shares can *flood* a day. The
+flooded vessel-days are thinned or cut up before they reach a window; all others are shuffled once.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, seconds_between, time_slot
+from searoom.functions.clock import DAY, seconds_between, slot_start, time_slot
 from searoom.functions.geo import haversine_m, speed_knots
 from searoom.operators.ranking import best_per_group
+from searoom.operators.skew import treat_hot_groups
 from searoom.settings import DEFAULTS, JumpRule
 
-POSITION_KEY = ["mmsi", "ts", "latitude", "longitude"]
+FIX = ["ts", "latitude", "longitude"]
+POSITION_KEY = ["mmsi", *FIX]
 REPORT_COLUMNS = ["mmsi", "ts", "vessel_name", "latitude", "longitude", "sog"]
+STEP_COLUMNS = ["prev_ts", "time_gap_seconds", "segment_distance_m", "implied_speed_knots"]
 
-# The stretch of one vessel's positions that `measure_steps` puts in order at a time. Divides a day.
-_SLICE_SECONDS = 300
+# A transponder sends every two seconds at most, so a vessel-day with more reports than this is flooded.
+FLOOD_REPORTS = 50_000
+# The stretch of a flooded day that `measure_steps` puts in order at a time. Divides a day.
+_SLICE_SECONDS = 60
 
 
-def drop_repeats(reports: DataFrame) -> DataFrame:
-    """One report per vessel, time and position: the copy with the smallest name, then speed."""
-    return best_per_group(reports.select(REPORT_COLUMNS), POSITION_KEY, F.struct(*_copy_preference()))
+def treat_floods(reports: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replace the reports of flooded vessel-days by their `treatment`."""
+    return treat_hot_groups(reports, ["mmsi", time_slot("ts", DAY)], FLOOD_REPORTS, treatment)
+
+
+def by_vessel_day(rows: DataFrame) -> DataFrame:
+    """Partition rows by vessel and day, in a way that later steps along that day reuse without a shuffle."""
+    return rows.repartition("mmsi", time_slot("ts", DAY))
 
 
-def _copy_preference() -> list[Column | str]:
+def copy_preference() -> list[Column | str]:
+    """The order of the copies of one position: smallest name first, no name last, then smallest speed."""
     return [F.isnull("vessel_name"), "vessel_name", "sog"]
 
 
+def drop_repeats(reports: DataFrame) -> DataFrame:
+    """One report per vessel, time and position: the first by `copy_preference`."""
+    return best_per_group(reports.select(REPORT_COLUMNS), [*FIX, "mmsi"], copy_preference())
+
+
 def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:
     """Drop repeats, and every position that cannot be reached from the one directly before it.
 
     The one before counts even if it is dropped itself, so a jump takes the next report with it.
-    Of a second's positions only the first can stay and only the last precedes another second, so
-    each second is reduced to those two before anything is put in order.
+    Repeats need no step of their own, because they follow their original after no time at all.
     """
-    position = F.struct("latitude", "longitude")
-    seconds = reports.groupBy("ts", "mmsi").agg(
-        F.min(position).alias("first"),
-        F.max(position).alias("last"),
-        # An aggregate of its own, so that it is pruned where no one reads the name or the speed.
-        F.min(F.struct("latitude", "longitude", *_copy_preference())).alias("copy"),
-    )
-    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
-    previous = F.lag(F.struct("ts", "last.*")).over(in_order).alias("previous")
-    steps = seconds.select("mmsi", "ts", "first.*", "copy.vessel_name", "copy.sog", previous)
-    return _with_step(steps).where(jump_reason(rule).isNull()).select(REPORT_COLUMNS)
+    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy(*FIX, *copy_preference())
+    days = by_vessel_day(treat_floods(reports.select(REPORT_COLUMNS), _ends_of_seconds))
+    return _with_step(days, in_order).where(jump_reason(rule).isNull()).select(REPORT_COLUMNS)
+
+
+def _ends_of_seconds(reports: DataFrame) -> DataFrame:
+    """Of a second's reports, only the first can stay and only the last precedes another second."""
+    report = F.struct("latitude", "longitude", *copy_preference())
+    seconds = reports.groupBy("ts", "mmsi").agg(F.array(F.min(report), F.max(report)).alias("ends"))
+    return seconds.select("mmsi", "ts", F.inline("ends")).select(REPORT_COLUMNS)
 
 
 def jump_reason(rule: JumpRule = DEFAULTS.jumps) -> Column:
@@ -58,42 +77,41 @@ def jump_reason(rule: JumpRule = DEFAULTS.jumps) -> Column:
 
 
 def measure_steps(reports: DataFrame) -> DataFrame:
-    """Each distinct position with the time, distance and implied speed since the one before it that day.
-
-    A shared id can have any number of positions in a day, so days are ordered in short slices. Each
-    slice borrows the last position of the one before it.
-    """
-    positions = reports.select(POSITION_KEY).distinct().withColumn("slice", time_slot("ts", _SLICE_SECONDS))
-    position = F.struct("ts", "latitude", "longitude")
-    slices_of_day = Window.partitionBy("mmsi", time_slot("last.ts", DAY)).orderBy("slice")
+    """Each distinct position with the time, distance and implied speed since the one before it that day."""
+    days = reports.select(*POSITION_KEY, slot_start("ts", DAY).alias("stretch_start"))
+    in_order = Window.partitionBy("mmsi", "stretch_start").orderBy(FIX)
+    is_repeat = F.expr("ts <=> prev_ts AND latitude <=> prev_latitude AND longitude <=> prev_longitude")
+    is_borrowed = F.col("ts") < F.col("stretch_start")
+    steps = _with_step(treat_floods(days, _in_slices), in_order)
+    return steps.where(~is_repeat & ~is_borrowed).select(*POSITION_KEY, *STEP_COLUMNS)
+
+
+def _in_slices(positions: DataFrame) -> DataFrame:
+    """Cut days into short stretches, each of which borrows the last position of the one before it."""
+    sliced = positions.select(POSITION_KEY).distinct().withColumn("stretch_start", slot_start("ts", _SLICE_SECONDS))
+    slices_of_day = Window.partitionBy("mmsi", time_slot("stretch_start", DAY)).orderBy("stretch_start")
     borrowed = (
-        positions.groupBy("mmsi", "slice")
-        .agg(F.max(position).alias("last"))
-        .select("mmsi", "last.*", F.lead("slice").over(slices_of_day).alias("slice"))
-        .dropna(subset="slice")
+        sliced.groupBy("stretch_start", "mmsi")
+        .agg(F.max(F.struct(*FIX)).alias("last"))
+        .select("mmsi", "last.*", F.lead("stretch_start").over(slices_of_day).alias("stretch_start"))
+        .dropna(subset="stretch_start")
     )
-    in_order = Window.partitionBy("mmsi", "slice").orderBy("ts", "latitude", "longitude")
-    steps = (
-        positions.unionByName(borrowed)
-        .withColumn("previous", F.lag(position).over(in_order))
-        .where(F.col("slice") == time_slot("ts", _SLICE_SECONDS))
-    )
-    return _with_step(steps).drop("slice", "previous")
+    return sliced.unionByName(borrowed)
+
+
+def with_steps(tracks: DataFrame) -> DataFrame:
+    """Add to clean tracks their `day`, the previous row of that day and the step measures from it."""
+    return _with_step(tracks.withColumn("day", time_slot("ts", DAY)), Window.partitionBy("mmsi", "day").orderBy("ts"))
 
 
-def _with_step(rows: DataFrame) -> DataFrame:
+def _with_step(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """Add `prev_latitude`, `prev_longitude` and the `STEP_COLUMNS`."""
     step = {
-        "prev_ts": F.col("previous.ts"),
-        "time_gap_seconds": seconds_between("previous.ts", "ts"),
-        "segment_distance_m": haversine_m("previous.latitude", "previous.longitude", "latitude", "longitude"),
+        "time_gap_seconds": seconds_between("prev_ts", "ts"),
+        "segment_distance_m": haversine_m("prev_latitude", "prev_longitude", "latitude", "longitude"),
     }
-    return rows.withColumns(step).withColumn(
-        "implied_speed_knots", speed_knots("segment_distance_m", "time_gap_seconds")
+    return (
+        rows.withColumns({f"prev_{name}": F.lag(name).over(in_order) for name in FIX})
+        .withColumns(step)
+        .withColumn("implied_speed_knots", speed_knots("segment_distance_m", "time_gap_seconds"))
     )
-
-
-def with_steps(tracks: DataFrame) -> DataFrame:
-    """Add to clean tracks the `previous` row of the day, as a struct, and the step measures from it."""
-    in_order = Window.partitionBy("mmsi", "day").orderBy("ts")
-    previous = F.lag(F.struct("ts", "latitude", "longitude")).over(in_order)
-    return _with_step(tracks.withColumn("day", time_slot("ts", DAY)).withColumn("previous", previous))

@@ -19,7 +19,7 @@ from searoom.functions.clock import DAY
 from searoom.functions.geo import KNOT_M_PER_S, METRES_PER_DEGREE
 from searoom.operators.batches import Batches
 from searoom.settings import DEFAULTS, JumpRule
-from searoom.tracks.cleaning import POSITION_KEY, drop_repeats
+from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, copy_preference, drop_repeats, treat_floods
 from searoom.tracks.scan import Fixes, metres_between, scan_vessel_days
 
 
@@ -29,8 +29,9 @@ def remove_jumps_anchored(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -
     Unlike `cleaning.remove_jumps`, this keeps the good report after a jump and drops a whole run of
     bad ones.
     """
-    distinct = drop_repeats(reports)
-    return scan_vessel_days(distinct, partial(_accept_reachable, rule=rule), distinct.schema)
+    # A repeat fails the rule by itself: it either follows its original after no time, or shares its fate.
+    reports = treat_floods(reports.select(REPORT_COLUMNS), drop_repeats)
+    return scan_vessel_days(reports, partial(_accept_reachable, rule=rule), reports.schema, copy_preference())
 
 
 def split_tracks(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import DAY, MINUTE, seconds_between
 from searoom.operators.timeline import drop_context, in_blocks
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import FIX, POSITION_KEY
 
 MAX_LEG_SECONDS = 300
 
@@ -16,12 +16,12 @@ def legs(tracks: DataFrame) -> DataFrame:
     Returns `mmsi`, `ts` and the struct `leg`, which runs from a report to the second before the next.
     If the next is too far off in time, or lies across the 180th meridian, the leg is one second long.
     """
-    position = F.struct("ts", "latitude", "longitude")
     blocks = in_blocks(tracks.select(POSITION_KEY), "ts", DAY, look_back=0, look_ahead=MAX_LEG_SECONDS)
-    rows = blocks.withColumn("next", F.lead(position).over(Window.partitionBy("mmsi", "block").orderBy("ts")))
+    in_order = Window.partitionBy("mmsi", "block").orderBy("ts")
+    rows = blocks.withColumns({f"next_{name}": F.lead(name).over(in_order) for name in FIX})
 
-    gap = seconds_between("ts", "next.ts")
-    north, east = (F.zeroifnull(F.col(f"next.{axis}") - F.col(axis)) for axis in ("latitude", "longitude"))
+    gap = seconds_between("ts", "next_ts")
+    north, east = (F.zeroifnull(F.col(f"next_{axis}") - F.col(axis)) for axis in ("latitude", "longitude"))
     seconds = F.when((gap <= MAX_LEG_SECONDS) & (F.abs(east) <= 180), gap).otherwise(1)
     leg = F.struct(
         F.unix_seconds("ts").alias("first_second"),

@@ -2,65 +2,69 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.sources.inputs import read_input, read_located, read_moving
+from searoom.study import Study
 from searoom.tracks import activity, cleaning, following, interpolation, shaping
 
 
 def dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of moving vessels, each position once."""
-    return cleaning.drop_repeats(read_moving(spark, data_dir))
+    return cleaning.drop_repeats(Study(spark, data_dir).moving)
 
 
 def track_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each moving position with the time, distance and speed of the step that led to it."""
-    return cleaning.measure_steps(read_moving(spark, data_dir))
+    return cleaning.measure_steps(Study(spark, data_dir).moving)
 
 
 def remove_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean tracks on which detection runs: no repeats, no GPS jumps, one row per vessel and second."""
-    return cleaning.remove_jumps(read_moving(spark, data_dir))
+    return Study(spark, data_dir).tracks
 
 
 def remove_jumps_anchored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks cleaned against the last accepted report, which spares the good report after a jump."""
-    return following.remove_jumps_anchored(read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    return following.remove_jumps_anchored(study.moving, study.settings.jumps)
 
 
 def split_shared_mmsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions sorted into physically possible tracks, which separates vessels that share an id."""
-    return following.split_tracks(read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    return following.split_tracks(study.moving, study.settings.jumps)
 
 
 def daily_cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's feed is left after each cleaning stage."""
-    return activity.cleaning_funnel(read_input(spark, data_dir, "ais_positions"))
+    study = Study(spark, data_dir)
+    return activity.cleaning_funnel(study.feed, study.settings)
 
 
 def vessel_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, how far and how fast each vessel sailed on each day."""
-    return activity.daily_summary(remove_jumps(spark, data_dir))
+    return activity.daily_summary(Study(spark, data_dir).tracks)
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silences of more than ten minutes between a vessel's reports."""
-    return activity.silences(read_located(spark, data_dir))
+    return activity.silences(Study(spark, data_dir).located)
 
 
 def sudden_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which a vessel loses much of its speed, as after grounding or hitting a silent craft."""
-    return activity.slowdowns(read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    return activity.slowdowns(study.moving, limits=study.settings.aftermath)
 
 
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vessel's position at whole minutes, interpolated across short gaps."""
-    return interpolation.resample(remove_jumps(spark, data_dir))
+    return interpolation.resample(Study(spark, data_dir).tracks)
 
 
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks thinned to the rows from which the rest can be rebuilt to within 50 m."""
-    return shaping.simplify(remove_jumps(spark, data_dir))
+    return shaping.simplify(Study(spark, data_dir).tracks)
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracks with the GPS noise smoothed out."""
-    return shaping.smooth(remove_jumps(spark, data_dir))
+    return shaping.smooth(Study(spark, data_dir).tracks)

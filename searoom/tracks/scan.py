@@ -12,16 +12,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from searoom.functions.clock import DAY, time_slot
+from searoom.functions.clock import DAY
 from searoom.functions.geo import EARTH_RADIUS_M
 from searoom.operators.batches import Batches, map_batches
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.operators.ranking import Order
+from searoom.tracks.cleaning import POSITION_KEY, by_vessel_day
 
 
-def scan_vessel_days(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+def scan_vessel_days(
+    rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str, tie_breakers: Order = ()
+) -> DataFrame:
     """Run `function` over batches in track order. A vessel-day stays in one task but may span batches."""
-    in_order = rows.repartition("mmsi", time_slot("ts", DAY)).sortWithinPartitions(*POSITION_KEY)
-    return map_batches(in_order, function, schema)
+    return map_batches(by_vessel_day(rows).sortWithinPartitions(*POSITION_KEY, *tie_breakers), function, schema)
 
 
 class Fixes(NamedTuple):

@@ -8,7 +8,7 @@ from searoom.functions.columns import fails
 from searoom.operators.proximity import distance_from_center_m, join_areas
 from searoom.operators.ranking import best_per_group
 from searoom.operators.timeline import drop_context, in_blocks
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import FIX, POSITION_KEY, treat_floods
 
 
 def extracts(reports: DataFrame, areas: DataFrame) -> DataFrame:
@@ -25,19 +25,15 @@ def visits(reports: DataFrame, areas: DataFrame, max_gap_seconds: int = 3600) ->
     """
 
     def heard(neighbour: str) -> Column:
-        return F.abs(seconds_between("ts", f"{neighbour}.ts")) <= max_gap_seconds
+        return F.abs(seconds_between("ts", f"{neighbour}_ts")) <= max_gap_seconds
 
     def stays(neighbour: str) -> Column:
-        distance = distance_from_center_m(f"{neighbour}.latitude", f"{neighbour}.longitude")
+        distance = distance_from_center_m(f"{neighbour}_latitude", f"{neighbour}_longitude")
         return heard(neighbour) & (distance <= F.col("radius_m"))
 
-    positions = best_per_group(reports.select(POSITION_KEY), ["mmsi", "ts"], F.struct("latitude", "longitude"))
-    position, vessel_day = F.struct("ts", "latitude", "longitude"), Window.partitionBy("mmsi", "block").orderBy("ts")
-    neighbours = {"previous": F.lag(position).over(vessel_day), "next": F.lead(position).over(vessel_day)}
-    steps = drop_context(in_blocks(positions, "ts", DAY, max_gap_seconds, max_gap_seconds).withColumns(neighbours))
     pieces = (
-        join_areas(steps, areas)
-        .withColumn("first_ts", F.when(fails(stays("previous")), F.col("ts")))
+        join_areas(_with_neighbours(reports, max_gap_seconds), areas)
+        .withColumn("first_ts", F.when(fails(stays("prev")), F.col("ts")))
         .withColumn("seen_leaving", F.when(fails(stays("next")), ~fails(heard("next"))))
         .withColumn("first_ts", F.max("first_ts").over(Window.partitionBy("mmsi", "block", "area_id").orderBy("ts")))
         .groupBy("mmsi", "block", "area_id", "first_ts")
@@ -57,3 +53,20 @@ def visits(reports: DataFrame, areas: DataFrame, max_gap_seconds: int = 3600) ->
             F.max("seen_leaving").alias("seen_leaving"),
         )
     )
+
+
+def _with_neighbours(reports: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """A vessel's first position of each second, with the one before and after it, in blocks of a day."""
+    positions = treat_floods(
+        reports.select(POSITION_KEY), lambda flood: best_per_group(flood, ["ts", "mmsi"], ["latitude", "longitude"])
+    )
+    in_order = Window.partitionBy("mmsi", "block").orderBy(FIX)
+    earlier = {f"prev_{name}": F.lag(name).over(in_order) for name in FIX}
+    later = {f"next_{name}": F.lead(name).over(in_order) for name in FIX}
+    return (
+        in_blocks(positions, "ts", DAY, max_gap_seconds, max_gap_seconds)
+        .withColumn("opens_second", fails(F.lag("ts").over(in_order) == F.col("ts")))
+        .where("opens_second")
+        .withColumns(earlier | later)
+        .transform(drop_context)
+    )

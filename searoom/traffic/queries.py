@@ -2,51 +2,49 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters.candidates import closest_per_minute
-from searoom.encounters.pairs import close_pairs, prepare_tracks
-from searoom.functions.validity import in_period, is_stationary
-from searoom.settings import DEFAULTS
-from searoom.sources.inputs import read_input, read_located, read_moving
-from searoom.tracks.cleaning import measure_steps, remove_jumps
+from searoom.study import Study
+from searoom.tracks.cleaning import measure_steps
 from searoom.traffic import areas, maps, sketches
 
 
 def geofence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moving positions inside each watched area, all areas in one pass."""
-    return areas.extracts(read_moving(spark, data_dir), read_input(spark, data_dir, "watch_areas"))
+    study = Study(spark, data_dir)
+    return areas.extracts(study.moving, study.table("watch_areas"))
 
 
 def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay of a vessel in a watched area: harbour calls, anchorings and passages."""
-    return areas.visits(read_located(spark, data_dir), read_input(spark, data_dir, "watch_areas"))
+    study = Study(spark, data_dir)
+    return areas.visits(study.located, study.table("watch_areas"))
 
 
 def space_time_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of 30 s and 0.005 degrees that hold more than one moving vessel."""
-    return maps.crowded_cells(remove_jumps(read_moving(spark, data_dir)))
+    return maps.crowded_cells(Study(spark, data_dir).tracks)
 
 
 def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where close encounters happen, and how often for the amount of traffic there."""
-    tracks = prepare_tracks(read_moving(spark, data_dir).where(in_period(DEFAULTS.period)))
-    return maps.hotspots(closest_per_minute(close_pairs(tracks)), tracks)
+    study = Study(spark, data_dir)
+    return maps.hotspots(study.candidates, study.tracks_in_period)
 
 
 def mooring_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harbours and anchorages, found from where vessels lie still."""
-    return maps.mooring_zones(read_input(spark, data_dir, "ais_positions").where(is_stationary()))
+    return maps.mooring_zones(Study(spark, data_dir).stationary)
 
 
 def approx_traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different vessels sail each cell of sea, by day and overall."""
-    return sketches.vessel_density(sketches.daily_vessel_sketches(read_moving(spark, data_dir)))
+    return sketches.vessel_density(sketches.daily_vessel_sketches(Study(spark, data_dir).moving))
 
 
 def approx_segment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quantiles of the time, distance and speed between reports, for setting the jump limits."""
-    return sketches.step_quantiles(measure_steps(read_moving(spark, data_dir)))
+    return sketches.step_quantiles(measure_steps(Study(spark, data_dir).moving))
 
 
 def approx_heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids behind 1% or more of a day's feed, such as stuck or shared transponders."""
-    return sketches.heavy_senders(read_input(spark, data_dir, "ais_positions"))
+    return sketches.heavy_senders(Study(spark, data_dir).feed)

@@ -12,21 +12,20 @@ from searoom.functions.text import is_usable_name
 from searoom.operators.proximity import pair_vessels
 from searoom.operators.timeline import look_up_as_of
 from searoom.settings import DEFAULTS, JumpRule, TwinRule
-from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY, drop_repeats, jump_reason, measure_steps
 
 
 def twins(reports: DataFrame, rule: TwinRule = DEFAULTS.twins) -> DataFrame:
     """The pairs of ids that send the same reports, and in what share of the quieter one's seconds they do."""
-    distinct = materialize(drop_repeats(reports).drop("vessel_name"))
+    distinct = drop_repeats(reports).drop("vessel_name")
     # A circle that holds the whole square of the rule's tolerance.
     radius_m = 2 * rule.degrees * METRES_PER_DEGREE
-    pairs = pair_vessels(distinct, radius_m, 0, are_twins(rule)).groupBy(VESSEL_PAIR).agg(
+    pairs = pair_vessels(distinct, radius_m, 0, are_twins(rule), source=reports).groupBy(VESSEL_PAIR).agg(
         F.count_distinct("ts_1").alias("n_twin_seconds"),
         F.min("ts_1").alias("first_ts"),
         F.max("ts_1").alias("last_ts"),
     )
-    seconds_heard = distinct.groupBy("mmsi").agg(F.count_distinct("ts"))
+    seconds_heard = reports.groupBy("mmsi").agg(F.count_distinct("ts"))
     return (
         pairs.join(seconds_heard.toDF("mmsi_1", "seconds_1"), "mmsi_1")
         .join(seconds_heard.toDF("mmsi_2", "seconds_2"), "mmsi_2")
@@ -58,17 +57,14 @@ def shared_id_days(
 
 def fill_names(reports: DataFrame, statics: DataFrame) -> DataFrame:
     """Each distinct position with a usable name: its 'own', or that of an 'earlier' or 'later' static message."""
-    announced = statics.where(is_usable_name("vessel_name")).select(
-        "mmsi", F.col("reported_at").alias("ts"), "vessel_name"
-    )
-    nameless = reports.where(~is_usable_name("vessel_name"))
-    sources = {
-        "own": F.when(is_usable_name("vessel_name"), F.col("vessel_name")),
-        "earlier": F.col("earlier.vessel_name"),
-        "later": F.col("later.vessel_name"),
-    }
-    return drop_repeats(reports).join(look_up_as_of(nameless, announced.dropna()), ["mmsi", "ts"], "left").select(
+    is_named = is_usable_name("vessel_name")
+    announced = statics.where(is_named).select("mmsi", F.col("reported_at").alias("ts"), "vessel_name").dropna()
+    sources = [(F.isnotnull(source), source) for source in ("earlier", "later")]
+    distinct = drop_repeats(reports)
+    filled = distinct.where(~is_named).join(look_up_as_of(reports.where(~is_named), announced), ["mmsi", "ts"]).select(
         *POSITION_KEY,
-        F.coalesce(*sources.values()).alias("vessel_name"),
-        first_match(((name.isNotNull(), source) for source, name in sources.items()), "none").alias("name_source"),
+        F.coalesce("earlier.vessel_name", "later.vessel_name").alias("vessel_name"),
+        first_match(sources, "none").alias("name_source"),
     )
+    own = distinct.where(is_named).select(*POSITION_KEY, "vessel_name", F.lit("own").alias("name_source"))
+    return own.unionByName(filled)

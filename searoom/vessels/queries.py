@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.operators.timeline import with_batch
-from searoom.sources.inputs import read_input, read_moving
 from searoom.sources.workspace import new_run_folder
+from searoom.study import Study
 from searoom.vessels import identity, register
 
 
 def twin_transponders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that send identical reports, which look like collisions at zero distance."""
-    return identity.twins(read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    return identity.twins(study.moving, study.settings.twins)
 
 
 def shared_mmsi_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which several vessels use one id, so that its track is mostly jumps."""
-    return identity.shared_id_days(read_moving(spark, data_dir))
+    study = Study(spark, data_dir)
+    return identity.shared_id_days(study.moving, study.settings.jumps)
 
 
 def fill_vessel_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving positions with missing names filled in, so that name-based penalties can apply to them."""
-    return identity.fill_names(read_moving(spark, data_dir), read_input(spark, data_dir, "vessel_statics"))
+    study = Study(spark, data_dir)
+    return identity.fill_names(study.moving, study.table("vessel_statics"))
 
 
 def upsert_vessel_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored register after a backfill of the static messages in three batches, newest first."""
     n_batches = 3
-    messages = with_batch(read_input(spark, data_dir, "vessel_statics"), "reported_at", n_batches)
+    messages = with_batch(Study(spark, data_dir).table("vessel_statics"), "reported_at", n_batches)
     table = register.register_table(spark, new_run_folder(spark, "register"))
     for batch in reversed(range(n_batches)):
         register.upsert_messages(messages.where(F.col("batch") == batch), table)

@@ -77,10 +77,15 @@ def test_the_closest_overall_are_cut_exactly_at_the_limit(spark, tiny_batches):
 def test_speed_windows_leave_out_the_moment_itself_and_count_repeats(spark):
     speeds = [(-1201, 50), (-1200, 1), (-601, 1), (-600, 12), (-1, 6), (-1, 6), (0, 30), (600, 2), (601, 1), (1201, 50)]
     reports = table(spark, [report("2", 0), *(report("1", s, north_m=s, sog=float(sog)) for s, sog in speeds)])
-    found = {row["mmsi"]: row for row in records(evidence.motion(candidate_rows(spark, [pair(0)]), reports))}
-    assert [found["1"][name] for name in evidence.SPEED_COLUMNS] == [3, 1, 8.0, 2.0, 6.0, 0.25]
-    assert [found["1"][name] for name in evidence.MOVEMENT_COLUMNS] == pytest.approx([8, 59 / 8, 1801])
-    assert [found["2"][name] for name in evidence.SPEED_COLUMNS] == [0, 0, None, None, None, None]
+    met = candidate_rows(spark, [pair(0)])
+    assert records(evidence.speed_changes(met, reports), "mmsi", *evidence.SPEED_COLUMNS) == [
+        ("1", 3, 1, 8.0, 2.0, 6.0, 0.25),
+        ("2", 0, 0, None, None, None, None),
+    ]
+    assert records(evidence.movements(met, reports), "mmsi", *evidence.MOVEMENT_COLUMNS) == [
+        ("1", 8, 59 / 8, pytest.approx(1801)),
+        ("2", 1, 10.0, 0.0),
+    ]
 
 
 def test_a_vanished_vessel_stopped_or_garbled_or_fell_silent(spark):

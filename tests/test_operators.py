@@ -1,13 +1,12 @@
 """The general operators against brute force."""
 
 import random
-from collections import Counter
 from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from searoom.operators import proximity, ranking, timeline
+from searoom.operators import proximity, ranking, skew, timeline
 from searoom.operators.components import connected_components
 from searoom.operators.intervals import Span
 from tests.builders import at, distance_m, records, report, table
@@ -57,25 +56,36 @@ def test_nearby_rows_are_paired_exactly_once(spark, scattered, radius_m, max_sec
     assert found and found == nearby_by_brute_force(scattered, radius_m, max_seconds)
 
 
-@pytest.mark.parametrize("max_broadcast_rows", [1000, 0])
-def test_dealing_out_crowded_cells_changes_no_pair(spark, scattered, monkeypatch, max_broadcast_rows):
+@pytest.mark.parametrize("radius_m", [200_000, 600_000, 1_100_000, 1_600_000])
+def test_rows_all_over_the_globe_are_paired_exactly_once(spark, radius_m):
+    rng = random.Random(8)
+    rows = [
+        report(str(n), rng.randrange(3), latitude=rng.uniform(-90, 90), longitude=rng.uniform(-180, 180))
+        for n in range(500)
+    ]
+    found = records(proximity.pair_vessels(table(spark, rows), radius_m, 1), "mmsi_1", "mmsi_2")
+    assert found and found == nearby_by_brute_force(rows, radius_m, 1)
+
+
+@pytest.mark.parametrize("rows_per_shard", [2000, 3])
+def test_rows_of_two_tables_meet_exactly_once(spark, scattered, monkeypatch, rows_per_shard):
+    monkeypatch.setattr(proximity, "ROWS_PER_SHARD", rows_per_shard)
+    first, second = ([row for row in scattered if (row["mmsi"] < "4") == is_first] for is_first in (True, False))
+    found = records(proximity.join_nearby(table(spark, first), table(spark, second), 100, 30), "mmsi_1", "mmsi_2")
+    assert found and found == [(a, b) for a, b in nearby_by_brute_force(scattered, 100, 30) if a < "4" <= b]
+
+
+@pytest.mark.parametrize("max_hot_keys", [1000, 2])
+def test_dealing_out_crowded_cells_changes_no_pair(spark, scattered, monkeypatch, max_hot_keys):
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 10)
-    monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
     found = records(proximity.pair_vessels(table(spark, scattered), 100, 30), "mmsi_1", "mmsi_2")
     assert found == nearby_by_brute_force(scattered, 100, 30)
 
 
-def test_one_crowded_cell_is_shared_among_tasks(spark, monkeypatch, tiny_batches):
-    monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 5)
-    pairs = proximity.pair_vessels(table(spark, [report(str(n), 0) for n in range(200)]), 100, 30)
-    per_task = Counter(records(pairs.withColumn("task", F.spark_partition_id()), "task"))
-    assert per_task.total() == 200 * 199 / 2
-    assert max(per_task.values()) < per_task.total() / 3
-
-
 @pytest.mark.parametrize("max_broadcast_rows", [500_000, 0])
 def test_points_meet_each_area_that_holds_them_once(spark, scattered, monkeypatch, max_broadcast_rows):
-    monkeypatch.setattr(proximity, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     circles = [
         (55.225, 14.25, 300.0),
         (-17.0, 179.999, 150.0),
@@ -135,12 +145,12 @@ def test_a_session_survives_a_gap_of_exactly_the_limit(spark):
 
 def test_numbering_has_no_gaps_across_ranges(spark, tiny_batches):
     values = random.Random(1).sample(range(10_000), 500)
-    numbered = ranking.number_all(spark.createDataFrame([(v,) for v in values], "v int"), F.col("v"), "n")
+    numbered = ranking.number_all(spark.createDataFrame([(v,) for v in values], "v int"), ["v"], "n")
     assert records(numbered, "n", "v") == list(enumerate(sorted(values), 1))
 
 
 def test_top_rows_are_numbered_in_order(spark):
-    assert records(ranking.top(spark.range(1000), -F.col("id"), 3, "n"), "n", "id") == [(1, 999), (2, 998), (3, 997)]
+    assert records(ranking.top(spark.range(1000), [-F.col("id")], 3, "n"), "n", "id") == [(1, 999), (2, 998), (3, 997)]
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark, tiny_batches):

@@ -5,9 +5,10 @@ from pathlib import Path
 
 import pyarrow.compute as pc
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from searoom.sources.archive import add_to_archive, watch_archive
-from searoom.streaming import alerts, feed, jobs, queries
+from searoom.streaming import alerts, feed, jobs, lookback, queries
 from searoom.streaming.output import StreamOutput, wait_for
 from searoom.tracks.cleaning import POSITION_KEY
 from tests.builders import as_text, at, collision, records, report, table, voyage
@@ -36,6 +37,14 @@ def deliver(spark, output):
     return land
 
 
+def forget_last_commit(output, name):
+    """Leave a checkpoint as if the job had died after writing its last batch but before noting it."""
+    commits = Path(output.path(f"checkpoints/{name}/commits"))
+    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def test_each_csv_file_is_loaded_once(spark, output):
     for name in ("b.csv", "a.csv"):
         add_to_archive(table(spark, [as_text(report(name, 0), name)], "ais_reports"), output.path("csv"))
@@ -50,13 +59,28 @@ def test_copies_are_dropped_across_restarts_and_untimely_reports_are_set_aside(s
     assert records(spark.read.parquet(output.path("untimely")), "mmsi") == [("ahead",), ("late",)]
 
 
-def test_reports_pair_up_across_restarts_and_then_leave_the_state(spark, output, deliver):
+def test_reports_pair_up_once_across_restarts_and_then_leave_the_state(spark, output, deliver):
+    def stored():
+        return records(lookback.read_results(spark, output, "close_pairs"), "mmsi_1", "mmsi_2")
+
     deliver(jobs.close_pairs, [report("2", 0), report("clock", 630, 9000, delay=0)])
-    (query,) = deliver(jobs.close_pairs, [report("1", 30, 50, delay=600), report("clock", 9000, 9000)])
-    assert records(spark.read.parquet(output.path("close_pairs")), "mmsi_1", "mmsi_2") == [("1", "2")]
-    (join,) = (state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin")
-    # Three of the four reports are out of reach by now, and each was held on both sides.
-    assert join.numRowsRemoved >= 6
+    deliver(jobs.close_pairs, [report("1", 30, 50, delay=600)])
+    assert stored() == [("1", "2")]
+    forget_last_commit(output, "close_pairs")
+    deliver(jobs.close_pairs, [report("1", 30, 50, delay=600), report("clock", 9000, 9000)])
+    assert stored() == [("1", "2")]
+
+    for second in (9010, 9020):
+        deliver(jobs.close_pairs, [report("clock", second, 9000)])
+    kept = spark.read.parquet(output.path("close_pairs_state/[0-9]*"))
+    assert records(kept, "ts") == [(at(9000),), (at(9010),), (at(9020),)]
+
+
+def test_a_job_that_has_lost_its_state_refuses_to_go_on(output, deliver):
+    deliver(jobs.close_pairs, [report("1", 0)])
+    Path(output.path("close_pairs_state/progress-0.json")).unlink()
+    with pytest.raises(StreamingQueryException, match="cannot resume"):
+        deliver(jobs.close_pairs, [report("2", 10)])
 
 
 def test_a_session_is_stored_once_it_has_ended(spark, output, deliver):
@@ -72,14 +96,6 @@ def test_a_session_is_stored_once_it_has_ended(spark, output, deliver):
     assert stored() == [(at(0), at(600), True), (at(1201), at(1201), False)]
 
 
-def forget_last_commit(output, name):
-    """Leave a checkpoint as if the job had died after writing its last batch but before noting it."""
-    commits = Path(output.path(f"checkpoints/{name}/commits"))
-    last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-    last.unlink()
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def test_a_late_report_or_a_repeated_batch_does_not_disturb_the_latest_position(spark, output, deliver):
     deliver(jobs.latest_positions, [report("1", 100), report("1", 100)])
     forget_last_commit(output, "latest_positions")

@@ -6,7 +6,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
-from searoom.sources.inputs import read_moving
+from searoom.study import Study
 from searoom.tracks import cleaning, following, interpolation, shaping
 from searoom.tracks.cleaning import POSITION_KEY
 from tests.builders import MIDNIGHT, at, distance_m, place, records, report, table, voyage
@@ -53,7 +53,7 @@ def reports(spark, data_dir):
     shared = [
         report("shared", rng.randrange(400), rng.choice([0, 300, 900, 9000]) + rng.randrange(30)) for _ in range(400)
     ]
-    return read_moving(spark, data_dir).unionByName(table(spark, shared))
+    return Study(spark, data_dir).moving.unionByName(table(spark, shared))
 
 
 @pytest.fixture(params=["whole", "tiny"])
