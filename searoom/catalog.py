@@ -28,6 +28,7 @@ _HAVERSINE = (
 
 
 def queries() -> dict[str, Query]:
+    """Every ready-made query, by name."""
     modules = (import_module(f"searoom.{subject}.queries") for subject in SUBJECTS)
     return {
         name: function
@@ -38,6 +39,7 @@ def queries() -> dict[str, Query]:
 
 
 def has_sql(name: str) -> bool:
+    """Whether a query has a statement in SQL."""
     return name in _sql_files()
 
 

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -34,20 +35,26 @@ STREAMS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command. A missing input or an empty result ends it with a message and status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in catalog.queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "search" and "preprocess" in args.stages and not args.csv:
-        parser.error("the preprocess stage needs --csv")
+    if args.command == "search" and "preprocess" in args.stages and not (args.csv or args.positions):
+        parser.error("a search starts from --csv or from --positions")
+    if args.command == "search" and args.csv and args.positions:
+        parser.error("give either --csv or --positions")
     if args.command == "stream" and args.job == "area-traffic" and not args.areas:
         parser.error("area-traffic needs --areas")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
-    settings = Settings.from_toml(args.settings.read_text()) if args.settings else DEFAULTS
+    try:
+        settings = Settings.from_toml(args.settings.read_text()) if args.settings else DEFAULTS
+    except (OSError, ValueError) as error:
+        parser.error(f"cannot use {args.settings}: {error}")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args, settings)
     except (MissingInputError, EmptyResultError) as error:
@@ -55,8 +62,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _search(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Find the likeliest collision in a folder of CSV files."""
-    outputs = store.Outputs.inside(args.output)
+    """Find the likeliest collision in a folder of CSV files or in a table of typed reports."""
+    outputs, wanted = store.Outputs.inside(args.output), set(args.stages)
+    if args.positions:
+        outputs, wanted = replace(outputs, positions=args.positions), wanted - {"preprocess"}
     stages = {
         "preprocess": lambda: search.preprocess(spark, args.csv, outputs, settings, args.multiline),
         "detect": lambda: search.detect(spark, outputs, settings),
@@ -66,7 +75,7 @@ def _search(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
         "plot": lambda: search.plot(spark, outputs, settings),
     }
     for name in STAGES:
-        if name in args.stages:
+        if name in wanted:
             stages[name]()
 
 
@@ -136,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     argument = add("search", _search)
     argument("output", help="folder for the results of all stages")
     argument("--csv", help="folder of raw CSV files")
+    argument("--positions", help="Parquet table of typed reports, read in place of the preprocess stage's result")
     argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
     argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     argument("--strict", action="store_true", help="fail if there is no encounter to report")

@@ -38,9 +38,9 @@ def closest_per_minute(pairs: DataFrame) -> DataFrame:
     return best_per_group(_with_minute(pairs), ["collision_minute", *VESSEL_PAIR], _closeness())
 
 
-def candidate_moments(candidates: DataFrame) -> DataFrame:
+def candidate_moments(candidates: DataFrame, *carried: str) -> DataFrame:
     """The key and the time of each candidate, materialized with a `row_id` under which to gather evidence."""
-    return materialize_with_ids(candidates.select(*CANDIDATE_KEY, "collision_ts"))
+    return materialize_with_ids(candidates.select(*CANDIDATE_KEY, "collision_ts", *carried))
 
 
 def _with_minute(pairs: DataFrame) -> DataFrame:

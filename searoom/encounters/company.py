@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from searoom.encounters.pairs import VESSEL_PAIR
 from searoom.functions.clock import MINUTE, time_slot
-from searoom.operators.components import connected_components
+from searoom.operators.components import connected_components, with_component_totals
 from searoom.operators.pairing import per_vessel
 from searoom.operators.timeline import session_slots
 from searoom.sources.workspace import materialize
@@ -50,17 +50,17 @@ def linked_events(candidates: DataFrame, max_gap_seconds: int = 600, min_vessels
     )
 
 
+def companions(candidates: DataFrame, min_minutes: int = 10) -> DataFrame:
+    """The two ids of the vessels that were close to each other in at least `min_minutes` different minutes."""
+    return candidates.groupBy(VESSEL_PAIR).count().where(F.col("count") >= min_minutes).drop("count")
+
+
 def working_groups(candidates: DataFrame, min_minutes: int = 10) -> DataFrame:
     """Each vessel that has a companion, with the group that chains of companions put it in."""
-    companions = materialize(candidates.groupBy(VESSEL_PAIR).count().where(F.col("count") >= min_minutes).drop("count"))
-    members = (
-        per_vessel(companions)
-        .groupBy("mmsi")
-        .agg(F.count("*").alias("n_companions"))
-        .join(connected_components(companions.toDF("node_1", "node_2")).withColumnRenamed("node", "mmsi"), "mmsi")
-    )
-    groups = members.groupBy("component").agg(F.min("mmsi").alias("group_mmsi"), F.count("*").alias("group_size"))
-    return members.join(groups, "component").drop("component")
+    links = materialize(companions(candidates, min_minutes))
+    vessels = per_vessel(links).groupBy(F.col("mmsi").alias("node")).agg(F.count("*").alias("n_companions"))
+    totals = [F.min("node").alias("group_mmsi"), F.count("*").alias("group_size")]
+    return with_component_totals(vessels, links.toDF("node_1", "node_2"), *totals).withColumnRenamed("node", "mmsi")
 
 
 def vessel_profiles(tracks: DataFrame, episodes: DataFrame, scored: DataFrame) -> DataFrame:

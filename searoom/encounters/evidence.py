@@ -21,6 +21,7 @@ from searoom.operators.timeline import look_up_as_of
 from searoom.settings import DEFAULTS, Aftermath, Settings
 from searoom.sources.workspace import materialize, materialize_with_ids
 from searoom.tracks.activity import SPEED_DECIMALS
+from searoom.tracks.cleaning import treat_floods
 
 SPEED_COLUMNS = [
     "points_before_10m",
@@ -91,19 +92,25 @@ def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS)
 def _measure(
     candidates: DataFrame, reports: DataFrame, settings: Settings, reach: int, measures: list[Column]
 ) -> DataFrame:
-    """Per `row_id` and `side`, aggregates over the seconds within `reach` in which that vessel reported."""
-    seconds = Span("collision_ts", reach, reach).join_seconds(
-        per_vessel(candidates).select("row_id", "side", *_MOMENT),
-        reports.where(is_moving(settings.speeds)),
-        F.count("*").alias("n_reports"),
-        F.sum("sog").alias("sog_sum"),
-        F.min("latitude").alias("south"),
-        F.min("longitude").alias("west"),
-        F.max("latitude").alias("north"),
-        F.max("longitude").alias("east"),
-        sparse=False,
-    )
-    return seconds.groupBy("row_id", "side").agg(*measures)
+    """Per `row_id` and `side`, the `measures` over that vessel's moving reports within `reach` seconds."""
+    vessels = per_vessel(candidates).select("row_id", "side", *_MOMENT)
+    bundles = _as_bundles(reports.where(is_moving(settings.speeds)))
+    return Span("collision_ts", reach, reach).join(vessels, bundles).groupBy("row_id", "side").agg(*measures)
+
+
+def _as_bundles(reports: DataFrame) -> DataFrame:
+    """The count, summed speed and box of each report or, on a flooded day, of each second's reports together."""
+    parts = {
+        "n_reports": (F.lit(1), F.sum),
+        "sog_sum": (F.col("sog"), F.sum),
+        "south": (F.col("latitude"), F.min),
+        "west": (F.col("longitude"), F.min),
+        "north": (F.col("latitude"), F.max),
+        "east": (F.col("longitude"), F.max),
+    }
+    singles = reports.select("mmsi", "ts", *(value.alias(name) for name, (value, _) in parts.items()))
+    combined = [combine(name).alias(name) for name, (_, combine) in parts.items()]
+    return treat_floods(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
 
 
 def _with_keys(measured: DataFrame, moments: DataFrame) -> DataFrame:
@@ -136,9 +143,9 @@ def _movement_measures(settings: Settings) -> list[Column]:
     ]
 
 
-def _points_and_mean_sog(counts: Column) -> tuple[Column, Column]:
-    points = F.sum(F.when(counts, F.col("n_reports")).otherwise(0))
-    return points, F.try_divide(F.sum(F.when(counts, F.col("sog_sum"))), points)
+def _points_and_mean_sog(is_counted: Column) -> tuple[Column, Column]:
+    points = F.sum(F.when(is_counted, F.col("n_reports")).otherwise(0))
+    return points, F.try_divide(F.sum(F.when(is_counted, F.col("sog_sum"))), points)
 
 
 def disappears(limits: Aftermath, prefix: str = "") -> Column:

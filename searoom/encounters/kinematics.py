@@ -63,29 +63,38 @@ def closest_approach(candidates: DataFrame, tracks: DataFrame, seconds: int = 60
     return moments.join(measured, "row_id", "left").drop("row_id", "collision_ts").fillna({"n_seconds": 0})
 
 
-def approach_geometry(
+def approach_courses(
     candidates: DataFrame, tracks: DataFrame, seconds: int = 300, min_run_m: float = 50.0
 ) -> DataFrame:
-    """The angle between the courses made good before each candidate, and the situation that it means."""
-    moments = candidate_moments(candidates)
+    """Each candidate's key, time and place with the courses made good before it, `course_1` and `course_2`.
+
+    A course is null if the vessel ran less than `min_run_m` in those `seconds`.
+    """
+    moments = candidate_moments(candidates, "collision_latitude", "collision_longitude")
     run = [pick(axis, "ts") for pick in (F.min_by, F.max_by) for axis in ("latitude", "longitude")]
-    between = F.abs(signed_angle(of_side(1, "course"), of_side(2, "course")))
-    angles = (
+    courses = (
         Span("collision_ts", before=seconds, after=0)
         .join(per_vessel(moments), tracks)
         .groupBy("row_id", "side")
         .agg(F.when(haversine_m(*run) >= min_run_m, bearing(*run)).alias("course"))
         .groupBy("row_id")
-        .agg(F.round(between, 3).alias("course_angle"))
+        .agg(of_side(1, "course").alias("course_1"), of_side(2, "course").alias("course_2"))
     )
+    return moments.join(courses, "row_id", "left").drop("row_id")
+
+
+def approach_geometry(candidates: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The angle between each candidate's `approach_courses`, and the situation that it means."""
     angle = F.col("course_angle")
     situations = [
         (angle.isNull(), "unknown"),
         (angle <= ALIGNED_DEGREES, "same_direction"),
         (angle >= 180 - ALIGNED_DEGREES, "head_on"),
     ]
-    return moments.join(angles, "row_id", "left").select(
-        *CANDIDATE_KEY, angle, first_match(situations, "crossing").alias("situation")
+    return (
+        approach_courses(candidates, tracks)
+        .withColumn("course_angle", F.round(F.abs(signed_angle("course_1", "course_2")), 3))
+        .select(*CANDIDATE_KEY, angle, first_match(situations, "crossing").alias("situation"))
     )
 
 

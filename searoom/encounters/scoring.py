@@ -11,7 +11,7 @@ from searoom.encounters import evidence
 from searoom.encounters.candidates import CANDIDATE_KEY
 from searoom.encounters.pairs import VESSEL_PAIR
 from searoom.functions.clock import utc_date
-from searoom.functions.columns import any_of, difference, first_match
+from searoom.functions.columns import all_of, any_of, difference, fails, first_match
 from searoom.functions.geo import millimetres
 from searoom.functions.text import contains_any
 from searoom.operators.proximity import join_areas
@@ -70,7 +70,7 @@ def verdict(limits: Validation = DEFAULTS.validation) -> Column:
     n_pairs = F.col("raw_close_event_count")
     too_sparse = (F.col("close_event_count") < limits.min_close_events) | (n_pairs < limits.min_raw_close_events)
     shortcomings = [
-        (F.least(*_of_both("points")) < limits.min_points, "too_few_points"),
+        (fails(all_of(points >= limits.min_points for points in _of_both("points"))), "too_few_points"),
         (F.least(*_of_both("movement_m")) < limits.min_movement_m, "too_little_movement"),
         (F.least(*_of_both("avg_sog")) < limits.min_avg_knots, "too_slow"),
         (too_sparse, "too_sparse"),
@@ -100,6 +100,7 @@ def are_twins(rule: TwinRule) -> Column:
 
 
 def _penalties(settings: Settings) -> dict[str, Column]:
+    """Each penalty takes the points of its first case that applies, and is 0 otherwise."""
     points, limits = settings.penalties, settings.aftermath
 
     def award(*cases: tuple[Column, float]) -> Column:
@@ -129,6 +130,7 @@ def _penalties(settings: Settings) -> dict[str, Column]:
 
 
 def weighted_score(weights: Weights) -> Column:
+    """The sum of the evidence and penalty columns, each times its weight."""
     return reduce(operator.add, (F.col(name) * weight for name, weight in asdict(weights).items()))
 
 

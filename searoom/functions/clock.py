@@ -18,6 +18,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def shifted(ts: ColumnOrName, seconds: Column | int) -> Column:
+    """The time so many `seconds` later."""
     return F.timestamp_seconds(F.unix_seconds(ts) + seconds)
 
 
@@ -33,10 +34,12 @@ def slots_touched(ts: ColumnOrName, before: int, after: int, length: int) -> Col
 
 
 def slot_start(ts: ColumnOrName, length: int) -> Column:
+    """The time at which the slot of `length` seconds that holds `ts` begins."""
     return F.timestamp_seconds(time_slot(ts, length) * length)
 
 
 def utc_date(ts: ColumnOrName) -> Column:
+    """The UTC day of a time."""
     return F.date_from_unix_date(time_slot(ts, DAY).cast("int"))
 
 

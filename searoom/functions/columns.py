@@ -16,10 +16,12 @@ def column(value: ColumnOrName | float) -> Column:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """The conjunction of the conditions, tested in the given order."""
     return reduce(operator.and_, conditions, F.lit(True))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
     return reduce(operator.or_, conditions, F.lit(False))
 
 

@@ -16,6 +16,7 @@ _DECIMAL_SHAPE = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
 def parse_time(text: ColumnOrName) -> Column:
+    """A real date and time in exactly the `REPORT_TIME_FORMAT`, with nothing around it."""
     text = column(text)
     instant = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(f"{REPORT_TIME_FORMAT}X"))
     return F.when(text.rlike(_TIME_SHAPE), instant)
@@ -29,6 +30,7 @@ def parse_decimal(text: ColumnOrName) -> Column:
 
 
 def null_if_empty(text: ColumnOrName) -> Column:
+    """The text unchanged, unless it has no characters."""
     text = column(text)
     return F.when(text != "", text)
 
@@ -44,4 +46,5 @@ def display_name(name: ColumnOrName, mmsi: ColumnOrName) -> Column:
 
 
 def contains_any(text: ColumnOrName, words: Iterable[str]) -> Column:
+    """One of the words occurs in the text, in the same case and possibly inside a longer word."""
     return any_of(column(text).contains(word) for word in words)

@@ -10,6 +10,7 @@ from searoom.settings import DEFAULTS, Period, SpeedRange
 
 
 def has_position() -> Column:
+    """The coordinates lie on the globe. Transponders send 91 and 181 when they know none."""
     return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
 
@@ -19,10 +20,12 @@ def is_located() -> Column:
 
 
 def is_moving(speeds: SpeedRange = DEFAULTS.speeds) -> Column:
+    """The report is located and gives a speed at which a vessel is under way."""
     return is_located() & F.col("sog").between(speeds.min_knots, speeds.max_knots)
 
 
 def is_stationary(speeds: SpeedRange = DEFAULTS.speeds) -> Column:
+    """The report is located and gives a speed too low to count as moving."""
     return is_located() & (F.col("sog") >= 0) & (F.col("sog") < speeds.min_knots)
 
 
@@ -37,4 +40,5 @@ def has_course() -> Column:
 
 
 def in_period(period: Period) -> Column:
+    """The report dates from one of the days of the period."""
     return (F.col("ts") >= midnight(period.first_day)) & (F.col("ts") < midnight(period.last_day + timedelta(1)))

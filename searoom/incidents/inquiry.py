@@ -1,6 +1,8 @@
 """Questions that an investigator asks about each filed incident."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import all_of, fails, first_match
@@ -12,6 +14,10 @@ from searoom.operators.proximity import join_nearby
 from searoom.operators.timeline import look_up_as_of
 from searoom.tracks.cleaning import POSITION_KEY, treat_floods
 
+COLLISION = "collision"
+# What an inquiry into an incident can conclude.
+OUTCOMES = (COLLISION, "near_miss", "routine")
+
 
 def last_positions(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """Where each involved vessel was last heard before the incident, and when it was heard again."""
@@ -82,3 +88,27 @@ def match_candidates(incidents: DataFrame, assessed: DataFrame, max_seconds: int
         F.zeroifnull("n_candidates").alias("n_candidates"),
         "best_score",
     )
+
+
+def alert_quality(matches: DataFrame, limits: Sequence[float] = range(-50, 151, 10)) -> DataFrame:
+    """For each limit, the precision and recall of alerting on lower scores, among the incidents with an outcome.
+
+    `matches` come from `match_candidates`. A collision that got no score counts as missed at every limit.
+    """
+    is_collision = F.col("outcome") == COLLISION
+
+    def counts(limit: float) -> Column:
+        is_alerted = F.col("best_score") < limit
+        return F.struct(
+            F.lit(float(limit)).alias("score_below"),
+            F.count_if(is_alerted).alias("n_alerted"),
+            F.count_if(is_alerted & is_collision).alias("n_collisions_alerted"),
+            F.count_if(is_collision).alias("n_collisions"),
+        )
+
+    shares = {
+        "alert_precision": F.try_divide("n_collisions_alerted", "n_alerted"),
+        "alert_recall": F.try_divide("n_collisions_alerted", "n_collisions"),
+    }
+    per_limit = matches.where(F.col("outcome").isin(*OUTCOMES)).agg(F.array(*map(counts, limits)).alias("counts"))
+    return per_limit.select(F.inline("counts")).withColumns(shares)

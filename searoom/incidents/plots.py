@@ -133,6 +133,7 @@ def _scene() -> Column:
 
 
 def _grid() -> list[Column]:
+    """Meridians and parallels across the map, labelled with their degrees."""
     lines = []
     for share in _GRID_SHARES:
         x, y = round(_LEFT + share * _WIDTH), round(_TOP + share * _HEIGHT)

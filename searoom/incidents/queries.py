@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters import scoring
 from searoom.incidents import inquiry, plots, trajectories
 from searoom.operators.intervals import Span
 from searoom.study import Study
@@ -53,7 +52,12 @@ def incident_witnesses(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which filed incidents the search scores, rejects or misses."""
     study = Study(spark, data_dir)
-    return inquiry.match_candidates(study.table("incidents"), scoring.assess(study.features, study.settings))
+    return inquiry.match_candidates(study.table("incidents"), study.assessed)
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many filed collisions and false alarms each limit on the score would give, for setting the alert limit."""
+    return inquiry.alert_quality(incident_matches(spark, data_dir))
 
 
 def _track_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Span]:

@@ -56,6 +56,7 @@ def involved_vessels(incidents: DataFrame) -> DataFrame:
 
 
 def track_keys(incidents: DataFrame) -> DataFrame:
+    """The incident, vessel and time of every track."""
     return involved_vessels(incidents).select(*TRACK_KEY, "event_ts")
 
 

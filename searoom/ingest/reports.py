@@ -35,6 +35,7 @@ def type_reports(raw: DataFrame, *carried: str) -> DataFrame:
 
 
 def region_distance_m(region: Region) -> Column:
+    """How far a report lies from the centre of the region."""
     return haversine_m(region.latitude, region.longitude, "latitude", "longitude")
 
 

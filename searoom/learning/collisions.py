@@ -7,13 +7,13 @@ from searoom.functions.clock import midnight
 from searoom.functions.columns import fails, first_match
 from searoom.functions.geo import haversine_m, signed_angle
 from searoom.functions.validity import has_speed
+from searoom.incidents.inquiry import COLLISION, OUTCOMES
 from searoom.incidents.trajectories import TRACK_KEY, involved_vessels
 from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
 from searoom.operators.intervals import Span
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.workspace import materialize
 
-OUTCOMES = ("collision", "near_miss", "routine")
 EVIDENCE = Span("event_ts", before=1200, after=1200)
 # A filed time is often a minute off, so "before" and "after" begin this far from it.
 TIME_SLACK_SECONDS = 120
@@ -26,7 +26,7 @@ def collision_probability(incidents: DataFrame, feed: DataFrame, settings: Setti
         (F.col("event_ts") < midnight(settings.first_test_day), TRAIN),
     ]
     split = first_match(splits, TEST)
-    label = F.when(split == TRAIN, F.col("outcome") == "collision").alias("is_collision")
+    label = F.when(split == TRAIN, F.col("outcome") == COLLISION).alias("is_collision")
     cases = incidents.dropna(subset="event_ts").select("incident_id", split.alias("data_split"), label)
     features = incident_features(incidents, feed.where(has_speed(settings.speeds)))
     scored = with_probability(
@@ -52,6 +52,7 @@ def incident_features(incidents: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def _behaviour(seconds: DataFrame) -> DataFrame:
+    """Each vessel's speed before and after, last sign of life and range, as the lower and the higher of the two."""
     second = F.col("second")
     before = F.avg(F.when(second.between(-600, -TIME_SLACK_SECONDS), F.col("sog")))
     after = F.avg(F.when(second.between(TIME_SLACK_SECONDS, 600), F.col("sog")))

@@ -98,7 +98,7 @@ def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
     fix = F.struct("ts", "latitude", "longitude")
     in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
     opens_slot = ~time_slot("last.ts", FORECAST_EVERY_SECONDS).eqNullSafe(time_slot("ts", FORECAST_EVERY_SECONDS))
-    courses = reports.where(has_course()).groupBy(POSITION_KEY).agg(F.min("cog").alias("cog"))
+    courses = reports.where(has_course()).groupBy("ts", "mmsi").agg(F.min("cog").alias("cog"))
     east, north = velocity_m_per_s("sog", "cog")
     measured = {
         "reported": F.when(F.isnotnull("cog"), F.struct(east.alias("east"), north.alias("north"))),
@@ -110,7 +110,7 @@ def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
         tracks.select(*POSITION_KEY, "sog")
         .withColumns({"last": F.lag(fix).over(in_order), "recent": F.lag(fix, _RECENT_STEPS).over(in_order)})
         .where(opens_slot)
-        .join(courses, POSITION_KEY, "left")
+        .join(courses, ["ts", "mmsi"], "left")
         .withColumns(measured)
         .select(*POSITION_KEY, *(F.coalesce(name, *ESTIMATES, at_rest).alias(name) for name in ESTIMATES))
     )

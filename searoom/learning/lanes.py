@@ -11,13 +11,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from searoom.encounters.candidates import CANDIDATE_KEY
+from searoom.encounters.kinematics import ALIGNED_DEGREES
 from searoom.functions.clock import HOUR, time_slot
+from searoom.functions.columns import first_match
 from searoom.functions.geo import map_cell, signed_angle
 from searoom.learning.moves import minute_moves
-from searoom.operators.components import connected_components
+from searoom.operators.components import with_component_totals
 from searoom.sources.workspace import materialize
 from searoom.traffic.maps import MAP_CELL
 
+LANE_CELL_DEGREES = 0.03
 # A lane turns by at most this much from one cell to the next.
 MAX_BEND_DEGREES = 8.0
 
@@ -26,28 +30,36 @@ _SECTOR_DEGREES = 180 / _N_SECTORS
 
 
 def lane_network(
-    tracks: DataFrame, degrees: float = 0.03, min_passages: int = 4, min_excess: float = 3.0, min_cells: int = 6
+    tracks: DataFrame,
+    degrees: float = LANE_CELL_DEGREES,
+    min_passages: int = 4,
+    min_excess: float = 3.0,
+    min_cells: int = 6,
 ) -> DataFrame:
-    """One row per current that is part of a lane of at least `min_cells`, with its place, direction and traffic.
+    """One row per current that is part of a lane, with its place, direction and traffic.
 
-    `min_excess` is the number of standard deviations by which a current must beat chance. A
+    A lane must beat chance by `min_excess` standard deviations in at least `min_cells`. Elsewhere half
+    of that is enough to carry it on, which takes it through the mixed traffic of a crossing. A
     `lane_id` is the name of the lane's first current, and `meets_lanes` lists the others in the cell.
     """
-    currents = materialize(_currents(tracks, degrees, min_passages, min_excess).withColumn("node", _name(0, 0, 0)))
+    currents = materialize(_currents(tracks, degrees, min_passages, min_excess / 2).withColumn("node", _name(0, 0, 0)))
     # The current itself and half of its possible neighbours; the other half look back at it.
     onward = [_name(*shift) for shift in product((-1, 0, 1), repeat=3) if shift >= (0, 0, 0)]
     links = (
         currents.select("node", "axis_degrees", F.explode(F.array(*onward)))
         .toDF("node_1", "axis_1", "node_2")
         .join(currents.select("node", "axis_degrees").toDF("node_2", "axis_2"), "node_2")
-        .where(F.abs(signed_angle(2 * F.col("axis_1"), 2 * F.col("axis_2"))) / 2 <= MAX_BEND_DEGREES)
+        .where(_off_axis(F.col("axis_1"), F.col("axis_2")) <= MAX_BEND_DEGREES)
     )
-    members = currents.join(connected_components(links), "node")
-    lanes = members.groupBy("component").agg(
-        F.min("node").alias("lane_id"), F.count_distinct(*MAP_CELL).alias("lane_cells")
+    members = with_component_totals(
+        currents,
+        links,
+        F.min("node").alias("lane_id"),
+        F.count_distinct(*MAP_CELL).alias("lane_cells"),
+        F.count_if(F.col("excess") >= min_excess).alias("clear_currents"),
     )
-    same_cell = Window.partitionBy(MAP_CELL)
-    return members.join(lanes.where(F.col("lane_cells") >= min_cells), "component").select(
+    others = F.array_remove(F.collect_set("lane_id").over(Window.partitionBy(MAP_CELL)), F.col("lane_id"))
+    return members.where(F.col("clear_currents") >= min_cells).select(
         "lane_id",
         "lane_cells",
         *MAP_CELL,
@@ -56,11 +68,51 @@ def lane_network(
         "axis_degrees",
         "n_passages",
         "avg_knots",
-        (F.count("*").over(same_cell) > 1).alias("is_junction"),
-        F.sort_array(F.array_remove(F.collect_set("lane_id").over(same_cell), F.col("lane_id"))).alias("meets_lanes"),
+        (F.size(others) > 0).alias("is_junction"),
+        F.sort_array(others).alias("meets_lanes"),
     )
 
 
+def lane_use(courses: DataFrame, network: DataFrame, degrees: float = LANE_CELL_DEGREES) -> DataFrame:
+    """For each candidate with its `approach_courses`, the lane that either vessel follows and what that means.
+
+    `lane_use` is 'same_lane' for passing or overtaking in one lane, 'junction' for vessels in two
+    lanes, 'crossing_lane' if only one follows a lane and 'outside_lanes' if neither does. It is
+    'unknown' if there is a lane but a course is missing.
+    """
+    # A cell has at most six currents.
+    in_cell = F.collect_list(F.struct("lane_id", "axis_degrees"))
+    lanes = materialize(network.groupBy(MAP_CELL).agg(in_cell.alias("lanes")))
+    lane_1, lane_2 = F.col("lane_id_1"), F.col("lane_id_2")
+    uses = [
+        (F.isnotnull("lanes") & (F.isnull("course_1") | F.isnull("course_2")), "unknown"),
+        (lane_1 == lane_2, "same_lane"),
+        (lane_1 != lane_2, "junction"),
+        (lane_1.isNotNull() | lane_2.isNotNull(), "crossing_lane"),
+    ]
+    return (
+        courses.select("*", *map_cell(degrees, "collision_latitude", "collision_longitude"))
+        .join(lanes, MAP_CELL, "left")
+        .withColumns({f"lane_id_{side}": _lane_followed(F.col(f"course_{side}")) for side in (1, 2)})
+        .select(*CANDIDATE_KEY, lane_1, lane_2, first_match(uses, "outside_lanes").alias("lane_use"))
+    )
+
+
+def _lane_followed(course: Column) -> Column:
+    """Of a cell's `lanes`, the one that a course fits best. Null if it fits none."""
+
+    def fit(lane: Column) -> Column:
+        return F.struct(_off_axis(lane.axis_degrees, course).alias("angle"), lane.lane_id.alias("lane_id"))
+
+    best = F.array_min(F.transform("lanes", fit))
+    return F.when(best.angle <= ALIGNED_DEGREES, best.lane_id)
+
+
+def _off_axis(axis: Column, direction: Column) -> Column:
+    """The angle, 0 to 90, between a direction and the nearer sense of an axis."""
+    return F.abs(signed_angle(2 * axis, 2 * direction)) / 2
+
+
 def _name(north: int, east: int, turn: int) -> Column:
     return F.concat_ws("/", F.col("lat_bin") + north, F.col("lon_bin") + east, _sector(F.col("sector") + turn))
 
@@ -75,6 +127,7 @@ def _axis(sine: Column, cosine: Column) -> Column:
 
 
 def _currents(tracks: DataFrame, degrees: float, min_passages: int, min_excess: float) -> DataFrame:
+    """Per cell, the sectors of direction that hold more passages than their neighbours and than chance."""
     doubled = F.radians(2 * F.col("course"))
     passages = (
         minute_moves(tracks)
@@ -104,7 +157,7 @@ def _currents(tracks: DataFrame, degrees: float, min_passages: int, min_excess:
 
     # The median sector stands for chance; the mean would let a busy lane hide one that crosses it.
     median = F.sort_array(F.transform(F.sequence(F.lit(1), F.lit(_N_SECTORS)), passages_in))[_N_SECTORS // 2 - 1]
-    beats_chance = n - median >= min_excess * F.sqrt(median + 1)
+    excess = (n - median) / F.sqrt(median + 1)
     is_peak = (n > passages_in(F.col("sector") - 1)) & (n >= passages_in(F.col("sector") + 1))
-    is_current = (n >= min_passages) & beats_chance & is_peak
-    return sectors.withColumn("by_sector", by_sector).where(is_current).drop("by_sector")
+    is_current = (n >= min_passages) & (F.col("excess") >= min_excess) & is_peak
+    return sectors.withColumn("by_sector", by_sector).withColumn("excess", excess).where(is_current).drop("by_sector")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searoom.encounters.kinematics import approach_courses
 from searoom.learning import anomalies, collisions, forecast, lanes, patterns, service_craft
 from searoom.study import Study
 
@@ -39,3 +40,9 @@ def learn_track_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipping lanes that the tracks reveal, cell by cell, with their directions and junctions."""
     return lanes.lane_network(Study(spark, data_dir).tracks)
+
+
+def lane_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each candidate's vessels share a learned lane, meet at a junction, or one crosses the other's lane."""
+    study = Study(spark, data_dir)
+    return lanes.lane_use(approach_courses(study.candidates, study.tracks), lanes.lane_network(study.tracks))

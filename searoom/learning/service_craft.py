@@ -11,9 +11,8 @@ from searoom.functions.columns import first_match
 from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
 from searoom.settings import DEFAULTS, Settings
 from searoom.tracks.cleaning import remove_jumps, with_steps
-from searoom.vessels.register import entries
+from searoom.vessels.register import entries, is_service_craft
 
-SERVICE_TYPES = ("Pilot", "SAR", "Tug", "Law enforcement")
 # Vessels whose id ends in one of these are held out to test the model.
 TEST_DIGITS = ("7", "8", "9")
 # A silence longer than this ends a trip.
@@ -25,7 +24,7 @@ def service_probability(reports: DataFrame, statics: DataFrame, settings: Settin
 
     The declared type is only the label; names, ids and particulars are never features.
     """
-    labels = entries(statics).select("mmsi", F.col("ship_type").isin(*SERVICE_TYPES).alias("is_service"))
+    labels = entries(statics).select("mmsi", is_service_craft().alias("is_service"))
     splits = [(F.isnull("is_service"), UNLABELLED), (F.right("mmsi", F.lit(1)).isin(*TEST_DIGITS), TEST)]
     features = vessel_features(reports, settings)
     vessels = features.join(labels, "mmsi", "left").withColumn("data_split", first_match(splits, TRAIN))

@@ -11,7 +11,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.operators.batches import Batches, map_batches
@@ -39,7 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("node", "component")
 
 
+def with_component_totals(nodes: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Add to each row of `nodes`, which have a `node` column, the aggregates `totals` over its component."""
+    members = materialize(nodes.join(connected_components(edges), "node"))
+    # Stored first, because adaptive execution cannot split a giant component's join with a running aggregate.
+    components = materialize(members.groupBy("component").agg(*totals))
+    return members.join(components, "component").drop("component")
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each `node` with the `leader` that it follows in this pass."""
     node_type = edges.schema["node_1"].dataType.simpleString()
     drawn = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), f"node_{end}") for end in (1, 2)})
     proposals = map_batches(drawn, _leaders_within_batches, f"node {node_type}, leader {node_type}, lot bigint")
@@ -47,6 +56,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The edges between different leaders."""
     ends = ("leader_1", "leader_2")
     return (
         edges.join(leaders.toDF("node_1", "leader_1"), "node_1")
@@ -58,6 +68,7 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _leaders_within_batches(batches: Batches) -> Batches:
+    """For each node of a batch of edges, the node with the lowest lot that those edges connect it to."""
     for batch in batches:
         ends = pa.concat_arrays([batch["node_1"], batch["node_2"]]).dictionary_encode()
         codes = ends.indices.to_numpy()

@@ -31,14 +31,12 @@ class Span:
             .drop("span_slot")
         )
 
-    def join_seconds(self, events: DataFrame, reports: DataFrame, *summaries: Column, sparse: bool = True) -> DataFrame:
+    def join_seconds(self, events: DataFrame, reports: DataFrame, *summaries: Column) -> DataFrame:
         """Like `join`, but with each vessel's reports first reduced to one row of `summaries` per second.
 
         An event then meets at most one row per second of its span, however much the vessel sends.
-        Unless events are `sparse`, pruning the reports first would cost more than it saves.
         """
-        nearby = self.prune(events, reports) if sparse else reports
-        return self.join(events, nearby.groupBy(*self.keys, "ts").agg(*summaries))
+        return self.join(events, self.prune(events, reports).groupBy("ts", *self.keys).agg(*summaries))
 
     def prune(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """Drop the reports in slots that no event touches."""

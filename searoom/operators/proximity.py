@@ -5,11 +5,12 @@ of a pair end in `_1` and `_2`, and `time_diff_seconds` and `distance_m` are add
 
 The work in a cell grows with the square of its rows, so a crowded cell stalls its task long before
 it has the bytes at which adaptive execution would split it. Such cells are therefore looked for
-beforehand and salted. Where the points are costly to compute, pass the reports that they come from
-as their `source`, and the crowds are looked for there.
+beforehand and salted. Where the points are costly to compute, pass the reports that they were picked
+from as their `source`, and those are counted instead.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,13 +56,18 @@ def join_nearby(
     """The rows of two tables within `radius_m` and `max_seconds`, each pair once.
 
     Rows of `first` go to their own cell, and rows of `second` to all within their reach, 2.4 on
-    average. So the larger table should come first.
+    average. So the larger table should come first. It is not shuffled at all if the copies of the
+    second are few enough to broadcast.
     """
     search = _Search(radius_m, max_seconds)
-    homes = _as_side(first.withColumn("cell", search.home_cell()), 1)
-    visitors = _as_side(search.cover(second, radius_m, before=max_seconds, after=max_seconds), 2)
-    crowded = [search.crowded_cells(rows) for rows in sources or (first, second)]
-    return search.measure(_join_cells(homes, visitors, *crowded).where(search.is_near(*conditions)))
+    sources = sources or (first, second)
+    spread = partial(search.cover, radius_m=radius_m, before=max_seconds, after=max_seconds)
+    homes, visitors = _as_side(first.withColumn("cell", search.home_cell()), 1), _as_side(spread(second), 2)
+    if skew.is_broadcastable(spread(sources[1])):
+        same_cell = homes.join(F.broadcast(visitors), "cell")
+    else:
+        same_cell = _join_cells(homes, visitors, *map(search.crowded_cells, sources))
+    return search.measure(same_cell.where(search.is_near(*conditions)))
 
 
 @dataclass(frozen=True)
@@ -72,9 +78,11 @@ class _Search:
     max_seconds: int
 
     def home_cell(self) -> Column:
+        """The cell in which a point lies."""
         return _in_slot(self._grid.home_cell(F.col("latitude"), F.col("longitude")), time_slot("ts", self._slot))
 
     def cover(self, points: DataFrame, radius_m: float, before: int, after: int) -> DataFrame:
+        """Repeat each point for every `cell` that its circle and span of seconds reach, with its `overflow`."""
         slots = F.posexplode(slots_touched("ts", before, after, self._slot)).alias("slot_step", "slot")
         cell = _in_slot(F.col("cell"), F.col("slot"))
         overflow = F.col("overflow") + overflow_bit("slot_step", LATER)
@@ -85,9 +93,11 @@ class _Search:
         )
 
     def crowded_cells(self, points: DataFrame) -> DataFrame | None:
+        """The cells that hold too many of the points for one join key, if there are any."""
         return skew.find_hot_keys(points, self.home_cell(), ROWS_PER_SHARD)
 
     def is_near(self, *conditions: Column) -> Column:
+        """The two sides of a row are within the limits and meet the further conditions."""
         cheapest_first = [
             _seconds_apart() <= self.max_seconds,
             difference("latitude") <= latitude_reach(self.radius_m),
@@ -97,6 +107,7 @@ class _Search:
         return all_of(cheapest_first)
 
     def measure(self, pairs: DataFrame) -> DataFrame:
+        """Exchange the columns of the join for the time and the distance between the two sides."""
         measures = {"time_diff_seconds": _seconds_apart(), "distance_m": _metres_apart()}
         return pairs.drop("cell", "overflow_1", "overflow_2").withColumns(measures)
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a few numbers take under 100 bytes each in a hash table.
+# Rows of a few numbers and ids take about 100 bytes each in a hash table.
 MAX_BROADCAST_ROWS = 500_000
 # Only the largest keys are singled out, which bounds their broadcast. Any other key then holds at
 # most one part in this many of all rows.
@@ -23,7 +23,7 @@ _SAMPLED_ROWS_AT_LIMIT = 50
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether a table with a few numbers per row is small enough to send to every executor."""
+    """Whether a table with a few numbers and ids per row is small enough to send to every executor."""
     return rows.count() <= MAX_BROADCAST_ROWS
 
 

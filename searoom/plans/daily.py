@@ -52,6 +52,7 @@ class DailyDetection:
         self.table.overwrite_partitions(pairs.detect(reports, settings))
 
     def finished_days(self) -> set[date]:
+        """The days whose pairs are stored for good."""
         return {date.fromisoformat(name) for name in files.list_names(self.table.spark, self._markers)}
 
     def summary(self) -> DataFrame:

@@ -179,6 +179,7 @@ def _no_encounter(outputs: Outputs) -> str:
 def _publish(
     rows: DataFrame, path: str, problem_if_empty: str, strict: bool, order_by: Sequence[str] = ()
 ) -> DataFrame:
+    """Write rows as one CSV file and return them. Having none is logged or, if `strict`, raised."""
     # Computed first, or the single task that writes the file would also do the whole scan.
     rows = materialize(rows)
     write_csv_file(rows, path, order_by)

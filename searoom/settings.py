@@ -28,6 +28,7 @@ class Period:
             raise ValueError(f"The period ends on {self.last_day}, before it starts on {self.first_day}")
 
     def days(self) -> list[date]:
+        """All days of the period, in order."""
         return [self.first_day + timedelta(n) for n in range((self.last_day - self.first_day).days + 1)]
 
 
@@ -157,6 +158,15 @@ class Weights:
     service_vessel_penalty: float = 1.0
 
 
+@dataclass(frozen=True)
+class LiveFeed:
+    """How long streaming jobs wait for a report, what silence ends a session, and what score raises an alert."""
+
+    max_delay_seconds: int = 600
+    session_gap_seconds: int = 600
+    alert_below_score: float = 0.0
+
+
 @dataclass(frozen=True)
 class Settings:
     """All settings of one study."""
@@ -172,6 +182,7 @@ class Settings:
     aftermath: Aftermath = Aftermath()
     penalties: Penalties = Penalties()
     weights: Weights = Weights()
+    live: LiveFeed = LiveFeed()
     shortlist_size: int = 100
     # Models that are tested on later data learn from what lies before this day.
     first_test_day: date = date(2021, 12, 21)

@@ -14,6 +14,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
@@ -38,6 +39,7 @@ def holds_data(spark: SparkSession, path: str) -> bool:
 
 
 def touch(spark: SparkSession, path: str) -> None:
+    """Write an empty file, and the folders that lead to it."""
     system, location = _locate(spark, path)
     system.create(location).close()
 

@@ -49,12 +49,12 @@ def jump_rule(settings: Settings = DEFAULTS) -> AlertRule:
     return AlertRule("jump_alerts", find, "ts", look_back=settings.jumps.max_gap_seconds, look_ahead=0)
 
 
-def collision_rule(settings: Settings = DEFAULTS, score_below: float = 0.0) -> AlertRule:
+def collision_rule(settings: Settings = DEFAULTS) -> AlertRule:
     """An alert for each valid candidate with a low score."""
 
     def find(reports: DataFrame) -> DataFrame:
         scored = scoring.score_pairs(pairs.detect(reports, settings), reports, settings)
-        return scored.where(F.col("score") < score_below).select(scoring.SCORE_COLUMNS)
+        return scored.where(F.col("score") < settings.live.alert_below_score).select(scoring.SCORE_COLUMNS)
 
     windows = settings.windows
     # A neighbouring candidate is chosen from its whole minute, and each pair has reports on both sides.
@@ -68,8 +68,8 @@ def raise_alerts(
     feed: DataFrame, output: StreamOutput, rule: AlertRule, settings: Settings = DEFAULTS
 ) -> list[StreamingQuery]:
     """Store each alert of the rule exactly once, as soon as all reports that it depends on are in."""
-    job = LookbackJob(output, rule.name, rule.look_ahead + rule.look_back, rule.newly_settled)
-    return [job.start(timely_or_closing(feed, is_moving(settings.speeds)))]
+    job = LookbackJob(output, rule.name, settings.live, rule.look_ahead + rule.look_back, rule.newly_settled)
+    return [job.start(timely_or_closing(feed, is_moving(settings.speeds), settings.live))]
 
 
 def read_alerts(spark: SparkSession, output: StreamOutput, rule: AlertRule) -> DataFrame:

@@ -1,6 +1,6 @@
 """The live feed: a folder in which Parquet files of typed reports land in order of arrival.
 
-A report is *timely* if it arrives within ten minutes of its own time, and not before it. Because
+A report is *timely* if it arrives soon after its own time, by default within ten minutes. Because
 that depends on the report alone, results do not depend on how the feed is cut into batches, and a
 transponder with a wrong clock cannot drag the watermark ahead.
 """
@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from searoom.functions.clock import midnight, seconds_between
 from searoom.operators.timeline import with_batch
+from searoom.settings import LiveFeed
 from searoom.sources import files
 from searoom.sources.inputs import SCHEMAS
 
-MAX_DELAY_SECONDS = 600
-
 _CLOSING_DAY = date(9999, 1, 1)
 _MIN_DELIVERIES = 2
 
@@ -57,19 +56,20 @@ def is_closing_notice() -> Column:
     return F.col("received_at") == midnight(_CLOSING_DAY)
 
 
-def is_timely() -> Column:
-    """The report arrived within ten minutes of its own time."""
-    return seconds_between("ts", "received_at").between(0, MAX_DELAY_SECONDS)
+def is_timely(live: LiveFeed) -> Column:
+    """The report arrived neither before its own time nor too long after it."""
+    return seconds_between("ts", "received_at").between(0, live.max_delay_seconds)
 
 
-def timely_or_closing(feed: DataFrame, condition: Column) -> DataFrame:
+def timely_or_closing(feed: DataFrame, condition: Column, live: LiveFeed) -> DataFrame:
     """The timely reports that meet a condition, and the closing notice."""
-    return feed.where((is_timely() & condition) | is_closing_notice())
+    return feed.where((is_timely(live) & condition) | is_closing_notice())
 
 
-def with_watermark(reports: DataFrame) -> DataFrame:
+def with_watermark(reports: DataFrame, live: LiveFeed) -> DataFrame:
     """Put timely reports under a watermark that never drops one of them and that the closing notice ends."""
-    return reports.withWatermark("ts", f"{MAX_DELAY_SECONDS + 1} seconds").where(F.col("ts") < midnight(_CLOSING_DAY))
+    marked = reports.withWatermark("ts", f"{live.max_delay_seconds + 1} seconds")
+    return marked.where(F.col("ts") < midnight(_CLOSING_DAY))
 
 
 def replay(

@@ -18,8 +18,6 @@ from searoom.streaming.lookback import Advance, LookbackJob
 from searoom.streaming.output import StreamOutput
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS
 
-SESSION_GAP_SECONDS = 600
-
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 _LATEST_SCHEMA = "mmsi string, ts timestamp, latitude double, longitude double, received_at timestamp, n_reports bigint"
 
@@ -30,15 +28,15 @@ def preprocess(raw: DataFrame, output: StreamOutput, settings: Settings = DEFAUL
 
 
 def deduplicate(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
-    """Store the first timely copy of each moving report in `distinct_positions`, and all others in `untimely`."""
+    """Store each timely moving report once in `distinct_positions`, and those that are not timely in `untimely`."""
     # State keys are compared as bytes; adding zero turns -0.0 into 0.0.
     unsigned_zeros = {axis: F.col(axis) + 0.0 for axis in ("latitude", "longitude")}
-    reports = timely_or_closing(feed, is_moving(settings.speeds)).select(REPORT_COLUMNS).withColumns(unsigned_zeros)
+    timely = timely_or_closing(feed, is_moving(settings.speeds), settings.live)
     # On a stream, dropDuplicates alone would shuffle every copy of a report to the task with its state.
-    distinct = with_watermark(drop_nearby_duplicates(reports, POSITION_KEY)).dropDuplicates(POSITION_KEY)
+    thinned = drop_nearby_duplicates(timely.select(REPORT_COLUMNS).withColumns(unsigned_zeros), POSITION_KEY)
     return [
-        output.append(distinct, "distinct_positions"),
-        output.append(feed.where(is_moving(settings.speeds) & ~is_timely()), "untimely"),
+        output.append(with_watermark(thinned, settings.live).dropDuplicates(POSITION_KEY), "distinct_positions"),
+        output.append(feed.where(is_moving(settings.speeds) & ~is_timely(settings.live)), "untimely"),
     ]
 
 
@@ -52,8 +50,9 @@ def close_pairs(feed: DataFrame, output: StreamOutput, settings: Settings = DEFA
         pairs = pair_vessels(positions, rule.max_distance_m, rule.max_seconds, is_wanted, source=advance.reports)
         return pairs.drop("is_new_1", "is_new_2")
 
-    reports = timely_or_closing(feed, is_moving(settings.speeds)).select(*POSITION_KEY, "received_at")
-    return [LookbackJob(output, "close_pairs", rule.max_seconds, new_pairs).start(reports)]
+    timely = timely_or_closing(feed, is_moving(settings.speeds), settings.live)
+    job = LookbackJob(output, "close_pairs", settings.live, rule.max_seconds, new_pairs)
+    return [job.start(timely.select(*POSITION_KEY, "received_at"))]
 
 
 def area_traffic(
@@ -63,8 +62,9 @@ def area_traffic(
 
     Counting per vessel first gives exact distinct counts without a set of ids in any one state row.
     """
+    timely = timely_or_closing(feed, is_moving(settings.speeds), settings.live)
     per_vessel = (
-        join_areas(with_watermark(timely_or_closing(feed, is_moving(settings.speeds))), areas)
+        join_areas(with_watermark(timely, settings.live), areas)
         .groupBy("area_id", F.window("ts", "1 hour"), "mmsi")
         .agg(F.count("*").alias("n_reports"), F.sum("sog").alias("sog_sum"), F.max("sog").alias("max_sog"))
     )
@@ -81,9 +81,10 @@ def area_traffic(
 
 def track_sessions(feed: DataFrame, output: StreamOutput, settings: Settings = DEFAULTS) -> list[StreamingQuery]:
     """Store each unbroken spell of a vessel's reports in `sessions` once it has ended."""
+    timely = timely_or_closing(feed, has_speed(settings.speeds), settings.live)
     sessions = (
-        with_watermark(timely_or_closing(feed, has_speed(settings.speeds)))
-        .groupBy("mmsi", F.session_window("ts", f"{SESSION_GAP_SECONDS} seconds"))
+        with_watermark(timely, settings.live)
+        .groupBy("mmsi", F.session_window("ts", f"{settings.live.session_gap_seconds} seconds"))
         .agg(
             F.min("ts").alias("start_ts"),
             F.max("ts").alias("end_ts"),
@@ -125,4 +126,5 @@ def latest_positions(feed: DataFrame, output: StreamOutput) -> list[StreamingQue
 
 
 def latest_table(spark: SparkSession, output: StreamOutput) -> VesselTable:
+    """The table that `latest_positions` keeps up to date."""
     return VesselTable(spark, output.path("latest_positions"), _LATEST_SCHEMA)

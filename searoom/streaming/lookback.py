@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from searoom.errors import MissingInputError
+from searoom.settings import LiveFeed
 from searoom.sources import files
-from searoom.streaming.feed import MAX_DELAY_SECONDS, is_closing_notice
+from searoom.streaming.feed import is_closing_notice
 from searoom.streaming.output import StreamOutput
 
 _BEFORE_ANY_REPORT = -(2**62)
@@ -55,6 +56,7 @@ class LookbackJob:
 
     output: StreamOutput
     name: str
+    live: LiveFeed
     look_back: int
     compute: Callable[[Advance], DataFrame]
 
@@ -63,10 +65,11 @@ class LookbackJob:
         return self.output.for_each_batch(reports, self.name, self._handle)
 
     def _handle(self, batch: DataFrame, number: int) -> None:
+        """Keep what later batches need of this one, store its result, and only then note it as done."""
         spark = batch.sparkSession
         before = self._progress_after(spark, number - 1)
         clock = batch.agg(F.coalesce(F.max(F.unix_seconds("received_at")), F.lit(_BEFORE_ANY_REPORT))).first()[0]
-        complete = max(before.complete, clock - MAX_DELAY_SECONDS)
+        complete = max(before.complete, clock - self.live.max_delay_seconds)
 
         arrived = batch.where(~is_closing_notice())
         folder = next(name for name in map(str, count()) if name not in before.recent)

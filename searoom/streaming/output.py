@@ -15,6 +15,7 @@ class StreamOutput:
     interval: str | None = None
 
     def path(self, name: str) -> str:
+        """Where the job's table of that name lies."""
         return f"{self.folder}/{name}"
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:

@@ -75,6 +75,11 @@ class Study:
         """All candidates with their evidence."""
         return evidence.gather(self.close_pairs, self.feed, self.settings)
 
+    @cached_property
+    def assessed(self) -> DataFrame:
+        """All candidates with their verdict, and with a score if they are valid."""
+        return scoring.assess(self.features, self.settings)
+
     @cached_property
     def scored(self) -> DataFrame:
         """The valid candidates with their evidence, flags, penalties and score."""

@@ -73,6 +73,7 @@ def _accept_reachable(batches: Batches, rule: JumpRule) -> Batches:
 
 
 def _accepted_rows(fixes: Fixes, rule: JumpRule) -> np.ndarray:
+    """Mark the rows to keep. From each broken step on, rows go until one is reachable from the row before it."""
     points = _as_tuples(fixes)
     accepted = np.ones(len(points), bool)
     row = 0
@@ -116,6 +117,7 @@ class _OpenTracks:
 
 
 def _number_tracks(batches: Batches, rule: JumpRule) -> Batches:
+    """Append `track_no`, assigning it to whole runs of rows that plainly continue each other."""
     current_day, tracks = None, None
     for batch in batches:
         fixes = Fixes.of(batch)

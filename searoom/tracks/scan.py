@@ -36,6 +36,7 @@ class Fixes(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> "Fixes":
+        """Read a batch that is sorted in track order."""
         second = batch["ts"].cast(pa.int64()).to_numpy() // 1_000_000
         vessel = batch["mmsi"].dictionary_encode().indices.to_numpy()
         opens_day = np.r_[True, (np.diff(vessel) != 0) | (np.diff(second // DAY) != 0)]

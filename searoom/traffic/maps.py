@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from searoom.encounters.pairs import VESSEL_PAIR
 from searoom.functions.clock import MINUTE, time_slot
 from searoom.functions.geo import map_cell
-from searoom.operators.components import connected_components
+from searoom.operators.components import with_component_totals
 from searoom.sources.workspace import materialize
 
 MAP_CELL = ["lat_bin", "lon_bin"]
@@ -44,25 +44,23 @@ def hotspots(candidates: DataFrame, tracks: DataFrame, degrees: float = COARSE_D
     )
 
 
+def mooring_cells(stationary: DataFrame, degrees: float = FINE_DEGREES, min_vessels: int = 2) -> DataFrame:
+    """The cells in which several vessels have lain still."""
+    cells = stationary.groupBy(map_cell(degrees)).agg(F.count_distinct("mmsi").alias("n_vessels"))
+    return cells.where(F.col("n_vessels") >= min_vessels)
+
+
 def mooring_zones(stationary: DataFrame, degrees: float = FINE_DEGREES, min_vessels: int = 2) -> DataFrame:
-    """The cells in which several vessels have lain still, each with the zone of touching cells that it is in."""
-    dense = materialize(
-        stationary.groupBy(map_cell(degrees))
-        .agg(F.count_distinct("mmsi").alias("n_vessels"))
-        .where(F.col("n_vessels") >= min_vessels)
-        .withColumn("node", _cell_name(0, 0))
-    )
+    """The `mooring_cells`, each with the zone of touching cells that it is in."""
+    dense = materialize(mooring_cells(stationary, degrees, min_vessels).withColumn("node", _cell_name(0, 0)))
     # The cell itself and half of its eight neighbours; the other half look back at it.
     onward = [_cell_name(north, east) for north, east in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))]
     touching = dense.select(F.col("node").alias("node_1"), F.explode(F.array(*onward)).alias("node_2")).join(
         dense.select(F.col("node").alias("node_2")), "node_2", "semi"
     )
-    cells = dense.join(connected_components(touching), "node")
     first = F.min(F.struct(*MAP_CELL))
-    zones = cells.groupBy("component").agg(
-        first.lat_bin.alias("zone_lat_bin"), first.lon_bin.alias("zone_lon_bin"), F.count("*").alias("zone_cells")
-    )
-    return cells.join(zones, "component").drop("component", "node")
+    zone = [first.lat_bin.alias("zone_lat_bin"), first.lon_bin.alias("zone_lon_bin"), F.count("*").alias("zone_cells")]
+    return with_component_totals(dense, touching, *zone).drop("node")
 
 
 def _cell_name(north: int, east: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.study import Study
 from searoom.tracks.cleaning import measure_steps
-from searoom.traffic import areas, maps, sketches
+from searoom.traffic import areas, maps, routine, sketches
 
 
 def geofence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +35,12 @@ def mooring_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.mooring_zones(Study(spark, data_dir).stationary)
 
 
+def routine_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored candidates, marked where a harbour, long companionship or a service craft explains them."""
+    study = Study(spark, data_dir)
+    return routine.mark_routine(study.assessed, study.stationary, study.table("vessel_statics"))
+
+
 def approx_traffic_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different vessels sail each cell of sea, by day and overall."""
     return sketches.vessel_density(sketches.daily_vessel_sketches(Study(spark, data_dir).moving))

@@ -4,19 +4,23 @@ Each particular is kept with the time at which it was reported. Two entries can
 in any order and any number of times, which makes late and replayed batches harmless.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.text import is_usable_name
 from searoom.sources.tables import VesselTable
 
 PARTICULARS = ("vessel_name", "ship_type", "length_m")
+# The declared types of the craft whose work is to come alongside others.
+SERVICE_TYPES = ("Pilot", "SAR", "Tug", "Law enforcement")
+
 _ENTRY_SCHEMA = """mmsi string, first_reported_at timestamp, last_reported_at timestamp,
     vessel_name string, vessel_name_at timestamp, ship_type string, ship_type_at timestamp,
     length_m int, length_m_at timestamp"""
 
 
 def register_table(spark: SparkSession, path: str) -> VesselTable:
+    """The register stored at a path, which the first upsert creates."""
     return VesselTable(spark, path, _ENTRY_SCHEMA)
 
 
@@ -26,6 +30,7 @@ def upsert_messages(messages: DataFrame, table: VesselTable) -> None:
 
 
 def read_register(table: VesselTable) -> DataFrame:
+    """Each vessel's particulars, and when it first and last described itself."""
     return table.read().select("mmsi", *PARTICULARS, "first_reported_at", "last_reported_at")
 
 
@@ -42,7 +47,13 @@ def entries(messages: DataFrame) -> DataFrame:
     return _merge(usable.withColumns({"first_reported_at": at, "last_reported_at": at, **timed}))
 
 
+def is_service_craft() -> Column:
+    """An entry's type is one of the `SERVICE_TYPES`. Null if its type is unknown."""
+    return F.col("ship_type").isin(*SERVICE_TYPES)
+
+
 def _merge(rows: DataFrame) -> DataFrame:
+    """Combine each vessel's entries into one."""
     latest = []
     for name in PARTICULARS:
         at = F.col(f"{name}_at")

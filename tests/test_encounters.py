@@ -2,7 +2,7 @@
 
 import pytest
 
-from searoom.encounters import candidates, company, evidence, kinematics, pairs
+from searoom.encounters import candidates, company, evidence, kinematics, pairs, scoring
 from tests.builders import MIDNIGHT, NOON, at, collision, records, report, table, voyage
 
 
@@ -88,6 +88,11 @@ def test_speed_windows_leave_out_the_moment_itself_and_count_repeats(spark):
     ]
 
 
+def test_a_stored_pair_is_not_scored_if_one_vessel_has_no_reports_left(spark):
+    stored = pair_rows(spark, [pair(0, ids=("007", "42")), pair(0, ids=("42", "withdrawn"))])
+    assert records(scoring.score_pairs(stored, table(spark, collision())), "mmsi_2") == [("42",)]
+
+
 def test_a_vanished_vessel_stopped_or_garbled_or_fell_silent(spark):
     fates = {"stopped": {"sog": 0.0}, "garbled": {"latitude": 91.0}, "silent": {"ts": at(601), "sog": 0.0}}
     rows = [report(fate, second, **change) for fate in fates for second, change in ((-1, {}), (600, fates[fate]))]

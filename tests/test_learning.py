@@ -6,8 +6,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from searoom.encounters.candidates import CANDIDATE_KEY
+from searoom.functions.geo import map_cell
 from searoom.learning import anomalies, classifier, collisions, forecast, lanes, queries
+from searoom.learning.moves import minute_moves
 from searoom.sources.inputs import read_input
+from searoom.study import Study
 from searoom.tracks.scan import metres_between
 from tests.builders import DAY, at, records, table, voyage
 from tests.comparing import expected_rows, to_pandas
@@ -112,3 +116,42 @@ def test_two_crossing_routes_make_two_lanes_with_a_junction(spark):
     junctions = found[found.is_junction]
     assert junctions.lane_id.nunique() == 2
     assert metres_between(junctions.latitude, junctions.longitude, 55.225, 14.245).max() < 4000
+
+
+def test_sailing_in_a_lane_is_told_from_crossing_it(spark):
+    network = spark.createDataFrame(
+        [("east", 0, 0, 90.0), ("north", 0, 0, 179.0)], ["lane_id", "lat_bin", "lon_bin", "axis_degrees"]
+    )
+    cases = [
+        (0.01, 95.0, 268.0, "east", "same_lane"),
+        (0.01, 10.0, 90.0, "north", "junction"),
+        (0.01, 90.0, 45.0, "east", "crossing_lane"),
+        (0.01, 45.0, 225.0, None, "outside_lanes"),
+        (0.01, 90.0, None, "east", "unknown"),
+        (9.0, 90.0, None, None, "outside_lanes"),
+    ]
+    courses = spark.createDataFrame(
+        [("1", "2", minute, 0.01, *case[:3]) for minute, case in enumerate(cases)],
+        [*CANDIDATE_KEY, "collision_longitude", "collision_latitude", "course_1", "course_2"],
+    )
+    found = records(lanes.lane_use(courses, network), "collision_minute", "lane_id_1", "lane_use")
+    assert [row[1:] for row in found] == [case[3:] for case in cases]
+
+
+def test_vessels_that_share_a_learned_lane_rarely_cross_each_other(spark, sample_dir):
+    found = to_pandas(queries.lane_encounters(spark, sample_dir(0.01)))
+    geometry = expected_rows(sample_dir(0.01), "encounter_geometry").to_pandas()
+    both = found.merge(geometry, on=CANDIDATE_KEY)
+    assert len(both) == len(found) == len(geometry)
+    crossing_share = (both.situation == "crossing").groupby(both.lane_use).mean()
+    assert crossing_share["same_lane"] < 0.1 and crossing_share["crossing_lane"] > 0.5
+
+
+def test_lanes_learned_from_earlier_days_predict_the_courses_of_later_ones(spark, sample_dir):
+    tracks, is_earlier = Study(spark, sample_dir(0.1)).tracks, F.col("ts") < at(7 * DAY)
+    network = to_pandas(lanes.lane_network(tracks.where(is_earlier)))
+    later = minute_moves(tracks.where(~is_earlier)).dropna(subset="course")
+    moves = to_pandas(later.select("mmsi", "ts", "course", *map_cell(lanes.LANE_CELL_DEGREES))).merge(network)
+    off_axis = ((moves.course - moves.axis_degrees + 90) % 180 - 90).abs()
+    # A course drawn at random would be this near to a lane one time in six.
+    assert (off_axis.groupby([moves.mmsi, moves.ts]).min() <= 15).mean() > 0.6

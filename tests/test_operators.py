@@ -67,8 +67,9 @@ def test_rows_all_over_the_globe_are_paired_exactly_once(spark, radius_m):
     assert found and found == nearby_by_brute_force(rows, radius_m, 1)
 
 
-@pytest.mark.parametrize("rows_per_shard", [2000, 3])
-def test_rows_of_two_tables_meet_exactly_once(spark, scattered, monkeypatch, rows_per_shard):
+@pytest.mark.parametrize(("max_broadcast_rows", "rows_per_shard"), [(500_000, 2000), (0, 2000), (0, 3)])
+def test_rows_of_two_tables_meet_exactly_once(spark, scattered, monkeypatch, max_broadcast_rows, rows_per_shard):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_broadcast_rows)
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", rows_per_shard)
     first, second = ([row for row in scattered if (row["mmsi"] < "4") == is_first] for is_first in (True, False))
     found = records(proximity.join_nearby(table(spark, first), table(spark, second), 100, 30), "mmsi_1", "mmsi_2")

@@ -20,7 +20,8 @@ def lopsided(spark):
 
 @pytest.fixture
 def low_limits(monkeypatch):
-    """Make the busier half of a small sample count as hot."""
+    """Make the busier half of a small sample count as hot, and nothing as small enough to broadcast."""
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(cleaning, "FLOOD_REPORTS", 60)
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 8)
 
@@ -48,6 +49,7 @@ def test_keys_beyond_the_hottest_keep_all_their_rows(lopsided, monkeypatch):
         "remove_jumps",
         "track_segments",
         "detect_close_pairs",
+        "encounter_features",
         "passes_near_stationary",
         "incident_witnesses",
         "area_visits",
