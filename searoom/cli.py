@@ -10,12 +10,12 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from searoom import catalog
-from searoom.errors import EmptyResultError, MissingInputError
+from searoom.errors import EmptyResultError, MissingInputError, OutOfOrderError
 from searoom.plans import corrections, search, store
 from searoom.plans.daily import DailyDetection
 from searoom.session import build_session
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.archive import watch_archive
+from searoom.sources.archive import HEADER, watch_archive
 from searoom.sources.inputs import SCHEMAS
 from searoom.sources.tables import read_parquet
 from searoom.streaming import alerts, feed, jobs
@@ -35,7 +35,7 @@ STREAMS = (
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. A missing input or an empty result ends it with a message and status 1."""
+    """Run one command. A job that cannot go on ends it with a message and status 1."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -57,7 +57,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(f"cannot use {args.settings}: {error}")
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args, settings)
-    except (MissingInputError, EmptyResultError) as error:
+    except (MissingInputError, EmptyResultError, OutOfOrderError) as error:
         parser.exit(1, f"searoom: {error}\n")
 
 
@@ -100,7 +100,10 @@ def _correct(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a streaming job on the files that land in a folder."""
     output = StreamOutput(args.output, args.interval)
-    source = watch_archive(spark, args.source) if args.job == "preprocess" else feed.read_feed(spark, args.source)
+    if args.job == "preprocess":
+        source = watch_archive(spark, args.source, header=args.header.split(","))
+    else:
+        source = feed.read_feed(spark, args.source, args.max_batch_bytes)
     starters = {
         "preprocess": lambda: jobs.preprocess(source, output, settings),
         "deduplicate": lambda: jobs.deduplicate(source, output, settings),
@@ -165,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     argument("source", help="folder in which files land: CSV for preprocess, else Parquet")
     argument("output", help="folder for the job's tables and checkpoints")
     argument("--interval", help="keep running, with a batch every interval such as '30 seconds'")
+    argument("--max-batch-bytes", type=int, help="work off a backlog of Parquet files in batches of this size")
+    argument("--header", default=",".join(HEADER), help="first line of the CSV files, if it is not the usual one")
     argument("--areas", help="Parquet table of watched areas")
 
     argument = add("close-feed", _close_feed, takes_settings=False)

@@ -7,3 +7,7 @@ class MissingInputError(FileNotFoundError):
 
 class EmptyResultError(ValueError):
     """A stage has no rows to work on or to publish."""
+
+
+class OutOfOrderError(ValueError):
+    """A delivery is older than one that is merged already, and would undo it."""

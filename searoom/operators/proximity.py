@@ -39,7 +39,7 @@ def pair_vessels(
     search = _Search(radius_m, max_seconds)
     copies = search.cover(points, radius_m / 2, before=0, after=max_seconds)
     first, second = _as_side(copies, 1), _as_side(copies, 2)
-    in_first_shared_cell = F.expr("overflow_1 & overflow_2 = 0")
+    in_first_shared_cell = F.expr("(overflow_1 & overflow_2) = 0")
     is_pair = in_first_shared_cell & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)
     crowded = search.crowded_cells(points if source is None else source)
     return search.measure(_join_cells(first, second, None, crowded).where(is_pair))

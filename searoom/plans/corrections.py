@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.encounters import pairs
+from searoom.errors import MissingInputError, OutOfOrderError
+from searoom.functions.clock import utc_text
 from searoom.functions.columns import fails, first_match
 from searoom.functions.validity import has_position, is_moving
 from searoom.operators.ranking import best_per_group
 from searoom.plans.store import with_day
 from searoom.settings import DEFAULTS, Settings, SpeedRange
-from searoom.sources.tables import Table, partition_values
+from searoom.sources import files
+from searoom.sources.tables import Table, partition_values, table_exists
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, drop_repeats
 
@@ -33,9 +36,10 @@ def merge_changes(
     """Apply one or more deliveries to a `corrected_table`, and return the days that they touch.
 
     The latest change to a report decides. An upsert at a speed that is not moving withdraws it,
-    like a delete. Deliveries must not be merged after later ones. Unusable changes are written to
-    `rejected_path` with their `reason`, in one partition per delivery.
+    like a delete. Deliveries that are all older than the last one merged are refused. Unusable
+    changes are written to `rejected_path` with their `reason`, in one partition per delivery.
     """
+    _note_latest_delivery(changes, table)
     judged = changes.withColumn("reason", _rejection_reason())
     rejected = judged.dropna(subset="reason").withColumn("delivery", F.unix_seconds("delivered_at"))
     writer = rejected.hint("rebalance", "delivery").write.partitionBy("delivery")
@@ -52,6 +56,20 @@ def merge_changes(
     return days
 
 
+def _note_latest_delivery(changes: DataFrame, table: Table) -> None:
+    """Record in the table how far its deliveries go, unless that would be a step back."""
+    if not table_exists(table.spark, table.path):
+        raise MissingInputError(f"There is no table at {table.path} to merge changes into")
+    latest = changes.agg(utc_text(F.max("delivered_at"))).first()[0]
+    if latest is None:
+        return
+    note = f"{table.path}/_latest_delivery"
+    merged = files.read_text(table.spark, note)
+    if merged and latest < merged:
+        raise OutOfOrderError(f"The delivery of {latest} is older than that of {merged}, which is merged already")
+    files.write_text(table.spark, note, latest)
+
+
 def _rejection_reason() -> Column:
     reasons = [
         (fails(F.col("change_kind").isin("upsert", "delete")), "unknown_kind"),

@@ -1,5 +1,7 @@
 """The archive of daily CSV files in which coastal stations deliver position reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -42,9 +44,14 @@ def read_archive(spark: SparkSession, folder: str, multiline: bool = False) -> D
     return _used_fields(records)
 
 
-def watch_archive(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The used fields of the files that land in a folder, as a stream of text."""
-    schema = StructType([StructField(field, StringType()) for field in HEADER])
+def watch_archive(
+    spark: SparkSession, folder: str, multiline: bool = False, header: Sequence[str] = tuple(HEADER)
+) -> DataFrame:
+    """The used fields of the files that land in a folder, as a stream of text.
+
+    A stream may start before its first file, so the fields of the `header` are declared and not read.
+    """
+    schema = StructType([StructField(field, StringType()) for field in header])
     return _used_fields(spark.readStream.schema(schema).options(**_READING, multiLine=multiline).csv(folder))
 
 

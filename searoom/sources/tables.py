@@ -11,10 +11,18 @@ from searoom.errors import MissingInputError
 from searoom.sources import files
 from searoom.sources.workspace import materialize
 
+# What Spark leaves in the folder of a finished batch write, and of a streaming sink.
+_MARKERS = ("_SUCCESS", "_spark_metadata")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether the path holds a table, if only an empty one. The leavings of a write that died do not count."""
+    return any(name in _MARKERS or not name.startswith(("_", ".")) for name in files.list_names(spark, path))
+
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table with a declared schema, which also works when it has no rows."""
-    if not files.list_names(spark, path):
+    if not table_exists(spark, path):
         raise MissingInputError(f"There is no table at {path}")
     return spark.read.schema(schema).parquet(path)
 
@@ -41,12 +49,13 @@ class Table:
 
     def create(self) -> None:
         """Make an empty table unless one is there."""
-        if not files.list_names(self.spark, self.path):
+        if not table_exists(self.spark, self.path):
             files.touch(self.spark, f"{self.path}/_SUCCESS")
 
     def overwrite(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the whole table. `regroup=False` saves a shuffle if rows already come partition by partition."""
         self._writer(rows, regroup).option("partitionOverwriteMode", "static").parquet(self.path)
+        self.create()
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows lie."""

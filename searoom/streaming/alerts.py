@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from searoom.encounters import pairs, scoring
 from searoom.functions.clock import MINUTE
 from searoom.functions.validity import is_moving
+from searoom.operators.projection import with_columns_once
 from searoom.settings import DEFAULTS, Settings
 from searoom.streaming.feed import timely_or_closing
 from searoom.streaming.lookback import Advance, LookbackJob, read_results
@@ -54,7 +55,8 @@ def collision_rule(settings: Settings = DEFAULTS) -> AlertRule:
 
     def find(reports: DataFrame) -> DataFrame:
         scored = scoring.score_pairs(pairs.detect(reports, settings), reports, settings)
-        return scored.where(F.col("score") < settings.live.alert_below_score).select(scoring.SCORE_COLUMNS)
+        scores = with_columns_once(scored.select(scoring.SCORE_COLUMNS), {"score": F.col("score")})
+        return scores.where(F.col("score") < settings.live.alert_below_score)
 
     windows = settings.windows
     # A neighbouring candidate is chosen from its whole minute, and each pair has reports on both sides.

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from searoom.encounters import pairs
+from searoom.errors import OutOfOrderError
 from searoom.plans import corrections, store
 from searoom.plans.daily import DailyDetection
 from searoom.settings import Period, Settings
@@ -62,6 +63,8 @@ def test_corrections_reach_only_their_days_and_can_be_repeated(spark, reports, t
         (at(DAY), "2", "BOAT 2", None),
     ]
     assert records(spark.read.parquet(f"{tmp_path}/rejected"), "change_id", "reason") == [(8, "unknown_kind")]
+    with pytest.raises(OutOfOrderError, match="2021-12-18 12:00:00 is older"):
+        corrections.merge_changes(table(spark, first, "position_changes"), positions, f"{tmp_path}/rejected")
 
     differences = corrections.refresh_pairs(positions, stored, days)
     assert records(differences, "event_date", "change_kind") == [(DAYS[0], "removed"), (DAYS[1], "changed")]

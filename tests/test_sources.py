@@ -80,6 +80,15 @@ def test_an_update_that_stops_with_a_partition_lost_is_finished_by_the_next(spar
     assert records(numbers.read(), "part", "n") == [(1, 11), (3, 3)]
 
 
+def test_a_table_without_rows_is_told_from_one_whose_write_died(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), "n bigint, part bigint", "part", ("n",))
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="no table"):
+        stored.read()
+    stored.overwrite(spark.createDataFrame([], stored.schema))
+    assert stored.read().isEmpty()
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert workspace.new_run_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 
