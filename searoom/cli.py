@@ -11,15 +11,17 @@ from pyspark.sql import SparkSession
 
 from searoom import catalog
 from searoom.errors import EmptyResultError, MissingInputError, OutOfOrderError
+from searoom.ingest import loading
 from searoom.plans import corrections, search, store
 from searoom.plans.daily import DailyDetection
 from searoom.session import build_session
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.archive import HEADER, watch_archive
+from searoom.sources.archive import HEADER, read_archive, watch_archive
 from searoom.sources.inputs import SCHEMAS
 from searoom.sources.tables import read_parquet
 from searoom.streaming import alerts, feed, jobs
 from searoom.streaming.output import StreamOutput, wait_for
+from searoom.vessels import register
 
 STAGES = ("preprocess", "detect", "rank", "trajectory", "report", "plot")
 STREAMS = (
@@ -42,12 +44,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in catalog.queries().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "search" and "preprocess" in args.stages and not (args.csv or args.positions):
-        parser.error("a search starts from --csv or from --positions")
-    if args.command == "search" and args.csv and args.positions:
-        parser.error("give either --csv or --positions")
-    if args.command == "stream" and args.job == "area-traffic" and not args.areas:
-        parser.error("area-traffic needs --areas")
+    if mistake := _mistake(args):
+        parser.error(mistake)
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("searoom").setLevel(logging.INFO)
@@ -61,6 +59,17 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"searoom: {error}\n")
 
 
+def _mistake(args: argparse.Namespace) -> str | None:
+    """What is wrong with a combination of options, if anything."""
+    if args.command == "search" and args.csv and args.positions:
+        return "give either --csv or --positions"
+    if args.command == "search" and "preprocess" in args.stages and not (args.csv or args.positions):
+        return "a search starts from --csv or from --positions"
+    if args.command == "stream" and args.job == "area-traffic" and not args.areas:
+        return "area-traffic needs --areas"
+    return None
+
+
 def _search(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Find the likeliest collision in a folder of CSV files or in a table of typed reports."""
     outputs, wanted = store.Outputs.inside(args.output), set(args.stages)
@@ -97,6 +106,18 @@ def _correct(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     corrections.refresh_pairs(positions, pairs, days, settings).groupBy("change_kind").count().show()
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Store the CSV records that a search would reject, each with the reason, and count them."""
+    counts = loading.quarantine(read_archive(spark, args.csv, args.multiline), args.output, settings)
+    counts.groupBy("verdict").sum("n_rows").toDF("verdict", "n_rows").orderBy("verdict").show()
+
+
+def _register(spark: SparkSession, args: argparse.Namespace, _settings: Settings) -> None:
+    """Merge static messages into the stored register of vessels."""
+    messages = read_parquet(spark, args.messages, SCHEMAS["vessel_statics"])
+    register.upsert_messages(messages, register.register_table(spark, args.register))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a streaming job on the files that land in a folder."""
     output = StreamOutput(args.output, args.interval)
@@ -138,45 +159,54 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def add(name: str, run: Callable, takes_settings: bool = True) -> Callable:
+    def add_command(name: str, run: Callable, takes_settings: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run, settings=None)
         if takes_settings:
             command.add_argument("--settings", type=Path, help="TOML file of settings that differ from the defaults")
-        return command.add_argument
-
-    argument = add("search", _search)
-    argument("output", help="folder for the results of all stages")
-    argument("--csv", help="folder of raw CSV files")
-    argument("--positions", help="Parquet table of typed reports, read in place of the preprocess stage's result")
-    argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
-    argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    argument("--strict", action="store_true", help="fail if there is no encounter to report")
-
-    argument = add("daily", _daily)
-    argument("positions", help="Parquet table of typed reports")
-    argument("pairs", help="pair table to build or continue")
-    argument("--days-per-step", type=int, default=1, help="days that share one Spark job")
-
-    argument = add("correct", _correct)
-    argument("folder", help="output folder of a search")
-    argument("changes", help="Parquet table of delivered changes")
-    argument("--start-from", help="first fill the corrected table from this table of typed reports")
-
-    argument = add("stream", _stream)
-    argument("job", choices=STREAMS)
-    argument("source", help="folder in which files land: CSV for preprocess, else Parquet")
-    argument("output", help="folder for the job's tables and checkpoints")
-    argument("--interval", help="keep running, with a batch every interval such as '30 seconds'")
-    argument("--max-batch-bytes", type=int, help="work off a backlog of Parquet files in batches of this size")
-    argument("--header", default=",".join(HEADER), help="first line of the CSV files, if it is not the usual one")
-    argument("--areas", help="Parquet table of watched areas")
-
-    argument = add("close-feed", _close_feed, takes_settings=False)
-    argument("source", help="folder of the feed")
-
-    argument = add("query", _query, takes_settings=False)
-    argument("name", choices=catalog.queries(), metavar="name", help="one of those shown by `list`")
-    argument("data", help="folder of input tables")
-    argument("--output", help="write the result to this new Parquet folder instead of showing its first rows")
+        return command
+
+    command = add_command("search", _search)
+    command.add_argument("output", help="folder for the results of all stages")
+    command.add_argument("--csv", help="folder of raw CSV files")
+    command.add_argument("--positions", help="Parquet table of typed reports to search instead")
+    command.add_argument("--stages", nargs="+", choices=STAGES, default=STAGES, help="run only these stages")
+    command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+    command.add_argument("--strict", action="store_true", help="fail if there is no encounter to report")
+
+    command = add_command("daily", _daily)
+    command.add_argument("positions", help="Parquet table of typed reports")
+    command.add_argument("pairs", help="pair table to build or continue")
+    command.add_argument("--days-per-step", type=int, default=1, help="days that share one Spark job")
+
+    command = add_command("correct", _correct)
+    command.add_argument("folder", help="output folder of a search")
+    command.add_argument("changes", help="Parquet table of delivered changes")
+    command.add_argument("--start-from", help="first fill the corrected table from this table of typed reports")
+
+    command = add_command("quarantine", _quarantine)
+    command.add_argument("csv", help="folder of raw CSV files")
+    command.add_argument("output", help="table for the rejected records")
+    command.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
+
+    command = add_command("register", _register, takes_settings=False)
+    command.add_argument("messages", help="Parquet table of static messages")
+    command.add_argument("register", help="register to build or update")
+
+    command = add_command("stream", _stream)
+    command.add_argument("job", choices=STREAMS)
+    command.add_argument("source", help="folder in which files land: CSV for preprocess, else Parquet")
+    command.add_argument("output", help="folder for the job's tables and checkpoints")
+    command.add_argument("--interval", help="keep running, with a batch every interval such as '30 seconds'")
+    command.add_argument("--max-batch-bytes", type=int, help="limit on a batch, if no two files overlap in time")
+    command.add_argument("--header", default=",".join(HEADER), help="first line of the CSV files, if unusual")
+    command.add_argument("--areas", help="Parquet table of watched areas")
+
+    command = add_command("close-feed", _close_feed, takes_settings=False)
+    command.add_argument("source", help="folder of the feed")
+
+    command = add_command("query", _query, takes_settings=False)
+    command.add_argument("name", choices=catalog.queries(), metavar="name", help="one of those shown by `list`")
+    command.add_argument("data", help="folder of input tables")
+    command.add_argument("--output", help="new Parquet folder for the result; else its first rows are shown")
     return parser

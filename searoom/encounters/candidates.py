@@ -66,7 +66,7 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
         F.max("distance_m").alias("farthest_m"),
     )
     # Context comes in whole minutes, or a block could choose another candidate than its neighbour.
-    context = math.ceil(max(windows.density_seconds, windows.duration_seconds) / MINUTE) * MINUTE
+    context = math.ceil(windows.pair_reach_seconds / MINUTE) * MINUTE
     in_order = Window.partitionBy(*VESSEL_PAIR, "block").orderBy("second")
     pairs_around = in_order.rangeBetween(-windows.density_seconds, windows.density_seconds)
     candidates_around = in_order.rangeBetween(-windows.duration_seconds, windows.duration_seconds)

@@ -76,10 +76,9 @@ def movements(candidates: DataFrame, reports: DataFrame, settings: Settings = DE
 
 def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
-    windows = settings.windows
-    candidates = materialize_with_ids(with_contact(pairs, windows))
-    reach = max(windows.speed_seconds, windows.movement_seconds)
-    vessels = _measure(candidates, reports, settings, reach, _speed_measures(settings) + _movement_measures(settings))
+    candidates = materialize_with_ids(with_contact(pairs, settings.windows))
+    measures = _speed_measures(settings) + _movement_measures(settings)
+    vessels = _measure(candidates, reports, settings, settings.windows.report_reach_seconds, measures)
     side_by_side = (
         of_side(side, source).alias(f"vessel_{side}_{name}")
         for side in (1, 2)

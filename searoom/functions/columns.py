@@ -27,7 +27,10 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 def first_match(cases: Iterable[tuple[Column, object]], otherwise: object = None) -> Column:
     """The value of the first case whose condition is true. A null condition does not match."""
-    return reduce(lambda chain, case: chain.when(*case), cases, F.when(F.lit(False), otherwise)).otherwise(otherwise)
+    chain = None
+    for condition, value in cases:
+        chain = F.when(condition, value) if chain is None else chain.when(condition, value)
+    return F.lit(otherwise) if chain is None else chain.otherwise(otherwise)
 
 
 def fails(condition: Column) -> Column:

@@ -1,28 +1,33 @@
 """A picture of each incident, as SVG text that Spark assembles for all incidents at once.
 
-Every mark is a row, and each incident's marks are joined into one document. A track contributes
-one position per second at most, so no document grows with the feed.
+An incident has at most two tracks, and each is drawn from one position per second at most, so no
+document grows with the feed.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import utc_text, utc_time_text
 from searoom.functions.text import display_name
 from searoom.functions.validity import has_position
-from searoom.incidents import trajectories
-from searoom.incidents.trajectories import AROUND_EVENT, TRACK_KEY
+from searoom.incidents.trajectories import (
+    AROUND_EVENT,
+    TRACK_KEY,
+    arrow_indexes,
+    label_indexes,
+    track_keys,
+    window_edges,
+)
 from searoom.operators.intervals import Span
-from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import FIX
 
 BLANK_PAGE = '<svg xmlns="http://www.w3.org/2000/svg"/>\n'
 
 # The map's place on a page of 960 by 720 pixels.
 _LEFT, _TOP, _WIDTH, _HEIGHT = 90, 100, 840, 560
 _GRID_SHARES = (0.1, 0.3, 0.5, 0.7, 0.9)
+_SQUARE = "M-5,-5 L5,-5 L5,5 L-5,5 Z"
+_TRIANGLE = "M0,-7 L7,5 L-7,5 Z"
 _PAGE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 720" font-family="sans-serif" font-size="12">
 <style>
 .page {fill: #fcfcfb} .grid {stroke: #e1e0d9} text {fill: #52514e} .strong {fill: #0b0b0b; font-weight: bold}
@@ -45,91 +50,77 @@ _PAGE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 720" font-fa
 
 def plot_incidents(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
     """`incident_id` and `svg` for each incident that has a track: both tracks, their marks and the scene."""
-    tracks = trajectories.track_keys(incidents)
-    nearby = materialize(span.prune(tracks, reports).select(POSITION_KEY))
-    details = incidents.select(
-        "incident_id",
-        "event_ts",
-        "mmsi_1",
-        F.when(has_position(), F.struct("latitude", "longitude")).alias("scene"),
-        F.concat_ws("\n", _legend_entry(1), _legend_entry(2)).alias("legend"),
-    )
-    frames = materialize(_frames(trajectories.bounds(incidents, nearby, span)).join(details, "incident_id"))
-
-    seconds = span.join_seconds(tracks, nearby, F.min(F.struct("ts", "latitude", "longitude")).alias("fix"))
-    layers = [
-        (seconds.groupBy(TRACK_KEY).agg(F.sort_array(F.collect_list("fix")).alias("fixes")), _line()),
-        (trajectories.arrows(incidents, nearby, span), _arrow()),
-        (trajectories.labels(incidents, nearby, span), _label()),
-        (trajectories.endpoints(incidents, nearby, span), _ends()),
-    ]
-    side = F.when(F.col("mmsi") == F.col("mmsi_1"), 1).otherwise(2)
-    marks = (
-        rows.join(frames, "incident_id").select(
-            "incident_id",
-            F.struct(F.lit(layer), F.format_string('<g class="vessel%d">%s</g>', side, svg).alias("svg")).alias("mark"),
+    maps = (
+        span.join_seconds(track_keys(incidents), reports, F.min(F.struct(*FIX)).alias("fix"))
+        .groupBy(TRACK_KEY)
+        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
+        .groupBy("incident_id")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("mmsi", "fixes"))).alias("tracks"),
+            *window_edges("lat", F.min(F.array_min("fixes.latitude")), F.max(F.array_max("fixes.latitude"))),
+            *window_edges("lon", F.min(F.array_min("fixes.longitude")), F.max(F.array_max("fixes.longitude"))),
         )
-        for layer, (rows, svg) in enumerate(layers)
     )
-    drawn = reduce(DataFrame.union, marks).groupBy("incident_id").agg(F.collect_list("mark").alias("marks"))
-    body = F.concat_ws("\n", *_grid(), F.sort_array("marks").svg, _scene(), "legend")
+    body = F.concat_ws("\n", *_grid(), F.transform("tracks", _track), _scene(), _legend_entry(1), _legend_entry(2))
     page = F.format_string(_PAGE, utc_text("event_ts"), body)
-    return frames.join(drawn, "incident_id").select("incident_id", page.alias("svg"))
+    return maps.withColumns(_frame()).join(incidents, "incident_id").select("incident_id", page.alias("svg"))
 
 
-def _frames(bounds: DataFrame) -> DataFrame:
-    """The centre of each map and its pixels per degree, such that a metre is equally long both ways."""
+def _frame() -> dict[str, Column]:
+    """The centre of a map window and its pixels per degree, such that a metre is equally long both ways."""
     mid_lat, mid_lon = ((F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in ("lat", "lon"))
     height, width = (F.col(f"max_{axis}") - F.col(f"min_{axis}") for axis in ("lat", "lon"))
     narrowing = F.cos(F.radians(mid_lat))
     y_scale = F.least(_HEIGHT / height, _WIDTH / (width * narrowing))
-    frame = {"mid_lat": mid_lat, "mid_lon": mid_lon, "y_scale": y_scale, "x_scale": y_scale * narrowing}
-    return bounds.withColumns(frame).select("incident_id", *frame)
+    return {"mid_lat": mid_lat, "mid_lon": mid_lon, "y_scale": y_scale, "x_scale": y_scale * narrowing}
 
 
-def _pixel(latitude: Column, longitude: Column) -> Column:
-    x = _LEFT + _WIDTH / 2 + (longitude - F.col("mid_lon")) * F.col("x_scale")
-    y = _TOP + _HEIGHT / 2 - (latitude - F.col("mid_lat")) * F.col("y_scale")
+def _pixel(position: Column) -> Column:
+    x = _LEFT + _WIDTH / 2 + (position.longitude - F.col("mid_lon")) * F.col("x_scale")
+    y = _TOP + _HEIGHT / 2 - (position.latitude - F.col("mid_lat")) * F.col("y_scale")
     return F.format_string("%.1f,%.1f", x, y)
 
 
-def _at(prefix: str, template: str, *values: Column) -> Column:
-    """A drawing whose origin is the position in the columns `<prefix>latitude` and `<prefix>longitude`."""
-    origin = _pixel(F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude"))
-    return F.format_string(f'<g transform="translate(%s)">{template}</g>', origin, *values)
+def _at(position: Column, template: str, *values: Column) -> Column:
+    """A drawing whose origin is the position."""
+    return F.format_string(f'<g transform="translate(%s)">{template}</g>', _pixel(position), *values)
 
 
-def _line() -> Column:
-    points = F.transform("fixes", lambda fix: _pixel(fix.latitude, fix.longitude))
-    return F.format_string('<polyline class="line" points="%s"/>', F.array_join(points, " "))
+def _track(track: Column) -> Column:
+    """One vessel's line with its arrows, time labels, start and end."""
+    fixes, length = track.fixes, F.size(track.fixes)
+    marks = F.concat_ws(
+        "\n",
+        F.format_string('<polyline class="line" points="%s"/>', F.array_join(F.transform(fixes, _pixel), " ")),
+        F.transform(arrow_indexes(length), lambda index: _arrow(fixes[index], fixes[index + 1])),
+        F.transform(label_indexes(length), lambda index: _label(fixes[index])),
+        _end(fixes[0], "Start", _SQUARE, track.mmsi),
+        _end(fixes[length - 1], "End", _TRIANGLE, track.mmsi),
+    )
+    side = F.when(track.mmsi == F.col("mmsi_1"), 1).otherwise(2)
+    return F.format_string('<g class="vessel%d">%s</g>', side, marks)
 
 
-def _arrow() -> Column:
-    east = (F.col("to_longitude") - F.col("from_longitude")) * F.col("x_scale")
-    north = (F.col("to_latitude") - F.col("from_latitude")) * F.col("y_scale")
+def _arrow(start: Column, end: Column) -> Column:
+    east = (end.longitude - start.longitude) * F.col("x_scale")
+    north = (end.latitude - start.latitude) * F.col("y_scale")
     head = '<path class="line" d="M-4,7 L0,0 L4,7" transform="rotate(%.0f)"/>'
-    return F.when((east != 0) | (north != 0), _at("to_", head, F.degrees(F.atan2(east, north)))).otherwise("")
+    return F.when((east != 0) | (north != 0), _at(end, head, F.degrees(F.atan2(east, north))))
 
 
-def _label() -> Column:
+def _label(fix: Column) -> Column:
     dot = '<title>%.6f, %.6f</title><circle class="mark" r="4"/><text x="10" y="-8">%s</text>'
-    return _at("", dot, F.col("latitude"), F.col("longitude"), F.col("time_label"))
+    return _at(fix, dot, fix.latitude, fix.longitude, utc_time_text(fix.ts))
 
 
-def _ends() -> Column:
-    shapes = {"start": "M-5,-5 L5,-5 L5,5 L-5,5 Z", "end": "M0,-7 L7,5 L-7,5 Z"}
-    template = '<title>%s</title><path class="mark" d="%s"/><text x="10" y="16">%s %s</text>'
-    return F.concat(
-        *(
-            _at(f"{end}_", template, utc_time_text(f"{end}_ts"), F.lit(shape), F.lit(end.title()), _escaped("mmsi"))
-            for end, shape in shapes.items()
-        )
-    )
+def _end(fix: Column, word: str, shape: str, mmsi: Column) -> Column:
+    template = f'<title>%s</title><path class="mark" d="{shape}"/><text x="10" y="16">{word} %s</text>'
+    return _at(fix, template, utc_time_text(fix.ts), _escaped(mmsi))
 
 
 def _scene() -> Column:
     cross = '<path class="scene line" d="M-7,-7 L7,7 M-7,7 L7,-7"/><text class="strong" x="12" y="4">Event</text>'
-    return F.when(F.isnotnull("scene"), _at("scene.", cross))
+    return F.when(has_position(), _at(F.struct("latitude", "longitude"), cross))
 
 
 def _grid() -> list[Column]:

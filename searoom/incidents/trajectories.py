@@ -16,7 +16,7 @@ from searoom.functions.columns import fails
 from searoom.functions.text import display_name
 from searoom.operators.intervals import Span
 from searoom.settings import DEFAULTS, Windows
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import FIX, POSITION_KEY
 
 TRACK_KEY = ["incident_id", "mmsi"]
 
@@ -70,54 +70,66 @@ def trajectories(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_E
 
 def endpoints(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
     """The length of each track and its first and last report."""
-    fields = ("ts", "latitude", "longitude")
     seconds = span.join_seconds(
         track_keys(incidents),
         reports,
         F.count("*").alias("n_points"),
-        F.min(F.struct(*fields)).alias("start"),
-        F.max(F.struct(*fields)).alias("end"),
+        F.min(F.struct(*FIX)).alias("start"),
+        F.max(F.struct(*FIX)).alias("end"),
     )
     return seconds.groupBy(TRACK_KEY).agg(
         F.sum("n_points").alias("n_points"),
-        *(F.min("start")[name].alias(f"start_{name}") for name in fields),
-        *(F.max("end")[name].alias(f"end_{name}") for name in fields),
+        *(F.min("start")[name].alias(f"start_{name}") for name in FIX),
+        *(F.max("end")[name].alias(f"end_{name}") for name in FIX),
     )
 
 
 def bounds(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
     """The map window around all tracks of each incident, with a margin."""
-    extremes, edges = [], []
-    for short, axis in (("lat", "latitude"), ("lon", "longitude")):
-        extremes += [F.min(axis).alias(f"min_{short}"), F.max(axis).alias(f"max_{short}")]
-        low, high = F.min(f"min_{short}"), F.max(f"max_{short}")
-        margin = F.greatest((high - low) * MARGIN_SHARE, F.lit(MIN_MARGIN_DEGREES))
-        edges += [(low - margin).alias(f"min_{short}"), (high + margin).alias(f"max_{short}")]
-    return span.join_seconds(track_keys(incidents), reports, *extremes).groupBy("incident_id").agg(*edges)
+    seconds = span.join_seconds(
+        track_keys(incidents),
+        reports,
+        F.min("latitude").alias("south"),
+        F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"),
+        F.max("longitude").alias("east"),
+    )
+    return seconds.groupBy("incident_id").agg(
+        *window_edges("lat", F.min("south"), F.max("north")), *window_edges("lon", F.min("west"), F.max("east"))
+    )
 
 
-def labels(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
-    """The time at both ends and at the thirds of each track that has more than four reports."""
+def window_edges(axis: str, low: Column, high: Column) -> list[Column]:
+    """The columns `min_<axis>` and `max_<axis>`: a range of degrees, widened by the margin."""
+    margin = F.greatest((high - low) * MARGIN_SHARE, F.lit(MIN_MARGIN_DEGREES))
+    return [(low - margin).alias(f"min_{axis}"), (high + margin).alias(f"max_{axis}")]
 
-    def thirds(n: Column) -> Column:
-        return F.when(n > 4, F.array(F.lit(0), F.floor(n / 3), F.floor(2 * n / 3), n - 1))
 
-    picked = _pick(incidents, reports, span, thirds, run_length=1)
-    return picked.select(*TRACK_KEY, "idx", "ts", "latitude", "longitude", utc_time_text("ts").alias("time_label"))
+def label_indexes(length: Column) -> Column:
+    """Both ends and the thirds of a track; null unless it has more than four points."""
+    return F.when(length > 4, F.array(F.lit(0), F.floor(length / 3), F.floor(2 * length / 3), length - 1))
 
 
-def arrows(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
-    """Evenly spaced steps of each track, from report `idx` to the next, which show its direction."""
+def arrow_indexes(length: Column) -> Column:
+    """Evenly spaced points of a track that have a point after them; null if there is none."""
+    step = F.greatest(F.floor(length / ARROWS_PER_TRACK), F.lit(1))
+    return F.when(length > 1, F.sequence(F.lit(0), length - 2, step))
+
 
-    def evenly(n: Column) -> Column:
-        return F.when(n > 1, F.sequence(F.lit(0), n - 2, F.greatest(F.floor(n / ARROWS_PER_TRACK), F.lit(1))))
+def labels(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
+    """The reports at the `label_indexes` of each track, with their time as text."""
+    picked = _pick(incidents, reports, span, label_indexes, run_length=1)
+    return picked.select(*TRACK_KEY, "idx", *FIX, utc_time_text("ts").alias("time_label"))
 
+
+def arrows(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
+    """The steps from each of a track's `arrow_indexes` to the next report, which show its direction."""
     ends = (
         F.max(F.when(F.col("number") == F.col("idx") + shift, F.col(axis))).alias(f"{end}_{axis}")
         for shift, end in enumerate(("from", "to"))
         for axis in ("latitude", "longitude")
     )
-    return _pick(incidents, reports, span, evenly, run_length=2).groupBy(*TRACK_KEY, "idx").agg(*ends)
+    return _pick(incidents, reports, span, arrow_indexes, run_length=2).groupBy(*TRACK_KEY, "idx").agg(*ends)
 
 
 def _pick(

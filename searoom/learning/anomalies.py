@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import slot_start
+from searoom.functions.columns import first_match
 from searoom.functions.geo import map_cell
 from searoom.learning.moves import minute_moves
 from searoom.operators.ranking import number_all
@@ -24,33 +25,44 @@ _N_BINS = 12
 _CONTEXTS = ([], ["ship_type"], MAP_CELL, [*MAP_CELL, "ship_type"])
 # A prior counts as much as this many stretches.
 _PRIOR_STRETCHES = 5.0
-_STRETCH = ["mmsi", "stretch_start", "ship_type", "latitude", "longitude", "n_minutes"]
+_STRETCH = ["mmsi", "stretch_start", "ship_type", "latitude", "longitude", "n_minutes", "avg_knots", "max_turn_degrees"]
 
 
 def rank_stretches(tracks: DataFrame, statics: DataFrame) -> DataFrame:
-    """Every ten minutes of track with its surprise in bits, in all and per aspect, the most unusual first."""
-    observed = materialize(_observations(tracks, statics))
-    share, likelihood = F.col("share"), F.lit(1 / _N_BINS)
-    for level in range(len(_CONTEXTS)):
-        alike, others = F.greatest(F.col(f"alike_{level}") - share, F.lit(0.0)), F.col(f"all_{level}") - 1
-        likelihood = (alike + _PRIOR_STRETCHES * likelihood) / (others + _PRIOR_STRETCHES)
+    """Every ten minutes of track, the most unusual first.
 
-    bits = [f"{aspect}_bits" for aspect in ASPECTS]
-    sums = (F.round(F.sum(F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0)), 6) for aspect in ASPECTS)
-    oddest = F.greatest(
-        *(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("aspect")) for name in ASPECTS)
-    )
+    Each comes with where it starts, its mean speed and sharpest turn, its surprise in bits for each
+    aspect and in all, and the `main_aspect` that makes it unusual.
+    """
+    observed = materialize(_observations(tracks, statics))
+    # The mean over the minutes, discounted where there are only a few of them.
+    surprise = -F.col("share") * F.log2(_likelihood()) * F.col("n_minutes") / (F.col("n_minutes") + 1)
+    per_aspect = [
+        F.round(F.sum(F.when(F.col("aspect") == aspect, F.col("bits")).otherwise(0.0)), 6).alias(f"{aspect}_bits")
+        for aspect in ASPECTS
+    ]
+    bits = {aspect: F.col(f"{aspect}_bits") for aspect in ASPECTS}
+    main_aspect = first_match((value == F.greatest(*bits.values()), aspect) for aspect, value in bits.items())
     scored = (
         observed.join(_histograms(observed), [*_CONTEXTS[-1], "aspect", "bin"])
-        # The mean over the minutes, discounted where there are only a few of them.
-        .withColumn("bits", -share * F.log2(likelihood) * F.col("n_minutes") / (F.col("n_minutes") + 1))
+        .withColumn("bits", surprise)
         .groupBy(_STRETCH)
-        .agg(*(total.alias(name) for name, total in zip(bits, sums, strict=True)))
-        .withColumns({"anomaly_bits": sum(map(F.col, bits)), "main_aspect": oddest.aspect})
+        .agg(*per_aspect)
+        .withColumns({"anomaly_bits": sum(bits.values()), "main_aspect": main_aspect})
     )
     return number_all(materialize(scored), [-F.col("anomaly_bits"), "mmsi", "stretch_start"], "anomaly_rank")
 
 
+def _likelihood() -> Column:
+    """The share of other stretches that fall in a row's bin, refined from the widest context to the narrowest."""
+    likelihood = F.lit(1 / _N_BINS)
+    for level in range(len(_CONTEXTS)):
+        alike = F.greatest(F.col(f"alike_{level}") - F.col("share"), F.lit(0.0))
+        others = F.col(f"all_{level}") - 1
+        likelihood = (alike + _PRIOR_STRETCHES * likelihood) / (others + _PRIOR_STRETCHES)
+    return likelihood
+
+
 def _bins() -> dict[str, Column]:
     """The bin of a move in each aspect. Those of speed and turn widen with the value."""
     return {
@@ -66,6 +78,8 @@ def _observations(tracks: DataFrame, statics: DataFrame) -> DataFrame:
         F.min_by("latitude", "ts").alias("latitude"),
         F.min_by("longitude", "ts").alias("longitude"),
         F.count("*").alias("n_minutes"),
+        F.round(F.avg("knots"), 2).alias("avg_knots"),
+        F.round(F.max("turn"), 1).alias("max_turn_degrees"),
         # One entry per minute of the stretch.
         *(F.collect_list(value).alias(aspect) for aspect, value in _bins().items()),
     )

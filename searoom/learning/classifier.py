@@ -1,8 +1,12 @@
 """The classifier that the yes-or-no models share, and the names of the data splits."""
 
+from __future__ import annotations
+
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,23 +18,47 @@ SEED = 7
 
 # Far below every real feature value, so that a tree can split the unknown ones off.
 _UNKNOWN = -1e9
+_ROWS_PER_TASK = 5000
+_MAX_TASKS = 10_000
+
+
+@dataclass(frozen=True)
+class Classifier:
+    """A random forest over numeric columns. If training lacked a class, there is only the `base_rate`."""
+
+    features: Sequence[str]
+    base_rate: float
+    forest: RandomForestClassificationModel | None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, key: str, features: Sequence[str], label: str) -> Classifier:
+        """Learn the boolean `label` from the rows whose `data_split` is 'train'. They are read twice.
+
+        Spark picks a forest's candidate thresholds by the places of the rows. They are therefore laid
+        out by their unique `key` first, so that the same training rows always give the same model.
+        """
+        training = rows.where(F.col("data_split") == TRAIN)
+        n_rows, n_true = training.agg(F.count("*"), F.count_if(label)).first()
+        base_rate = (n_true + 1) / (n_rows + 2)
+        if n_true in (0, n_rows):
+            return cls(features, base_rate, None)
+
+        n_tasks = min(math.ceil(n_rows / _ROWS_PER_TASK), _MAX_TASKS)
+        laid_out = training.repartition(n_tasks, key).sortWithinPartitions(key)
+        examples = laid_out.select(_as_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
+        forest = RandomForestClassifier(
+            numTrees=60, maxDepth=6, minInstancesPerNode=3, bootstrap=False, featureSubsetStrategy="sqrt", seed=SEED
+        )
+        return cls(features, base_rate, forest.fit(materialize(examples)))
 
+    def with_probability(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the probability that the label is true, which is never null."""
+        if self.forest is None:
+            return rows.withColumn(name, F.lit(self.base_rate))
+        scored = self.forest.transform(rows.withColumn("features", _as_vector(self.features)))
+        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
-def with_probability(rows: DataFrame, features: Sequence[str], label: Column, output: str) -> DataFrame:
-    """Fit a random forest on the rows whose `data_split` is 'train', and add each row's probability of `label`.
 
-    If training lacks a class, all rows get the smoothed share of the other one. Trees differ by the
-    features that they see and not by sampled rows, so the model does not depend on the order of rows.
-    """
+def _as_vector(features: Sequence[str]) -> Column:
     values = (F.round(F.coalesce(F.col(name).cast("double"), F.lit(_UNKNOWN)), 6) for name in features)
-    rows = materialize(rows.withColumn("features", array_to_vector(F.array(*values))))
-    training = rows.where(F.col("data_split") == TRAIN).select("features", label.cast("double").alias("label"))
-    n_rows, n_true = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if n_true in (0, n_rows):
-        return rows.withColumn(output, F.lit((n_true + 1) / (n_rows + 2))).drop("features")
-
-    forest = RandomForestClassifier(
-        numTrees=60, maxDepth=6, minInstancesPerNode=3, bootstrap=False, featureSubsetStrategy="sqrt", seed=SEED
-    )
-    scored = forest.fit(training).transform(rows)
-    return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(output)).drop("features")
+    return array_to_vector(F.array(*values))

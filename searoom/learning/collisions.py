@@ -8,12 +8,14 @@ from searoom.functions.columns import fails, first_match
 from searoom.functions.geo import haversine_m, signed_angle
 from searoom.functions.validity import has_speed
 from searoom.incidents.inquiry import COLLISION, OUTCOMES
-from searoom.incidents.trajectories import TRACK_KEY, involved_vessels
-from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
+from searoom.incidents.trajectories import TRACK_KEY, track_keys
+from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier
 from searoom.operators.intervals import Span
+from searoom.operators.pairing import per_vessel
 from searoom.settings import DEFAULTS, Settings
-from searoom.sources.workspace import materialize
+from searoom.sources.workspace import materialize, materialize_with_ids
 
+PROBABILITY = "collision_probability"
 EVIDENCE = Span("event_ts", before=1200, after=1200)
 # A filed time is often a minute off, so "before" and "after" begin this far from it.
 TIME_SLACK_SECONDS = 120
@@ -21,29 +23,40 @@ TIME_SLACK_SECONDS = 120
 
 def collision_probability(incidents: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """For each timed incident, its `data_split` and the learned probability that it was a collision."""
+    model, cases = fit_on_incidents(incidents, feed, settings)
+    return model.with_probability(cases, PROBABILITY).select("incident_id", "data_split", PROBABILITY)
+
+
+def rate_episodes(model: Classifier, episodes: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add to each episode the probability of a collision, as if it had been filed at its closest moment."""
+    filed = materialize_with_ids(episodes).withColumnRenamed("row_id", "incident_id")
+    vessels = per_vessel(filed).select(*TRACK_KEY, F.col("closest_ts").alias("event_ts"))
+    cases = filed.join(event_features(vessels, feed, settings), "incident_id", "left")
+    return model.with_probability(cases, PROBABILITY).select(*episodes.columns, PROBABILITY)
+
+
+def fit_on_incidents(
+    incidents: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[Classifier, DataFrame]:
+    """Learn from the labelled incidents before the first test day. Also returns the features of all timed ones."""
     splits = [
         (fails(F.col("outcome").isin(*OUTCOMES)), UNLABELLED),
         (F.col("event_ts") < midnight(settings.first_test_day), TRAIN),
     ]
     split = first_match(splits, TEST)
     label = F.when(split == TRAIN, F.col("outcome") == COLLISION).alias("is_collision")
-    cases = incidents.dropna(subset="event_ts").select("incident_id", split.alias("data_split"), label)
-    features = incident_features(incidents, feed.where(has_speed(settings.speeds)))
-    scored = with_probability(
-        cases.join(features, "incident_id", "left"),
-        features.drop("incident_id").columns,
-        label=F.col("is_collision"),
-        output="collision_probability",
-    )
-    return scored.select("incident_id", "data_split", "collision_probability")
+    labelled = incidents.dropna(subset="event_ts").select("incident_id", split.alias("data_split"), label)
+    features = event_features(track_keys(incidents), feed, settings)
+    cases = materialize(labelled.join(features, "incident_id", "left"))
+    return Classifier.fit(cases, "incident_id", features.drop("incident_id").columns, "is_collision"), cases
 
 
-def incident_features(incidents: DataFrame, reports: DataFrame) -> DataFrame:
-    """Closeness and behaviour of each incident's vessels, the same in whichever order they were filed."""
+def event_features(vessels: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Closeness and behaviour of each incident's `track_keys`, the same in whichever order they were filed."""
     seconds = materialize(
         EVIDENCE.join_seconds(
-            involved_vessels(incidents).select(*TRACK_KEY, "event_ts"),
-            reports,
+            vessels,
+            feed.where(has_speed(settings.speeds)),
             F.avg("sog").alias("sog"),
             F.min(F.struct("latitude", "longitude")).alias("position"),
         ).select(*TRACK_KEY, F.col("seconds_from_event").alias("second"), "sog", "position.*")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searoom.encounters.candidates import episodes
 from searoom.encounters.kinematics import approach_courses
 from searoom.learning import anomalies, collisions, forecast, lanes, patterns, service_craft
 from searoom.study import Study
@@ -13,6 +14,13 @@ def learn_collision_probability(spark: SparkSession, data_dir: str) -> DataFrame
     return collisions.collision_probability(study.table("incidents"), study.feed, study.settings)
 
 
+def learn_episode_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell of closeness with its learned probability of a collision, to find those that no one filed."""
+    study = Study(spark, data_dir)
+    model, _ = collisions.fit_on_incidents(study.table("incidents"), study.feed, study.settings)
+    return collisions.rate_episodes(model, episodes(study.close_pairs), study.feed, study.settings)
+
+
 def learn_service_craft(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each vessel is a pilot, rescue, patrol or tug boat, judged by its behaviour alone."""
     study = Study(spark, data_dir)

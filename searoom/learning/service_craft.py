@@ -8,8 +8,9 @@ from searoom.encounters.company import encounter_records
 from searoom.encounters.pairs import detect
 from searoom.functions.clock import MINUTE, time_slot
 from searoom.functions.columns import first_match
-from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, with_probability
+from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier
 from searoom.settings import DEFAULTS, Settings
+from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import remove_jumps, with_steps
 from searoom.vessels.register import entries, is_service_craft
 
@@ -27,8 +28,9 @@ def service_probability(reports: DataFrame, statics: DataFrame, settings: Settin
     labels = entries(statics).select("mmsi", is_service_craft().alias("is_service"))
     splits = [(F.isnull("is_service"), UNLABELLED), (F.right("mmsi", F.lit(1)).isin(*TEST_DIGITS), TEST)]
     features = vessel_features(reports, settings)
-    vessels = features.join(labels, "mmsi", "left").withColumn("data_split", first_match(splits, TRAIN))
-    scored = with_probability(vessels, features.drop("mmsi").columns, F.col("is_service"), "service_probability")
+    vessels = materialize(features.join(labels, "mmsi", "left").withColumn("data_split", first_match(splits, TRAIN)))
+    model = Classifier.fit(vessels, "mmsi", features.drop("mmsi").columns, "is_service")
+    scored = model.with_probability(vessels, "service_probability")
     return scored.select("mmsi", "data_split", "is_service", "service_probability")
 
 

@@ -30,7 +30,7 @@ def with_batch(rows: DataFrame, ts: str, n_batches: int) -> DataFrame:
     """Add `batch`, which cuts the rows by time into batches of about equal size, numbered from 0."""
     second = F.unix_seconds(ts)
     shares = [number / n_batches for number in range(1, n_batches + 1)]
-    ends = rows.agg(F.percentile_approx(second, shares, 1000)).first()[0] or []
+    ends = rows.agg(F.percentile_approx(second, shares, accuracy=20 * n_batches)).first()[0] or []
     earlier = ((second <= end, number) for number, end in enumerate(ends[:-1]))
     return rows.withColumn("batch", first_match(earlier, n_batches - 1))
 

@@ -5,7 +5,9 @@ by itself, for instance to rank the same pairs with other weights.
 """
 
 import logging
+import math
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from searoom.encounters import pairs, scoring
 from searoom.encounters.candidates import CANDIDATE_COLUMNS, usable_pairs
 from searoom.errors import EmptyResultError
-from searoom.functions.clock import utc_date, utc_text
+from searoom.functions.clock import DAY, utc_date, utc_text
 from searoom.functions.columns import first_match
 from searoom.functions.text import display_name, null_if_empty
 from searoom.functions.validity import is_moving
@@ -22,10 +24,11 @@ from searoom.incidents.plots import BLANK_PAGE, plot_incidents
 from searoom.incidents.trajectories import around_event, as_incidents
 from searoom.ingest.reports import clean_reports
 from searoom.plans.store import Outputs, cleaned_table, pair_table, read_reports, stored_day, with_day
-from searoom.settings import DEFAULTS, Settings
+from searoom.settings import DEFAULTS, Period, Settings, Windows
 from searoom.sources import files
 from searoom.sources.archive import read_archive
 from searoom.sources.results import read_csv_file, write_csv_file
+from searoom.sources.tables import partition_values
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY
 
@@ -84,9 +87,9 @@ def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -
     Returns the number of valid candidates. If there is none, both results are left without rows, so
     that an older one cannot pass for this run's.
     """
-    reports = read_reports(spark, outputs.positions)
-    stored_pairs = usable_pairs(pair_table(spark, outputs.pairs).read(), settings.validation)
-    scored = materialize(scoring.score_pairs(stored_pairs, reports, settings))
+    stored_pairs = pair_table(spark, outputs.pairs).read()
+    reports = read_reports(spark, outputs.positions, _days_of_evidence(stored_pairs, settings.windows))
+    scored = materialize(scoring.score_pairs(usable_pairs(stored_pairs, settings.validation), reports, settings))
     scoring.shortlist(scored, settings.shortlist_size).write.mode("overwrite").parquet(outputs.shortlist)
     best = spark.read.parquet(outputs.shortlist).where(F.col("score_rank") == 1).select(RANKED_COLUMNS)
     write_csv_file(best, outputs.best)
@@ -99,6 +102,13 @@ def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -
     return n_valid
 
 
+def _days_of_evidence(stored_pairs: DataFrame, windows: Windows) -> Period | None:
+    """The days whose reports can bear on the pairs, so that a table of many years is not read whole."""
+    days = partition_values(stored_pairs, "event_date")
+    margin = timedelta(days=math.ceil(windows.report_reach_seconds / DAY))
+    return Period(days[0] - margin, days[-1] + margin) if days else None
+
+
 def extract_trajectory(
     spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS, strict: bool = False
 ) -> DataFrame:

@@ -90,6 +90,16 @@ class Windows:
     movement_seconds: int = 1200
     trajectory_seconds: int = 600
 
+    @property
+    def pair_reach_seconds(self) -> int:
+        """How far from an encounter other pairs of the same vessels count."""
+        return max(self.density_seconds, self.duration_seconds)
+
+    @property
+    def report_reach_seconds(self) -> int:
+        """How far from an encounter the vessels' reports count."""
+        return max(self.speed_seconds, self.movement_seconds)
+
 
 @dataclass(frozen=True)
 class Validation:
@@ -193,15 +203,25 @@ class Settings:
         return _override(cls(), tomllib.loads(text))
 
 
-def _override(default, value):
-    if isinstance(value, list):
-        return tuple(_override(None, item) for item in value)
-    if not is_dataclass(default):
-        return value
-    unknown = value.keys() - {field.name for field in fields(default)}
+def _override[Group](group: Group, changes: dict[str, object]) -> Group:
+    """A group of settings with the named ones changed, each to a value of the kind that it had."""
+    unknown = changes.keys() - {field.name for field in fields(group)}
     if unknown:
-        raise ValueError(f"{type(default).__name__} has no setting {', '.join(sorted(unknown))}")
-    return replace(default, **{name: _override(getattr(default, name), item) for name, item in value.items()})
+        raise ValueError(f"{type(group).__name__} has no setting {', '.join(sorted(unknown))}")
+    values = {}
+    for name, given in changes.items():
+        default = getattr(group, name)
+        value = _override(default, given) if is_dataclass(default) and isinstance(given, dict) else _frozen(given)
+        if isinstance(default, float) and type(value) is int:
+            value = float(value)
+        if type(value) is not type(default):
+            raise ValueError(f"The setting {name} must be of the same kind as {default!r}, not {given!r}")
+        values[name] = value
+    return replace(group, **values)
+
+
+def _frozen(value: object) -> object:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
 
 
 DEFAULTS = Settings()

@@ -32,7 +32,7 @@ _READING = CSV_DIALECT | {"recursiveFileLookup": True, "enforceSchema": False}
 
 
 def read_archive(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
-    """The used fields of all files under a folder, as text. Fields are found by their header.
+    """The used fields of all files under a folder, as text, and the `source_file`. Fields are found by their header.
 
     `multiline` allows line breaks inside quoted fields, at the price of one task per file.
     """
@@ -64,4 +64,5 @@ def add_to_archive(reports: DataFrame, folder: str) -> None:
 
 
 def _used_fields(records: DataFrame) -> DataFrame:
-    return records.select(*(F.col(field).alias(HEADER[field]) for field in USED_FIELDS))
+    source_file = F.col("_metadata.file_name").alias("source_file")
+    return records.select(*(F.col(field).alias(HEADER[field]) for field in USED_FIELDS), source_file)

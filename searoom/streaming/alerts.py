@@ -60,10 +60,10 @@ def collision_rule(settings: Settings = DEFAULTS) -> AlertRule:
 
     windows = settings.windows
     # A neighbouring candidate is chosen from its whole minute, and each pair has reports on both sides.
-    pair_reach = max(windows.density_seconds, windows.duration_seconds) + MINUTE + settings.pairs.max_seconds
-    track_reach = max(windows.speed_seconds, windows.movement_seconds)
-    look_back = max(pair_reach + settings.jumps.max_gap_seconds, track_reach)
-    return AlertRule("collision_alerts", find, "collision_ts", look_back, look_ahead=max(pair_reach, track_reach))
+    pair_reach = windows.pair_reach_seconds + MINUTE + settings.pairs.max_seconds
+    look_back = max(pair_reach + settings.jumps.max_gap_seconds, windows.report_reach_seconds)
+    look_ahead = max(pair_reach, windows.report_reach_seconds)
+    return AlertRule("collision_alerts", find, "collision_ts", look_back, look_ahead)
 
 
 def raise_alerts(

@@ -23,24 +23,7 @@ def visits(reports: DataFrame, areas: DataFrame, max_gap_seconds: int = 3600) ->
     `seen_leaving` tells a departure from a silence. Runs are found day by day, and only those that
     last over midnight are then put in order to be joined.
     """
-
-    def heard(neighbour: str) -> Column:
-        return F.abs(seconds_between("ts", f"{neighbour}_ts")) <= max_gap_seconds
-
-    def stays(neighbour: str) -> Column:
-        distance = distance_from_center_m(f"{neighbour}_latitude", f"{neighbour}_longitude")
-        return heard(neighbour) & (distance <= F.col("radius_m"))
-
-    pieces = (
-        join_areas(_with_neighbours(reports, max_gap_seconds), areas)
-        .withColumn("first_ts", F.when(fails(stays("prev")), F.col("ts")))
-        .withColumn("seen_leaving", F.when(fails(stays("next")), ~fails(heard("next"))))
-        .withColumn("first_ts", F.max("first_ts").over(Window.partitionBy("mmsi", "block", "area_id").orderBy("ts")))
-        .groupBy("mmsi", "block", "area_id", "first_ts")
-        .agg(
-            F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"), F.max("seen_leaving").alias("seen_leaving")
-        )
-    )
+    pieces = _daily_pieces(join_areas(_with_neighbours(reports, max_gap_seconds), areas), max_gap_seconds)
     # A piece with both of its ends is a whole visit and gets a window to itself.
     whole = F.when(F.isnotnull("seen_leaving"), F.col("first_ts"))
     in_order = Window.partitionBy("area_id", "mmsi", whole).orderBy("last_ts")
@@ -55,6 +38,31 @@ def visits(reports: DataFrame, areas: DataFrame, max_gap_seconds: int = 3600) ->
     )
 
 
+def _daily_pieces(inside: DataFrame, max_gap_seconds: int) -> DataFrame:
+    """The part of each visit that lies within one day.
+
+    `first_ts` is null if the visit began on an earlier day, and `seen_leaving` if it ends on a later one.
+    """
+
+    def is_heard(neighbour: str) -> Column:
+        return F.coalesce(F.abs(seconds_between("ts", f"{neighbour}_ts")) <= max_gap_seconds, F.lit(False))
+
+    def is_same_visit(neighbour: str) -> Column:
+        distance = distance_from_center_m(f"{neighbour}_latitude", f"{neighbour}_longitude")
+        return is_heard(neighbour) & (distance <= F.col("radius_m"))
+
+    in_order = Window.partitionBy("mmsi", "block", "area_id").orderBy("ts")
+    return (
+        inside.withColumn("entered_at", F.when(~is_same_visit("prev"), F.col("ts")))
+        .withColumn("seen_leaving", F.when(~is_same_visit("next"), is_heard("next")))
+        .withColumn("first_ts", F.max("entered_at").over(in_order))
+        .groupBy("mmsi", "block", "area_id", "first_ts")
+        .agg(
+            F.max("ts").alias("last_ts"), F.count("*").alias("n_positions"), F.max("seen_leaving").alias("seen_leaving")
+        )
+    )
+
+
 def _with_neighbours(reports: DataFrame, max_gap_seconds: int) -> DataFrame:
     """A vessel's first position of each second, with the one before and after it, in blocks of a day."""
     positions = treat_floods(

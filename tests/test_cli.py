@@ -61,6 +61,22 @@ def test_a_query_follows_the_settings_in_its_data_folder(spark, store, tmp_path)
     assert records(spark.read.parquet(f"{tmp_path}/episodes"), "mmsi_1", "closest_ts") == [("8", at(100 * DAY))]
 
 
+def test_rejected_records_are_kept_with_their_file_and_reason(spark, tmp_path):
+    # Made-up records; the second has a deliberately corrupted speed.
+    lines = ["# Timestamp,MMSI,Latitude,Longitude,SOG,Name", *(f"13/12/2021 12:00:00,1,55,14,{sog},A" for sog in "9?")]
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv" / "day.csv").write_text("\n".join(lines))
+    main(["quarantine", f"{tmp_path}/csv", f"{tmp_path}/rejected"])
+    rejected = spark.read.parquet(f"{tmp_path}/rejected")
+    assert records(rejected, "source_file", "sog", "verdict") == [("day.csv", "?", "no_speed")]
+
+
+def test_static_messages_reach_the_register(spark, store, tmp_path):
+    messages = store([{"mmsi": "1", "reported_at": at(0), "length_m": 80}], "vessel_statics")
+    main(["register", messages, f"{tmp_path}/register"])
+    assert records(spark.read.parquet(f"{tmp_path}/register"), "mmsi", "length_m") == [("1", 80)]
+
+
 def test_every_query_is_listed(capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(catalog.queries())

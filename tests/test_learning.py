@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from searoom.encounters.candidates import CANDIDATE_KEY
 from searoom.functions.geo import map_cell
+from searoom.incidents.trajectories import involved_vessels
 from searoom.learning import anomalies, classifier, collisions, forecast, lanes, queries
 from searoom.learning.moves import minute_moves
 from searoom.sources.inputs import read_input
 from searoom.study import Study
 from searoom.tracks.scan import metres_between
 from tests.builders import DAY, at, records, table, voyage
-from tests.comparing import expected_rows, to_pandas
+from tests.comparing import connect, expected_rows, to_pandas
 
 
 def area_under_roc(is_true, probability):
@@ -36,8 +37,26 @@ def test_collisions_are_recognised_in_later_incidents_whose_labels_play_no_part(
 
 @pytest.mark.parametrize(("split", "expected"), [("train", 0.25), ("test", 0.5)])
 def test_training_without_both_classes_gives_a_constant(spark, split, expected):
-    rows = spark.createDataFrame([(split, 1.0), (split, None)], "data_split string, x double")
-    assert records(classifier.with_probability(rows, ["x"], F.lit(False), "p"), "p") == [(expected,)] * 2
+    rows = spark.createDataFrame([(1, split, 1.0, False), (2, split, None, False)], ["id", "data_split", "x", "label"])
+    model = classifier.Classifier.fit(rows, "id", ["x"], "label")
+    assert records(model.with_probability(rows, "p"), "p") == [(expected,)] * 2
+
+
+def test_the_episodes_of_later_collisions_are_rated_highest(spark, sample_dir):
+    found = to_pandas(queries.learn_episode_risk(spark, sample_dir(0.1)))
+    assert len(found) == len(expected_rows(sample_dir(0.1), "encounter_episodes"))
+    connection = connect(sample_dir(0.1))
+    connection.register("episodes", found)
+    held_out = connection.sql(
+        """
+        SELECT incident_id, outcome, max(collision_probability) AS probability
+        FROM incidents AS i JOIN episodes AS e ON [e.mmsi_1, e.mmsi_2] = list_sort([i.mmsi_1, i.mmsi_2])
+        WHERE epoch(event_ts) BETWEEN epoch(start_ts) - 300 AND epoch(end_ts) + 300
+            AND start_ts >= '2021-12-21 01:00' AND outcome IS NOT NULL
+        GROUP BY ALL
+        """
+    ).df()
+    assert area_under_roc(held_out.outcome == "collision", held_out.probability) >= 0.85
 
 
 def test_service_craft_are_recognised_among_held_out_vessels(spark, sample_dir):
@@ -107,6 +126,14 @@ def test_a_wrong_way_run_and_a_racing_freighter_are_the_most_unusual(spark):
     ]
 
 
+def test_the_evasions_of_near_misses_stand_out_from_routine_meetings(spark, sample_dir):
+    stretches = to_pandas(queries.learn_track_anomalies(spark, sample_dir(0.1)))
+    vessels = to_pandas(involved_vessels(read_input(spark, sample_dir(0.1), "incidents")))
+    during = vessels.assign(stretch_start=vessels.event_ts.dt.floor("10min"))[["mmsi", "stretch_start", "outcome"]]
+    found = during[during.outcome.isin(["near_miss", "routine"])].merge(stretches)
+    assert area_under_roc(found.outcome == "near_miss", found.anomaly_bits) > 0.6
+
+
 def test_two_crossing_routes_make_two_lanes_with_a_junction(spark):
     stray = voyage("stray", range(-3600, 3600, 60), 130)
     found = to_pandas(

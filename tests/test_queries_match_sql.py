@@ -1,5 +1,7 @@
 """Every query that SQL can state returns exactly what its SQL does, on sample data with awkward rows."""
 
+from pathlib import Path
+
 import pytest
 
 from searoom import catalog
@@ -17,3 +19,8 @@ def test_query_matches_its_sql(spark, data_dir, name):
 
 def test_every_query_says_what_it_is_for():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in readme] == []

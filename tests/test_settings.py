@@ -26,6 +26,12 @@ def test_a_misspelt_setting_is_refused():
         Settings.from_toml("[pairs]\nmax_metres = 5")
 
 
+@pytest.mark.parametrize("text", ["period = 5", "[period]\nlast_day = '2021-12-02'", "[pairs]\nmax_seconds = 0.5"])
+def test_a_setting_of_the_wrong_kind_is_refused(text):
+    with pytest.raises(ValueError, match="same kind"):
+        Settings.from_toml(text)
+
+
 def test_a_distance_that_the_box_would_cut_off_is_refused():
     with pytest.raises(ValueError, match="at most the 222 m"):
         PairRule(max_distance_m=500)

@@ -23,9 +23,8 @@ def test_the_archive_gives_back_every_text_unchanged(spark, tmp_path):
 
 def test_fields_are_found_by_header_and_others_are_ignored(spark, tmp_path):
     (tmp_path / "day.csv").write_text("Name,ROT,SOG,Longitude,Latitude,MMSI,# Timestamp,IMO\nA,9,1,2,3,04,noon,9\n")
-    assert records(archive.read_archive(spark, str(tmp_path))) == [
-        {"timestamp_raw": "noon", "mmsi": "04", "latitude": "3", "longitude": "2", "sog": "1", "vessel_name": "A"}
-    ]
+    fields = {"timestamp_raw": "noon", "mmsi": "04", "latitude": "3", "longitude": "2", "sog": "1", "vessel_name": "A"}
+    assert records(archive.read_archive(spark, str(tmp_path))) == [fields | {"source_file": "day.csv"}]
 
 
 def test_a_missing_or_empty_archive_is_reported(spark, tmp_path):

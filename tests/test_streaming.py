@@ -1,5 +1,7 @@
 """Streaming jobs, restarted after every delivery: what they store when, and that nothing is lost or doubled."""
 
+import random
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -7,13 +9,18 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from searoom.settings import DEFAULTS, LiveFeed, Settings
 from searoom.sources.archive import add_to_archive, watch_archive
+from searoom.sources.inputs import read_input
 from searoom.streaming import alerts, feed, jobs, lookback, queries
 from searoom.streaming.output import StreamOutput, wait_for
 from searoom.tracks.cleaning import POSITION_KEY
-from tests.builders import as_text, at, collision, records, report, table, voyage
+from tests import awkward
+from tests.builders import MIDNIGHT, as_text, at, collision, records, report, table, voyage
 from tests.comparing import assert_same_rows, connect, expected_rows, to_pandas
 
+EVERY_SCORE = Settings(live=LiveFeed(alert_below_score=float("inf")))
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -138,3 +145,30 @@ def test_each_timely_position_is_stored_as_one_of_its_copies(spark, data_dir):
     assert_same_rows(found.select(POSITION_KEY), expected_rows(data_dir, "timely_positions").select(POSITION_KEY))
     copies = to_pandas(expected_rows(data_dir, "timely_reports").select(found.columns)).drop_duplicates()
     assert len(to_pandas(found).merge(copies)) == found.count()
+
+
+@pytest.fixture(scope="module")
+def busy_hour(tmp_path_factory, spark):
+    """A data folder with the timely reports of awkward fleets around one midnight, so that every cut splits them."""
+    rng, folder = random.Random(6), tmp_path_factory.mktemp("busy")
+    rows = [row for _ in range(2) for row in awkward.tables(rng)["ais_positions"]]
+    rows = [row for row in rows if abs(row["received_at"] - at(MIDNIGHT)) < timedelta(hours=2)]
+    for number, second in enumerate(range(MIDNIGHT - 3000, MIDNIGHT + 1000, 500)):
+        rows += collision(second, ids=(f"a{number}", f"b{number}"), north_m=9000 * (number + 1))
+    table(spark, rows).where(feed.is_timely(DEFAULTS.live)).write.parquet(f"{folder}/ais_positions.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("job", "name", "statement"),
+    [
+        (jobs.close_pairs, "close_pairs", "stream_close_pairs"),
+        (jobs.track_sessions, "sessions", "stream_track_sessions"),
+        (partial(alerts.raise_alerts, rule=alerts.jump_rule()), "jump_alerts", "stream_jump_alerts"),
+        (partial(alerts.raise_alerts, rule=alerts.collision_rule(EVERY_SCORE)), "collision_alerts", "encounter_scores"),
+    ],
+)
+def test_cutting_the_feed_in_the_middle_of_encounters_changes_nothing(spark, output, busy_hour, job, name, statement):
+    reports = read_input(spark, busy_hour, "ais_positions")
+    feed.replay(reports, output.path("feed"), lambda stream: wait_for(job(stream, output)), reports.count() // 4)
+    assert_same_rows(lookback.read_results(spark, output, name), expected_rows(busy_hour, statement))
