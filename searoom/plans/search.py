@@ -69,7 +69,10 @@ def preprocess(
     table = cleaned_table(spark, outputs.positions)
     # Daily files are already grouped by day, so the largest stage of all needs no shuffle.
     table.overwrite(with_day(cleaned), regroup=False)
-    log.info("Stored the cleaned positions at %s", table.path)
+    if files.holds_data(spark, table.path):
+        log.info("Stored the cleaned positions at %s", table.path)
+    else:
+        log.warning("%s has no moving report within %s and %s", csv_folder, settings.period, settings.region)
     return table.read().drop("event_date")
 
 
@@ -91,8 +94,7 @@ def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -
     reports = read_reports(spark, outputs.positions, _days_of_evidence(stored_pairs, settings.windows))
     scored = materialize(scoring.score_pairs(usable_pairs(stored_pairs, settings.validation), reports, settings))
     scoring.shortlist(scored, settings.shortlist_size).write.mode("overwrite").parquet(outputs.shortlist)
-    best = spark.read.parquet(outputs.shortlist).where(F.col("score_rank") == 1).select(RANKED_COLUMNS)
-    write_csv_file(best, outputs.best)
+    write_csv_file(spark.read.parquet(outputs.shortlist).where(F.col("score_rank") == 1), outputs.best)
 
     n_valid = scored.count()
     if n_valid:

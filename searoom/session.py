@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself runs on any session."""
+"""A Spark session for the command line. The library itself needs none of these settings."""
 
 from pyspark.sql import SparkSession
 

@@ -4,6 +4,7 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from searoom.errors import MissingInputError
 from searoom.sources import files
@@ -21,7 +22,8 @@ def write_csv_file(rows: DataFrame, path: str, order_by: Sequence[str] = ()) ->
 
 
 def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a published file with declared types; inferring them would strip the leading zeros of ids."""
+    """Read some columns of a published file as declared; inferring types would strip the leading zeros of ids."""
     if not files.exists(spark, path):
         raise MissingInputError(f"There is no result at {path}")
-    return spark.read.schema(schema).options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    text = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    return text.select(*(text[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))

@@ -46,6 +46,7 @@ def test_a_search_finds_the_collision_and_a_rerun_replaces_its_results(spark, tm
     assert {"one_vessel_disappears_after", "rescue_penalty", "vessel_2_points"} < set(
         spark.read.parquet(outputs.shortlist).columns
     )
+    assert list(read_csv(outputs.best)[0]) == spark.read.parquet(outputs.shortlist).columns
     assert len(ElementTree.parse(outputs.plot).findall(".//{*}polyline")) == 2
     assert {str(path) for path in (tmp_path / "out").iterdir()} == set(vars(outputs).values())
 

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from searoom import catalog
@@ -10,15 +12,43 @@ from tests.builders import NOON, records
 from tests.comparing import connect, expected_rows
 
 
-def test_vessel_counts_of_quiet_cells_are_nearly_exact(spark, data_dir):
+def estimated_and_true_vessels(spark, data_dir):
+    """The two counts for each cell and day, after checking that all other columns are exact."""
     exact = connect(data_dir).sql(
         f"""SELECT floor(latitude / 0.05), floor(longitude / 0.05), label, count(*), count(DISTINCT mmsi)
         FROM (SELECT *, unnest([ts::DATE::TEXT, 'all']) AS label FROM ({catalog.sql("moving_reports")}))
         GROUP BY ALL ORDER BY ALL"""
     )
     found = queries.approx_traffic_density(spark, data_dir)
-    for row, truth in zip(records(found, *found.columns), exact.fetchall(), strict=True):
-        assert row[:4] == truth[:4] and row[4] >= 1 and abs(row[4] - truth[4]) <= 2
+    rows = list(zip(records(found, *found.columns), exact.fetchall(), strict=True))
+    assert all(row[:4] == truth[:4] for row, truth in rows)
+    return np.array([(row[4], truth[4]) for row, truth in rows]).T
+
+
+def test_vessel_counts_of_quiet_cells_are_nearly_exact(spark, data_dir):
+    estimated, true = estimated_and_true_vessels(spark, data_dir)
+    assert (estimated >= 1).all() and (abs(estimated - true) <= 2).all()
+
+
+def test_vessel_counts_of_busy_cells_are_within_a_few_percent(spark, sample_dir):
+    estimated, true = estimated_and_true_vessels(spark, sample_dir(0.1))
+    assert (abs(estimated - true) <= np.maximum(2, 0.05 * true)).mean() >= 0.99
+    assert (abs(estimated - true) <= np.maximum(3, 0.15 * true)).all()
+
+
+def test_no_heavy_sender_of_the_sample_is_missed_and_no_light_one_is_listed(spark, sample_dir):
+    exact = connect(sample_dir(0.1)).sql(
+        f"""SELECT received_at::DATE AS day, mmsi, count(*), sum(count(*)) OVER (PARTITION BY day)
+        FROM ({catalog.sql("feed_reports")}) WHERE mmsi IS NOT NULL GROUP BY day, mmsi"""
+    )
+    senders = queries.approx_heavy_senders(spark, sample_dir(0.1))
+    found = {row[:2]: row[2:] for row in records(senders, *senders.columns)}
+    for day, mmsi, n_reports, day_reports in exact.fetchall():
+        if (day, mmsi) in found:
+            assert n_reports >= 0.005 * day_reports
+            assert found[day, mmsi] == (day_reports, pytest.approx(n_reports, abs=0.005 * day_reports))
+        else:
+            assert n_reports < 0.01 * day_reports
 
 
 def test_vessels_seen_on_two_days_count_once_overall(spark):
