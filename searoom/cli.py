@@ -120,7 +120,7 @@ def _register(spark: SparkSession, args: argparse.Namespace, _settings: Settings
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Run a streaming job on the files that land in a folder."""
-    output = StreamOutput(args.output, args.interval)
+    output = StreamOutput(args.output, args.interval, args.state_partitions)
     if args.job == "preprocess":
         source = watch_archive(spark, args.source, header=args.header.split(","))
     else:
@@ -198,6 +198,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("source", help="folder in which files land: CSV for preprocess, else Parquet")
     command.add_argument("output", help="folder for the job's tables and checkpoints")
     command.add_argument("--interval", help="keep running, with a batch every interval such as '30 seconds'")
+    command.add_argument("--state-partitions", type=int, help="about one per core; fixed at the first start")
     command.add_argument("--max-batch-bytes", type=int, help="limit on a batch, if no two files overlap in time")
     command.add_argument("--header", default=",".join(HEADER), help="first line of the CSV files, if unusual")
     command.add_argument("--areas", help="Parquet table of watched areas")

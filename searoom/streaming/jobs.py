@@ -15,7 +15,7 @@ from searoom.settings import DEFAULTS, Settings
 from searoom.sources.tables import VesselTable
 from searoom.streaming.feed import is_closing_notice, is_timely, timely_or_closing, with_watermark
 from searoom.streaming.lookback import Advance, LookbackJob
-from searoom.streaming.output import StreamOutput
+from searoom.streaming.output import StreamOutput, starting_with
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS
 
 _MERGE_SESSIONS_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
@@ -95,13 +95,8 @@ def track_sessions(feed: DataFrame, output: StreamOutput, settings: Settings = D
         .withColumn("ended_under_way", F.col("last_sog") >= settings.aftermath.under_way_knots)
     )
     # Without this, every report of a flooding id would be shuffled to the one task that holds its state.
-    conf = feed.sparkSession.conf
-    previous = conf.get(_MERGE_SESSIONS_BEFORE_SHUFFLE)
-    conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, True)
-    try:
+    with starting_with(feed.sparkSession, {_MERGE_SESSIONS_BEFORE_SHUFFLE: True}):
         return [output.append(sessions, "sessions")]
-    finally:
-        conf.set(_MERGE_SESSIONS_BEFORE_SHUFFLE, previous)
 
 
 def latest_positions(feed: DataFrame, output: StreamOutput) -> list[StreamingQuery]:

@@ -1,18 +1,26 @@
 """Where streaming jobs keep their tables and checkpoints, and how they are run."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamOutput:
-    """A job's folder. With an `interval` such as '30 seconds' the job keeps running; else it catches up and stops."""
+    """A job's folder. With an `interval` such as '30 seconds' the job keeps running; else it catches up and stops.
+
+    Every state partition writes files in every batch, and their number is fixed at the job's first start.
+    `state_partitions` takes the place of the session's shuffle partitions, which are often too many for that.
+    """
 
     folder: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def path(self, name: str) -> str:
         """Where the job's table of that name lies."""
@@ -20,19 +28,38 @@ class StreamOutput:
 
     def append(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> StreamingQuery:
         """Add each row to a Parquet table exactly once."""
-        return self._writer(rows, name).format("parquet").partitionBy(*partition_by).start(self.path(name))
+        with self._state_partitioning(rows):
+            return self._writer(rows, name).format("parquet").partitionBy(*partition_by).start(self.path(name))
 
     def for_each_batch(
         self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
         """Hand each batch to a function. After a failure the same batch comes again under the same number."""
-        return self._writer(rows, name).outputMode(mode).foreachBatch(handle).start()
+        with self._state_partitioning(rows):
+            return self._writer(rows, name).outputMode(mode).foreachBatch(handle).start()
+
+    def _state_partitioning(self, rows: DataFrame) -> AbstractContextManager[None]:
+        changes = {SHUFFLE_PARTITIONS: self.state_partitions} if self.state_partitions else {}
+        return starting_with(rows.sparkSession, changes)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         writer = rows.writeStream.option("checkpointLocation", self.path(f"checkpoints/{name}"))
         return writer.trigger(processingTime=self.interval) if self.interval else writer.trigger(availableNow=True)
 
 
+@contextmanager
+def starting_with(spark: SparkSession, changes: dict[str, int | bool]) -> Iterator[None]:
+    """Change Spark settings for the streams that start inside. They keep a copy, and the session gets its own back."""
+    previous = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            spark.conf.set(key, value)
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all queries of a job have ended. If one fails, stop the others and raise its error."""
     try:

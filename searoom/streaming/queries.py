@@ -4,6 +4,7 @@ Each backfills its job from the recorded feed of a data folder, stopping and res
 deliveries, and returns the table that the job stored.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -17,13 +18,13 @@ from searoom.sources.workspace import new_run_folder
 from searoom.streaming import alerts, jobs
 from searoom.streaming.feed import replay
 from searoom.streaming.lookback import read_results
-from searoom.streaming.output import StreamOutput, wait_for
+from searoom.streaming.output import SHUFFLE_PARTITIONS, StreamOutput, wait_for
 from searoom.study import Study
 
 Job = Callable[[DataFrame, StreamOutput], list[StreamingQuery]]
 
-# Deduplication holds a key for every report of a batch, and the default state store keeps them on the heap.
-_KEYS_PER_STATE_PARTITION = 150_000
+# Few enough that the default state store, which lives on the heap, can hold a key for each.
+_REPORTS_PER_STATE_PARTITION = 150_000
 
 
 def stream_preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,7 @@ def stream_preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely moving report of the feed, once."""
     study = Study(spark, data_dir)
-    max_reports = _KEYS_PER_STATE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    output = _backfill(study, partial(jobs.deduplicate, settings=study.settings), max_reports)
+    output = _backfill(study, partial(jobs.deduplicate, settings=study.settings), has_state_per_report=True)
     return spark.read.parquet(output.path("distinct_positions"))
 
 
@@ -84,8 +84,13 @@ def stream_collision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alerts(study, alerts.collision_rule(study.settings))
 
 
-def _backfill(study: Study, job: Job, max_reports: int | None = None) -> StreamOutput:
-    output = StreamOutput(new_run_folder(study.spark, "stream"))
+def _backfill(study: Study, job: Job, has_state_per_report: bool = False) -> StreamOutput:
+    """Run a job on the recorded feed, with no more state partitions than the feed and the cores call for."""
+    spark = study.spark
+    needed = max(math.ceil(study.feed.count() / _REPORTS_PER_STATE_PARTITION), spark.sparkContext.defaultParallelism)
+    partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    output = StreamOutput(new_run_folder(spark, "stream"), state_partitions=partitions)
+    max_reports = partitions * _REPORTS_PER_STATE_PARTITION if has_state_per_report else None
     replay(study.feed, output.path("feed"), lambda feed: wait_for(job(feed, output)), max_reports)
     return output
 

@@ -1,6 +1,7 @@
 """Streaming jobs, restarted after every delivery: what they store when, and that nothing is lost or doubled."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,7 @@ from searoom.settings import DEFAULTS, LiveFeed, Settings
 from searoom.sources.archive import add_to_archive, watch_archive
 from searoom.sources.inputs import read_input
 from searoom.streaming import alerts, feed, jobs, lookback, queries
-from searoom.streaming.output import StreamOutput, wait_for
+from searoom.streaming.output import SHUFFLE_PARTITIONS, StreamOutput, wait_for
 from searoom.tracks.cleaning import POSITION_KEY
 from tests import awkward
 from tests.builders import MIDNIGHT, as_text, at, collision, records, report, table, voyage
@@ -103,6 +104,14 @@ def test_a_session_is_stored_once_it_has_ended(spark, output, deliver):
     assert stored() == [(at(0), at(600), True), (at(1201), at(1201), False)]
 
 
+def test_a_job_has_its_own_state_partitions_and_leaves_the_session_as_it_was(spark, output, deliver):
+    before = spark.conf.get(SHUFFLE_PARTITIONS)
+    narrow = replace(output, state_partitions=2)
+    (query,) = deliver(lambda stream, _: jobs.track_sessions(stream, narrow), [report("1", 0)])
+    assert [state.numShufflePartitions for state in query.lastProgress.stateOperators] == [2]
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == before
+
+
 def test_a_late_report_or_a_repeated_batch_does_not_disturb_the_latest_position(spark, output, deliver):
     deliver(jobs.latest_positions, [report("1", 100), report("1", 100)])
     forget_last_commit(output, "latest_positions")
