@@ -6,6 +6,7 @@ import pytest
 
 from searoom import catalog
 from searoom.encounters import pairs
+from searoom.operators.intervals import Span
 from searoom.plans import store
 from searoom.settings import Period, Settings
 from tests.builders import DAY, NOON, report, table
@@ -76,3 +77,19 @@ def test_detection_opens_only_the_days_of_its_period(spark, tmp_path, final_plan
     settings = Settings(period=Period(NOON.date(), NOON.date()))
     plan = final_plan(pairs.detect(store.read_reports(spark, f"{tmp_path}/positions", settings.period), settings))
     assert re.search(r"PartitionFilters: \[[^\]]*event_date", plan)
+
+
+@pytest.mark.parametrize("operation", [Span.join, Span.prune])
+def test_the_join_of_events_with_a_flooded_slot_is_split(spark, configured, final_plan, operation):
+    reports = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, '0', string(id)) AS mmsi", "timestamp_seconds(0) AS ts", "sqrt(id) AS sog"
+    )
+    events = spark.range(1000).selectExpr("string(id) AS mmsi", "timestamp_seconds(0) AS event_ts")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with configured(as_if_large):
+        assert "skew=true" in final_plan(operation(Span("event_ts", 600, 600), events, reports))
