@@ -18,10 +18,10 @@ from searoom.functions.validity import is_moving, is_stationary
 from searoom.operators.intervals import Span
 from searoom.operators.pairing import of_side, per_vessel
 from searoom.operators.timeline import look_up_as_of
-from searoom.settings import DEFAULTS, Aftermath, Settings
+from searoom.settings import DEFAULTS, Aftermath, Settings, SpeedRange
 from searoom.sources.workspace import materialize, materialize_with_ids
 from searoom.tracks.activity import SPEED_DECIMALS
-from searoom.tracks.cleaning import treat_floods
+from searoom.tracks.cleaning import find_floods
 
 SPEED_COLUMNS = [
     "points_before_10m",
@@ -93,12 +93,12 @@ def _measure(
 ) -> DataFrame:
     """Per `row_id` and `side`, the `measures` over that vessel's moving reports within `reach` seconds."""
     vessels = per_vessel(candidates).select("row_id", "side", *_MOMENT)
-    bundles = _as_bundles(reports.where(is_moving(settings.speeds)))
-    return Span("collision_ts", reach, reach).join(vessels, bundles).groupBy("row_id", "side").agg(*measures)
+    around = Span("collision_ts", reach, reach).join_stored(vessels, _as_bundles(reports, settings.speeds))
+    return around.groupBy("row_id", "side").agg(*measures)
 
 
-def _as_bundles(reports: DataFrame) -> DataFrame:
-    """The count, summed speed and box of each report or, on a flooded day, of each second's reports together."""
+def _as_bundles(reports: DataFrame, speeds: SpeedRange) -> DataFrame:
+    """The count, summed speed and box of each moving report or, on a flooded day, of each second's together."""
     parts = {
         "n_reports": (F.lit(1), F.sum),
         "sog_sum": (F.col("sog"), F.sum),
@@ -107,9 +107,10 @@ def _as_bundles(reports: DataFrame) -> DataFrame:
         "north": (F.col("latitude"), F.max),
         "east": (F.col("longitude"), F.max),
     }
-    singles = reports.select("mmsi", "ts", *(value.alias(name) for name, (value, _) in parts.items()))
+    moving = reports.where(is_moving(speeds))
+    singles = moving.select("mmsi", "ts", *(value.alias(name) for name, (value, _) in parts.items()))
     combined = [combine(name).alias(name) for name, (_, combine) in parts.items()]
-    return treat_floods(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
+    return find_floods(reports).treat(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
 
 
 def _with_keys(measured: DataFrame, moments: DataFrame) -> DataFrame:

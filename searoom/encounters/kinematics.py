@@ -33,7 +33,7 @@ def closest_approach(candidates: DataFrame, tracks: DataFrame, seconds: int = 60
     centre = F.unix_seconds("collision_ts")
     nearby = (
         Span("collision_ts", before=seconds + MAX_LEG_SECONDS, after=seconds)
-        .join(per_vessel(moments), legs(tracks))
+        .join_stored(per_vessel(moments), legs(tracks))
         .where(F.col("leg.last_second") >= centre - seconds)
     )
     # Two legs can only overlap if one is the other vessel's latest when the second begins.
@@ -74,7 +74,7 @@ def approach_courses(
     run = [pick(axis, "ts") for pick in (F.min_by, F.max_by) for axis in ("latitude", "longitude")]
     courses = (
         Span("collision_ts", before=seconds, after=0)
-        .join(per_vessel(moments), tracks)
+        .join_stored(per_vessel(moments), tracks)
         .groupBy("row_id", "side")
         .agg(F.when(haversine_m(*run) >= min_run_m, bearing(*run)).alias("course"))
         .groupBy("row_id")

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import DAY, MINUTE, slot_start, time_slot, utc_date
 from searoom.functions.columns import difference, first_match
 from searoom.functions.validity import in_period, is_moving, is_stationary
-from searoom.operators.proximity import join_nearby, pair_vessels
+from searoom.operators.proximity import crowding_limit, join_nearby, pair_vessels
+from searoom.operators.skew import take_census
 from searoom.settings import DEFAULTS, PairRule, Settings
-from searoom.tracks.cleaning import POSITION_KEY, remove_jumps
+from searoom.tracks.cleaning import POSITION_KEY, flood_limit, remove_jumps
 
 VESSEL_PAIR = ["mmsi_1", "mmsi_2"]
 PAIR_KEY = ["mmsi_1", "ts_1", "mmsi_2", "ts_2"]
@@ -58,7 +59,9 @@ def _pair_cleaned(
     reports: DataFrame, settings: Settings, radius_m: float, max_seconds: int, *conditions: Column
 ) -> DataFrame:
     moving = reports.where(is_moving(settings.speeds))
-    return pair_vessels(remove_jumps(moving, settings.jumps), radius_m, max_seconds, *conditions, source=moving)
+    floods, crowded = take_census(moving, flood_limit(), crowding_limit(radius_m, max_seconds))
+    tracks = remove_jumps(moving, settings.jumps, floods)
+    return pair_vessels(tracks, radius_m, max_seconds, *conditions, crowded=crowded)
 
 
 def passes_by(

@@ -58,13 +58,13 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's mean speed in the ten minutes before and after each of its candidates."""
     study = Study(spark, data_dir)
-    return evidence.speed_changes(study.candidates, study.feed, study.settings).drop("collision_ts")
+    return evidence.speed_changes(study.candidates, study.feed_near_period, study.settings).drop("collision_ts")
 
 
 def movement_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vessel ranges within twenty minutes of each of its candidates."""
     study = Study(spark, data_dir)
-    return evidence.movements(study.candidates, study.feed, study.settings).drop("collision_ts")
+    return evidence.movements(study.candidates, study.feed_near_period, study.settings).drop("collision_ts")
 
 
 def encounter_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,5 +147,5 @@ def vessel_encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's time under way, encounters, usual partner and most suspicious score."""
     study = Study(spark, data_dir)
     close = materialize(study.close_pairs)
-    scored = scoring.score_pairs(close, study.feed, study.settings)
+    scored = scoring.score_pairs(close, study.feed_near_period, study.settings)
     return company.vessel_profiles(study.tracks_in_period, candidates.episodes(close), scored)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import MINUTE, seconds_between, slots_touched, time_slot
+from searoom.operators.skew import broadcast_or_merge
 
 
 @dataclass(frozen=True)
@@ -23,13 +24,14 @@ class Span:
 
     def join(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """One row per event and report in its span, with the report's signed `seconds_from_event`."""
-        return (
-            self._spread(events)
-            .join(self._place(reports), [*self.keys, "span_slot"])
-            .withColumn("seconds_from_event", seconds_between(self.at, "ts"))
-            .where(F.col("seconds_from_event").between(-self.before, self.after))
-            .drop("span_slot")
-        )
+        return self._meet(self._spread(events), reports)
+
+    def join_stored(self, events: DataFrame, reports: DataFrame) -> DataFrame:
+        """Like `join`, for narrow events that are cheap to count. If they are few, the reports are not shuffled.
+
+        Adaptive execution would only learn their number after it has started to shuffle the reports.
+        """
+        return self._meet(broadcast_or_merge(self._spread(events)), reports)
 
     def join_seconds(self, events: DataFrame, reports: DataFrame, *summaries: Column) -> DataFrame:
         """Like `join`, but with each vessel's reports first reduced to one row of `summaries` per second.
@@ -48,6 +50,14 @@ class Span:
     def _slot(self) -> int:
         return max(MINUTE, (self.before + self.after) // 2)
 
+    def _meet(self, copies: DataFrame, reports: DataFrame) -> DataFrame:
+        return (
+            copies.join(self._place(reports), [*self.keys, "span_slot"])
+            .withColumn("seconds_from_event", seconds_between(self.at, "ts"))
+            .where(F.col("seconds_from_event").between(-self.before, self.after))
+            .drop("span_slot")
+        )
+
     def _spread(self, events: DataFrame) -> DataFrame:
         return events.withColumn("span_slot", F.explode(slots_touched(self.at, self.before, self.after, self._slot)))
 

@@ -29,20 +29,31 @@ AREA_GRID = Grid(cell_m=10_000.0)
 
 
 def pair_vessels(
-    points: DataFrame, radius_m: float, max_seconds: int, *conditions: Column, source: DataFrame | None = None
+    points: DataFrame,
+    radius_m: float,
+    max_seconds: int,
+    *conditions: Column,
+    source: DataFrame | None = None,
+    crowded: skew.HotKeys | None = None,
 ) -> DataFrame:
     """The rows of different vessels within `radius_m` and `max_seconds`, each pair once, smaller `mmsi` first.
 
     Each row goes to the cells within half of those limits, 1.6 on average, and two rows meet halfway.
     Both sides of the join are then the same, so Spark computes and shuffles them only once.
+    A caller whose own census covers the `crowding_limit` can pass its result as `crowded`.
     """
     search = _Search(radius_m, max_seconds)
     copies = search.cover(points, radius_m / 2, before=0, after=max_seconds)
     first, second = _as_side(copies, 1), _as_side(copies, 2)
     in_first_shared_cell = F.expr("(overflow_1 & overflow_2) = 0")
     is_pair = in_first_shared_cell & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)
-    crowded = search.crowded_cells(points if source is None else source)
-    return search.measure(_join_cells(first, second, None, crowded).where(is_pair))
+    listed = crowded.listed if crowded else search.crowded_cells(points if source is None else source)
+    return search.measure(_join_cells(first, second, None, listed).where(is_pair))
+
+
+def crowding_limit(radius_m: float, max_seconds: int) -> skew.Limit:
+    """When a cell of a join within these limits holds too many points for one join key."""
+    return skew.Limit(_Search(radius_m, max_seconds).home_cell(), ROWS_PER_SHARD)
 
 
 def join_nearby(
@@ -94,7 +105,7 @@ class _Search:
 
     def crowded_cells(self, points: DataFrame) -> DataFrame | None:
         """The cells that hold too many of the points for one join key, if there are any."""
-        return skew.find_hot_keys(points, self.home_cell(), ROWS_PER_SHARD)
+        return skew.find_hot_keys(points, crowding_limit(self.radius_m, self.max_seconds)).listed
 
     def is_near(self, *conditions: Column) -> Column:
         """The two sides of a row are within the limits and meet the further conditions."""
@@ -167,7 +178,7 @@ def join_areas(
     in_band = F.abs(F.col(latitude) - F.col("center_latitude")) <= latitude_reach(F.col("radius_m"))
     return (
         points.withColumn("cell", AREA_GRID.home_cell(F.col(latitude), F.col(longitude)))
-        .join(F.broadcast(cells) if skew.is_broadcastable(cells) else cells.hint("merge"), "cell")
+        .join(skew.broadcast_or_merge(cells), "cell")
         .withColumn("distance_from_center_m", distance_from_center_m(latitude, longitude))
         .where(in_band & (F.col("distance_from_center_m") <= F.col("radius_m")))
         .drop("cell", "overflow")

@@ -4,7 +4,8 @@ Hot keys are found by counting a random sample. The sample only decides which pa
 take. Every row is processed on one path or the other, and both give the same result.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 # Rows of a few numbers and ids take about 100 bytes each in a hash table.
 MAX_BROADCAST_ROWS = 500_000
 # Only the largest keys are singled out, which bounds their broadcast. Any other key then holds at
-# most one part in this many of all rows.
+# most one part in this many of all rows, for each limit of the census.
 MAX_HOT_KEYS = 100_000
 # More shards of one key than a large cluster has cores would only add copies.
 MAX_SHARDS = 10_000
@@ -27,31 +28,58 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return rows.count() <= MAX_BROADCAST_ROWS
 
 
-def find_hot_keys(rows: DataFrame, key: Column, max_rows: int) -> DataFrame | None:
-    """The values of a numeric key that have more than about `max_rows` rows, or None if none has.
+def broadcast_or_merge(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join for broadcast if a count allows that, and otherwise for a merge join, which spills."""
+    return F.broadcast(rows) if is_broadcastable(rows) else rows.hint("merge")
 
-    Returns `hot_key` and the number of `shards` that would bring it under the limit, marked for broadcast.
+
+@dataclass(frozen=True)
+class Limit:
+    """The most rows that one value of a numeric `key` should bring to a task."""
+
+    key: Column
+    max_rows: int
+
+
+@dataclass(frozen=True)
+class HotKeys:
+    """The values of `key` that exceed a limit.
+
+    `listed` has each `hot_key` and the number of `shards` that would bring it under the limit, marked
+    for broadcast. It is None if no value is hot.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / max_rows)
-    shards = F.least(F.ceil(F.count("*") / (fraction * max_rows)), F.lit(MAX_SHARDS))
-    census = rows.sample(fraction, seed=0).groupBy(key.alias("hot_key")).agg(shards.alias("shards"))
+
+    key: Column
+    listed: DataFrame | None
+
+    def treat(self, rows: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows that have a hot key by their `treatment`."""
+        if self.listed is None:
+            return rows
+        plain, hot = (rows.join(self.listed, self.key == F.col("hot_key"), how) for how in ("anti", "semi"))
+        return plain.unionByName(treatment(hot))
+
+
+def take_census(rows: DataFrame, *limits: Limit) -> list[HotKeys]:
+    """The hot keys under each limit. A sample has to read all rows, so one pass serves all limits."""
+    fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min(limit.max_rows for limit in limits))
+    keys = F.posexplode(F.array(*(limit.key for limit in limits))).alias("limit_no", "hot_key")
+    allowed = F.lit([fraction * limit.max_rows for limit in limits])[F.col("limit_no")]
+    shards = F.least(F.ceil(F.col("count") / allowed), F.lit(MAX_SHARDS))
+    census = rows.sample(fraction, seed=0).select(keys).groupBy("limit_no", "hot_key").count()
     # Fetched once, because a second run of the sample could name other keys.
-    hottest = census.where("shards > 1").orderBy(F.desc("shards")).take(MAX_HOT_KEYS)
-    if not hottest:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist([row.asDict() for row in hottest])))
-
-
-def treat_hot_groups(
-    rows: DataFrame, keys: Sequence[Column | str], max_rows: int, treatment: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Replace the rows of the groups that have more than about `max_rows` by their `treatment`."""
-    group = F.xxhash64(*keys)
-    hot = find_hot_keys(rows, group, max_rows)
-    if hot is None:
-        return rows
-    is_listed = group == F.col("hot_key")
-    return rows.join(hot, is_listed, "anti").unionByName(treatment(rows.join(hot, is_listed, "semi")))
+    hottest = census.withColumn("shards", shards).where("shards > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+
+    def listed(limit_no: int) -> DataFrame | None:
+        found = [{"hot_key": row.hot_key, "shards": row.shards} for row in hottest if row.limit_no == limit_no]
+        return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(found))) if found else None
+
+    return [HotKeys(limit.key, listed(limit_no)) for limit_no, limit in enumerate(limits)]
+
+
+def find_hot_keys(rows: DataFrame, limit: Limit) -> HotKeys:
+    """The hot keys under a single limit."""
+    return take_census(rows, limit)[0]
 
 
 def salt(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame, shard: str) -> tuple[DataFrame, DataFrame]:

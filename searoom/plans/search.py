@@ -5,9 +5,7 @@ by itself, for instance to rank the same pairs with other weights.
 """
 
 import logging
-import math
 from collections.abc import Sequence
-from datetime import timedelta
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from searoom.encounters import pairs, scoring
 from searoom.encounters.candidates import CANDIDATE_COLUMNS, usable_pairs
 from searoom.errors import EmptyResultError
-from searoom.functions.clock import DAY, utc_date, utc_text
+from searoom.functions.clock import utc_date, utc_text
 from searoom.functions.columns import first_match
 from searoom.functions.text import display_name, null_if_empty
 from searoom.functions.validity import is_moving
@@ -107,8 +105,7 @@ def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -
 def _days_of_evidence(stored_pairs: DataFrame, windows: Windows) -> Period | None:
     """The days whose reports can bear on the pairs, so that a table of many years is not read whole."""
     days = partition_values(stored_pairs, "event_date")
-    margin = timedelta(days=math.ceil(windows.report_reach_seconds / DAY))
-    return Period(days[0] - margin, days[-1] + margin) if days else None
+    return Period(days[0], days[-1]).widened(windows.report_reach_seconds) if days else None
 
 
 def extract_trajectory(

@@ -27,6 +27,11 @@ class Period:
         if self.last_day < self.first_day:
             raise ValueError(f"The period ends on {self.last_day}, before it starts on {self.first_day}")
 
+    def widened(self, seconds: int) -> "Period":
+        """The period with as many whole days added at each end as cover `seconds`."""
+        margin = timedelta(days=math.ceil(timedelta(seconds=seconds) / timedelta(days=1)))
+        return Period(self.first_day - margin, self.last_day + margin)
+
     def days(self) -> list[date]:
         """All days of the period, in order."""
         return [self.first_day + timedelta(n) for n in range((self.last_day - self.first_day).days + 1)]

@@ -10,7 +10,7 @@ from searoom.functions.validity import in_period, is_located, is_moving, is_stat
 from searoom.settings import Settings
 from searoom.sources import files
 from searoom.sources.inputs import read_input
-from searoom.tracks.cleaning import remove_jumps
+from searoom.tracks.cleaning import find_floods, remove_jumps
 
 SETTINGS_FILE = "settings.toml"
 
@@ -35,6 +35,11 @@ class Study:
         """Every position report as it was heard."""
         return self.table("ais_positions")
 
+    @cached_property
+    def feed_near_period(self) -> DataFrame:
+        """The reports that can be evidence for a candidate of the study's period. The scan skips other days."""
+        return self.feed.where(in_period(self.settings.period.widened(self.settings.windows.report_reach_seconds)))
+
     @cached_property
     def located(self) -> DataFrame:
         """The reports with an id, a time and a valid position, at any speed."""
@@ -53,12 +58,13 @@ class Study:
     @cached_property
     def tracks(self) -> DataFrame:
         """The moving reports without repeats and GPS jumps, on all days."""
-        return remove_jumps(self.moving, self.settings.jumps)
+        return remove_jumps(self.moving, self.settings.jumps, find_floods(self.feed))
 
     @cached_property
     def tracks_in_period(self) -> DataFrame:
         """The tracks on the days of the study's period."""
-        return remove_jumps(self.moving.where(in_period(self.settings.period)), self.settings.jumps)
+        reports = self.feed.where(in_period(self.settings.period))
+        return remove_jumps(reports.where(is_moving(self.settings.speeds)), self.settings.jumps, find_floods(reports))
 
     @cached_property
     def close_pairs(self) -> DataFrame:
@@ -73,7 +79,7 @@ class Study:
     @cached_property
     def features(self) -> DataFrame:
         """All candidates with their evidence."""
-        return evidence.gather(self.close_pairs, self.feed, self.settings)
+        return evidence.gather(self.close_pairs, self.feed_near_period, self.settings)
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -83,4 +89,4 @@ class Study:
     @cached_property
     def scored(self) -> DataFrame:
         """The valid candidates with their evidence, flags, penalties and score."""
-        return scoring.score_pairs(self.close_pairs, self.feed, self.settings)
+        return scoring.score_pairs(self.close_pairs, self.feed_near_period, self.settings)

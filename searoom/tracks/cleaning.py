@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from searoom.functions.clock import DAY, seconds_between, slot_start, time_slot
 from searoom.functions.geo import haversine_m, speed_knots
 from searoom.operators.ranking import best_per_group
-from searoom.operators.skew import treat_hot_groups
+from searoom.operators.skew import HotKeys, Limit, find_hot_keys
 from searoom.settings import DEFAULTS, JumpRule
 
 FIX = ["ts", "latitude", "longitude"]
@@ -31,9 +31,23 @@ FLOOD_REPORTS = 50_000
 _SLICE_SECONDS = 60
 
 
+def flood_limit() -> Limit:
+    """When a vessel-day counts as flooded."""
+    return Limit(F.xxhash64("mmsi", time_slot("ts", DAY)), FLOOD_REPORTS)
+
+
+def find_floods(reports: DataFrame) -> HotKeys:
+    """The flooded vessel-days, which also serve for any part of the reports.
+
+    This needs only ids and times. So it is cheapest before a filter on positions and speeds, which
+    are most of a table's bytes.
+    """
+    return find_hot_keys(reports.dropna(subset=["mmsi", "ts"]), flood_limit())
+
+
 def treat_floods(reports: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Replace the reports of flooded vessel-days by their `treatment`."""
-    return treat_hot_groups(reports, ["mmsi", time_slot("ts", DAY)], FLOOD_REPORTS, treatment)
+    return find_floods(reports).treat(reports, treatment)
 
 
 def by_vessel_day(rows: DataFrame) -> DataFrame:
@@ -51,14 +65,15 @@ def drop_repeats(reports: DataFrame) -> DataFrame:
     return best_per_group(reports.select(REPORT_COLUMNS), [*FIX, "mmsi"], copy_preference())
 
 
-def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:
+def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps, floods: HotKeys | None = None) -> DataFrame:
     """Drop repeats, and every position that cannot be reached from the one directly before it.
 
     The one before counts even if it is dropped itself, so a jump takes the next report with it.
     Repeats need no step of their own, because they follow their original after no time at all.
+    Passing `floods` that are known already saves a pass over the reports.
     """
     in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy(*FIX, *copy_preference())
-    days = by_vessel_day(treat_floods(reports.select(REPORT_COLUMNS), _ends_of_seconds))
+    days = by_vessel_day((floods or find_floods(reports)).treat(reports.select(REPORT_COLUMNS), _ends_of_seconds))
     return _with_step(days, in_order).where(jump_reason(rule).isNull()).select(REPORT_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from searoom import catalog
 from searoom.encounters import pairs
+from searoom.operators import skew
 from searoom.operators.intervals import Span
 from searoom.plans import store
 from searoom.settings import Period, Settings
@@ -71,6 +72,18 @@ def test_validity_tests_reach_the_scan_and_unused_columns_stay_on_disk(plan_of):
     assert "cog" not in read and "received_at" not in read
 
 
+def test_evidence_reads_only_the_days_around_the_period(plan_of):
+    (scan,) = (line for line in plan_of("speed_behavior").splitlines() if "FileScan" in line)
+    assert "GreaterThanOrEqual(ts," in scan and "LessThan(ts," in scan
+
+
+@pytest.mark.parametrize(("max_rows", "join"), [(3000, "BroadcastHashJoin"), (2999, "SortMergeJoin")])
+def test_stored_events_are_broadcast_only_up_to_a_counted_size(spark, monkeypatch, final_plan, max_rows, join):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", max_rows)
+    events = spark.range(1000).selectExpr("string(id) AS mmsi", "timestamp_seconds(id) AS event_ts")
+    assert join in final_plan(Span("event_ts", 600, 600).join_stored(events, events.toDF("mmsi", "ts")))
+
+
 def test_detection_opens_only_the_days_of_its_period(spark, tmp_path, final_plan):
     positions = store.with_day(table(spark, [report(mmsi, day * DAY) for day in range(3) for mmsi in "12"]))
     positions.write.partitionBy("event_date").parquet(f"{tmp_path}/positions")

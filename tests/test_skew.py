@@ -31,14 +31,23 @@ def rows_per_task(rows):
 
 
 def test_hot_keys_are_found_with_about_their_size(lopsided):
-    found = dict(records(skew.find_hot_keys(lopsided, F.col("key"), 1000), "hot_key", "shards"))
+    found = dict(records(skew.find_hot_keys(lopsided, skew.Limit(F.col("key"), 1000)).listed, "hot_key", "shards"))
     assert found == {0: pytest.approx(20, abs=3), 1: pytest.approx(10, abs=2)}
-    assert skew.find_hot_keys(lopsided, F.col("key"), 50_000) is None
+    assert skew.find_hot_keys(lopsided, skew.Limit(F.col("key"), 50_000)).listed is None
+
+
+def test_one_census_holds_each_key_to_its_own_limit(lopsided):
+    limits = [skew.Limit(F.col("key"), 1000), skew.Limit(F.col("key"), 15_000), skew.Limit(F.col("id"), 1000)]
+    strict, lenient, unique = skew.take_census(lopsided, *limits)
+    assert records(strict.listed, "hot_key") == [(0,), (1,)]
+    assert records(lenient.listed, "hot_key", "shards") == [(0, 2)]
+    assert unique.listed is None
 
 
 def test_keys_beyond_the_hottest_keep_all_their_rows(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
-    treated = skew.treat_hot_groups(lopsided, ["key"], 1000, lambda hot: hot.withColumn("id", F.lit(-1)))
+    hottest = skew.find_hot_keys(lopsided, skew.Limit(F.col("key"), 1000))
+    treated = hottest.treat(lopsided, lambda hot: hot.withColumn("id", F.lit(-1)))
     assert treated.count() == 60_000
     assert records(treated.where("id < 0").groupBy("key").count(), "key", "count") == [(0, 20_000)]
 
