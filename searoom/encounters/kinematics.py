@@ -23,6 +23,8 @@ ALIGNED_DEGREES = 22.5
 # The scale of the flat chart on which courses are projected ahead.
 CHART_M_PER_DEGREE = 111_195.0
 
+ALERT_COLUMNS = [*VESSEL_PAIR, "minute_start", "tcpa_seconds", "dcpa_m"]
+
 
 def closest_approach(candidates: DataFrame, tracks: DataFrame, seconds: int = 60) -> DataFrame:
     """For each candidate, the least distance between its vessels at one instant within `seconds` of it.
@@ -103,8 +105,9 @@ def collision_courses(
 ) -> DataFrame:
     """Per minute, the vessels in range of each other whose speeds and courses lead to a close pass.
 
-    `tcpa_seconds` is the time from the later report to the closest point of approach, and `dcpa_m`
-    the distance there, if neither vessel gives way.
+    `tcpa_seconds` is the time from the later report, at `seen_ts`, to the closest point of approach,
+    and `dcpa_m` the distance there, if neither vessel gives way. Besides the `ALERT_COLUMNS`, a row
+    has both speeds and courses and the `bearing` of vessel 2 from vessel 1.
     """
     steering = reports.where(has_course()).select(
         "mmsi",
@@ -117,7 +120,7 @@ def collision_courses(
     )
     latest = best_per_group(steering, ["ts", "mmsi"], [-F.col("second"), "latitude", "longitude", "sog", "cog"])
     east, north = velocity_m_per_s("sog", "cog")
-    states = latest.select(*POSITION_KEY, "second", east.alias("east"), north.alias("north"))
+    states = latest.select(*POSITION_KEY, "second", "sog", "cog", east.alias("east"), north.alias("north"))
 
     x, y, vx, vy = map(F.col, ("x", "y", "vx", "vy"))
     ahead = F.try_divide(-(x * vx + y * vy), vx * vx + vy * vy)
@@ -127,7 +130,15 @@ def collision_courses(
     return (
         approach.where(F.col("dcpa") < max_dcpa_m + 1)
         .where((dcpa <= max_dcpa_m) & (tcpa > 0) & (tcpa <= max_tcpa_seconds))
-        .select(*VESSEL_PAIR, F.col("ts_1").alias("minute_start"), tcpa.alias("tcpa_seconds"), dcpa.alias("dcpa_m"))
+        .select(
+            *VESSEL_PAIR,
+            F.col("ts_1").alias("minute_start"),
+            tcpa.alias("tcpa_seconds"),
+            dcpa.alias("dcpa_m"),
+            F.timestamp_seconds(F.greatest("second_1", "second_2")).alias("seen_ts"),
+            F.degrees(F.atan2(x, y)).alias("bearing"),
+            *(f"{name}_{side}" for side in (1, 2) for name in ("sog", "cog")),
+        )
     )
 
 

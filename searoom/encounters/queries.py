@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters import candidates, company, evidence, kinematics, pairs, scoring
+from searoom.encounters import candidates, company, evidence, giving_way, kinematics, pairs, scoring
 from searoom.encounters.candidates import CANDIDATE_KEY
 from searoom.sources.workspace import materialize
 from searoom.study import Study
@@ -125,7 +125,12 @@ def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collision_course_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes in which two vessels were heading to pass within 100 m in the next ten minutes."""
-    return kinematics.collision_courses(Study(spark, data_dir).moving)
+    return kinematics.collision_courses(Study(spark, data_dir).moving).select(kinematics.ALERT_COLUMNS)
+
+
+def avoiding_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each spell on a collision course, which vessel had to give way and what each one then did."""
+    return giving_way.avoiding_actions(Study(spark, data_dir).moving)
 
 
 def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:

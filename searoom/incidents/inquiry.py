@@ -19,6 +19,16 @@ COLLISION = "collision"
 OUTCOMES = (COLLISION, "near_miss", "routine")
 
 
+def is_complete() -> Column:
+    """The filing gives a time and two different vessels."""
+    return F.col("event_ts").isNotNull() & (F.col("mmsi_1") != F.col("mmsi_2"))
+
+
+def ordered_ids() -> list[Column]:
+    """A filing's `mmsi_1` and `mmsi_2` with the smaller first, as in a close pair."""
+    return [F.least("mmsi_1", "mmsi_2").alias("mmsi_1"), F.greatest("mmsi_1", "mmsi_2").alias("mmsi_2")]
+
+
 def last_positions(incidents: DataFrame, reports: DataFrame) -> DataFrame:
     """Where each involved vessel was last heard before the incident, and when it was heard again."""
     scene = F.when(has_position(), F.struct("latitude", "longitude"))
@@ -63,13 +73,7 @@ def match_candidates(incidents: DataFrame, assessed: DataFrame, max_seconds: int
 
     `assessed` are all candidates, with a null `score` for those that failed validation.
     """
-    is_complete = F.col("event_ts").isNotNull() & (F.col("mmsi_1") != F.col("mmsi_2"))
-    filed = incidents.where(is_complete).select(
-        "incident_id",
-        "event_ts",
-        F.least("mmsi_1", "mmsi_2").alias("mmsi_1"),
-        F.greatest("mmsi_1", "mmsi_2").alias("mmsi_2"),
-    )
+    filed = incidents.where(is_complete()).select("incident_id", "event_ts", *ordered_ids())
     found = (
         Span("event_ts", max_seconds, max_seconds, keys=("mmsi_1", "mmsi_2"))
         .join(filed, assessed.select("mmsi_1", "mmsi_2", F.col("collision_ts").alias("ts"), "score"))
@@ -77,7 +81,7 @@ def match_candidates(incidents: DataFrame, assessed: DataFrame, max_seconds: int
         .agg(F.count("*").alias("n_candidates"), F.min("score").alias("best_score"))
     )
     statuses = [
-        (fails(is_complete), "incomplete"),
+        (fails(is_complete()), "incomplete"),
         (F.isnotnull("best_score"), "scored"),
         (F.isnotnull("n_candidates"), "rejected"),
     ]

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.incidents import inquiry, plots, trajectories
+from searoom.incidents import cases, inquiry, plots, trajectories
 from searoom.operators.intervals import Span
 from searoom.study import Study
 
@@ -55,6 +55,11 @@ def incident_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return inquiry.match_candidates(study.table("incidents"), study.assessed)
 
 
+def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings grouped into cases, so that an event filed twice counts once and disputed outcomes show."""
+    return cases.group_filings(Study(spark, data_dir).table("incidents"))
+
+
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many filed collisions and false alarms each limit on the score would give, for setting the alert limit."""
     return inquiry.alert_quality(incident_matches(spark, data_dir))

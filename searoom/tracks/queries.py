@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from searoom.study import Study
-from searoom.tracks import activity, cleaning, following, interpolation, shaping
+from searoom.tracks import activity, cleaning, following, interpolation, reception, shaping
 
 
 def dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +49,16 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.silences(Study(spark, data_dir).located)
 
 
+def silence_reception(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether others were heard where each long silence began, which tells a silent vessel from a deaf receiver."""
+    return reception.reception_during_silences(Study(spark, data_dir).located)
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each day's reports that arrive within each of seven waits, for setting the live feed's limit."""
+    return reception.arrivals_within(Study(spark, data_dir).located)
+
+
 def sudden_slowdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes at which a vessel loses much of its speed, as after grounding or hitting a silent craft."""
     study = Study(spark, data_dir)

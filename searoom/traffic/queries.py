@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from searoom.study import Study
 from searoom.tracks.cleaning import measure_steps
-from searoom.traffic import areas, maps, routine, sketches
+from searoom.traffic import areas, maps, ports, routine, sketches
 
 
 def geofence_areas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,18 @@ def area_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return areas.visits(study.located, study.table("watch_areas"))
 
 
+def port_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's passages from one harbour or anchorage to the next, with their times."""
+    study = Study(spark, data_dir)
+    return ports.voyages(study.located, ports.among(study.table("watch_areas")))
+
+
+def meetings_at_sea(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two vessels lying almost still within 500 m for ten minutes outside any port, as after a collision."""
+    study = Study(spark, data_dir)
+    return ports.meetings_outside(study.located, ports.among(study.table("watch_areas")))
+
+
 def space_time_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of 30 s and 0.005 degrees that hold more than one moving vessel."""
     return maps.crowded_cells(Study(spark, data_dir).tracks)
