@@ -27,6 +27,8 @@ CELL_FACTOR = 6
 ROWS_PER_SHARD = 2000
 AREA_GRID = Grid(cell_m=10_000.0)
 
+_JOIN_KEYS = ("cell", "tile")
+
 
 def pair_vessels(
     points: DataFrame,
@@ -44,11 +46,13 @@ def pair_vessels(
     """
     search = _Search(radius_m, max_seconds)
     copies = search.cover(points, radius_m / 2, before=0, after=max_seconds)
-    first, second = _as_side(copies, 1), _as_side(copies, 2)
-    in_first_shared_cell = F.expr("(overflow_1 & overflow_2) = 0")
-    is_pair = in_first_shared_cell & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)
+    keys, meet_once = ["cell"], F.expr("(overflow_1 & overflow_2) = 0")
     listed = crowded.listed if crowded else search.crowded_cells(points if source is None else source)
-    return search.measure(_join_cells(first, second, None, listed).where(is_pair))
+    if listed is not None:
+        copies = skew.salt_for_self_join(copies, "cell", listed, ["mmsi", "ts", "latitude", "longitude"])
+        keys, meet_once = ["cell", "tile"], F.expr("corner_1 + corner_2 = 0") & meet_once
+    candidates = _as_side(copies, 1).join(_as_side(copies, 2).hint("merge"), keys)
+    return search.measure(candidates.where(meet_once & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)))
 
 
 def crowding_limit(radius_m: float, max_seconds: int) -> skew.Limit:
@@ -120,7 +124,7 @@ class _Search:
     def measure(self, pairs: DataFrame) -> DataFrame:
         """Exchange the columns of the join for the time and the distance between the two sides."""
         measures = {"time_diff_seconds": _seconds_apart(), "distance_m": _metres_apart()}
-        return pairs.drop("cell", "overflow_1", "overflow_2").withColumns(measures)
+        return pairs.drop(*_JOIN_KEYS, "overflow_1", "overflow_2", "corner_1", "corner_2").withColumns(measures)
 
     @property
     def _grid(self) -> Grid:
@@ -145,7 +149,7 @@ def _in_slot(cell: Column, slot: Column) -> Column:
 
 
 def _as_side(rows: DataFrame, side: int) -> DataFrame:
-    return rows.toDF(*(name if name == "cell" else f"{name}_{side}" for name in rows.columns))
+    return rows.toDF(*(name if name in _JOIN_KEYS else f"{name}_{side}" for name in rows.columns))
 
 
 def _join_cells(

@@ -4,11 +4,11 @@ Hot keys are found by counting a random sample. The sample only decides which pa
 take. Every row is processed on one path or the other, and both give the same result.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 # Rows of a few numbers and ids take about 100 bytes each in a hash table.
@@ -18,6 +18,8 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_HOT_KEYS = 100_000
 # More shards of one key than a large cluster has cores would only add copies.
 MAX_SHARDS = 10_000
+# A longer list in a scan's filter would skip little and slow down planning.
+MAX_NAMED_OWNERS = 1000
 
 # A key at the limit has about this many rows in the sample, which tells its size to within a third.
 _SAMPLED_ROWS_AT_LIMIT = 50
@@ -35,10 +37,14 @@ def broadcast_or_merge(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Limit:
-    """The most rows that one value of a numeric `key` should bring to a task."""
+    """The most rows that one value of a numeric `key` should bring to a task.
+
+    `owner` may name a text column that goes into the key, by which a scan can find the hot rows.
+    """
 
     key: Column
     max_rows: int
+    owner: str | None = None
 
 
 @dataclass(frozen=True)
@@ -46,35 +52,53 @@ class HotKeys:
     """The values of `key` that exceed a limit.
 
     `listed` has each `hot_key` and the number of `shards` that would bring it under the limit, marked
-    for broadcast. It is None if no value is hot.
+    for broadcast. It is None if no value is hot. `could_be_hot` is a test that all hot rows pass and that
+    reaches the scan, so that reading them for their own path skips most of a sorted table.
     """
 
     key: Column
     listed: DataFrame | None
+    could_be_hot: Column
 
     def treat(self, rows: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Replace the rows that have a hot key by their `treatment`."""
         if self.listed is None:
             return rows
-        plain, hot = (rows.join(self.listed, self.key == F.col("hot_key"), how) for how in ("anti", "semi"))
+        is_hot = (self.key == F.col("hot_key")) & self.could_be_hot
+        plain, hot = (rows.join(self.listed, is_hot, how) for how in ("anti", "semi"))
         return plain.unionByName(treatment(hot))
 
 
 def take_census(rows: DataFrame, *limits: Limit) -> list[HotKeys]:
     """The hot keys under each limit. A sample has to read all rows, so one pass serves all limits."""
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min(limit.max_rows for limit in limits))
-    keys = F.posexplode(F.array(*(limit.key for limit in limits))).alias("limit_no", "hot_key")
+    entries = (
+        F.struct(
+            F.lit(number).alias("limit_no"),
+            limit.key.alias("hot_key"),
+            (F.col(limit.owner) if limit.owner else F.lit("")).alias("owner"),
+        )
+        for number, limit in enumerate(limits)
+    )
+    sample = rows.sample(fraction, seed=0).select(F.inline(F.array(*entries)))
     allowed = F.lit([fraction * limit.max_rows for limit in limits])[F.col("limit_no")]
     shards = F.least(F.ceil(F.col("count") / allowed), F.lit(MAX_SHARDS))
-    census = rows.sample(fraction, seed=0).select(keys).groupBy("limit_no", "hot_key").count()
+    census = sample.groupBy(sample.columns).count().withColumn("shards", shards)
     # Fetched once, because a second run of the sample could name other keys.
-    hottest = census.withColumn("shards", shards).where("shards > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    hottest = census.where("shards > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
+    return [
+        _as_hot_keys(rows.sparkSession, limit, [row for row in hottest if row.limit_no == number])
+        for number, limit in enumerate(limits)
+    ]
 
-    def listed(limit_no: int) -> DataFrame | None:
-        found = [{"hot_key": row.hot_key, "shards": row.shards} for row in hottest if row.limit_no == limit_no]
-        return F.broadcast(rows.sparkSession.createDataFrame(pa.Table.from_pylist(found))) if found else None
 
-    return [HotKeys(limit.key, listed(limit_no)) for limit_no, limit in enumerate(limits)]
+def _as_hot_keys(spark: SparkSession, limit: Limit, found: list[Row]) -> HotKeys:
+    if not found:
+        return HotKeys(limit.key, None, F.lit(False))
+    listed = spark.createDataFrame(pa.table({name: [row[name] for row in found] for name in ("hot_key", "shards")}))
+    owners = list(dict.fromkeys(row.owner for row in found))
+    can_name_owners = limit.owner and len(owners) <= MAX_NAMED_OWNERS
+    return HotKeys(limit.key, F.broadcast(listed), F.col(limit.owner).isin(owners) if can_name_owners else F.lit(True))
 
 
 def find_hot_keys(rows: DataFrame, limit: Limit) -> HotKeys:
@@ -98,3 +122,20 @@ def salt(dealt: DataFrame, copied: DataFrame, key: str, hot: DataFrame, shard: s
         with_shard(dealt, F.pmod(F.xxhash64(*dealt.columns), shards)),
         with_shard(copied, F.explode(F.sequence(F.lit(0), shards - 1))),
     )
+
+
+def salt_for_self_join(rows: DataFrame, key: str, hot: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Add a further join key `tile`, which spreads the `hot` values of `key` in a join of rows with themselves.
+
+    A key's rows are dealt into shards by their `identity`, and every two shards share one tile. So no
+    task gets a whole hot key, and both sides of the join stay the same, which lets them share one shuffle.
+    Two rows meet exactly once where their `tile` is equal and their `corner` adds up to zero.
+    """
+    own, other, shards = F.col("own_shard"), F.col("other_shard"), F.coalesce("shards", F.lit(1))
+    tile = F.least(own, other) * shards + F.greatest(own, other)
+    return (
+        rows.join(hot, F.col(key) == F.col("hot_key"), "left")
+        .withColumn("own_shard", F.zeroifnull(F.pmod(F.xxhash64(*identity), "shards")))
+        .withColumn("other_shard", F.explode(F.sequence(F.lit(0), shards - 1)))
+        .select(*rows.columns, tile.alias("tile"), (own - other).alias("corner"))
+    )

@@ -33,7 +33,7 @@ _SLICE_SECONDS = 60
 
 def flood_limit() -> Limit:
     """When a vessel-day counts as flooded."""
-    return Limit(F.xxhash64("mmsi", time_slot("ts", DAY)), FLOOD_REPORTS)
+    return Limit(F.xxhash64("mmsi", time_slot("ts", DAY)), FLOOD_REPORTS, owner="mmsi")
 
 
 def find_floods(reports: DataFrame) -> HotKeys:

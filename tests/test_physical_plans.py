@@ -6,10 +6,11 @@ import pytest
 
 from searoom import catalog
 from searoom.encounters import pairs
-from searoom.operators import skew
+from searoom.operators import proximity, skew
 from searoom.operators.intervals import Span
 from searoom.plans import store
 from searoom.settings import Period, Settings
+from searoom.tracks import cleaning
 from tests.builders import DAY, NOON, report, table
 
 
@@ -59,6 +60,19 @@ def test_parsing_does_not_shuffle(plan_of):
     assert count_shuffles(plan_of("parse_reports")) == 0
 
 
+def test_crowded_cells_cost_the_pair_join_no_second_shuffle(plan_of, monkeypatch):
+    monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 8)
+    plan = plan_of("close_pairs_worldwide")
+    assert (plan.count("FileScan"), count_shuffles(plan)) == (1, 2)
+    assert re.search(r"SortMergeJoin \[cell#\w+, tile", plan)
+
+
+def test_the_second_read_for_flooded_days_names_their_ids_to_the_scan(plan_of, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_REPORTS", 60)
+    scans = [line for line in plan_of("remove_jumps").splitlines() if "FileScan" in line]
+    assert ["In(mmsi," in scan for scan in scans] == [False, True]
+
+
 def test_both_sides_of_the_pair_join_share_one_scan_and_one_shuffle(plan_of):
     plan = plan_of("close_pairs_worldwide")
     assert (plan.count("FileScan"), count_shuffles(plan), plan.count("ReusedExchange")) == (1, 2, 1)

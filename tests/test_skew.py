@@ -62,6 +62,10 @@ def test_keys_beyond_the_hottest_keep_all_their_rows(lopsided, monkeypatch):
         "passes_near_stationary",
         "incident_witnesses",
         "area_visits",
+        "close_pairs_worldwide",
+        "closest_approach",
+        "avoiding_actions",
+        "meetings_at_sea",
     ],
 )
 def test_a_query_still_matches_its_sql_when_many_keys_are_hot(spark, data_dir, low_limits, name):
@@ -87,3 +91,10 @@ def test_one_crowded_cell_is_shared_among_tasks(spark, monkeypatch, tiny_batches
     per_task = rows_per_task(proximity.pair_vessels(table(spark, [report(str(n), 0) for n in range(200)]), 100, 30))
     assert per_task.total() == 200 * 199 / 2
     assert max(per_task.values()) < per_task.total() / 3
+
+
+def test_no_tile_of_a_self_join_holds_a_whole_hot_key(lopsided):
+    hot = skew.find_hot_keys(lopsided, skew.Limit(F.col("key"), 1000)).listed
+    tiles = skew.salt_for_self_join(lopsided, "key", hot, ["id"]).groupBy("key", "tile").count()
+    assert tiles.agg(F.max("count")).first()[0] < 2500
+    assert tiles.where("key > 1").agg(F.sum("count")).first()[0] == 30_000
