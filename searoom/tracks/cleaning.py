@@ -14,9 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, seconds_between, slot_start, time_slot
+from searoom.functions.clock import DAY, seconds_between, time_slot
 from searoom.functions.geo import haversine_m, speed_knots
-from searoom.operators.ranking import best_per_group
+from searoom.operators.ranking import best_per_group, number_all
 from searoom.operators.skew import HotKeys, Limit, find_hot_keys
 from searoom.settings import DEFAULTS, JumpRule
 
@@ -27,8 +27,8 @@ STEP_COLUMNS = ["prev_ts", "time_gap_seconds", "segment_distance_m", "implied_sp
 
 # A transponder sends every two seconds at most, so a vessel-day with more reports than this is flooded.
 FLOOD_REPORTS = 50_000
-# The stretch of a flooded day that `measure_steps` puts in order at a time. Divides a day.
-_SLICE_SECONDS = 60
+# `measure_steps` cuts a day that is only just flooded into this many stretches, and a larger one into more.
+_STRETCHES_AT_LIMIT = 10
 
 
 def flood_limit() -> Limit:
@@ -93,25 +93,25 @@ def jump_reason(rule: JumpRule = DEFAULTS.jumps) -> Column:
 
 def measure_steps(reports: DataFrame) -> DataFrame:
     """Each distinct position with the time, distance and implied speed since the one before it that day."""
-    days = reports.select(*POSITION_KEY, slot_start("ts", DAY).alias("stretch_start"))
-    in_order = Window.partitionBy("mmsi", "stretch_start").orderBy(FIX)
+    days = reports.select(*POSITION_KEY, F.lit(0).alias("stretch"), F.lit(False).alias("is_borrowed"))
+    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY), "stretch").orderBy(FIX)
     is_repeat = F.expr("ts <=> prev_ts AND latitude <=> prev_latitude AND longitude <=> prev_longitude")
-    is_borrowed = F.col("ts") < F.col("stretch_start")
-    steps = _with_step(treat_floods(days, _in_slices), in_order)
-    return steps.where(~is_repeat & ~is_borrowed).select(*POSITION_KEY, *STEP_COLUMNS)
-
-
-def _in_slices(positions: DataFrame) -> DataFrame:
-    """Cut days into short stretches, each of which borrows the last position of the one before it."""
-    sliced = positions.select(POSITION_KEY).distinct().withColumn("stretch_start", slot_start("ts", _SLICE_SECONDS))
-    slices_of_day = Window.partitionBy("mmsi", time_slot("stretch_start", DAY)).orderBy("stretch_start")
-    borrowed = (
-        sliced.groupBy("stretch_start", "mmsi")
-        .agg(F.max(F.struct(*FIX)).alias("last"))
-        .select("mmsi", "last.*", F.lead("stretch_start").over(slices_of_day).alias("stretch_start"))
-        .dropna(subset="stretch_start")
+    steps = _with_step(treat_floods(days, _in_stretches), in_order)
+    return steps.where(~is_repeat & ~F.col("is_borrowed")).select(*POSITION_KEY, *STEP_COLUMNS)
+
+
+def _in_stretches(positions: DataFrame) -> DataFrame:
+    """Cut the distinct positions into stretches, each of which borrows the last position of the one before it.
+
+    They are cut by count and not by time, because a stuck clock puts any number of them into one second.
+    """
+    length = FLOOD_REPORTS // _STRETCHES_AT_LIMIT
+    own, of_next = (F.floor((F.col("number") + shift) / length) for shift in (0, 1))
+    return (
+        number_all(positions.select(POSITION_KEY).distinct(), POSITION_KEY, "number")
+        .withColumn("stretch", F.explode(F.sequence(own, of_next)))
+        .select(*POSITION_KEY, "stretch", (F.col("stretch") != own).alias("is_borrowed"))
     )
-    return sliced.unionByName(borrowed)
 
 
 def with_steps(tracks: DataFrame) -> DataFrame:

@@ -86,6 +86,12 @@ def test_the_steps_of_one_flooded_day_are_shared_among_tasks(spark, low_limits,
     assert max(per_task.values()) < per_task.total() / 3
 
 
+def test_the_positions_of_a_stuck_clock_are_shared_among_tasks(spark, low_limits, tiny_batches):
+    steps = cleaning.measure_steps(table(spark, [report("1", 0, north_m) for north_m in range(600)] * 2))
+    assert max(rows_per_task(steps).values()) < 600 / 3
+    assert records(steps, "segment_distance_m") == [(None,), *[(pytest.approx(1.0),)] * 599]
+
+
 def test_one_crowded_cell_is_shared_among_tasks(spark, monkeypatch, tiny_batches):
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 5)
     per_task = rows_per_task(proximity.pair_vessels(table(spark, [report(str(n), 0) for n in range(200)]), 100, 30))
