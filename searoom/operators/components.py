@@ -76,11 +76,11 @@ def _leaders_within_batches(batches: Batches) -> Batches:
         lots[codes] = np.concatenate([batch["lot_1"], batch["lot_2"]])
         by_lot = np.argsort(lots)
         nodes = ends.dictionary.take(by_lot)
-        leaders = _lowest_connected(*np.argsort(by_lot)[codes].reshape(2, -1), len(nodes))
+        leaders = lowest_connected(*np.argsort(by_lot)[codes].reshape(2, -1), len(nodes))
         yield pa.record_batch({"node": nodes, "leader": nodes.take(leaders), "lot": lots[by_lot][leaders]})
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered below `size`, the lowest number that each can reach over the edges."""
     lowest = np.arange(size)
     while (lowest[left] != lowest[right]).any():
