@@ -15,9 +15,9 @@ def byte_ranges(values: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     yield from runs((np.cumsum(sizes) - sizes) // limit)
 
 
-def runs(keys: np.ndarray) -> list[slice]:
-    """The stretches in which the keys stay the same."""
-    edges = [*np.flatnonzero(changes(keys)).tolist(), len(keys)]
+def runs(*keys: np.ndarray) -> list[slice]:
+    """The stretches in which all the keys stay the same."""
+    edges = [*np.flatnonzero(np.any(list(map(changes, keys)), axis=0)).tolist(), len(keys[0])]
     return list(map(slice, edges, edges[1:]))
 
 

@@ -9,6 +9,12 @@ from searoom.llm.decontamination import flag_contaminated
 from searoom.llm.frames import text_of
 from searoom.llm.language_id import fit_network, identify_languages
 from searoom.llm.line_dedup import drop_repeated_lines
+from searoom.llm.near_duplicates import group_near_duplicates
+from searoom.llm.personal_data import find_personal_data, fit_span_model
+from searoom.llm.pii_candidates import KINDS, RULED_KINDS
+from searoom.llm.pii_examples import example_sentences
+from searoom.llm.repeated_passages import remove_repeated_passages
+from searoom.llm.similar_vectors import group_similar_vectors
 from searoom.llm.token_counts import PrefixCounter, count_tokens
 from searoom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity, with_labels
 
@@ -16,12 +22,46 @@ CONTEXT_TOKENS = 1024
 TOXIC_SCORE = 0.3
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by three quarters of their five-word shingles, and whether it leads it."""
+    return group_near_duplicates(_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the rules find, and all spans with the model's."""
+    found = find_personal_data(_documents(spark, data_dir), fit_span_model(example_sentences(spark)))
+    certain = F.filter("pii", lambda span: span["certain"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    listings = F.sha2(_listing(certain), 256).alias("base_sha256"), _listing(F.col("pii")).alias("spans")
+    return found.select("doc_id", *map(count, RULED_KINDS), *listings)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.98 within its label, and whether it leads the group."""
+    grouped = group_similar_vectors(read_corpus(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every string of 200 bytes that occurs twice in the corpus goes."""
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id",
+        _n_bytes().alias("n_bytes"),
+        (_n_bytes() - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, whether they exceed a context of 1024, and how many characters fit in one."""
     counter = PrefixCounter(tokenizer_file("byte_bpe_50k.json"))
     return count_tokens(_documents(spark, data_dir), counter, budgets=[CONTEXT_TOKENS]).select(
         "doc_id",
-        _n_bytes(),
+        _n_bytes().alias("n_bytes"),
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
         F.col("fitting_chars")[0].alias("fitting_chars"),
@@ -92,4 +132,12 @@ def _held_out() -> Column:
 
 
 def _n_bytes() -> Column:
-    return F.octet_length(text_of("text")).cast("bigint").alias("n_bytes")
+    return F.octet_length(text_of("text")).cast("bigint")
+
+
+def _listing(spans: Column) -> Column:
+    """Spans as kind:start:end, by kind and then by place."""
+    kinds = F.lit(list(KINDS))
+    ranked = F.transform(spans, lambda span: F.struct(F.array_position(kinds, span["kind"]), span.alias("at")))
+    in_order = F.sort_array(ranked)["at"]
+    return F.array_join(F.transform(in_order, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
