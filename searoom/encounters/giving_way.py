@@ -13,10 +13,11 @@ from searoom.encounters.kinematics import collision_courses
 from searoom.encounters.pairs import VESSEL_PAIR
 from searoom.functions.columns import ColumnOrName, first_match
 from searoom.functions.geo import signed_angle
-from searoom.functions.validity import has_course
+from searoom.functions.validity import has_course, has_speed, is_moving
 from searoom.operators.intervals import Span
 from searoom.operators.pairing import per_vessel
 from searoom.operators.timeline import session_slots
+from searoom.settings import DEFAULTS, SpeedRange
 from searoom.sources.workspace import materialize_with_ids
 
 # A vessel that comes up from further off the other's bow than this, 22.5 degrees abaft the beam, is overtaking.
@@ -34,25 +35,31 @@ class Manoeuvre:
 
 
 def avoiding_actions(
-    reports: DataFrame, manoeuvre: Manoeuvre = Manoeuvre(), horizon_seconds: int = 600, max_gap_seconds: int = 300
+    reports: DataFrame,
+    manoeuvre: Manoeuvre = Manoeuvre(),
+    horizon_seconds: int = 600,
+    max_gap_seconds: int = 300,
+    speeds: SpeedRange = DEFAULTS.speeds,
 ) -> DataFrame:
     """Two rows per spell on a collision course, with each vessel's `duty` at its start and its `action`.
 
-    The action lies between that start and the predicted closest approach. It is 'turned_starboard',
-    'turned_port', 'slowed', 'held_on' or, without a moving report that has a course, 'unheard'. Of one
-    second's reports, the smallest course and speed count.
+    The action lies between that start and the predicted closest approach, and every report with a speed
+    bears on it, also that of a vessel that has stopped. It is 'turned_starboard', 'turned_port', 'slowed',
+    'held_on', 'kept_speed' if no course was reported, or 'unheard'.
     """
-    spells = _spells(collision_courses(reports, max_tcpa_seconds=horizon_seconds), max_gap_seconds)
-    vessels = materialize_with_ids(_with_duties(spells))
+    alerts = collision_courses(reports.where(is_moving(speeds)), max_tcpa_seconds=horizon_seconds)
+    vessels = materialize_with_ids(_with_duties(_spells(alerts, max_gap_seconds)))
+    ahead = Span("start_ts", before=-1, after=horizon_seconds)
+    heard = ahead.prune(vessels, reports.where(has_speed(speeds)))
+    steering = heard.groupBy("ts", "mmsi", F.when(has_course(), F.col("cog")).alias("cog"))
     turn = _angle("start_cog", "cog")
     responses = (
-        Span("start_ts", before=-1, after=horizon_seconds)
-        .join_seconds(vessels, reports.where(has_course()), F.min("cog").alias("cog"), F.min("sog").alias("sog"))
+        ahead.join(vessels, steering.agg(F.min("sog").alias("sog")))
         .where(F.col("seconds_from_event") <= F.col("tcpa_seconds"))
         .groupBy("row_id")
         .agg(
-            F.greatest(F.max(turn), F.lit(0.0)).alias("starboard_turn"),
-            F.abs(F.least(F.min(turn), F.lit(0.0))).alias("port_turn"),
+            F.max((F.abs(turn) + turn) / 2).alias("starboard_turn"),
+            F.max((F.abs(turn) - turn) / 2).alias("port_turn"),
             F.min("sog").alias("min_sog"),
         )
     )
@@ -62,6 +69,7 @@ def avoiding_actions(
         ((starboard >= manoeuvre.min_turn_degrees) & (starboard >= port), "turned_starboard"),
         (port >= manoeuvre.min_turn_degrees, "turned_port"),
         (F.col("min_sog") <= F.col("start_sog") * (1 - manoeuvre.min_speed_loss), "slowed"),
+        (starboard.isNull(), "kept_speed"),
     ]
     answered = vessels.join(responses, "row_id", "left").drop("row_id")
     return answered.withColumn("action", first_match(actions, "held_on"))

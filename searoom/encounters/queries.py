@@ -130,7 +130,8 @@ def collision_course_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avoiding_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each spell on a collision course, which vessel had to give way and what each one then did."""
-    return giving_way.avoiding_actions(Study(spark, data_dir).moving)
+    study = Study(spark, data_dir)
+    return giving_way.avoiding_actions(study.feed, speeds=study.settings.speeds)
 
 
 def nearest_vessel(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,14 +16,14 @@ WITH spaced AS (
         unnest([view_1, view_2]) AS sees, unnest([view_2, view_1]) AS is_seen
     FROM openings
 ), steering AS (
-    SELECT mmsi, t, min(cog) AS cog, min(sog) AS sog FROM moving_reports WHERE cog >= 0 AND cog < 360 GROUP BY ALL
+    SELECT mmsi, t, if(cog >= 0 AND cog < 360, cog, NULL) AS cog, sog FROM located_reports WHERE sog BETWEEN 0 AND 60
 ), turns AS (
     SELECT mmsi, partner, later, sog, round(cog - start_cog - 360 * round_even((cog - start_cog) / 360, 0), 3) AS turn
     FROM sides JOIN steering USING (mmsi)
     WHERE t > later AND t - later <= tcpa_seconds
 ), responses AS (
-    SELECT mmsi, partner, later, greatest(max(turn), 0) AS starboard_turn, greatest(max(-turn), 0) AS port_turn,
-        min(sog) AS min_sog
+    SELECT mmsi, partner, later, max(if(turn < 0, 0, turn)) AS starboard_turn,
+        max(if(turn > 0, 0, -turn)) AS port_turn, min(sog) AS min_sog
     FROM turns GROUP BY ALL
 )
 SELECT mmsi, partner, make_timestamp(later * 1000000) AS start_ts, n_alerts, tcpa_seconds, dcpa_m, start_sog, start_cog,
@@ -38,5 +38,6 @@ SELECT mmsi, partner, make_timestamp(later * 1000000) AS start_ts, n_alerts, tcp
     CASE WHEN min_sog IS NULL THEN 'unheard'
         WHEN greatest(starboard_turn, port_turn) >= 20
             THEN if(starboard_turn >= port_turn, 'turned_starboard', 'turned_port')
-        WHEN min_sog <= start_sog * 0.75 THEN 'slowed' ELSE 'held_on' END AS action
+        WHEN min_sog <= start_sog * 0.75 THEN 'slowed'
+        WHEN starboard_turn IS NULL THEN 'kept_speed' ELSE 'held_on' END AS action
 FROM sides LEFT JOIN responses USING (mmsi, partner, later)

@@ -1,15 +1,14 @@
 """What vessels do between ports: the voyages that they make, and the other vessels that they stop beside."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.encounters.pairs import VESSEL_PAIR
-from searoom.functions.clock import MINUTE, seconds_between, slot_start
+from searoom.functions.clock import seconds_between
 from searoom.operators.proximity import join_areas, pair_vessels
-from searoom.operators.ranking import best_per_group
-from searoom.operators.timeline import look_up_as_of, session_slots
+from searoom.operators.timeline import session_slots
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import FIX, POSITION_KEY
+from searoom.tracks.cleaning import POSITION_KEY
 from searoom.traffic.areas import visits
 
 # The kinds of watched area in which vessels are expected to lie still.
@@ -24,22 +23,36 @@ def among(areas: DataFrame) -> DataFrame:
 def voyages(reports: DataFrame, ports: DataFrame, min_positions: int = 4) -> DataFrame:
     """Each passage from the end of a port call to the start of the vessel's next one, if that is at another port.
 
-    A call takes `min_positions` in a row, so that a GPS jump into a port is none. Where ports
-    overlap, an arrival counts for the smallest `area_id`.
+    A visit takes `min_positions` in a row, so that a GPS jump into a port is none. Visits that overlap in
+    time, as in nested ports, are one call, named for the area with the most positions, then the smallest
+    id. Two calls that have an area in common are at the same port.
     """
-    calls = materialize(visits(reports, ports).where(F.col("n_positions") >= min_positions))
-    departures = calls.select("mmsi", F.col("last_ts").alias("ts"), F.col("area_id").alias("from_area_id"))
-    arrivals = calls.select("mmsi", F.col("first_ts").alias("ts"), "area_id")
+    by_start = Window.partitionBy("mmsi").orderBy("first_ts", "area_id")
+    in_port_until = F.max("last_ts").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    calls = (
+        visits(reports, ports)
+        .where(F.col("n_positions") >= min_positions)
+        .withColumn("opens_call", F.col("first_ts") > in_port_until)
+        .withColumn("call", F.count_if("opens_call").over(by_start))
+        .groupBy("mmsi", "call")
+        .agg(
+            F.min("first_ts").alias("arrival_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.min_by("area_id", F.struct(-F.col("n_positions"), "area_id")).alias("area_id"),
+            F.collect_set("area_id").alias("areas"),
+        )
+    )
+    before = F.lag(F.struct("area_id", "last_ts", "areas")).over(Window.partitionBy("mmsi").orderBy("call"))
     return (
-        departures.join(look_up_as_of(departures, arrivals), ["mmsi", "ts"])
-        .where(F.col("later.area_id") != F.col("from_area_id"))
+        calls.withColumn("before", before)
+        .where(~F.arrays_overlap("before.areas", "areas"))
         .select(
             "mmsi",
-            "from_area_id",
-            F.col("ts").alias("departure_ts"),
-            F.col("later.area_id").alias("to_area_id"),
-            F.col("later.ts").alias("arrival_ts"),
-            seconds_between("ts", "later.ts").alias("duration_seconds"),
+            F.col("before.area_id").alias("from_area_id"),
+            F.col("before.last_ts").alias("departure_ts"),
+            F.col("area_id").alias("to_area_id"),
+            "arrival_ts",
+            seconds_between("before.last_ts", "arrival_ts").alias("duration_seconds"),
         )
     )
 
@@ -49,32 +62,39 @@ def meetings_outside(
     ports: DataFrame,
     below_knots: float = 2.0,
     radius_m: float = 500.0,
-    min_minutes: int = 10,
+    max_seconds: int = 180,
+    min_seconds: int = 600,
     max_gap_seconds: int = 600,
 ) -> DataFrame:
-    """The spells in which two vessels lie almost still near each other outside any port.
+    """The spells of `min_seconds` or more in which two vessels lie almost still near each other outside any port.
 
     Vessels do so after a collision, in a rescue and to hand over cargo. Detection sees little of it,
-    because it leaves out those that have stopped. Only a vessel's first slow position of each minute
-    is used, and those in ports are dropped before pairing, where they would be most of the work.
+    because it leaves out those that have stopped. Such vessels report only every three minutes, so
+    positions up to `max_seconds` apart are paired. A meeting lasts while both are heard in such pairs.
+    Positions in ports are dropped before pairing, where they would be most of the work.
     """
-    slow = reports.where((F.col("sog") >= 0) & (F.col("sog") < below_knots)).select(POSITION_KEY)
-    firsts = best_per_group(slow.withColumn("minute", slot_start("ts", MINUTE)), ["minute", "mmsi"], FIX)
-    fixes = materialize(firsts.select("mmsi", F.col("minute").alias("ts"), "latitude", "longitude"))
-    at_sea = materialize(fixes.join(join_areas(fixes, ports), ["mmsi", "ts"], "anti"))
-    slots = session_slots(
-        pair_vessels(at_sea, radius_m, 0),
-        VESSEL_PAIR,
-        "ts_1",
-        max_gap_seconds,
-        F.count("*").alias("n_minutes"),
-        F.min("distance_m").alias("min_distance_m"),
-        *(F.min_by(f"{axis}_1", "ts_1").alias(axis) for axis in ("latitude", "longitude")),
-    )
-    spells = slots.groupBy(*VESSEL_PAIR, F.col("session_start").alias("first_minute")).agg(
-        F.max("last_ts").alias("last_minute"),
-        F.sum("n_minutes").alias("n_minutes"),
-        F.min("min_distance_m").alias("min_distance_m"),
-        *(F.min_by(axis, "slot").alias(f"start_{axis}") for axis in ("latitude", "longitude")),
+    slow = reports.where((F.col("sog") >= 0) & (F.col("sog") < below_knots))
+    fixes = materialize(slow.select(POSITION_KEY).distinct())
+    at_sea = materialize(fixes.join(join_areas(fixes, ports), POSITION_KEY, "anti"))
+    summaries = {
+        "first_1": (F.min, F.col("ts_1")),
+        "first_2": (F.min, F.col("ts_2")),
+        "last_1": (F.max, F.col("ts_1")),
+        "last_2": (F.max, F.col("ts_2")),
+        "n_pairs": (F.sum, F.lit(1)),
+        "min_distance_m": (F.min, F.col("distance_m")),
+        "south_latitude": (F.min, F.least("latitude_1", "latitude_2")),
+        "west_longitude": (F.min, F.least("longitude_1", "longitude_2")),
+    }
+    of_pairs = (combine(value).alias(name) for name, (combine, value) in summaries.items())
+    slots = session_slots(pair_vessels(at_sea, radius_m, max_seconds), VESSEL_PAIR, "ts_1", max_gap_seconds, *of_pairs)
+    of_slots = (combine(name).alias(name) for name, (combine, _) in summaries.items())
+    first, last = F.greatest("first_1", "first_2"), F.least("last_1", "last_2")
+    times = {"first_ts": first, "last_ts": last, "duration_seconds": seconds_between(first, last)}
+    return (
+        slots.groupBy(*VESSEL_PAIR, "session_start")
+        .agg(*of_slots)
+        .withColumns(times)
+        .where(F.col("duration_seconds") >= min_seconds)
+        .select(*VESSEL_PAIR, *times, "n_pairs", "min_distance_m", "south_latitude", "west_longitude")
     )
-    return spells.where(F.col("n_minutes") >= min_minutes)

@@ -1,20 +1,18 @@
-WITH slow AS (
-    SELECT mmsi, date_trunc('minute', ts) AS minute_start, latitude, longitude
-    FROM located_reports WHERE sog >= 0 AND sog < 2
-    QUALIFY row_number() OVER (PARTITION BY mmsi, minute_start ORDER BY ts, latitude, longitude) = 1
-), at_sea AS (
-    SELECT * FROM slow
+WITH at_sea AS (
+    SELECT DISTINCT mmsi, ts, t, latitude, longitude FROM located_reports
     ANTI JOIN port_areas ON haversine_m(latitude, longitude, center_latitude, center_longitude) <= radius_m
+    WHERE sog >= 0 AND sog < 2
 ), near AS (
-    SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, minute_start, a.latitude, a.longitude,
+    SELECT a.mmsi AS mmsi_1, b.mmsi AS mmsi_2, a.ts AS ts_1, b.ts AS ts_2,
+        least(a.latitude, b.latitude) AS south, least(a.longitude, b.longitude) AS west,
         haversine_m(a.latitude, a.longitude, b.latitude, b.longitude) AS distance_m,
-        epoch(minute_start) - lag(epoch(minute_start)) OVER (PARTITION BY a.mmsi, b.mmsi ORDER BY minute_start) AS gap
-    FROM at_sea AS a JOIN at_sea AS b USING (minute_start)
+        a.t - lag(a.t) OVER (PARTITION BY a.mmsi, b.mmsi ORDER BY a.t) AS gap
+    FROM at_sea AS a JOIN at_sea AS b ON b.t BETWEEN a.t - 180 AND a.t + 180
     WHERE a.mmsi < b.mmsi AND distance_m <= 500
 )
-SELECT mmsi_1, mmsi_2, min(minute_start) AS first_minute, max(minute_start) AS last_minute, count(*) AS n_minutes,
-    min(distance_m) AS min_distance_m, arg_min(latitude, minute_start) AS start_latitude,
-    arg_min(longitude, minute_start) AS start_longitude
-FROM (SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY minute_start) AS spell FROM near)
+SELECT mmsi_1, mmsi_2, greatest(min(ts_1), min(ts_2)) AS first_ts, least(max(ts_1), max(ts_2)) AS last_ts,
+    date_diff('second', first_ts, last_ts) AS duration_seconds, count(*) AS n_pairs,
+    min(distance_m) AS min_distance_m, min(south) AS south_latitude, min(west) AS west_longitude
+FROM (SELECT *, count(*) FILTER (gap > 600) OVER (PARTITION BY mmsi_1, mmsi_2 ORDER BY ts_1) AS spell FROM near)
 GROUP BY mmsi_1, mmsi_2, spell
-HAVING count(*) >= 10
+HAVING duration_seconds >= 600

@@ -30,7 +30,10 @@ def test_who_gives_way_to_a_northbound_vessel(spark, course, knots, situation, d
         (-60, {"cog": 20.0}, "turned_starboard"),
         (-60, {"cog": 340.0}, "turned_port"),
         (-60, {"cog": 19.9, "sog": 7.5}, "slowed"),
-        (-60, {"cog": 360.0}, "unheard"),
+        (-60, {"sog": 0.2}, "slowed"),
+        (-60, {"cog": 360.0, "sog": 0.0}, "slowed"),
+        (-60, {"cog": 360.0}, "kept_speed"),
+        (-60, {"sog": 102.3}, "unheard"),
         (5, {"cog": 90.0}, "unheard"),
     ],
 )
@@ -38,3 +41,9 @@ def test_only_a_clear_change_before_the_closest_approach_is_an_action(spark, sec
     sighting = voyage("1", range(-120, -119), 0) + voyage("2", range(-120, -119), 270)
     rows = table(spark, [*sighting, *sighting, report("1", second, **changes)])
     assert records(avoiding_actions(rows), "mmsi", "action") == [("1", action), ("2", "unheard")]
+
+
+def test_every_course_of_a_second_counts(spark):
+    sighting = voyage("1", range(-120, -119), 0) + voyage("2", range(-120, -119), 270)
+    rows = table(spark, [*sighting, *(report("1", -60, cog=cog) for cog in (0.0, 40.0, 355.0))])
+    assert records(avoiding_actions(rows), "mmsi", "starboard_turn", "port_turn") == [("1", 40, 5), ("2", None, None)]

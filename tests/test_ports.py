@@ -27,8 +27,31 @@ def test_a_voyage_ignores_jumps_other_areas_and_a_return_to_the_same_port(spark,
     assert records(found, *found.columns) == [("1", 0, at(180), 3, at(90_000), 89_820)]
 
 
+def test_overlapping_and_nested_ports_give_one_voyage_and_a_return_gives_none(spark):
+    circles = {1: (0, 1000.0), 2: (500, 1000.0), 3: (30_000, 500.0), 4: (30_000, 5000.0)}
+    harbours = [
+        {"area_id": n, "radius_m": radius_m} | dict(zip(("center_latitude", "center_longitude"), place(north_m)))
+        for n, (north_m, radius_m) in circles.items()
+    ]
+    stays = {
+        "passes": [(0, 5, 200), (9000, 4, 27_000), (9240, 5, 30_000)],
+        "returns": [(0, 5, 200), (2000, 5, 9000), (4000, 5, 200)],
+    }
+    rows = [row for mmsi in stays for stay in stays[mmsi] for row in lying(mmsi, *stay)]
+    found = ports.voyages(table(spark, rows), table(spark, harbours, "watch_areas"))
+    assert records(found, *found.columns) == [("passes", 1, at(240), 4, at(9000), 8760)]
+
+
 def test_a_meeting_is_slow_long_and_outside_ports(spark, port_areas):
-    scenes = {"met": (10, 20_000), "brief": (9, 5000), "in port": (10, 0), "under way": (10, 15_000, 2.0)}
+    scenes = {"met": (11, 20_000), "brief": (10, 5000), "in port": (11, 0), "under way": (11, 15_000, 2.0)}
     rows = [row for name, scene in scenes.items() for side in "12" for row in lying(f"{name} {side}", 0, *scene)]
     found = ports.meetings_outside(table(spark, rows * 2), port_areas)
-    assert records(found, *found.columns[:5]) == [("met 1", "met 2", at(0), at(540), 10)]
+    assert records(found, *found.columns[:5]) == [("met 1", "met 2", at(0), at(600), 600)]
+
+
+@pytest.mark.parametrize(("length", "lag"), [(7200, 70), (1440, 0)])
+def test_vessels_that_report_every_three_minutes_meet_for_as_long_as_both_are_there(spark, port_areas, length, lag):
+    waiting = [report("1", second, 5000, sog=0.0) for second in range(-1800, length + 1801, 180)]
+    visiting = [report("2", second + lag, 5020, sog=0.0) for second in range(0, length + 1, 180)]
+    found = ports.meetings_outside(table(spark, waiting + visiting), port_areas)
+    assert records(found, "first_ts", "duration_seconds", "min_distance_m") == [(at(lag), length, pytest.approx(20))]
