@@ -1,6 +1,7 @@
 """How the vessels of a candidate behaved before and after it.
 
-Evidence comes from the moving reports as they were received, with repeats and GPS jumps.
+Evidence comes from the moving reports as they were received, with repeats and GPS jumps. Passing
+their `floods`, if these are known already, saves a pass over them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from searoom.functions.geo import haversine_m
 from searoom.functions.validity import is_moving, is_stationary
 from searoom.operators.intervals import Span
 from searoom.operators.pairing import of_side, per_vessel
+from searoom.operators.skew import HotKeys
 from searoom.operators.timeline import look_up_as_of
 from searoom.settings import DEFAULTS, Aftermath, Settings, SpeedRange
 from searoom.sources.workspace import materialize, materialize_with_ids
@@ -54,31 +56,38 @@ FEATURE_COLUMNS = [
 _MOMENT = ["mmsi", "collision_ts"]
 
 
-def speed_changes(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def speed_changes(
+    candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS, floods: HotKeys | None = None
+) -> DataFrame:
     """Two rows per candidate, with the `SPEED_COLUMNS` of each of its vessels.
 
     A report at the candidate's very second is neither before nor after.
     """
-    moments = candidate_moments(candidates)
-    speeds = _measure(moments, reports, settings, settings.windows.speed_seconds, _speed_measures(settings))
+    moments, bundles = candidate_moments(candidates), _as_bundles(reports, settings.speeds, floods)
+    speeds = _measure(moments, bundles, settings.windows.speed_seconds, _speed_measures(settings))
     return _with_keys(speeds, moments).select(*CANDIDATE_KEY, *_MOMENT, *SPEED_COLUMNS)
 
 
-def movements(candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def movements(
+    candidates: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS, floods: HotKeys | None = None
+) -> DataFrame:
     """Two rows per candidate, with the `MOVEMENT_COLUMNS` of each of its vessels.
 
     Movement is the diagonal of the box around the positions, not the length of the path.
     """
-    moments = candidate_moments(candidates)
-    extents = _measure(moments, reports, settings, settings.windows.movement_seconds, _movement_measures(settings))
+    moments, bundles = candidate_moments(candidates), _as_bundles(reports, settings.speeds, floods)
+    extents = _measure(moments, bundles, settings.windows.movement_seconds, _movement_measures(settings))
     return _with_keys(extents, moments).select(*CANDIDATE_KEY, *_MOMENT, *MOVEMENT_COLUMNS)
 
 
-def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def gather(
+    pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS, floods: HotKeys | None = None
+) -> DataFrame:
     """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
     candidates = materialize_with_ids(with_contact(pairs, settings.windows))
     measures = _speed_measures(settings) + _movement_measures(settings)
-    vessels = _measure(candidates, reports, settings, settings.windows.report_reach_seconds, measures)
+    bundles = _as_bundles(reports, settings.speeds, floods)
+    vessels = _measure(candidates, bundles, settings.windows.report_reach_seconds, measures)
     side_by_side = (
         of_side(side, source).alias(f"vessel_{side}_{name}")
         for side in (1, 2)
@@ -88,16 +97,14 @@ def gather(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS)
     return candidates.join(both_vessels, "row_id").select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
 
 
-def _measure(
-    candidates: DataFrame, reports: DataFrame, settings: Settings, reach: int, measures: list[Column]
-) -> DataFrame:
+def _measure(candidates: DataFrame, bundles: DataFrame, reach: int, measures: list[Column]) -> DataFrame:
     """Per `row_id` and `side`, the `measures` over that vessel's moving reports within `reach` seconds."""
     vessels = per_vessel(candidates).select("row_id", "side", *_MOMENT)
-    around = Span("collision_ts", reach, reach).join_stored(vessels, _as_bundles(reports, settings.speeds))
+    around = Span("collision_ts", reach, reach).join_stored(vessels, bundles)
     return around.groupBy("row_id", "side").agg(*measures)
 
 
-def _as_bundles(reports: DataFrame, speeds: SpeedRange) -> DataFrame:
+def _as_bundles(reports: DataFrame, speeds: SpeedRange, floods: HotKeys | None) -> DataFrame:
     """The count, summed speed and box of each moving report or, on a flooded day, of each second's together."""
     parts = {
         "n_reports": (F.lit(1), F.sum),
@@ -110,7 +117,7 @@ def _as_bundles(reports: DataFrame, speeds: SpeedRange) -> DataFrame:
     moving = reports.where(is_moving(speeds))
     singles = moving.select("mmsi", "ts", *(value.alias(name) for name, (value, _) in parts.items()))
     combined = [combine(name).alias(name) for name, (_, combine) in parts.items()]
-    return find_floods(reports).treat(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
+    return (floods or find_floods(reports)).treat(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
 
 
 def _with_keys(measured: DataFrame, moments: DataFrame) -> DataFrame:
@@ -154,13 +161,15 @@ def disappears(limits: Aftermath, prefix: str = "") -> Column:
     return was_under_way & F.col(f"{prefix}avg_sog_after_10m").isNull()
 
 
-def explain_disappearances(candidates: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def explain_disappearances(
+    candidates: DataFrame, feed: DataFrame, settings: Settings = DEFAULTS, floods: HotKeys | None = None
+) -> DataFrame:
     """For each vessel that seems to vanish after a candidate, what the unfiltered feed says became of it.
 
     Its `fate` is 'stopped' if it reported lying still, 'garbled' if it sent only unusable reports,
     and 'silent' if it sent nothing.
     """
-    vanished = speed_changes(candidates, feed, settings).where(disappears(settings.aftermath))
+    vanished = speed_changes(candidates, feed, settings, floods).where(disappears(settings.aftermath))
     vanished = materialize(vanished.select(*CANDIDATE_KEY, *_MOMENT))
     moments = vanished.select(_MOMENT).distinct()
     heard = (

@@ -12,6 +12,7 @@ from searoom.functions.validity import in_period, is_moving, is_stationary
 from searoom.operators.proximity import crowding_limit, join_nearby, pair_vessels
 from searoom.operators.skew import take_census
 from searoom.settings import DEFAULTS, PairRule, Settings
+from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY, flood_limit, remove_jumps
 
 VESSEL_PAIR = ["mmsi_1", "mmsi_2"]
@@ -24,6 +25,39 @@ PAIR_SCHEMA = """event_date date,
 PAIR_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(",")]
 
 
+class Traffic:
+    """The moving reports of some days, counted once for hot keys and cleaned once, for all steps that need them.
+
+    With `store_tracks`, the clean tracks are kept in the shared folder, for plans that read them twice.
+    """
+
+    def __init__(self, reports: DataFrame, settings: Settings = DEFAULTS, store_tracks: bool = False) -> None:
+        self.settings = settings
+        self.reports = reports.where(is_moving(settings.speeds))
+        crowding = crowding_limit(settings.pairs.max_distance_m, settings.pairs.max_seconds)
+        self.floods, self._crowded = take_census(self.reports, flood_limit(), crowding)
+        tracks = remove_jumps(self.reports, settings.jumps, self.floods)
+        self.tracks = materialize(tracks) if store_tracks else tracks
+
+    @property
+    def tracks_in_period(self) -> DataFrame:
+        """The tracks on the days of the study's period."""
+        return self.tracks.where(in_period(self.settings.period))
+
+    def close_pairs(self, all_days: bool = False) -> DataFrame:
+        """The pairs as `detect` describes them, in the study's period or on all days."""
+        rule, tracks = self.settings.pairs, self.tracks if all_days else self.tracks_in_period
+        conditions = time_slot("ts_1", DAY) == time_slot("ts_2", DAY), within_box(rule)
+        midpoint = {
+            "event_date": utc_date("ts_1"),
+            "collision_ts": F.timestamp_seconds(F.floor((F.unix_seconds("ts_1") + F.unix_seconds("ts_2")) / 2)),
+            "collision_latitude": (F.col("latitude_1") + F.col("latitude_2")) / 2,
+            "collision_longitude": (F.col("longitude_1") + F.col("longitude_2")) / 2,
+        }
+        pairs = pair_vessels(tracks, rule.max_distance_m, rule.max_seconds, *conditions, crowded=self._crowded)
+        return pairs.withColumns(midpoint).select(PAIR_COLUMNS)
+
+
 def detect(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The close pairs of the study period, from typed but uncleaned reports.
 
@@ -31,17 +65,7 @@ def detect(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     day, so that days can be computed and replaced independently. `all_close_pairs` also finds the
     pairs across midnight, across the 180th meridian and near the poles.
     """
-    rule = settings.pairs
-    same_day = time_slot("ts_1", DAY) == time_slot("ts_2", DAY)
-    in_study = reports.where(in_period(settings.period))
-    midpoint = {
-        "event_date": utc_date("ts_1"),
-        "collision_ts": F.timestamp_seconds(F.floor((F.unix_seconds("ts_1") + F.unix_seconds("ts_2")) / 2)),
-        "collision_latitude": (F.col("latitude_1") + F.col("latitude_2")) / 2,
-        "collision_longitude": (F.col("longitude_1") + F.col("longitude_2")) / 2,
-    }
-    pairs = _pair_cleaned(in_study, settings, rule.max_distance_m, rule.max_seconds, same_day, within_box(rule))
-    return pairs.withColumns(midpoint).select(PAIR_COLUMNS)
+    return Traffic(reports.where(in_period(settings.period)), settings).close_pairs()
 
 
 def within_box(rule: PairRule) -> Column:

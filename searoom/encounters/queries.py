@@ -58,13 +58,15 @@ def encounter_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def speed_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's mean speed in the ten minutes before and after each of its candidates."""
     study = Study(spark, data_dir)
-    return evidence.speed_changes(study.candidates, study.feed_near_period, study.settings).drop("collision_ts")
+    speeds = evidence.speed_changes(study.candidates, study.feed_near_period, study.settings, study.traffic.floods)
+    return speeds.drop("collision_ts")
 
 
 def movement_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each vessel ranges within twenty minutes of each of its candidates."""
     study = Study(spark, data_dir)
-    return evidence.movements(study.candidates, study.feed_near_period, study.settings).drop("collision_ts")
+    extents = evidence.movements(study.candidates, study.feed_near_period, study.settings, study.traffic.floods)
+    return extents.drop("collision_ts")
 
 
 def encounter_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,19 +110,21 @@ def top_encounters_per_area_day(spark: SparkSession, data_dir: str) -> DataFrame
 def disappearance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the vessels that the score takes for vanished really fell silent or only stopped."""
     study = Study(spark, data_dir)
-    return evidence.explain_disappearances(study.candidates, study.feed, study.settings)
+    return evidence.explain_disappearances(study.candidates, study.feed, study.settings, study.traffic.floods)
 
 
 def closest_approach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least simultaneous distance of each candidate's vessels, from their interpolated tracks."""
     study = Study(spark, data_dir)
-    return kinematics.closest_approach(study.candidates, study.tracks)
+    traffic = pairs.Traffic(study.feed, study.settings, store_tracks=True)
+    return kinematics.closest_approach(candidates.closest_per_minute(traffic.close_pairs()), traffic.tracks)
 
 
 def encounter_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate's vessels were sailing the same way, crossing or meeting head-on."""
     study = Study(spark, data_dir)
-    return kinematics.approach_geometry(study.candidates, study.tracks)
+    traffic = pairs.Traffic(study.feed, study.settings, store_tracks=True)
+    return kinematics.approach_geometry(candidates.closest_per_minute(traffic.close_pairs()), traffic.tracks)
 
 
 def collision_course_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +156,7 @@ def working_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_encounter_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's time under way, encounters, usual partner and most suspicious score."""
     study = Study(spark, data_dir)
-    close = materialize(study.close_pairs)
-    scored = scoring.score_pairs(close, study.feed_near_period, study.settings)
-    return company.vessel_profiles(study.tracks_in_period, candidates.episodes(close), scored)
+    traffic = pairs.Traffic(study.feed_near_period, study.settings, store_tracks=True)
+    close = materialize(traffic.close_pairs())
+    scored = scoring.score_pairs(close, traffic.reports, study.settings, traffic.floods)
+    return company.vessel_profiles(traffic.tracks_in_period, candidates.episodes(close), scored)

@@ -16,6 +16,7 @@ from searoom.functions.geo import millimetres
 from searoom.functions.text import contains_any
 from searoom.operators.proximity import join_areas
 from searoom.operators.ranking import Order, best_per_group, number_all, top, top_per_group
+from searoom.operators.skew import HotKeys
 from searoom.settings import DEFAULTS, Aftermath, Settings, Tiers, TwinRule, Validation, Weights
 from searoom.sources.workspace import materialize
 
@@ -46,9 +47,12 @@ SCORE_COLUMNS = [
 ]
 
 
-def score_pairs(pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def score_pairs(
+    pairs: DataFrame, reports: DataFrame, settings: Settings = DEFAULTS, floods: HotKeys | None = None
+) -> DataFrame:
     """The valid candidates among close pairs, with their evidence, flags, penalties and `score`."""
-    return assess(evidence.gather(pairs, reports, settings), settings).where(F.col("verdict") == VALID).drop("verdict")
+    assessed = assess(evidence.gather(pairs, reports, settings, floods), settings)
+    return assessed.where(F.col("verdict") == VALID).drop("verdict")
 
 
 def assess(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

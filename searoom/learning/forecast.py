@@ -18,6 +18,7 @@ from searoom.functions.geo import KNOT_M_PER_S, METRES_PER_DEGREE, signed_angle,
 from searoom.functions.validity import has_course
 from searoom.learning.classifier import TEST, TRAIN
 from searoom.operators.intervals import Span
+from searoom.operators.skew import broadcast_or_merge
 from searoom.settings import DEFAULTS
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY
@@ -98,7 +99,10 @@ def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
     fix = F.struct("ts", "latitude", "longitude")
     in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy("ts")
     opens_slot = ~time_slot("last.ts", FORECAST_EVERY_SECONDS).eqNullSafe(time_slot("ts", FORECAST_EVERY_SECONDS))
-    courses = reports.where(has_course()).groupBy("ts", "mmsi").agg(F.min("cog").alias("cog"))
+    steps = {"last": F.lag(fix).over(in_order), "recent": F.lag(fix, _RECENT_STEPS).over(in_order)}
+    openings = materialize(tracks.select(*POSITION_KEY, "sog").withColumns(steps).where(opens_slot))
+    steering = reports.where(has_course()).join(broadcast_or_merge(openings), ["ts", "mmsi"], "semi")
+    courses = steering.groupBy("ts", "mmsi").agg(F.min("cog").alias("cog"))
     east, north = velocity_m_per_s("sog", "cog")
     measured = {
         "reported": F.when(F.isnotnull("cog"), F.struct(east.alias("east"), north.alias("north"))),
@@ -107,10 +111,7 @@ def _origins(tracks: DataFrame, reports: DataFrame) -> DataFrame:
     }
     at_rest = F.struct(F.lit(0.0).alias("east"), F.lit(0.0).alias("north"))
     return (
-        tracks.select(*POSITION_KEY, "sog")
-        .withColumns({"last": F.lag(fix).over(in_order), "recent": F.lag(fix, _RECENT_STEPS).over(in_order)})
-        .where(opens_slot)
-        .join(courses, ["ts", "mmsi"], "left")
+        openings.join(courses, ["ts", "mmsi"], "left")
         .withColumns(measured)
         .select(*POSITION_KEY, *(F.coalesce(name, *ESTIMATES, at_rest).alias(name) for name in ESTIMATES))
     )

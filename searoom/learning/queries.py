@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.encounters.candidates import episodes
+from searoom.encounters.candidates import closest_per_minute, episodes
 from searoom.encounters.kinematics import approach_courses
+from searoom.encounters.pairs import Traffic
 from searoom.learning import anomalies, collisions, forecast, lanes, patterns, service_craft
 from searoom.study import Study
 
@@ -53,4 +54,6 @@ def learn_lane_network(spark: SparkSession, data_dir: str) -> DataFrame:
 def lane_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each candidate's vessels share a learned lane, meet at a junction, or one crosses the other's lane."""
     study = Study(spark, data_dir)
-    return lanes.lane_use(approach_courses(study.candidates, study.tracks), lanes.lane_network(study.tracks))
+    traffic = Traffic(study.feed, study.settings, store_tracks=True)
+    courses = approach_courses(closest_per_minute(traffic.close_pairs()), traffic.tracks)
+    return lanes.lane_use(courses, lanes.lane_network(traffic.tracks))

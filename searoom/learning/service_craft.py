@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from searoom.encounters.candidates import episodes
 from searoom.encounters.company import encounter_records
-from searoom.encounters.pairs import detect
+from searoom.encounters.pairs import Traffic
 from searoom.functions.clock import MINUTE, time_slot
 from searoom.functions.columns import first_match
 from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import remove_jumps, with_steps
+from searoom.tracks.cleaning import with_steps
 from searoom.vessels.register import entries, is_service_craft
 
 # Vessels whose id ends in one of these are held out to test the model.
@@ -35,11 +35,12 @@ def service_probability(reports: DataFrame, statics: DataFrame, settings: Settin
 
 
 def vessel_features(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each vessel's speeds, range, rhythm of reporting and habits of meeting others."""
+    """Each vessel's speeds, range, rhythm of reporting and habits of meeting others, over all days."""
+    traffic = Traffic(reports, settings, store_tracks=True)
     in_trip = F.col("time_gap_seconds") <= TRIP_GAP_SECONDS
     n_trips = F.count("*") - F.count_if(in_trip)
     minutes = F.count("*") - F.count_if(time_slot("ts", MINUTE) == time_slot("prev_ts", MINUTE))
-    motion = with_steps(remove_jumps(reports, settings.jumps)).groupBy("mmsi").agg(
+    motion = with_steps(traffic.tracks).groupBy("mmsi").agg(
         F.avg("sog").alias("avg_sog"),
         F.min("sog").alias("min_sog"),
         F.max("sog").alias("max_sog"),
@@ -51,7 +52,7 @@ def vessel_features(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         minutes.alias("minutes"),
         n_trips.alias("n_trips"),
     )
-    meetings = encounter_records(episodes(detect(reports, settings))).drop("top_partner")
+    meetings = encounter_records(episodes(traffic.close_pairs(all_days=True))).drop("top_partner")
     rates = {
         "episodes_per_trip": F.col("n_episodes") / F.col("n_trips"),
         "close_seconds_per_minute": F.col("close_seconds") / F.col("minutes"),

@@ -60,17 +60,24 @@ class HotKeys:
     listed: DataFrame | None
     could_be_hot: Column
 
-    def treat(self, rows: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Replace the rows that have a hot key by their `treatment`."""
+    def part(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows without a hot key, and those with one, or None if no key is hot."""
         if self.listed is None:
-            return rows
+            return rows, None
         is_hot = (self.key == F.col("hot_key")) & self.could_be_hot
-        plain, hot = (rows.join(self.listed, is_hot, how) for how in ("anti", "semi"))
-        return plain.unionByName(treatment(hot))
+        return rows.join(self.listed, is_hot, "anti"), rows.join(self.listed, is_hot, "semi")
+
+    def treat(self, rows: DataFrame, treatment: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows that have a hot key by their `treatment`."""
+        plain, hot = self.part(rows)
+        return plain if hot is None else plain.unionByName(treatment(hot))
 
 
 def take_census(rows: DataFrame, *limits: Limit) -> list[HotKeys]:
-    """The hot keys under each limit. A sample has to read all rows, so one pass serves all limits."""
+    """The hot keys under each limit. A sample has to read all rows, so one pass serves all limits.
+
+    Only if there are too many keys to fetch together is each limit given a pass, so that none crowds out another.
+    """
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / min(limit.max_rows for limit in limits))
     entries = (
         F.struct(
@@ -84,12 +91,16 @@ def take_census(rows: DataFrame, *limits: Limit) -> list[HotKeys]:
     allowed = F.lit([fraction * limit.max_rows for limit in limits])[F.col("limit_no")]
     shards = F.least(F.ceil(F.col("count") / allowed), F.lit(MAX_SHARDS))
     census = sample.groupBy(sample.columns).count().withColumn("shards", shards)
-    # Fetched once, because a second run of the sample could name other keys.
-    hottest = census.where("shards > 1").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return [
-        _as_hot_keys(rows.sparkSession, limit, [row for row in hottest if row.limit_no == number])
-        for number, limit in enumerate(limits)
-    ]
+    ranked = census.where("shards > 1").orderBy(F.desc("count"))
+    # Each limit's keys are fetched and kept, because a second run of the sample could name others.
+    hottest = ranked.take(MAX_HOT_KEYS)
+
+    def of_limit(number: int) -> list[Row]:
+        if len(hottest) == MAX_HOT_KEYS and len(limits) > 1:
+            return ranked.where(F.col("limit_no") == number).take(MAX_HOT_KEYS)
+        return [row for row in hottest if row.limit_no == number]
+
+    return [_as_hot_keys(rows.sparkSession, limit, of_limit(number)) for number, limit in enumerate(limits)]
 
 
 def _as_hot_keys(spark: SparkSession, limit: Limit, found: list[Row]) -> HotKeys:

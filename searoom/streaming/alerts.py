@@ -54,7 +54,8 @@ def collision_rule(settings: Settings = DEFAULTS) -> AlertRule:
     """An alert for each valid candidate with a low score."""
 
     def find(reports: DataFrame) -> DataFrame:
-        scored = scoring.score_pairs(pairs.detect(reports, settings), reports, settings)
+        traffic = pairs.Traffic(reports, settings)
+        scored = scoring.score_pairs(traffic.close_pairs(), reports, settings, traffic.floods)
         scores = with_columns_once(scored.select(scoring.SCORE_COLUMNS), {"score": F.col("score")})
         return scores.where(F.col("score") < settings.live.alert_below_score)
 

@@ -61,15 +61,14 @@ class Study:
         return remove_jumps(self.moving, self.settings.jumps, find_floods(self.feed))
 
     @cached_property
-    def tracks_in_period(self) -> DataFrame:
-        """The tracks on the days of the study's period."""
-        reports = self.feed.where(in_period(self.settings.period))
-        return remove_jumps(reports.where(is_moving(self.settings.speeds)), self.settings.jumps, find_floods(reports))
+    def traffic(self) -> pairs.Traffic:
+        """The days on which candidates and their evidence lie, with one census of hot keys for both."""
+        return pairs.Traffic(self.feed_near_period, self.settings)
 
     @cached_property
     def close_pairs(self) -> DataFrame:
         """Every two close reports of different vessels in the study's period."""
-        return pairs.detect(self.feed, self.settings)
+        return self.traffic.close_pairs()
 
     @cached_property
     def candidates(self) -> DataFrame:
@@ -79,7 +78,7 @@ class Study:
     @cached_property
     def features(self) -> DataFrame:
         """All candidates with their evidence."""
-        return evidence.gather(self.close_pairs, self.feed_near_period, self.settings)
+        return evidence.gather(self.close_pairs, self.feed_near_period, self.settings, self.traffic.floods)
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -89,4 +88,4 @@ class Study:
     @cached_property
     def scored(self) -> DataFrame:
         """The valid candidates with their evidence, flags, penalties and score."""
-        return scoring.score_pairs(self.close_pairs, self.feed_near_period, self.settings)
+        return scoring.score_pairs(self.close_pairs, self.feed_near_period, self.settings, self.traffic.floods)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from searoom.encounters.candidates import closest_per_minute
+from searoom.encounters.pairs import Traffic
 from searoom.study import Study
 from searoom.tracks.cleaning import measure_steps
 from searoom.traffic import areas, maps, ports, routine, sketches
@@ -39,7 +41,8 @@ def space_time_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def encounter_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where close encounters happen, and how often for the amount of traffic there."""
     study = Study(spark, data_dir)
-    return maps.hotspots(study.candidates, study.tracks_in_period)
+    traffic = Traffic(study.feed_near_period, study.settings, store_tracks=True)
+    return maps.hotspots(closest_per_minute(traffic.close_pairs()), traffic.tracks_in_period)
 
 
 def mooring_zones(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from searoom.encounters.candidates import CANDIDATE_KEY
+from searoom.functions.clock import shifted
 from searoom.functions.geo import map_cell
 from searoom.incidents.trajectories import involved_vessels
-from searoom.learning import anomalies, classifier, collisions, forecast, lanes, queries
+from searoom.learning import anomalies, classifier, collisions, forecast, lanes, queries, service_craft
 from searoom.learning.moves import minute_moves
 from searoom.sources.inputs import read_input
 from searoom.study import Study
 from searoom.tracks.scan import metres_between
 from tests.builders import DAY, at, records, table, voyage
-from tests.comparing import connect, expected_rows, to_pandas
+from tests.comparing import assert_same_rows, connect, expected_rows, to_pandas
 
 
 def area_under_roc(is_true, probability):
@@ -68,6 +69,13 @@ def test_service_craft_are_recognised_among_held_out_vessels(spark, sample_dir):
     assert area_under_roc(held_out.is_service.astype(bool), held_out.service_probability) >= 0.75
 
 
+def test_the_habits_of_vessels_do_not_depend_on_the_year(spark, data_dir):
+    reports = Study(spark, data_dir).moving
+    features = service_craft.vessel_features(reports)
+    assert not features.dropna(subset="n_episodes").isEmpty()
+    assert_same_rows(service_craft.vessel_features(reports.withColumn("ts", shifted("ts", 365 * DAY))), features)
+
+
 def test_twelve_passages_explain_most_of_the_traffic(spark, sample_dir):
     found = to_pandas(queries.learn_traffic_patterns(spark, sample_dir(0.01)))
     vectors = found.filter(like="_km")
@@ -101,6 +109,18 @@ def test_the_forecast_learns_to_distrust_useless_courses(spark):
     assert metres_between(*guess, *truth) < 50
 
 
+def test_a_forecast_knows_nothing_of_what_comes_after_it(spark):
+    past = [row for n in range(5) for row in voyage(str(n), range(0, 3600, 20), 50 * n)]
+    now = 10 * DAY + 600
+    known = past + voyage("late", range(now - 400, now + 1, 20), 0, through=(now, 0, 0))
+    forecasts = []
+    for course in (0, 170):
+        rows = table(spark, known + voyage("late", range(now + 1, now + 900, 20), course, 25, through=(now, 0, 0)))
+        forecasts.append(forecast.forecast_positions(rows, rows).where(F.col("ts") == at(now)))
+    assert forecasts[0].count() == 1
+    assert_same_rows(*forecasts)
+
+
 def test_forecasts_are_valid_at_the_poles_and_the_180th_meridian(spark, data_dir):
     found = to_pandas(queries.learn_position_forecast(spark, data_dir))
     assert found.forecast_latitude.between(-90, 90).all() and found.forecast_longitude.between(-180, 180).all()
