@@ -1,26 +1,34 @@
 """Following a vessel report by report, where each decision depends on the ones before it.
 
-These rules leave no exact way to work on two parts of one vessel-day at once. A vessel-day is
-streamed instead of gathered: only the ends of its open tracks pass from batch to batch. Steps that
-plainly continue a track are settled for a whole batch at once, and Python only visits the breaks.
+A vessel-day is streamed instead of gathered: only the ends of its open tracks pass from batch to batch.
+Steps that plainly continue a track are settled for a whole batch at once, and Python only visits the
+breaks. Flooded days are cut into stretches that tasks share, in ways that change no result.
 """
 
 import math
-from bisect import insort
+from bisect import bisect_left, insort
+from collections.abc import Callable
 from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY
+from searoom.functions.clock import DAY, time_slot
 from searoom.functions.geo import KNOT_M_PER_S, METRES_PER_DEGREE
 from searoom.operators.batches import Batches
+from searoom.operators.skew import broadcast_or_merge
+from searoom.operators.timeline import session_slots
 from searoom.settings import DEFAULTS, JumpRule
-from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, copy_preference, drop_repeats, treat_floods
-from searoom.tracks.scan import Fixes, metres_between, scan_vessel_days
+from searoom.sources.workspace import materialize
+from searoom.tracks.cleaning import FIX, POSITION_KEY, REPORT_COLUMNS, copy_preference, drop_repeats, find_floods
+from searoom.tracks.scan import STRETCH_KEY, Fixes, metres_between, scan_stretches, scan_vessel_days
+
+# `remove_jumps_anchored` cuts a flooded day into stretches of this length, which divides a day.
+_STRETCH_SECONDS = 1800
+_NUMBERED_SCHEMA = "mmsi string, ts timestamp, latitude double, longitude double, track_no bigint"
 
 
 def remove_jumps_anchored(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:
@@ -29,9 +37,11 @@ def remove_jumps_anchored(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -
     Unlike `cleaning.remove_jumps`, this keeps the good report after a jump and drops a whole run of
     bad ones.
     """
+    accept = partial(_accept_reachable, rule=rule)
+    plain, flooded = find_floods(reports).part(reports.select(REPORT_COLUMNS))
     # A repeat fails the rule by itself: it either follows its original after no time, or shares its fate.
-    reports = treat_floods(reports.select(REPORT_COLUMNS), drop_repeats)
-    return scan_vessel_days(reports, partial(_accept_reachable, rule=rule), reports.schema, copy_preference())
+    accepted = scan_vessel_days(plain, accept, plain.schema, copy_preference())
+    return accepted if flooded is None else accepted.unionByName(_accept_in_stretches(drop_repeats(flooded), accept))
 
 
 def split_tracks(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFrame:
@@ -39,8 +49,51 @@ def split_tracks(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps) -> DataFra
 
     A position joins the most recently extended track that can reach it, or else starts the next one.
     """
-    schema = "mmsi string, ts timestamp, latitude double, longitude double, track_no bigint"
-    return scan_vessel_days(reports.select(POSITION_KEY).distinct(), partial(_number_tracks, rule=rule), schema)
+    number = partial(_number_tracks, rule=rule)
+    plain, flooded = find_floods(reports).part(reports.select(POSITION_KEY))
+    numbered = scan_vessel_days(plain.distinct(), number, _NUMBERED_SCHEMA)
+    return numbered if flooded is None else numbered.unionByName(_number_in_stretches(flooded.distinct(), number, rule))
+
+
+def _accept_in_stretches(flood: DataFrame, accept: Callable[[Batches], Batches]) -> DataFrame:
+    """Run all stretches at once from their own first rows, and then from the anchors that those before them left.
+
+    Two runs over a stretch agree from the first row that both accept, so its last row seldom changes. Where
+    it does, the next stretch is run once more. Every pass settles at least one further stretch of each day.
+    """
+    rows = materialize(flood.withColumn("stretch", time_slot("ts", _STRETCH_SECONDS)))
+    stretches = materialize(rows.select(*STRETCH_KEY, time_slot("ts", DAY).alias("day")).distinct())
+    accepted, used = materialize(scan_stretches(rows, accept, rows.schema)), None
+    while True:
+        lasts = accepted.groupBy(STRETCH_KEY).agg(F.max(F.struct(*FIX)).alias("last"))
+        anchor = F.max("last").over(_earlier_stretches())
+        anchors = stretches.join(lasts, STRETCH_KEY, "left").withColumn("last", anchor)
+        anchors = materialize(anchors.dropna(subset="last").select(*STRETCH_KEY, "last.*"))
+        changed, used = anchors if used is None else materialize(anchors.subtract(used)), anchors
+        if changed.isEmpty():
+            return accepted.select(REPORT_COLUMNS)
+        stale = broadcast_or_merge(changed.select(STRETCH_KEY))
+        led = rows.join(stale, STRETCH_KEY, "semi").unionByName(changed, allowMissingColumns=True)
+        again = scan_stretches(led, accept, led.schema).where(time_slot("ts", _STRETCH_SECONDS) == F.col("stretch"))
+        accepted = materialize(accepted.join(stale, STRETCH_KEY, "anti").unionByName(again).hint("rebalance"))
+
+
+def _number_in_stretches(flood: DataFrame, number: Callable[[Batches], Batches], rule: JumpRule) -> DataFrame:
+    """No track outlasts a long silence, so the stretches between those are numbered apart and then in a row."""
+    keys = ["mmsi", "day", "slot"]
+    rows = materialize(flood.withColumns({"day": time_slot("ts", DAY), "slot": time_slot("ts", rule.max_gap_seconds)}))
+    slots = session_slots(rows, ["mmsi", "day"], "ts", rule.max_gap_seconds)
+    placed = rows.join(broadcast_or_merge(slots.select(*keys, F.unix_seconds("session_start").alias("stretch"))), keys)
+    placed = placed.select("day", "stretch", *POSITION_KEY)
+    numbered = materialize(scan_stretches(placed, number, f"day bigint, stretch bigint, {_NUMBERED_SCHEMA}"))
+    counts = numbered.groupBy("day", *STRETCH_KEY).agg(F.max("track_no").alias("n_tracks"))
+    offsets = counts.select(*STRETCH_KEY, F.zeroifnull(F.sum("n_tracks").over(_earlier_stretches())).alias("offset"))
+    track_no = (F.col("track_no") + F.col("offset")).alias("track_no")
+    return numbered.join(broadcast_or_merge(offsets), STRETCH_KEY).select(*POSITION_KEY, track_no)
+
+
+def _earlier_stretches() -> WindowSpec:
+    return Window.partitionBy("mmsi", "day").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
 
 
 def _within_reach(start, end, rule: JumpRule) -> bool:
@@ -89,46 +142,81 @@ def _accepted_rows(fixes: Fixes, rule: JumpRule) -> np.ndarray:
     return accepted
 
 
-class _TrackEnd(NamedTuple):
-    point: tuple[int, float, float]
-    track_no: int
+class _Ends:
+    """The tracks whose last positions lie in one second, listed both by latitude and by number."""
+
+    def __init__(self, second: int) -> None:
+        self.second = second
+        self.by_latitude: list[tuple[float, float, int]] = []
+        self.by_number: list[tuple[int, float, float]] = []
+
+    def add(self, latitude: float, longitude: float, track_no: int) -> None:
+        insort(self.by_latitude, (latitude, longitude, track_no))
+        insort(self.by_number, (track_no, latitude, longitude))
+
+    def take(self, point: tuple, rule: JumpRule) -> int | None:
+        """Remove and name the lowest-numbered track that can reach the point, if there is one.
+
+        Only a band of latitudes can. Where many do, one of the lowest numbers will, so those are tried first.
+        """
+        reach = (point[0] - self.second) * rule.max_knots * KNOT_M_PER_S / METRES_PER_DEGREE + 1e-9
+        low, high = (bisect_left(self.by_latitude, (point[1] + shift,)) for shift in (-reach, reach))
+        if low == high:
+            return None
+
+        def reaches(end: tuple) -> bool:
+            return _within_reach((self.second, *end[1:]), point, rule)
+
+        end = next(filter(reaches, islice(self.by_number, high - low)), None) or min(
+            filter(reaches, ((number, *position) for *position, number in self.by_latitude[low:high])), default=None
+        )
+        if end is None:
+            return None
+        del self.by_number[bisect_left(self.by_number, end)]
+        del self.by_latitude[bisect_left(self.by_latitude, (*end[1:], end[0]))]
+        return end[0]
 
 
 class _OpenTracks:
-    """The tracks of one id and day that could still grow, with the most preferred last."""
+    """The tracks of one id and day that could still grow, by the second of their last position."""
 
     def __init__(self, rule: JumpRule) -> None:
         self.rule = rule
-        self.ends: list[_TrackEnd] = []
+        self.seconds: list[_Ends] = []
         self.started = 0
 
     def extend(self, first: tuple, last: tuple) -> int:
         """Add a run of positions to the best track that reaches its first one. Returns that track's number."""
-        while self.ends and first[0] - self.ends[0].point[0] > self.rule.max_gap_seconds:
-            del self.ends[0]
-        for index in reversed(range(len(self.ends))):
-            if _within_reach(self.ends[index].point, first, self.rule):
-                track_no = self.ends.pop(index).track_no
+        while self.seconds and first[0] - self.seconds[0].second > self.rule.max_gap_seconds:
+            del self.seconds[0]
+        for index in reversed(range(len(self.seconds))):
+            ends = self.seconds[index]
+            if ends.second < first[0] and (track_no := ends.take(first, self.rule)):
+                if not ends.by_number:
+                    del self.seconds[index]
                 break
         else:
             track_no = self.started = self.started + 1
-        insort(self.ends, _TrackEnd(last, track_no), key=lambda end: (end.point[0], -end.track_no))
+        if not self.seconds or self.seconds[-1].second < last[0]:
+            self.seconds.append(_Ends(last[0]))
+        self.seconds[-1].add(*last[1:], track_no)
         return track_no
 
 
 def _number_tracks(batches: Batches, rule: JumpRule) -> Batches:
     """Append `track_no`, assigning it to whole runs of rows that plainly continue each other."""
-    current_day, tracks = None, None
+    last_row, tracks = None, None
     for batch in batches:
         fixes = Fixes.of(batch)
-        points, ids = _as_tuples(fixes), batch["mmsi"].to_numpy(zero_copy_only=False)
+        if last_row is not None:
+            fixes.opens_day[0] = Fixes.of(pa.concat_batches([last_row, batch[:1]])).opens_day[1]
+        points, last_row = _as_tuples(fixes), batch[-1:]
         gap, reachable = _steps(fixes, rule)
         # A row joins the track of the row before if it can, unless that row shares its second with another.
         continues = reachable & (gap <= rule.max_gap_seconds) & ~fixes.opens_day & (np.roll(gap, 1) != 0)
         track_no = np.empty(len(points), np.int64)
         for start, stop in pairwise([*np.flatnonzero(~continues).tolist(), len(points)]):
-            day = (ids[start], points[start][0] // DAY)
-            if day != current_day:
-                current_day, tracks = day, _OpenTracks(rule)
+            if fixes.opens_day[start]:
+                tracks = _OpenTracks(rule)
             track_no[start:stop] = tracks.extend(points[start], points[stop - 1])
         yield batch.append_column("track_no", pa.array(track_no))

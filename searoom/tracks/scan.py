@@ -16,7 +16,9 @@ from searoom.functions.clock import DAY
 from searoom.functions.geo import EARTH_RADIUS_M
 from searoom.operators.batches import Batches, map_batches
 from searoom.operators.ranking import Order
-from searoom.tracks.cleaning import POSITION_KEY, by_vessel_day
+from searoom.tracks.cleaning import FIX, POSITION_KEY, by_vessel_day
+
+STRETCH_KEY = ["mmsi", "stretch"]
 
 
 def scan_vessel_days(
@@ -26,6 +28,12 @@ def scan_vessel_days(
     return map_batches(by_vessel_day(rows).sortWithinPartitions(*POSITION_KEY, *tie_breakers), function, schema)
 
 
+def scan_stretches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """Like `scan_vessel_days`, for days that are cut into parts numbered in `stretch`. Each is taken as a day."""
+    in_order = rows.repartition(*STRETCH_KEY).sortWithinPartitions(*STRETCH_KEY, *FIX)
+    return map_batches(in_order, function, schema)
+
+
 class Fixes(NamedTuple):
     """The times and positions of one batch. `opens_day` marks row 0 and each new vessel-day."""
 
@@ -39,7 +47,8 @@ class Fixes(NamedTuple):
         """Read a batch that is sorted in track order."""
         second = batch["ts"].cast(pa.int64()).to_numpy() // 1_000_000
         vessel = batch["mmsi"].dictionary_encode().indices.to_numpy()
-        opens_day = np.r_[True, (np.diff(vessel) != 0) | (np.diff(second // DAY) != 0)]
+        day = batch["stretch"].to_numpy() if "stretch" in batch.schema.names else second // DAY
+        opens_day = np.r_[True, (np.diff(vessel) != 0) | (np.diff(day) != 0)]
         return cls(second, batch["latitude"].to_numpy(), batch["longitude"].to_numpy(), opens_day)
 
 

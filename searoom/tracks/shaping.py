@@ -93,23 +93,47 @@ def _smoothed(fixes: Fixes, stiffness: float, max_gap_seconds: int) -> np.ndarra
 
 
 def _solve_banded(bands: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Solve a symmetric five-diagonal system by LDL factors; `bands[k, i]` is the entry at (i, i - k).
+    """Solve a positive definite five-diagonal system; `bands[k, i]` is the entry at (i, i - k).
 
-    Names that end in 1 and 2 hold the values of one and two rows back.
+    Taking the rows in twos makes it tridiagonal in blocks of two by two.
     """
-    factors = []
-    pivot_1 = pivot_2 = 1.0
-    near_1 = value_1 = value_2 = 0.0
-    for diagonal, beside, outer, wanted in zip(*bands.tolist(), target.tolist(), strict=True):
-        near, far = (beside - outer * near_1) / pivot_1, outer / pivot_2
-        pivot = diagonal - near * near * pivot_1 - far * outer
-        value = wanted - near * value_1 - far * value_2
-        factors.append((near, far, value / pivot))
-        pivot_1, pivot_2, near_1, value_1, value_2 = pivot, pivot_1, near, value, value_1
-
-    solution = []
-    owed_1 = owed_2 = 0.0
-    for near, far, scaled in reversed(factors):
-        solution.append(value := scaled - owed_1)
-        owed_1, owed_2 = owed_2 + near * value, far * value
-    return np.array(solution[::-1])
+    size = len(target)
+    diagonal, beside, outer = np.pad(bands, [(0, 0), (0, size % 2)])
+    diagonal[size:] = 1
+    own = np.array([[diagonal[::2], beside[1::2]], [beside[1::2], diagonal[1::2]]])
+    earlier = np.array([[outer[::2], beside[::2]], [np.zeros_like(outer[::2]), outer[1::2]]])
+    return _reduce_cyclically(own, earlier, np.pad(target, (0, size % 2)).reshape(-1, 1, 2).T).T.ravel()[:size]
+
+
+def _reduce_cyclically(own: np.ndarray, earlier: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """Eliminate all odd blocks at once, solve for the even ones, and put those back in.
+
+    Blocks run along the last axis. `earlier` couples each to the one before, and is zero for the first, so
+    that whatever `np.roll` brings round from the other end drops out.
+    """
+    size = own.shape[2]
+    if size == 1:
+        return _times(_inverse(own), target)
+    if size % 2:
+        own, earlier = np.dstack([own, np.eye(2)]), np.dstack([earlier, np.zeros((2, 2))])
+        target = np.dstack([target, np.zeros((2, 1))])
+    inverse, back, forth = _inverse(own[..., 1::2]), earlier[..., ::2], earlier[..., 1::2].swapaxes(0, 1)
+    # Each odd block is `alone`, less `per_left` and `per_right` times its neighbours.
+    alone, per_left = _times(inverse, target[..., 1::2]), _times(inverse, earlier[..., 1::2])
+    per_right = _times(inverse, np.roll(back, -1, 2).swapaxes(0, 1))
+    even = _reduce_cyclically(
+        own[..., ::2] - _times(forth, per_left) - _times(back, np.roll(per_right, 1, 2)),
+        -_times(back, np.roll(per_left, 1, 2)),
+        target[..., ::2] - _times(forth, alone) - _times(back, np.roll(alone, 1, 2)),
+    )
+    odd = alone - _times(per_left, even) - _times(per_right, np.roll(even, -1, 2))
+    return np.stack([even, odd], axis=3).reshape(2, 1, -1)[..., :size]
+
+
+def _times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left[:, :1] * right[0] + left[:, 1:] * right[1]
+
+
+def _inverse(blocks: np.ndarray) -> np.ndarray:
+    (a, b), (c, d) = blocks
+    return np.array([[d, -b], [-c, a]]) / (a * d - b * c)

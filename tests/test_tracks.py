@@ -48,18 +48,23 @@ def test_resampling_bridges_short_gaps_only(spark):
 
 @pytest.fixture(scope="module")
 def reports(spark, data_dir):
-    """The awkward data, and an id that four boats use at once."""
+    """The awkward data, and ids that several boats use at once: close by, far apart with a silence, and in crowds."""
     rng = random.Random(2)
     shared = [
         report("shared", rng.randrange(400), rng.choice([0, 300, 900, 9000]) + rng.randrange(30)) for _ in range(400)
     ]
+    seconds = [start + rng.randrange(7000) for start in (0, 12_000) for _ in range(100)]
+    shared += [report("far apart", second, rng.choice([0, 500_000])) for second in seconds]
+    shared += [report("crowd", rng.randrange(5), rng.randrange(400), rng.randrange(400)) for _ in range(400)]
     return Study(spark, data_dir).moving.unionByName(table(spark, shared))
 
 
-@pytest.fixture(params=["whole", "tiny"])
-def any_batches(request):
+@pytest.fixture(params=["whole", "tiny", "flooded"])
+def any_batches(request, monkeypatch):
     if request.param == "tiny":
         request.getfixturevalue("tiny_batches")
+    if request.param == "flooded":
+        monkeypatch.setattr(cleaning, "FLOOD_REPORTS", 60)
 
 
 def vessel_days(rows):
@@ -99,6 +104,14 @@ def test_splitting_matches_a_plain_loop(reports, any_batches):
     assert records(following.split_tracks(reports), *POSITION_KEY, "track_no") == expected
 
 
+def test_crowded_seconds_are_split_without_trying_every_track(spark):
+    crowds = spark.range(200_000).selectExpr(
+        "'1' mmsi", "timestamp_seconds(id div 100000) ts", "id % 100000 * 1e-4 latitude", "0d longitude"
+    )
+    track_sizes = following.split_tracks(crowds).groupBy("track_no").count().toDF("track_no", "n_positions")
+    assert records(track_sizes.groupBy("n_positions").count(), "n_positions", "count") == [(2, 100_000)]
+
+
 def test_simplifying_matches_plain_recursion(reports, any_batches):
     def inner_points(track):
         a, b = track[0], track[-1]
