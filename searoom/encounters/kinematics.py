@@ -13,9 +13,10 @@ from searoom.operators.intervals import Span
 from searoom.operators.pairing import of_side, per_vessel
 from searoom.operators.projection import with_columns_once
 from searoom.operators.proximity import pair_vessels
-from searoom.operators.ranking import best_per_group
+from searoom.operators.ranking import best_per_group, number_all
+from searoom.operators.skew import broadcast_or_merge
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import POSITION_KEY
+from searoom.tracks.cleaning import FIX, POSITION_KEY
 from searoom.tracks.interpolation import MAX_LEG_SECONDS, legs, position_at, resample
 
 # Courses that differ by no more than this are alike, and as near to opposite are head-on.
@@ -157,16 +158,25 @@ def _relative_motion() -> dict[str, Column]:
 
 
 def nearest_neighbours(tracks: DataFrame, range_m: float = NAUTICAL_MILE_M) -> DataFrame:
-    """At each whole minute, how many other vessels each one has in range, and which is nearest."""
+    """At each whole minute, how many other vessels each one has in range, and which is nearest.
+
+    Pairs grow with the square of the traffic, so they are never sorted. Vessels are numbered in the order of
+    their ids, and a distance and a number fit one integer, whose minimum is taken as the pairs stream by.
+    """
     fixes = materialize(resample(tracks).select(POSITION_KEY))
-    nearest = F.min(F.struct("apart_mm", "partner"))
+    numbers = broadcast_or_merge(number_all(fixes.select("mmsi").distinct(), ["mmsi"], "number"))
+    numbered = fixes.join(numbers, "mmsi").select(F.col("number").alias("mmsi"), *FIX)
+    pairs = pair_vessels(numbered, range_m, 0, source=fixes).withColumn("apart_mm", millimetres("distance_m"))
+    nearest = F.min(F.shiftleft("apart_mm", 32) + F.col("partner"))
     return (
-        per_vessel(pair_vessels(fixes, range_m, 0).withColumn("apart_mm", millimetres("distance_m")))
-        .groupBy(F.col("ts_1").alias("ts"), "mmsi")
+        per_vessel(pairs)
+        .groupBy(F.col("ts_1").alias("ts"), F.col("mmsi").alias("number"))
         .agg(
             F.count("*").alias("n_neighbours"),
-            nearest.partner.alias("nearest_mmsi"),
-            (nearest.apart_mm / 1000).alias("distance_m"),
+            (nearest % 2**32).alias("nearest_number"),
+            (F.shiftright(nearest, 32) / 1000).alias("distance_m"),
         )
+        .join(numbers, "number")
+        .join(numbers.toDF("nearest_number", "nearest_mmsi"), "nearest_number")
         .select("mmsi", "ts", "n_neighbours", "nearest_mmsi", "distance_m")
     )

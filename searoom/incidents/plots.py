@@ -1,10 +1,10 @@
 """A picture of each incident, as SVG text that Spark assembles for all incidents at once.
 
-An incident has at most two tracks, and each is drawn from one position per second at most, so no
-document grows with the feed.
+A picture shows every distinct position of the incident's two tracks. Its frame, ends, arrows and labels
+follow the rules of `trajectories`, with repeats counted, so it agrees with the tables of those.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import utc_text, utc_time_text
@@ -19,7 +19,7 @@ from searoom.incidents.trajectories import (
     window_edges,
 )
 from searoom.operators.intervals import Span
-from searoom.tracks.cleaning import FIX
+from searoom.tracks.cleaning import FIX, POSITION_KEY
 
 BLANK_PAGE = '<svg xmlns="http://www.w3.org/2000/svg"/>\n'
 
@@ -34,11 +34,13 @@ _PAGE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 720" font-fa
 .vessel1 {color: #2a78d6} .vessel2 {color: #eb6834} .scene {color: #0b0b0b}
 .line {fill: none; stroke: currentColor; stroke-width: 2; stroke-linejoin: round}
 .mark {fill: currentColor; stroke: #fcfcfb; stroke-width: 4; paint-order: stroke}
+.dots {marker: url(#dot)}
 @media (prefers-color-scheme: dark) {
 .page {fill: #1a1a19} .grid {stroke: #2c2c2a} text {fill: #c3c2b7} .strong {fill: #ffffff}
 .vessel1 {color: #3987e5} .vessel2 {color: #d95926} .scene {color: #ffffff} .mark {stroke: #1a1a19}
 }
 </style>
+<marker id="dot" overflow="visible"><circle r="0.8" fill="#898781"/></marker>
 <rect class="page" width="960" height="720"/>
 <text class="strong" x="90" y="34" font-size="16">Tracks around %s UTC</text>
 <text x="510" y="706" text-anchor="middle">Longitude</text>
@@ -50,10 +52,13 @@ _PAGE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 960 720" font-fa
 
 def plot_incidents(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
     """`incident_id` and `svg` for each incident that has a track: both tracks, their marks and the scene."""
+    tracks = track_keys(incidents)
+    positions = span.prune(tracks, reports).groupBy(POSITION_KEY).agg(F.count("*").alias("copies"))
     maps = (
-        span.join_seconds(track_keys(incidents), reports, F.min(F.struct(*FIX)).alias("fix"))
+        span.join(tracks, positions)
+        .withColumn("reports_through", F.sum("copies").over(Window.partitionBy(TRACK_KEY).orderBy(FIX)))
         .groupBy(TRACK_KEY)
-        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
+        .agg(F.sort_array(F.collect_list(F.struct(*FIX, "reports_through"))).alias("fixes"))
         .groupBy("incident_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("mmsi", "fixes"))).alias("tracks"),
@@ -88,14 +93,18 @@ def _at(position: Column, template: str, *values: Column) -> Column:
 
 def _track(track: Column) -> Column:
     """One vessel's line with its arrows, time labels, start and end."""
-    fixes, length = track.fixes, F.size(track.fixes)
+    fixes, last = track.fixes, F.element_at(track.fixes, -1)
+
+    def report(index: Column) -> Column:
+        return F.filter(fixes, lambda fix: fix.reports_through > index)[0]
+
     marks = F.concat_ws(
         "\n",
-        F.format_string('<polyline class="line" points="%s"/>', F.array_join(F.transform(fixes, _pixel), " ")),
-        F.transform(arrow_indexes(length), lambda index: _arrow(fixes[index], fixes[index + 1])),
-        F.transform(label_indexes(length), lambda index: _label(fixes[index])),
+        F.format_string('<polyline class="line dots" points="%s"/>', F.array_join(F.transform(fixes, _pixel), " ")),
+        F.transform(arrow_indexes(last.reports_through), lambda index: _arrow(report(index), report(index + 1))),
+        F.transform(label_indexes(last.reports_through), lambda index: _label(report(index))),
         _end(fixes[0], "Start", _SQUARE, track.mmsi),
-        _end(fixes[length - 1], "End", _TRIANGLE, track.mmsi),
+        _end(last, "End", _TRIANGLE, track.mmsi),
     )
     side = F.when(track.mmsi == F.col("mmsi_1"), 1).otherwise(2)
     return F.format_string('<g class="vessel%d">%s</g>', side, marks)
@@ -105,7 +114,7 @@ def _arrow(start: Column, end: Column) -> Column:
     east = (end.longitude - start.longitude) * F.col("x_scale")
     north = (end.latitude - start.latitude) * F.col("y_scale")
     head = '<path class="line" d="M-4,7 L0,0 L4,7" transform="rotate(%.0f)"/>'
-    return F.when((east != 0) | (north != 0), _at(end, head, F.degrees(F.atan2(east, north))))
+    return _at(end, head, F.degrees(F.atan2(east, north)))
 
 
 def _label(fix: Column) -> Column:
@@ -120,7 +129,8 @@ def _end(fix: Column, word: str, shape: str, mmsi: Column) -> Column:
 
 def _scene() -> Column:
     cross = '<path class="scene line" d="M-7,-7 L7,7 M-7,7 L7,-7"/><text class="strong" x="12" y="4">Event</text>'
-    return F.when(has_position(), _at(F.struct("latitude", "longitude"), cross))
+    time = '<text x="12" y="30">%s</text>'
+    return F.when(has_position(), _at(F.struct("latitude", "longitude"), cross + time, utc_time_text("event_ts")))
 
 
 def _grid() -> list[Column]:

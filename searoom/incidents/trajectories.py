@@ -2,8 +2,8 @@
 
 An incident is any row with `incident_id`, `event_ts`, and the `mmsi` and `vessel_name` of vessels
 1 and 2. A track is a vessel's reports near that time, repeats included, numbered from 0 by time,
-latitude and longitude. Only `trajectories` lists the reports; the marks are worked out from one
-summary per second, so a vessel that floods the feed does not flood them.
+latitude and longitude. Only `trajectories` and `list_marks` list the reports; the rest is worked out
+from one summary per second, so a vessel that floods the feed does not flood them.
 """
 
 from collections.abc import Callable
@@ -15,10 +15,14 @@ from searoom.functions.clock import utc_time_text
 from searoom.functions.columns import fails
 from searoom.functions.text import display_name
 from searoom.operators.intervals import Span
+from searoom.operators.ranking import number_all, running_total
+from searoom.operators.skew import broadcast_or_merge
 from searoom.settings import DEFAULTS, Windows
+from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import FIX, POSITION_KEY
 
 TRACK_KEY = ["incident_id", "mmsi"]
+_SECOND = ["mmsi", "ts"]
 
 ARROWS_PER_TRACK = 6
 MARGIN_SHARE = 0.15
@@ -132,28 +136,62 @@ def arrows(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT)
     return _pick(incidents, reports, span, arrow_indexes, run_length=2).groupBy(*TRACK_KEY, "idx").agg(*ends)
 
 
+def list_marks(incidents: DataFrame, reports: DataFrame, span: Span = AROUND_EVENT) -> DataFrame:
+    """Everything that a plot shows, a row each: every 'point', and the 'start', 'end', 'time' and 'arrow' marks."""
+    rows = span.join(track_keys(incidents), reports).select(*TRACK_KEY, *FIX)
+    numbered = number_all(rows, [*TRACK_KEY, *FIX], "number")
+    extents = numbered.groupBy(TRACK_KEY).agg(F.min("number").alias("first_number"), F.count("*").alias("length"))
+    following = numbered.select(F.col("number") - 1, *FIX[1:]).toDF("number", "to_latitude", "to_longitude")
+    idx, length, mark = F.col("number") - F.col("first_number"), F.col("length"), F.col("mark")
+    applies = {
+        "point": F.lit(True),
+        "start": idx == 0,
+        "end": idx == length - 1,
+        "time": F.array_contains(label_indexes(length), idx),
+        "arrow": F.array_contains(arrow_indexes(length), idx),
+    }
+    marks = F.array_compact(F.array(*(F.when(condition, name) for name, condition in applies.items())))
+    return (
+        numbered.join(broadcast_or_merge(extents), TRACK_KEY)
+        .join(following, "number", "left")
+        .withColumn("mark", F.explode(marks))
+        .select(
+            "mark",
+            *TRACK_KEY,
+            idx.alias("idx"),
+            "latitude",
+            "longitude",
+            *(F.when(mark == "arrow", F.col(name)).alias(name) for name in ("to_latitude", "to_longitude")),
+            F.when(~mark.isin("point", "arrow"), utc_time_text("ts")).alias("time_label"),
+        )
+    )
+
+
 def _pick(
     incidents: DataFrame, reports: DataFrame, span: Span, choose: Callable[[Column], Column], run_length: int
 ) -> DataFrame:
     """The `run_length` reports from each `idx` that `choose` lists for a track's length, with their `number`.
 
-    A track is never numbered report by report. Counts per second say in which second a number
-    falls, and counts per position within that second say at which position.
+    A track is never numbered report by report. Counts per second say in which second a number falls, and
+    counts per position say where in it. Only those seconds are put in order, by a sort that tasks share,
+    because a stuck clock puts any number of positions into one.
     """
     tracks = track_keys(incidents)
-    in_second = Window.partitionBy("mmsi", "ts").orderBy("latitude", "longitude")
-    positions = span.prune(tracks, reports).groupBy(POSITION_KEY).agg(F.count("*").alias("copies"))
-    seconds = positions.groupBy("mmsi", "ts").agg(F.sum("copies").alias("n_reports"))
+    positions = materialize(span.prune(tracks, reports).groupBy(POSITION_KEY).agg(F.count("*").alias("copies")))
+    seconds = positions.groupBy(_SECOND).agg(F.sum("copies").alias("n_reports"))
 
     track = Window.partitionBy(TRACK_KEY)
-    offset = F.col("number") - F.col("reports_before")
-    wanted = (
+    wanted = materialize(
         span.join(tracks, seconds)
-        .withColumn("reports_before", F.sum("n_reports").over(track.orderBy("ts")) - F.col("n_reports"))
+        .withColumn("reports_through", F.sum("n_reports").over(track.orderBy("ts")))
         .withColumn("length", F.sum("n_reports").over(track))
         .withColumn("idx", F.explode(choose(F.col("length"))))
         .withColumn("number", F.explode(F.array(*(F.col("idx") + shift for shift in range(run_length)))))
-        .where(offset.between(0, F.col("n_reports") - 1))
+        .withColumn("later_in_second", F.col("reports_through") - 1 - F.col("number"))
+        .where(F.col("later_in_second").between(0, F.col("n_reports") - 1))
     )
-    placed = positions.withColumn("copies_through", F.sum("copies").over(in_second))
-    return wanted.join(placed, ["mmsi", "ts"]).where((F.col("copies_through") - offset).between(1, F.col("copies")))
+    placed = materialize(running_total(positions.join(wanted, _SECOND, "semi"), POSITION_KEY, "copies", "through"))
+    ends = placed.groupBy(_SECOND).agg(F.max("through").alias("second_through"))
+    targets = wanted.join(ends, _SECOND).withColumn("target", F.col("second_through") - F.col("later_in_second"))
+    is_target = (F.col("through") - F.col("target")).between(0, F.col("copies") - 1)
+    return placed.join(broadcast_or_merge(materialize(targets)), _SECOND).where(is_target)

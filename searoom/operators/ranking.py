@@ -6,7 +6,7 @@ An `order` lists columns or expressions, all ascending, and smaller is better. I
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.functions.columns import ColumnOrName
@@ -50,8 +50,18 @@ def number_all(rows: DataFrame, order: Order, rank: str) -> DataFrame:
     ranges = materialize(
         rows.orderBy(*order).withColumns({"range": F.spark_partition_id(), "row_id": F.monotonically_increasing_id()})
     )
-    sizes = dict(ranges.groupBy("range").count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.lit(list(starts)).cast("array<bigint>")[F.col("range")]
     within = F.col("row_id").bitwiseAND(2**_ROW_NUMBER_BITS - 1)
-    return ranges.select((start + within).alias(rank), *rows.columns)
+    return ranges.select((_before_range(ranges, F.count("*")) + within + 1).alias(rank), *rows.columns)
+
+
+def running_total(rows: DataFrame, order: Order, amount: str, total: str) -> DataFrame:
+    """Like `number_all`, but each row counts as its whole `amount`."""
+    ranges = materialize(rows.orderBy(*order).withColumn("range", F.spark_partition_id()))
+    within = F.sum(amount).over(Window.partitionBy("range").orderBy(*order))
+    return ranges.select((_before_range(ranges, F.sum(amount)) + within).alias(total), *rows.columns)
+
+
+def _before_range(ranges: DataFrame, size: Column) -> Column:
+    sizes = dict(ranges.groupBy("range").agg(size).collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    return F.lit(list(starts)).cast("array<bigint>")[F.col("range")]

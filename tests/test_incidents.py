@@ -48,6 +48,20 @@ def test_a_plot_shows_both_tracks_to_scale_and_escapes_names(spark):
     assert east[-1][0] - east[0][0] == pytest.approx(2 * (north[0][1] - north[-1][1]), abs=1)
 
 
+def test_a_plot_draws_every_position_and_the_marks_of_the_tables(spark):
+    rows = [report("1", 60 * (n // 3), 100 * n, 30 * n * n) for n in range(12)]
+    reports, incidents = table(spark, rows + rows[:2] * 5), table(spark, [incident(1, 0, "1", None)], "incidents")
+    page = ElementTree.fromstring(plots.plot_incidents(incidents, reports).first().svg)
+    pixels = page.find(f".//{SVG}polyline").get("points").split()
+    latitude_at = dict(zip((f"translate({pixel})" for pixel in pixels), (row["latitude"] for row in rows), strict=True))
+    drawn = [latitude_at[mark.get("transform")] for mark in page.findall(f"{SVG}g[@class='vessel1']/{SVG}g")]
+
+    tips = [latitude for _, latitude in records(trajectories.arrows(incidents, reports), "idx", "to_latitude")]
+    labelled = [latitude for _, latitude in records(trajectories.labels(incidents, reports), "idx", "latitude")]
+    (ends,) = records(trajectories.endpoints(incidents, reports), "start_latitude", "end_latitude")
+    assert drawn == [*tips, *labelled, *ends]
+
+
 def test_every_incident_with_a_track_gets_a_well_formed_plot(spark, data_dir):
     drawn = dict(queries.incident_plots(spark, data_dir).collect())
     n_tracks = expected_rows(data_dir, "track_endpoints").to_pandas().incident_id.value_counts().to_dict()

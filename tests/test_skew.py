@@ -1,14 +1,16 @@
 """Hot keys are found, their work is spread over tasks, and their own path changes no result."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from searoom import catalog
-from searoom.operators import proximity, skew
-from searoom.tracks import cleaning
-from tests.builders import records, report, table
+from searoom.incidents import trajectories
+from searoom.operators import proximity, ranking, skew
+from searoom.tracks import cleaning, following, scan
+from tests.builders import incident, place, records, report, table
 from tests.comparing import assert_same_rows, expected_rows
 
 
@@ -44,6 +46,12 @@ def test_one_census_holds_each_key_to_its_own_limit(lopsided):
     assert unique.listed is None
 
 
+def test_the_keys_of_one_limit_do_not_crowd_out_those_of_another(lopsided, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 2)
+    halves, keys = skew.take_census(lopsided, skew.Limit(F.col("id") % 2, 1000), skew.Limit(F.col("key"), 1000))
+    assert records(halves.listed, "hot_key") == records(keys.listed, "hot_key") == [(0,), (1,)]
+
+
 def test_keys_beyond_the_hottest_keep_all_their_rows(lopsided, monkeypatch):
     monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
     hottest = skew.find_hot_keys(lopsided, skew.Limit(F.col("key"), 1000))
@@ -66,6 +74,8 @@ def test_keys_beyond_the_hottest_keep_all_their_rows(lopsided, monkeypatch):
         "closest_approach",
         "avoiding_actions",
         "meetings_at_sea",
+        "nearest_vessel",
+        "track_arrows",
     ],
 )
 def test_a_query_still_matches_its_sql_when_many_keys_are_hot(spark, data_dir, low_limits, name):
@@ -92,6 +102,21 @@ def test_the_positions_of_a_stuck_clock_are_shared_among_tasks(spark, low_limits
     assert records(steps, "segment_distance_m") == [(None,), *[(pytest.approx(1.0),)] * 599]
 
 
+def test_anchored_cleaning_shares_a_flooded_day_among_tasks(spark, low_limits, tiny_batches):
+    flood = table(spark, [report("1", second, north_m) for second in range(0, 40_000, 50) for north_m in (0, 9000)])
+    with patch.object(scan, "map_batches", wraps=scan.map_batches) as scans:
+        assert following.remove_jumps_anchored(flood).count() == 800
+    assert max(max(rows_per_task(call.args[0]).values(), default=0) for call in scans.call_args_list) < 1600 / 3
+
+
+def test_the_marks_of_a_stuck_clock_are_placed_by_many_tasks(spark, tiny_batches):
+    reports = table(spark, [report("1", 0, north_m) for north_m in range(600)] * 2)
+    with patch.object(ranking, "_before_range", wraps=ranking._before_range) as offsets:
+        labels = trajectories.labels(table(spark, [incident(1, 0, "1", None)], "incidents"), reports)
+    assert records(labels, "idx", "latitude") == [(idx, place(idx // 2)[0]) for idx in (0, 400, 800, 1199)]
+    assert max(rows_per_task(offsets.call_args.args[0]).values()) < 600 / 3
+
+
 def test_one_crowded_cell_is_shared_among_tasks(spark, monkeypatch, tiny_batches):
     monkeypatch.setattr(proximity, "ROWS_PER_SHARD", 5)
     per_task = rows_per_task(proximity.pair_vessels(table(spark, [report(str(n), 0) for n in range(200)]), 100, 30))
