@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from searoom import catalog
 from searoom.errors import EmptyResultError, MissingInputError, OutOfOrderError
 from searoom.ingest import loading
-from searoom.plans import corrections, search, store
+from searoom.plans import compaction, corrections, search, store
 from searoom.plans.daily import DailyDetection
 from searoom.session import build_session
 from searoom.settings import DEFAULTS, Settings
@@ -102,10 +102,18 @@ def _correct(spark: SparkSession, args: argparse.Namespace, settings: Settings)
         corrections.start_table(store.read_reports(spark, args.start_from), positions, settings.speeds)
     changes = read_parquet(spark, args.changes, SCHEMAS["position_changes"])
     days = corrections.merge_changes(changes, positions, f"{args.folder}/rejected_changes", settings.speeds)
-    pairs = store.pair_table(spark, store.Outputs.inside(args.folder).pairs)
+    outputs = store.Outputs.inside(args.folder)
+    search.withdraw_ranking(spark, outputs)
+    pairs = store.pair_table(spark, outputs.pairs)
     corrections.refresh_pairs(positions, pairs, days, settings).groupBy("change_kind").count().show()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace, _settings: Settings) -> None:
+    """Rewrite the days of a position table that lie in many small files."""
+    found = compaction.compact(compaction.open_table(spark, args.positions))
+    found.groupBy("is_compact").sum("n_files").toDF("was_compact", "n_files").show()
+
+
 def _quarantine(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the CSV records that a search would reject, each with the reason, and count them."""
     counts = loading.quarantine(read_archive(spark, args.csv, args.multiline), args.output, settings)
@@ -184,6 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("changes", help="Parquet table of delivered changes")
     command.add_argument("--start-from", help="first fill the corrected table from this table of typed reports")
 
+    command = add_command("compact", _compact, takes_settings=False)
+    command.add_argument("positions", help="Parquet table with `ts`, partitioned by `event_date`")
+
     command = add_command("quarantine", _quarantine)
     command.add_argument("csv", help="folder of raw CSV files")
     command.add_argument("output", help="table for the rejected records")

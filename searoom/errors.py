@@ -11,3 +11,7 @@ class EmptyResultError(ValueError):
 
 class OutOfOrderError(ValueError):
     """A delivery is older than one that is merged already, and would undo it."""
+
+
+class NotRankedError(MissingInputError):
+    """The stored pairs have no ranking yet, or it was withdrawn when they were replaced."""

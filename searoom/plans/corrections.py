@@ -18,11 +18,12 @@ from searoom.functions.validity import has_position, is_moving
 from searoom.operators.ranking import best_per_group
 from searoom.plans.store import with_day
 from searoom.settings import DEFAULTS, Settings, SpeedRange
-from searoom.sources import files
 from searoom.sources.tables import Table, partition_values, table_exists
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, drop_repeats
 
+_DELIVERIES = "deliveries"
+
 
 def start_table(reports: DataFrame, table: Table, speeds: SpeedRange = DEFAULTS.speeds) -> None:
     """Fill a `corrected_table` with the distinct moving reports."""
@@ -35,11 +36,20 @@ def merge_changes(
 ) -> list[date]:
     """Apply one or more deliveries to a `corrected_table`, and return the days that they touch.
 
-    The latest change to a report decides. An upsert at a speed that is not moving withdraws it,
-    like a delete. Deliveries that are all older than the last one merged are refused. Unusable
-    changes are written to `rejected_path` with their `reason`, in one partition per delivery.
+    The latest change to a report decides. An upsert at a speed that is not moving withdraws it, like a
+    delete. Unusable changes are written to `rejected_path` with their `reason`, in one partition per delivery.
+
+    The table records its deliveries together with their rows. One that is older than the last of them could
+    undo it: it is passed over if it is merged already, and otherwise the whole call is refused.
     """
-    _note_latest_delivery(changes, table)
+    if not table_exists(table.spark, table.path):
+        raise MissingInputError(f"There is no table at {table.path} to merge changes into")
+    table.recover()
+    merged, given = table.note(_DELIVERIES), _fingerprints(changes)
+    latest = max(merged, default="")
+    if missed := [time for time, content in given.items() if time < latest and merged.get(time) != content]:
+        raise OutOfOrderError(f"The delivery of {min(missed)} is older than that of {latest}, which is merged already")
+
     judged = changes.withColumn("reason", _rejection_reason())
     rejected = judged.dropna(subset="reason").withColumn("delivery", F.unix_seconds("delivered_at"))
     writer = rejected.hint("rebalance", "delivery").write.partitionBy("delivery")
@@ -47,27 +57,22 @@ def merge_changes(
 
     usable = with_day(judged.where(F.col("reason").isNull()))
     latest_first = [-F.unix_micros("delivered_at"), F.bitwise_not("change_id")]
-    deciding = best_per_group(usable, POSITION_KEY, latest_first)
+    deciding = best_per_group(usable.where(utc_text("delivered_at") >= latest), POSITION_KEY, latest_first)
     upserts = deciding.where((F.col("change_kind") == "upsert") & is_moving(speeds)).select(
         *REPORT_COLUMNS, F.col("change_id").alias("last_change_id"), "event_date"
     )
+
+    def apply(stored: DataFrame) -> DataFrame:
+        return stored.join(deciding, POSITION_KEY, "anti").unionByName(upserts)
+
     days = partition_values(usable, "event_date")
-    table.update(days, lambda stored: stored.join(deciding, POSITION_KEY, "anti").unionByName(upserts))
+    table.update(days, apply, notes={_DELIVERIES: merged | given})
     return days
 
 
-def _note_latest_delivery(changes: DataFrame, table: Table) -> None:
-    """Record in the table how far its deliveries go, unless that would be a step back."""
-    if not table_exists(table.spark, table.path):
-        raise MissingInputError(f"There is no table at {table.path} to merge changes into")
-    latest = changes.agg(utc_text(F.max("delivered_at"))).first()[0]
-    if latest is None:
-        return
-    note = f"{table.path}/_latest_delivery"
-    merged = files.read_text(table.spark, note)
-    if merged and latest < merged:
-        raise OutOfOrderError(f"The delivery of {latest} is older than that of {merged}, which is merged already")
-    files.write_text(table.spark, note, latest)
+def _fingerprints(changes: DataFrame) -> dict[str, int]:
+    """For the time of each delivery, a hash of the ids of its changes."""
+    return dict(changes.groupBy(utc_text("delivered_at")).agg(F.sum(F.hash("change_id"))).collect())
 
 
 def _rejection_reason() -> Column:

@@ -4,9 +4,10 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from searoom.incidents.trajectories import around_event, as_incidents, trajectories
-from searoom.plans import corrections, search
+from searoom.plans import compaction, corrections, search
 from searoom.plans.daily import DailyDetection
 from searoom.plans.store import Outputs, corrected_table, pair_table
 from searoom.sources.archive import add_to_archive
@@ -24,6 +25,15 @@ def find_collision_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.find_collision(spark, archive, Outputs.inside(folder), study.settings, multiline=True)
 
 
+def plot_best_collision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The marks of the picture that the whole search draws of the likeliest collision."""
+    study = Study(spark, data_dir)
+    folder = new_run_folder(spark, "search")
+    outputs = Outputs.inside(folder)
+    search.find_collision(spark, _export_archive(study, folder), outputs, study.settings, multiline=True)
+    return search.plotted_marks(spark, outputs, study.settings)
+
+
 def preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of moving reports in the study's month and region, made from the archive as CSV files."""
     study = Study(spark, data_dir)
@@ -93,6 +103,37 @@ def refresh_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.refresh_pairs(positions, stored_pairs, touched_days, study.settings)
 
 
+def redetect_and_republish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one folder holds after a search, after a new detection on corrected positions, and after their ranking."""
+    study = Study(spark, data_dir)
+    outputs, settings = _outputs_for_feed(study), study.settings
+    search.detect_and_rank(spark, outputs, settings)
+    runs = [search.try_to_publish(spark, outputs)]
+
+    corrected, _ = _corrected_positions(study, new_run_folder(spark, "merge"))
+    outputs = replace(outputs, positions=corrected.path)
+    for stage in (search.detect, search.rank):
+        stage(spark, outputs, settings)
+        runs.append(search.try_to_publish(spark, outputs))
+    first, second, third = (run.select(F.lit(number).alias("run_no"), "*") for number, run in enumerate(runs, 1))
+    return first.union(second).union(third)
+
+
+def compact_position_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the position table after its hourly files were compacted, with its files before and after."""
+    table = compaction.position_table(spark, new_run_folder(spark, "positions"))
+    compaction.append_by_hour(Study(spark, data_dir).moving, table)
+    before = compaction.compact(table).select("event_date", F.col("n_files").alias("files_before"))
+    after = compaction.layout(table).select("event_date", F.col("n_files").alias("files_after"))
+    days = table.read().groupBy("event_date").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("mmsi").alias("n_vessels"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+    return days.join(before, "event_date").join(after, "event_date")
+
+
 def _export_archive(study: Study, folder: str) -> str:
     """The files are at most one task's worth each, so reading them as `multiline` costs no parallelism."""
     add_to_archive(study.table("ais_reports"), f"{folder}/csv")
@@ -107,13 +148,12 @@ def _outputs_for_feed(study: Study) -> Outputs:
 
 def _ranked(study: Study) -> Outputs:
     outputs = _outputs_for_feed(study)
-    search.detect(study.spark, outputs, study.settings)
-    search.rank(study.spark, outputs, study.settings)
+    search.detect_and_rank(study.spark, outputs, study.settings)
     return outputs
 
 
 def _shortlist(study: Study) -> DataFrame:
-    return study.spark.read.parquet(_ranked(study).shortlist).select(search.RANKED_COLUMNS)
+    return search.read_shortlist(study.spark, _ranked(study))
 
 
 def _corrected_positions(study: Study, folder: str) -> tuple[Table, list[date]]:

@@ -1,7 +1,8 @@
 """The collision search: five stages from raw CSV files to a report of the likeliest collision.
 
 Each stage reads what earlier ones stored and replaces its own output, so any stage can be run again
-by itself, for instance to rank the same pairs with other weights.
+by itself, for instance to rank the same pairs with other weights. New pairs withdraw the ranking of
+the old ones, so that it can never be published in their name.
 """
 
 import logging
@@ -12,51 +13,52 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.encounters import pairs, scoring
-from searoom.encounters.candidates import CANDIDATE_COLUMNS, usable_pairs
-from searoom.errors import EmptyResultError
-from searoom.functions.clock import utc_date, utc_text
+from searoom.encounters.candidates import usable_pairs
+from searoom.errors import EmptyResultError, NotRankedError
+from searoom.functions.clock import utc_date, utc_text, utc_time_text
 from searoom.functions.columns import first_match
 from searoom.functions.text import display_name, null_if_empty
 from searoom.functions.validity import is_moving
 from searoom.incidents.plots import BLANK_PAGE, plot_incidents
-from searoom.incidents.trajectories import around_event, as_incidents
+from searoom.incidents.trajectories import around_event, as_incidents, list_marks
 from searoom.ingest.reports import clean_reports
+from searoom.operators.skew import HotKeys
 from searoom.plans.store import Outputs, cleaned_table, pair_table, read_reports, stored_day, with_day
 from searoom.settings import DEFAULTS, Period, Settings, Windows
 from searoom.sources import files
 from searoom.sources.archive import read_archive
 from searoom.sources.results import read_csv_file, write_csv_file
-from searoom.sources.tables import partition_values
+from searoom.sources.tables import partition_values, read_parquet, table_exists
 from searoom.sources.workspace import materialize
 from searoom.tracks.cleaning import POSITION_KEY
 
 log = logging.getLogger(__name__)
 
-RANKED_COLUMNS = ["score_rank", *CANDIDATE_COLUMNS, "score"]
+# The note with the stored pairs that says that they were ranked, though there is no result to show for it.
+_RANKING, _FOUND_NOTHING = "ranking", "no_valid_candidate"
 _RANKED_SCHEMA = """score_rank int, mmsi_1 string, mmsi_2 string, collision_minute bigint, event_date date,
     vessel_name_1 string, ts_1 timestamp, latitude_1 double, longitude_1 double, sog_1 double,
     vessel_name_2 string, ts_2 timestamp, latitude_2 double, longitude_2 double, sog_2 double,
     time_diff_seconds bigint, distance_m double,
     collision_ts timestamp, collision_latitude double, collision_longitude double, score double"""
-_TRAJECTORY_SCHEMA = """ts timestamp, mmsi string, vessel_name string, latitude double, longitude double, sog double,
-    display_name string"""
 
 
 def find_collision(
     spark: SparkSession, csv_folder: str, outputs: Outputs, settings: Settings = DEFAULTS, multiline: bool = False
 ) -> DataFrame:
-    """Run all five stages. Returns the report's row, if there is one, with the size of each stage's result."""
+    """Run all five stages and draw the picture. Returns the report's row, if any, with each stage's size."""
     positions = preprocess(spark, csv_folder, outputs, settings, multiline)
-    close_pairs = detect(spark, outputs, settings)
-    n_valid_candidates = rank(spark, outputs, settings)
+    n_valid_candidates = detect_and_rank(spark, outputs, settings)
     trajectory = extract_trajectory(spark, outputs, settings)
+    report = export_report(spark, outputs)
+    _draw(spark, outputs, trajectory, settings)
     sizes = {
         "n_positions": positions.count(),
-        "n_pairs": close_pairs.count(),
+        "n_pairs": pair_table(spark, outputs.pairs).read().count(),
         "n_valid_candidates": n_valid_candidates,
         "n_trajectory_rows": trajectory.count(),
     }
-    return export_report(spark, outputs).withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
+    return report.withColumns({name: F.lit(size).cast("long") for name, size in sizes.items()})
 
 
 def preprocess(
@@ -75,33 +77,65 @@ def preprocess(
 
 
 def detect(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage 2: store all close pairs of the stored positions. Returns the stored rows."""
-    table = pair_table(spark, outputs.pairs)
-    table.overwrite(pairs.detect(read_reports(spark, outputs.positions, settings.period), settings))
-    log.info("Stored the close pairs at %s", table.path)
-    return table.read().select(pairs.PAIR_COLUMNS)
+    """Stage 2: store all close pairs of the stored positions, and withdraw any ranking. Returns the stored rows."""
+    _store_pairs(spark, outputs, settings, settings.period)
+    return pair_table(spark, outputs.pairs).read().select(pairs.PAIR_COLUMNS)
 
 
-def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> int:
+def rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS, floods: HotKeys | None = None) -> int:
     """Stage 3: store the shortlist with all its evidence, and its first row as CSV.
 
-    Returns the number of valid candidates. If there is none, both results are left without rows, so
-    that an older one cannot pass for this run's.
+    Returns the number of valid candidates. If there is none, an earlier ranking is withdrawn and none is written.
     """
-    stored_pairs = pair_table(spark, outputs.pairs).read()
+    table = pair_table(spark, outputs.pairs)
+    stored_pairs = table.read()
     reports = read_reports(spark, outputs.positions, _days_of_evidence(stored_pairs, settings.windows))
-    scored = materialize(scoring.score_pairs(usable_pairs(stored_pairs, settings.validation), reports, settings))
+    withdraw_ranking(spark, outputs)
+    usable = usable_pairs(stored_pairs, settings.validation)
+    scored = materialize(scoring.score_pairs(usable, reports, settings, floods))
+    if not (n_valid := scored.count()):
+        table.write_note(_RANKING, {_FOUND_NOTHING: True})
+        log.warning("No candidate passed validation")
+        return 0
     scoring.shortlist(scored, settings.shortlist_size).write.mode("overwrite").parquet(outputs.shortlist)
     write_csv_file(spark.read.parquet(outputs.shortlist).where(F.col("score_rank") == 1), outputs.best)
-
-    n_valid = scored.count()
-    if n_valid:
-        log.info("Stored the best of %d valid candidates at %s", n_valid, outputs.shortlist)
-    else:
-        log.warning("No candidate passed validation")
+    log.info("Stored the best of %d valid candidates at %s", n_valid, outputs.shortlist)
     return n_valid
 
 
+def detect_and_rank(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> int:
+    """Stages 2 and 3 with one census of hot keys for both, which saves a pass over the positions."""
+    traffic = _store_pairs(spark, outputs, settings, settings.period.widened(settings.windows.report_reach_seconds))
+    return rank(spark, outputs, settings, traffic.floods)
+
+
+def withdraw_ranking(spark: SparkSession, outputs: Outputs) -> None:
+    """Empty whichever of the best row, the shortlist and the picture exist. Call this before pairs change."""
+    if files.exists(spark, outputs.best):
+        files.write_text(spark, outputs.best, "")
+    if table_exists(spark, outputs.shortlist):
+        _no_rows(spark).write.mode("overwrite").parquet(outputs.shortlist)
+    if files.exists(spark, outputs.plot):
+        files.write_text(spark, outputs.plot, BLANK_PAGE)
+    if (table := pair_table(spark, outputs.pairs)).note(_RANKING):
+        table.write_note(_RANKING, {})
+
+
+def read_shortlist(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """The ranked encounters without their evidence; none if there is no current ranking."""
+    if not table_exists(spark, outputs.shortlist):
+        return _no_rows(spark)
+    return read_parquet(spark, outputs.shortlist, _RANKED_SCHEMA)
+
+
+def _store_pairs(spark: SparkSession, outputs: Outputs, settings: Settings, days: Period) -> pairs.Traffic:
+    traffic = pairs.Traffic(read_reports(spark, outputs.positions, days), settings)
+    withdraw_ranking(spark, outputs)
+    pair_table(spark, outputs.pairs).overwrite(traffic.close_pairs())
+    log.info("Stored the close pairs at %s", outputs.pairs)
+    return traffic
+
+
 def _days_of_evidence(stored_pairs: DataFrame, windows: Windows) -> Period | None:
     """The days whose reports can bear on the pairs, so that a table of many years is not read whole."""
     days = partition_values(stored_pairs, "event_date")
@@ -115,25 +149,26 @@ def extract_trajectory(
 
     Without an encounter or a track, the file holds only its header; that is logged or, if `strict`, raised.
     """
-    reports = read_reports(spark, outputs.positions).where(is_moving(settings.speeds))
+    reports = read_reports(spark, outputs.positions)
     best = _read_best(spark, outputs)
-    track = _reports_around(best, reports, settings.windows.trajectory_seconds)
+    track = _reports_around(best, reports, settings)
     problem = _no_encounter(outputs) if best.isEmpty() else f"{outputs.positions} has no track for {outputs.best}"
     return _publish(track, outputs.trajectory, problem, strict, order_by=POSITION_KEY)
 
 
-def _reports_around(best: DataFrame, reports: DataFrame, seconds: int) -> DataFrame:
-    """The reports of one encounter's vessels around it, with the `display_name` of each.
+def _reports_around(best: DataFrame, reports: DataFrame, settings: Settings) -> DataFrame:
+    """The moving reports of one encounter's vessels around it, with the `display_name` of each.
 
     The encounter goes into the filter as literals, so the scan skips other days and most row groups.
     """
     shown = [(F.col(f"mmsi_{n}"), display_name(F.trim(f"vessel_name_{n}"), f"mmsi_{n}")) for n in (1, 2)]
     second, names = best.select(F.unix_seconds("collision_ts"), F.create_map(*chain(*shown))).first() or (0, {})
+    seconds = settings.windows.trajectory_seconds
     start, end = (F.timestamp_seconds(F.lit(second + shift)) for shift in (-seconds, seconds))
     name = first_match((F.col("mmsi") == mmsi, name) for mmsi, name in names.items()).cast("string")
     return (
         reports.where(stored_day(reports).between(utc_date(start), utc_date(end)))
-        .where(F.col("mmsi").isin(*names) & F.col("ts").between(start, end))
+        .where(F.col("mmsi").isin(*names) & F.col("ts").between(start, end) & is_moving(settings.speeds))
         .select("ts", "mmsi", "vessel_name", "latitude", "longitude", "sog", name.alias("display_name"))
     )
 
@@ -146,9 +181,43 @@ def export_report(spark: SparkSession, outputs: Outputs, strict: bool = False) -
     return _publish(readable(_read_best(spark, outputs)), outputs.report, _no_encounter(outputs), strict)
 
 
+def try_to_publish(spark: SparkSession, outputs: Outputs) -> DataFrame:
+    """Run stage 5 if there is a current ranking. Returns one row on what is stored and what was `published`."""
+    try:
+        report = export_report(spark, outputs)
+    except NotRankedError as refusal:
+        log.warning("%s", refusal)
+        report = readable(_no_rows(spark))
+    stored = {"n_pairs": pair_table(spark, outputs.pairs).read(), "n_ranked": read_shortlist(spark, outputs)}
+    return report.agg(
+        *(F.lit(rows.count()).cast("long").alias(name) for name, rows in stored.items()),
+        (F.count("*") > 0).alias("published"),
+        *(F.first(name).alias(name) for name in ("mmsi_1", "mmsi_2", "collision_time", "collision_score")),
+    )
+
+
 def plot(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> None:
-    """Publish a picture of the trajectory from stage 4, which is blank if that has no rows."""
-    track = read_csv_file(spark, outputs.trajectory, _TRAJECTORY_SCHEMA)
+    """Publish a picture of the best encounter, which is blank if there is none."""
+    reports = read_reports(spark, outputs.positions)
+    _draw(spark, outputs, _reports_around(_read_best(spark, outputs), reports, settings), settings)
+
+
+def plotted_marks(spark: SparkSession, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
+    """What the picture shows, as rows: the marks on both tracks, and one for the 'collision'."""
+    best = _read_best(spark, outputs)
+    track = _reports_around(best, read_reports(spark, outputs.positions), settings)
+    scene = best.select(
+        F.lit("collision").alias("mark"),
+        F.col("mmsi_1").alias("mmsi"),
+        F.lit(0).alias("idx"),
+        *(F.col(f"collision_{axis}").alias(axis) for axis in ("latitude", "longitude")),
+        utc_time_text("collision_ts").alias("time_label"),
+    )
+    marks = list_marks(as_incidents(best), track, around_event(settings.windows)).drop("incident_id")
+    return marks.unionByName(scene, allowMissingColumns=True)
+
+
+def _draw(spark: SparkSession, outputs: Outputs, track: DataFrame, settings: Settings) -> None:
     drawn = plot_incidents(as_incidents(_read_best(spark, outputs)), track, around_event(settings.windows)).first()
     files.write_text(spark, outputs.plot, drawn.svg if drawn else BLANK_PAGE)
     log.info("Published %s", outputs.plot)
@@ -178,11 +247,23 @@ def readable(ranked: DataFrame) -> DataFrame:
 
 
 def _read_best(spark: SparkSession, outputs: Outputs) -> DataFrame:
-    return read_csv_file(spark, outputs.best, _RANKED_SCHEMA)
+    """The stored best row, or none if the current pairs were ranked and have no valid candidate."""
+    if pair_table(spark, outputs.pairs).note(_RANKING).get(_FOUND_NOTHING):
+        return _no_rows(spark)
+    if not files.read_text(spark, outputs.best):
+        raise NotRankedError(f"{outputs.best} is missing or was withdrawn by a new detection: rank the pairs first")
+    best = materialize(read_csv_file(spark, outputs.best, _RANKED_SCHEMA))
+    if not best.where(F.col("collision_ts").isNull()).isEmpty():
+        raise EmptyResultError(f"The encounter in {outputs.best} has no collision time")
+    return best
+
+
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], _RANKED_SCHEMA).limit(0)
 
 
 def _no_encounter(outputs: Outputs) -> str:
-    return f"{outputs.best} holds no encounter: the ranking found no valid candidate"
+    return f"There is no encounter to publish: the ranking of {outputs.pairs} found no valid candidate"
 
 
 def _publish(

@@ -70,5 +70,6 @@ def read_reports(spark: SparkSession, path: str, period: Period | None = None) -
 
     With a `period`, a table that is partitioned by day is only opened for those days.
     """
-    reports = read_parquet(spark, path, REPORT_SCHEMA)
+    table = Table(spark, path, f"{REPORT_SCHEMA}, event_date date", "event_date", ())
+    reports = table.read() if table.is_mid_update() else read_parquet(spark, path, REPORT_SCHEMA)
     return reports.where(stored_day(reports).between(period.first_day, period.last_day)) if period else reports

@@ -44,6 +44,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location).close()
 
 
+def set_modified(spark: SparkSession, path: str, millisecond: int) -> None:
+    """Date a file. Object stores ignore this, but date a file anew when it is published."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, millisecond, -1)
+
+
 def publish(spark: SparkSession, staged: str, target: str) -> None:
     """Give a finished file or folder its final name in one rename, taking the place of an older file."""
     system, source = _locate(spark, staged)

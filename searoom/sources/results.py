@@ -1,6 +1,7 @@
 """Small results that people open by hand, each published as a single CSV file."""
 
 import posixpath
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,5 +26,8 @@ def read_csv_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read some columns of a published file as declared; inferring types would strip the leading zeros of ids."""
     if not files.exists(spark, path):
         raise MissingInputError(f"There is no result at {path}")
-    text = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Spark writes an empty text in quotes and a null without, but reads both as null unless it is given a stand-in.
+    empty = uuid.uuid4().hex
+    text = spark.read.options(**CSV_DIALECT, multiLine=True, mode="FAILFAST", emptyValue=empty).csv(path)
+    text = text.replace(empty, "")
     return text.select(*(text[field.name].cast(field.dataType) for field in StructType.fromDDL(schema)))

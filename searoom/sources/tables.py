@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from searoom.errors import MissingInputError
 from searoom.sources import files
-from searoom.sources.workspace import materialize
 
 # What Spark leaves in the folder of a finished batch write, and of a streaming sink.
 _MARKERS = ("_SUCCESS", "_spark_metadata")
+_PENDING = "pending"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -43,10 +43,21 @@ class Table:
     sort_by: tuple[str, ...]
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
-        """The whole table, or only some of its partitions."""
+        """The whole table, or only some of its partitions. An update that stopped halfway is read as finished."""
         rows = read_parquet(self.spark, self.path, self.schema)
+        if pending := self.note(_PENDING):
+            staged = read_parquet(self.spark, pending["staged"], self.schema)
+            rows = rows.where(~F.col(self.partition).cast("string").isin(*pending["partitions"])).unionByName(staged)
         return rows if partitions is None else rows.where(F.col(self.partition).isin(*partitions))
 
+    def note(self, name: str) -> dict:
+        """What a job has recorded with the table under this name. Replacing the whole table drops all notes."""
+        return json.loads(files.read_text(self.spark, f"{self.path}/_{name}.json") or "{}")
+
+    def write_note(self, name: str, content: dict) -> None:
+        """Record a few values with the table."""
+        files.write_text(self.spark, f"{self.path}/_{name}.json", json.dumps(content))
+
     def create(self) -> None:
         """Make an empty table unless one is there."""
         if not table_exists(self.spark, self.path):
@@ -57,6 +68,10 @@ class Table:
         self._writer(rows, regroup).option("partitionOverwriteMode", "static").parquet(self.path)
         self.create()
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files, one for each task and partition."""
+        rows.write.mode("append").partitionBy(self.partition).parquet(self.path)
+
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which the rows lie."""
         self._writer(rows, regroup=True).option("partitionOverwriteMode", "dynamic").parquet(self.path)
@@ -73,34 +88,39 @@ class Table:
         self.overwrite_partitions(rows)
         self.clear(set(map(str, partitions)) - set(map(str, partition_values(rows, self.partition))))
 
-    def update(self, partitions: Collection, change: Callable[[DataFrame], DataFrame]) -> None:
+    def update(
+        self, partitions: Collection, change: Callable[[DataFrame], DataFrame], notes: dict[str, dict] | None = None
+    ) -> None:
         """Rewrite the given partitions with `change` applied to their rows. Others are not read.
 
         Spark swaps partitions one by one, so a stop can catch one of them missing. The new rows are
         therefore staged and noted as pending first, and `recover` finishes the swap from that copy.
+        The `notes` are written if and only if the rows are.
         """
         self.recover()
-        if not partitions:
+        if not partitions and not notes:
             return
         with files.staging_folder(self.spark, self.path, keep_on_error=True) as folder:
             staged = f"{folder}/rows"
             change(self.read(partitions)).write.parquet(staged)
-            pending = {"staged": staged, "partitions": [str(value) for value in partitions]}
-            files.write_text(self.spark, self._pending_note, json.dumps(pending))
+            pending = {"staged": staged, "partitions": [str(value) for value in partitions], "notes": notes}
+            self.write_note(_PENDING, pending)
             self._swap_in(**pending)
 
+    def is_mid_update(self) -> bool:
+        """Whether an update is unfinished, so that the files can only be trusted through `read`."""
+        return bool(self.note(_PENDING))
+
     def recover(self) -> None:
         """Finish an update that was stopped halfway, if there is one."""
-        if pending := files.read_text(self.spark, self._pending_note):
-            self._swap_in(**json.loads(pending))
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_pending.json"
+        if pending := self.note(_PENDING):
+            self._swap_in(**pending)
 
-    def _swap_in(self, staged: str, partitions: list[str]) -> None:
+    def _swap_in(self, staged: str, partitions: list[str], notes: dict[str, dict] | None = None) -> None:
         self.replace(read_parquet(self.spark, staged, self.schema), partitions)
-        files.write_text(self.spark, self._pending_note, "")
+        for name, content in (notes or {}).items():
+            self.write_note(name, content)
+        self.write_note(_PENDING, {})
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         # Unlike a repartition, a rebalance spreads one heavy partition over many tasks.
@@ -110,22 +130,27 @@ class Table:
 
 
 class VesselTable:
-    """A table with one row per `mmsi`, in hash buckets so that an upsert rewrites only those it touches."""
+    """A table with one row per `mmsi`. Changed rows are appended, and now and then merged into the rest.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, n_buckets: int = 16) -> None:
-        self._table = Table(spark, path, f"{schema}, bucket int", "bucket", ("mmsi",))
-        self._n_buckets = n_buckets
+    `merge` gets the rows of all vessels and must leave one for each, whatever their order and however often
+    one is repeated. That makes an upsert that is stopped or sent twice harmless.
+    """
 
-    def read(self) -> DataFrame:
-        """The row of every vessel."""
-        return self._table.read().drop("bucket")
+    MAX_UNMERGED_FILES = 1000
 
-    def upsert(self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Store rows. `merge` gets them together with the stored ones and must leave one per vessel."""
-        self._table.create()
-        rows = materialize(rows)
-        touched = partition_values(self._with_bucket(rows), "bucket")
-        self._table.update(touched, lambda stored: self._with_bucket(merge(stored.drop("bucket").unionByName(rows))))
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+        self._table = Table(spark, path, f"{schema}, state string", "state", ("mmsi",))
+        self._merge = merge
 
-    def _with_bucket(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.hash("mmsi"), F.lit(self._n_buckets)))
+    def read(self) -> DataFrame:
+        """The row of every vessel."""
+        return self._merge(self._table.read().drop("state"))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store rows. The table is rewritten only when the changes outnumber its rows or fill very many files."""
+        self._table.recover()
+        self._table.append(rows.withColumn("state", F.lit("changed")))
+        sizes = dict(self._table.read().groupBy("state").count().collect())
+        n_files = len(files.list_names(rows.sparkSession, f"{self._table.path}/state=changed"))
+        if sizes.get("changed", 0) > sizes.get("merged", 0) or n_files > self.MAX_UNMERGED_FILES:
+            self._table.update(["changed", "merged"], lambda _: self.read().withColumn("state", F.lit("merged")))

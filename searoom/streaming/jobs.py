@@ -112,14 +112,14 @@ def latest_positions(feed: DataFrame, output: StreamOutput) -> list[StreamingQue
         .select("mmsi", "newest.*", "n_reports")
     )
     table = latest_table(feed.sparkSession, output)
-
-    def upsert(batch: DataFrame, _number: int) -> None:
-        # Rows carry running totals, so the higher count is the newer row and a repeated batch changes nothing.
-        table.upsert(batch, lambda rows: best_per_group(rows, ["mmsi"], [-F.col("n_reports")]))
-
-    return [output.for_each_batch(changed, "latest_positions", upsert, mode="update")]
+    return [output.for_each_batch(changed, "latest_positions", lambda batch, _: table.upsert(batch), mode="update")]
 
 
 def latest_table(spark: SparkSession, output: StreamOutput) -> VesselTable:
     """The table that `latest_positions` keeps up to date."""
-    return VesselTable(spark, output.path("latest_positions"), _LATEST_SCHEMA)
+
+    def newest(rows: DataFrame) -> DataFrame:
+        # Rows carry running totals, so the higher count is the newer row and a repeated batch changes nothing.
+        return best_per_group(rows, ["mmsi"], [-F.col("n_reports")])
+
+    return VesselTable(spark, output.path("latest_positions"), _LATEST_SCHEMA, newest)

@@ -21,12 +21,12 @@ _ENTRY_SCHEMA = """mmsi string, first_reported_at timestamp, last_reported_at ti
 
 def register_table(spark: SparkSession, path: str) -> VesselTable:
     """The register stored at a path, which the first upsert creates."""
-    return VesselTable(spark, path, _ENTRY_SCHEMA)
+    return VesselTable(spark, path, _ENTRY_SCHEMA, _merge)
 
 
 def upsert_messages(messages: DataFrame, table: VesselTable) -> None:
     """Merge a batch of static messages into the stored register."""
-    table.upsert(entries(messages), _merge)
+    table.upsert(entries(messages))
 
 
 def read_register(table: VesselTable) -> DataFrame:

@@ -9,6 +9,7 @@ from searoom.errors import OutOfOrderError
 from searoom.plans import corrections, store
 from searoom.plans.daily import DailyDetection
 from searoom.settings import Period, Settings
+from searoom.sources.tables import Table
 from searoom.vessels import register
 from tests.builders import DAY, at, records, report, table
 from tests.comparing import data_files
@@ -64,7 +65,7 @@ def test_corrections_reach_only_their_days_and_can_be_repeated(spark, reports, t
     ]
     assert records(spark.read.parquet(f"{tmp_path}/rejected"), "change_id", "reason") == [(8, "unknown_kind")]
     with pytest.raises(OutOfOrderError, match="2021-12-18 12:00:00 is older"):
-        corrections.merge_changes(table(spark, first, "position_changes"), positions, f"{tmp_path}/rejected")
+        corrections.merge_changes(table(spark, first[:1], "position_changes"), positions, f"{tmp_path}/rejected")
 
     differences = corrections.refresh_pairs(positions, stored, days)
     assert records(differences, "event_date", "change_kind") == [(DAYS[0], "removed"), (DAYS[1], "changed")]
@@ -74,6 +75,58 @@ def test_corrections_reach_only_their_days_and_can_be_repeated(spark, reports, t
     assert corrections.refresh_pairs(positions, stored, days).isEmpty() and data_files(stored.path) == refreshed
 
 
+@pytest.fixture
+def merging(spark, reports, tmp_path):
+    """Merge some of three deliveries, which add a report, withdraw it and add another. Returns the added ids."""
+    positions = store.corrected_table(spark, f"{tmp_path}/positions")
+    corrections.start_table(reports, positions)
+    deliveries = {1: ("upsert", "8"), 2: ("delete", "8"), 3: ("upsert", "9")}
+
+    def merge(*numbers):
+        rows = [change(n, 4 + n, deliveries[n][0], report(deliveries[n][1], 0)) for n in numbers]
+        corrections.merge_changes(table(spark, rows, "position_changes"), positions, f"{tmp_path}/rejected")
+        return [mmsi for (mmsi,) in records(positions.read().dropna(subset="last_change_id"), "mmsi")]
+
+    return merge
+
+
+def test_an_old_delivery_beside_a_new_one_restores_no_withdrawn_report(merging):
+    assert [merging(1), merging(2), merging(1, 3), merging(1)] == [["8"], [], ["9"], ["9"]]
+
+
+def test_a_missed_delivery_is_refused_also_beside_a_new_one(merging):
+    merging(2)
+    with pytest.raises(OutOfOrderError):
+        merging(1, 3)
+    assert merging() == []
+
+
+@pytest.mark.parametrize("stopped_in", ["update", "replace"])
+def test_a_stopped_merge_of_two_deliveries_can_be_rerun_one_by_one(merging, monkeypatch, stopped_in):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, stopped_in, stop)
+        merging(1, 2)
+    merging(1)
+    assert [merging(2), merging(3)] == [[], ["9"]]
+
+
+def test_small_batches_are_appended_until_they_outnumber_the_register(spark, tmp_path):
+    def upsert(n_vessels, length_m):
+        messages = [{"mmsi": str(n), "reported_at": at(length_m), "length_m": length_m} for n in range(n_vessels)]
+        register.upsert_messages(table(spark, messages, "vessel_statics"), stored)
+        return data_files(str(tmp_path))
+
+    stored = register.register_table(spark, str(tmp_path))
+    filled = upsert(5, 10)
+    assert filled < upsert(3, 20)
+    assert records(stored.read(), "length_m") == [(10,)] * 2 + [(20,)] * 3
+    assert filled.isdisjoint(upsert(3, 30))
+    assert records(spark.read.parquet(str(tmp_path)), "length_m") == [(10,)] * 2 + [(30,)] * 3
+
+
 def test_the_register_ignores_older_and_replayed_messages(spark, tmp_path):
     newer = [{"mmsi": "1", "reported_at": at(9), "vessel_name": "NEW", "ship_type": "Undefined", "length_m": 0}]
     older = [{"mmsi": "1", "reported_at": at(1), "vessel_name": "OLD", "ship_type": kind} for kind in ("Tug", "Cargo")]

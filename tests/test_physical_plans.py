@@ -1,6 +1,7 @@
 """The properties of the physical plans on which the cost of a large run depends."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -56,6 +57,25 @@ def test_work_along_tracks_shuffles_once(plan_of, name):
     assert count_shuffles(plan_of(name)) == 1
 
 
+def test_the_pairs_of_neighbours_are_reduced_without_being_sorted(plan_of):
+    above_the_join = plan_of("nearest_vessel").split("SortMergeJoin [cell")[0]
+    assert "HashAggregate" in above_the_join
+    assert "Sort" not in above_the_join and "ObjectHashAggregate" not in above_the_join
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["encounter_scores", "rank_encounters", "closest_approach", "encounter_hotspots", "vessel_encounter_profile"],
+)
+def test_a_query_counts_hot_keys_once_and_cleans_once(spark, data_dir, name):
+    with (
+        patch.object(skew, "_as_hot_keys", wraps=skew._as_hot_keys) as limits_counted,
+        patch.object(cleaning, "by_vessel_day", wraps=cleaning.by_vessel_day) as cleanings,
+    ):
+        catalog.queries()[name](spark, data_dir)
+    assert (limits_counted.call_count, cleanings.call_count) == (2, 1)
+
+
 def test_parsing_does_not_shuffle(plan_of):
     assert count_shuffles(plan_of("parse_reports")) == 0
 

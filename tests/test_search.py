@@ -1,18 +1,20 @@
 """The five stages, from CSV files to the published report."""
 
 import csv
+from dataclasses import replace
+from pathlib import Path
 from xml.etree import ElementTree
 
 import pyarrow.parquet as pq
 import pytest
 
 from searoom import cli
-from searoom.errors import EmptyResultError, MissingInputError
+from searoom.errors import EmptyResultError, MissingInputError, NotRankedError
 from searoom.plans import queries, search
 from searoom.plans.store import Outputs
 from searoom.settings import Settings, Validation
 from searoom.sources.archive import add_to_archive
-from tests.builders import as_text, collision, records, table, voyage
+from tests.builders import DAY, as_text, at, collision, place, records, table, voyage
 from tests.comparing import assert_same_rows, expected_rows
 
 
@@ -56,11 +58,84 @@ def test_a_search_finds_the_collision_and_a_rerun_replaces_its_results(spark, tm
     assert spark.read.parquet(outputs.pairs).count() == n_pairs
     assert spark.read.parquet(outputs.shortlist).isEmpty()
     assert read_csv(outputs.best) == read_csv(outputs.trajectory) == read_csv(outputs.report) == []
+    assert ElementTree.parse(outputs.plot).findall(".//{*}polyline") == []
     for stage in (search.extract_trajectory, search.export_report):
         with pytest.raises(EmptyResultError, match="no valid candidate"):
             stage(spark, outputs, strict=True)
 
 
+@pytest.fixture
+def outputs_for(spark, tmp_path):
+    """Store reports as the positions of a search, and return its outputs."""
+
+    def store(rows):
+        table(spark, rows).write.parquet(f"{tmp_path}/ais_positions.parquet")
+        return replace(Outputs.inside(f"{tmp_path}/out"), positions=f"{tmp_path}/ais_positions.parquet")
+
+    return store
+
+
+def test_a_first_ranking_without_a_valid_candidate_writes_nothing(spark, outputs_for, tmp_path):
+    outputs = outputs_for(collision())
+    assert search.detect_and_rank(spark, outputs, Settings(validation=Validation(min_points=10**6))) == 0
+    assert [str(path) for path in (tmp_path / "out").iterdir()] == [outputs.pairs]
+    assert search.extract_trajectory(spark, outputs).isEmpty() and search.export_report(spark, outputs).isEmpty()
+    search.rank(spark, outputs)
+    assert records(search.export_report(spark, outputs), "mmsi_1") == [("007",)]
+
+
+def test_a_new_detection_withdraws_the_ranking_even_if_no_pair_changed(spark, outputs_for):
+    outputs = outputs_for(collision())
+    search.detect_and_rank(spark, outputs)
+    search.detect(spark, outputs)
+    assert search.read_shortlist(spark, outputs).isEmpty()
+    for stage in (search.extract_trajectory, search.export_report, search.plot):
+        with pytest.raises(NotRankedError, match="rank the pairs first"):
+            stage(spark, outputs)
+
+
+def test_an_empty_id_is_published_and_a_missing_time_is_reported(spark, outputs_for):
+    outputs = outputs_for(collision(ids=("", "42")))
+    search.detect_and_rank(spark, outputs)
+    assert records(search.export_report(spark, outputs), "mmsi_1", "mmsi_2") == [("", "42")]
+    assert records(search.extract_trajectory(spark, outputs), "mmsi") == [("",)] * 31 + [("42",)] * 61
+
+    (best,) = read_csv(outputs.best)
+    Path(outputs.best).write_text("\n".join([",".join(best), ",".join((best | {"collision_ts": ""}).values())]))
+    for stage in (search.extract_trajectory, search.plot):
+        with pytest.raises(EmptyResultError, match="no collision time"):
+            stage(spark, outputs)
+
+
+def test_corrected_positions_are_published_only_after_their_own_ranking(spark, outputs_for, tmp_path):
+    rows = collision() + collision(DAY, ids=("8", "9"))
+    outputs_for(rows)
+    withdrawal = {"change_kind": "delete", "delivered_at": at(9 * DAY)}
+    changes = [row | withdrawal | {"change_id": n} for n, row in enumerate(rows) if row["mmsi"] == "007"]
+    table(spark, changes, "position_changes").write.parquet(f"{tmp_path}/position_changes.parquet")
+    runs = queries.redetect_and_republish(spark, str(tmp_path))
+    assert records(runs, *runs.columns[:7]) == [
+        (1, 2, 2, True, "007", "42", "2021-12-13 12:00:00"),
+        (2, 1, 0, False, None, None, None),
+        (3, 1, 1, True, "8", "9", "2021-12-14 12:00:00"),
+    ]
+
+
+def test_the_marks_of_the_picture_count_repeats(spark, tmp_path):
+    rows = [as_text(row) for row in collision() + [row for row in collision() if row["mmsi"] == "007"]]
+    table(spark, rows, "ais_reports").write.parquet(f"{tmp_path}/ais_reports.parquet")
+    marks = queries.plot_best_collision(spark, str(tmp_path)).where("mmsi = '007'")
+    assert records(marks, "mark", "idx", "time_label") == [
+        *(("arrow", idx, None) for idx in range(0, 61, 10)),
+        ("collision", 0, "12:00:00"),
+        ("end", 61, "12:00:00"),
+        *(("point", idx, None) for idx in range(62)),
+        ("start", 0, "11:50:00"),
+        *[("time", 0, "11:50:00"), ("time", 20, "11:53:20"), ("time", 41, "11:56:40"), ("time", 61, "12:00:00")],
+    ]
+    assert records(marks.where("idx = 60"), "mark", "to_latitude") == [("arrow", place()[0]), ("point", None)]
+
+
 @pytest.mark.parametrize(
     "stage", [search.detect, search.rank, search.extract_trajectory, search.export_report, search.plot]
 )

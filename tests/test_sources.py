@@ -67,7 +67,7 @@ def test_an_update_can_empty_a_partition_and_leaves_the_others_alone(numbers):
     assert data_files(f"{numbers.path}/part=3") == untouched
 
 
-def test_an_update_that_stops_with_a_partition_lost_is_finished_by_the_next(spark, numbers, monkeypatch):
+def test_an_update_that_stops_with_a_partition_lost_is_read_whole_and_finished(spark, numbers, monkeypatch):
     def lose_partition_and_stop(*_, **__):
         spark.createDataFrame([], "n bigint").write.mode("overwrite").parquet(f"{numbers.path}/part=1")
         raise InterruptedError
@@ -75,6 +75,7 @@ def test_an_update_that_stops_with_a_partition_lost_is_finished_by_the_next(spar
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_swap_in", lose_partition_and_stop)
         numbers.update([1, 2], change)
+    assert records(numbers.read(), "part", "n") == [(1, 11), (3, 3)]
     numbers.update([1, 3], lambda rows: rows)
     assert records(numbers.read(), "part", "n") == [(1, 11), (3, 3)]
 
