@@ -6,6 +6,8 @@ transponder with a wrong clock cannot drag the watermark ahead.
 """
 
 import math
+import re
+import time
 from collections.abc import Callable
 from datetime import date
 
@@ -13,21 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from searoom.functions.clock import midnight, seconds_between
-from searoom.operators.timeline import with_batch
 from searoom.settings import LiveFeed
 from searoom.sources import files
 from searoom.sources.inputs import SCHEMAS
 
 _CLOSING_DAY = date(9999, 1, 1)
-_MIN_DELIVERIES = 2
+# The name of a written file holds the number of its task and its number within that task.
+_PART_FILE = re.compile(r"part-(\d+)-.*c(\d+)\..*parquet")
 
 
-def read_feed(spark: SparkSession, folder: str, max_batch_bytes: int | None = None) -> DataFrame:
-    """The feed as a stream. `max_batch_bytes` takes files by age, so each must be older than all later reports."""
+def read_feed(
+    spark: SparkSession, folder: str, max_batch_bytes: int | None = None, max_batch_files: int | None = None
+) -> DataFrame:
+    """The feed as a stream. Either limit takes files by age, so each must be older than all later reports."""
+    limits = {"maxBytesPerTrigger": max_batch_bytes, "maxFilesPerTrigger": max_batch_files}
     reader = spark.readStream.schema(SCHEMAS["ais_positions"]).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(folder)
+    return reader.options(**{name: limit for name, limit in limits.items() if limit}).parquet(folder)
 
 
 def close_feed(spark: SparkSession, folder: str) -> None:
@@ -73,21 +76,28 @@ def with_watermark(reports: DataFrame, live: LiveFeed) -> DataFrame:
 
 
 def replay(
-    reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None], max_reports: int | None = None
+    reports: DataFrame, folder: str, catch_up: Callable[[DataFrame], None], reports_per_file: int, files_per_batch: int
 ) -> None:
-    """Backfill a job from recorded reports: land them in order of arrival, and close the feed with the last.
+    """Backfill a job from recorded reports: land them in order of arrival, in two halves, and then close the feed.
 
-    After each delivery, `catch_up` gets the feed and must run the job until it has seen all of it.
-    State only expires between batches, so a job that keeps some for every report should ask for
-    deliveries of about `max_reports`.
+    After each half, `catch_up` gets the feed and must run the job until it has seen all of it. However long
+    the feed is, the job starts twice, and a batch has `files_per_batch` files of about `reports_per_file`.
     """
     spark = reports.sparkSession
-    n_deliveries = max(_MIN_DELIVERIES, math.ceil(reports.count() / max_reports) if max_reports else 0)
+    n_files = max(files_per_batch, math.ceil(reports.count() / reports_per_file))
+    in_order = reports.repartitionByRange(n_files, "received_at", "mmsi", "ts").sortWithinPartitions("received_at")
     with files.staging_folder(spark, folder) as staging:
-        with_batch(reports, "received_at", n_deliveries).write.partitionBy("batch").parquet(f"{staging}/reports")
-        for number in range(n_deliveries):
-            if files.exists(spark, delivery := f"{staging}/reports/batch={number}"):
-                files.publish(spark, delivery, f"{folder}/delivery-{number}")
-            if number == n_deliveries - 1:
+        in_order.write.option("maxRecordsPerFile", 2 * reports_per_file).parquet(f"{staging}/reports")
+        names = sorted(filter(_PART_FILE.match, files.list_names(spark, f"{staging}/reports")), key=_place_in_write)
+        first_millisecond = time.time_ns() // 1_000_000 - len(names)
+        for is_last, half in enumerate((range(len(names) // 2), range(len(names) // 2, len(names)))):
+            for number in half:
+                files.publish(spark, f"{staging}/reports/{names[number]}", landed := f"{folder}/{number:09}.parquet")
+                files.set_modified(spark, landed, first_millisecond + number)
+            if is_last:
                 close_feed(spark, folder)
-            catch_up(read_feed(spark, folder))
+            catch_up(read_feed(spark, folder, max_batch_files=files_per_batch))
+
+
+def _place_in_write(name: str) -> list[int]:
+    return [int(number) for number in _PART_FILE.match(name).groups()]

@@ -7,9 +7,13 @@ which look for hot keys anew in every batch.
 
 A batch never overwrites what the batch before it left, and its result has a folder of its own. So
 handling it again after a failure changes nothing. Expired files are overwritten by later batches.
+
+A file that lands out of order can bring reports for a time that is settled. What they should have been
+compared with is gone, so they go to the table `<name>_out_of_order`, with a warning.
 """
 
 import json
+import logging
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from itertools import count
@@ -24,6 +28,8 @@ from searoom.sources import files
 from searoom.streaming.feed import is_closing_notice
 from searoom.streaming.output import StreamOutput
 
+log = logging.getLogger(__name__)
+
 _BEFORE_ANY_REPORT = -(2**62)
 
 
@@ -68,10 +74,16 @@ class LookbackJob:
         """Keep what later batches need of this one, store its result, and only then note it as done."""
         spark = batch.sparkSession
         before = self._progress_after(spark, number - 1)
-        clock = batch.agg(F.coalesce(F.max(F.unix_seconds("received_at")), F.lit(_BEFORE_ANY_REPORT))).first()[0]
+        is_behind = F.unix_seconds("ts") < before.complete
+        latest_arrival = F.coalesce(F.max(F.unix_seconds("received_at")), F.lit(_BEFORE_ANY_REPORT))
+        clock, n_behind = batch.agg(latest_arrival, F.count_if(is_behind)).first()
         complete = max(before.complete, clock - self.live.max_delay_seconds)
+        if n_behind:
+            aside = self.output.path(f"{self.name}_out_of_order/batch={number}")
+            batch.where(is_behind).write.mode("overwrite").parquet(aside)
+            log.warning("%d reports landed after their time was settled, and are set aside at %s", n_behind, aside)
 
-        arrived = batch.where(~is_closing_notice())
+        arrived = batch.where(~is_closing_notice() & ~is_behind)
         folder = next(name for name in map(str, count()) if name not in before.recent)
         self._still_needed(arrived, complete).write.mode("overwrite").parquet(self._path(folder))
 

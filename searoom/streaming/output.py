@@ -1,5 +1,6 @@
 """Where streaming jobs keep their tables and checkpoints, and how they are run."""
 
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -7,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+log = logging.getLogger(__name__)
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -65,6 +68,10 @@ def wait_for(queries: Sequence[StreamingQuery]) -> None:
     try:
         while not all([query.awaitTermination(1) for query in queries]):
             pass
+        for query in queries:
+            states = (state for progress in query.recentProgress for state in progress.stateOperators)
+            if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
+                log.warning("Files landed out of order: %d rows came after their time was settled", n_dropped)
     finally:
         for query in queries:
             query.stop()

@@ -1,7 +1,7 @@
 """The streaming jobs as ready-made queries.
 
-Each backfills its job from the recorded feed of a data folder, stopping and restarting it between
-deliveries, and returns the table that the job stored.
+Each backfills its job from the recorded feed of a data folder, in batches of bounded size and with one
+restart halfway, and returns the table that the job stored.
 """
 
 import math
@@ -42,7 +42,7 @@ def stream_preprocess_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each timely moving report of the feed, once."""
     study = Study(spark, data_dir)
-    output = _backfill(study, partial(jobs.deduplicate, settings=study.settings), has_state_per_report=True)
+    output = _backfill(study, partial(jobs.deduplicate, settings=study.settings))
     return spark.read.parquet(output.path("distinct_positions"))
 
 
@@ -84,14 +84,17 @@ def stream_collision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alerts(study, alerts.collision_rule(study.settings))
 
 
-def _backfill(study: Study, job: Job, has_state_per_report: bool = False) -> StreamOutput:
+def _backfill(study: Study, job: Job) -> StreamOutput:
     """Run a job on the recorded feed, with no more state partitions than the feed and the cores call for."""
     spark = study.spark
     needed = max(math.ceil(study.feed.count() / _REPORTS_PER_STATE_PARTITION), spark.sparkContext.defaultParallelism)
     partitions = min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
     output = StreamOutput(new_run_folder(spark, "stream"), state_partitions=partitions)
-    max_reports = partitions * _REPORTS_PER_STATE_PARTITION if has_state_per_report else None
-    replay(study.feed, output.path("feed"), lambda feed: wait_for(job(feed, output)), max_reports)
+
+    def catch_up(feed: DataFrame) -> None:
+        wait_for(job(feed, output))
+
+    replay(study.feed, output.path("feed"), catch_up, _REPORTS_PER_STATE_PARTITION, files_per_batch=max(partitions, 2))
     return output
 
 

@@ -17,7 +17,7 @@ from searoom.streaming import alerts, feed, jobs, lookback, queries
 from searoom.streaming.output import SHUFFLE_PARTITIONS, StreamOutput, wait_for
 from searoom.tracks.cleaning import POSITION_KEY
 from tests import awkward
-from tests.builders import MIDNIGHT, as_text, at, collision, records, report, table, voyage
+from tests.builders import CENTRE, MIDNIGHT, as_text, at, collision, records, report, table, voyage
 from tests.comparing import assert_same_rows, connect, expected_rows, to_pandas
 
 EVERY_SCORE = Settings(live=LiveFeed(alert_below_score=float("inf")))
@@ -130,6 +130,40 @@ def test_a_jump_is_judged_only_when_no_earlier_report_can_come(spark, output, de
     assert records(alerts.read_alerts(spark, output, rule), "ts") == [(at(10),), (at(3620),)]
 
 
+def test_a_file_that_lands_out_of_order_is_reported(spark, output, deliver, caplog):
+    def both(stream, folder):
+        return jobs.close_pairs(stream, folder) + jobs.deduplicate(stream, folder)
+
+    deliver(both, [report("1", 9000)])
+    deliver(both, [report("2", 0), report("3", 9000, 50)])
+    assert records(lookback.read_results(spark, output, "close_pairs_out_of_order"), "mmsi") == [("2",)]
+    assert records(lookback.read_results(spark, output, "close_pairs"), "mmsi_1", "mmsi_2") == [("1", "3")]
+    assert "1 reports landed after" in caplog.text and "1 rows came after" in caplog.text
+
+
+def test_an_hour_of_traffic_is_stored_while_the_feed_is_open(spark, output, deliver):
+    area = {"area_id": 1, "center_latitude": CENTRE[0], "center_longitude": CENTRE[1], "radius_m": 100.0}
+    job = partial(jobs.area_traffic, areas=table(spark, [area], "watch_areas"))
+    deliver(job, [report("1", 0), report("1", 10, sog=4.0), report("3", 4199, delay=0)])
+    assert spark.read.parquet(output.path("area_traffic")).isEmpty()
+    deliver(job, [report("2", 3599, delay=600), report("3", 4300)])
+    stored = spark.read.parquet(output.path("area_traffic"))
+    assert records(stored, *stored.columns) == [(1, at(0), 3, 2, 8.0, 10.0)]
+
+
+@pytest.mark.parametrize("n_reports", [200, 800])
+def test_a_longer_replay_has_no_larger_batches_and_no_more_starts(spark, output, n_reports):
+    starts, batches = [], []
+
+    def catch_up(stream):
+        starts.append(output.for_each_batch(stream, "seen", lambda batch, _: batches.append(records(batch, "ts"))))
+        wait_for(starts[-1:])
+
+    feed.replay(table(spark, [report("1", -n) for n in range(n_reports)]), output.path("feed"), catch_up, 20, 3)
+    assert len(starts) == 2 and max(map(len, batches)) <= 120
+    assert [ts for batch in batches for (ts,) in batch] == [at(n) for n in range(1 - n_reports, 1)]
+
+
 def test_a_collision_alert_waits_for_the_aftermath_but_not_for_the_end_of_the_feed(spark, output, deliver):
     rule = alerts.collision_rule()
     job = partial(alerts.raise_alerts, rule=rule)
@@ -179,5 +213,5 @@ def busy_hour(tmp_path_factory, spark):
 )
 def test_cutting_the_feed_in_the_middle_of_encounters_changes_nothing(spark, output, busy_hour, job, name, statement):
     reports = read_input(spark, busy_hour, "ais_positions")
-    feed.replay(reports, output.path("feed"), lambda stream: wait_for(job(stream, output)), reports.count() // 4)
+    feed.replay(reports, output.path("feed"), lambda stream: wait_for(job(stream, output)), reports.count() // 8, 2)
     assert_same_rows(lookback.read_results(spark, output, name), expected_rows(busy_hour, statement))
