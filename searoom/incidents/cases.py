@@ -53,3 +53,9 @@ def group_filings(incidents: DataFrame, max_gap_seconds: int = 300) -> DataFrame
         F.lit(False).alias("is_disputed"),
     )
     return placed.join(cases, key).drop(*key).unionByName(alone)
+
+
+def best_matches(matches: DataFrame, filings: DataFrame) -> DataFrame:
+    """One row for each case of `group_filings`, with its `outcome` and the `best_score` of its filings' matches."""
+    cases = filings.join(matches.select("incident_id", "best_score"), "incident_id")
+    return cases.groupBy("case_id", F.col("case_outcome").alias("outcome")).agg(F.min("best_score").alias("best_score"))

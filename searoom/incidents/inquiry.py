@@ -95,9 +95,9 @@ def match_candidates(incidents: DataFrame, assessed: DataFrame, max_seconds: int
 
 
 def alert_quality(matches: DataFrame, limits: Sequence[float] = range(-50, 151, 10)) -> DataFrame:
-    """For each limit, the precision and recall of alerting on lower scores, among the incidents with an outcome.
+    """For each limit, the precision and recall of alerting on lower scores, among the events with an outcome.
 
-    `matches` come from `match_candidates`. A collision that got no score counts as missed at every limit.
+    `matches` have `outcome` and `best_score`. A collision that got no score counts as missed at every limit.
     """
     is_collision = F.col("outcome") == COLLISION
 

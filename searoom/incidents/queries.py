@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from searoom.incidents import cases, inquiry, plots, trajectories
+from searoom.incidents import cases, inquiry, plots, precedents, trajectories
 from searoom.operators.intervals import Span
 from searoom.study import Study
 
@@ -61,8 +61,14 @@ def incident_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many filed collisions and false alarms each limit on the score would give, for setting the alert limit."""
-    return inquiry.alert_quality(incident_matches(spark, data_dir))
+    """How many cases of collision and false alarms each limit on the score would give, to set the alert limit."""
+    return inquiry.alert_quality(cases.best_matches(incident_matches(spark, data_dir), incident_cases(spark, data_dir)))
+
+
+def incident_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each incident, the five earlier ones with a known outcome whose vessels closed and parted most alike."""
+    study = Study(spark, data_dir)
+    return precedents.nearest_precedents(precedents.profiles(study.table("incidents"), study.tracks))
 
 
 def _track_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Span]:
