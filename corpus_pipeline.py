@@ -5,6 +5,8 @@ All but the last return documents again. Other columns are left behind, nulls in
 and an empty table stays empty. Repeated rows are treated alike until near dedup keeps one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from searoom.llm.line_dedup import drop_repeated_lines
 from searoom.llm.near_duplicates import drop_near_duplicates
 from searoom.llm.queries import TOXIC_SCORE, multilingual_bpe, toxicity_model
 from searoom.llm.toxicity import score_toxicity
+from searoom.session import build_session
 from searoom.sources.workspace import new_run_folder
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -75,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or spark-submit."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
