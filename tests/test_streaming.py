@@ -161,7 +161,8 @@ def test_a_longer_replay_has_no_larger_batches_and_no_more_starts(spark, output,
 
     feed.replay(table(spark, [report("1", -n) for n in range(n_reports)]), output.path("feed"), catch_up, 20, 3)
     assert len(starts) == 2 and max(map(len, batches)) <= 120
-    assert [ts for batch in batches for (ts,) in batch] == [at(n) for n in range(1 - n_reports, 1)]
+    *seen, closing_notice = (ts for batch in batches for (ts,) in batch)
+    assert seen == [at(n) for n in range(1 - n_reports, 1)] and closing_notice.year == 9999
 
 
 def test_a_collision_alert_waits_for_the_aftermath_but_not_for_the_end_of_the_feed(spark, output, deliver):
