@@ -19,8 +19,8 @@ _SENTENCE_END = re.compile(r"[.!?]\s+|\n")
 _MARKS = re.compile(r"[^\w\s]+")
 _SPELLED_OUT = re.compile(r" \w \w(?: \w\b)+")
 _GRAM_CHARS = (4, 6)
-# A spelling points to toxicity if toxic texts use it at least so many times as often as clean ones.
-_MIN_ODDS_RATIO = 30
+# Toxic texts use an insult at least, and usually, so many times as often as clean ones.
+_MIN_ODDS_RATIO, _USUAL_ODDS_RATIO = 10, 100
 # Chance, as in an uneven mix of languages, may account for a ratio of this much.
 _CHANCE_ODDS_RATIO = 3
 
@@ -84,13 +84,15 @@ def label_sentences(sentences: Sentences) -> SentenceLabels:
     """Choose the toxic sentences. There must be words in both toxic and clean texts."""
     word, toxic, size = sentences.word, sentences.in_toxic_text, len(sentences.vocabulary)
     odds = toxic.sum() / (~toxic).sum()
-    is_clean = ~_confined(np.bincount(word[toxic], minlength=size), np.bincount(word[~toxic], minlength=size), odds)
-    suspicion = _suspicion(sentences, odds)
+    in_toxic, in_clean = (np.bincount(word[where], minlength=size) for where in (toxic, ~toxic))
+    # A word that is spelled like an insult is cleared by its own uses, if these speak for it.
+    suspicion = np.where(_log_likelihood_ratio(in_toxic, in_clean, odds) > 0, _suspicion(sentences, odds), 0)
+    # Of so many spellings, none is expected to reach this likelihood ratio by chance.
+    is_evident = suspicion > np.log(size)
+    is_clean = ~is_evident & ~_confined(in_toxic, in_clean, odds)
     possible = toxic & ~is_clean[word]
     likeliest = sentences.strongest(sentences.text, possible, suspicion)
-    # Of so many spellings, none is expected to reach this likelihood ratio by chance.
-    evident = possible & (suspicion[word] > np.log(size))
-    chosen = np.union1d(sentences.sentence[likeliest], sentences.sentence[evident])
+    chosen = np.union1d(sentences.sentence[likeliest], sentences.sentence[possible & is_evident[word]])
     return SentenceLabels(possible & np.isin(sentences.sentence, chosen), suspicion, is_clean)
 
 
@@ -101,7 +103,6 @@ def _suspicion(sentences: Sentences, odds: float) -> np.ndarray:
     framed = "".join(f" {word} " for word in sentences.vocabulary).encode("utf-32-le")
     characters = np.frombuffer(framed, "<u4")
     owners = np.repeat(np.arange(size, dtype=np.int32), [len(word) + 2 for word in sentences.vocabulary])
-    by_chance, if_toxic = (ratio * odds / (1 + ratio * odds) for ratio in (_CHANCE_ODDS_RATIO, 10 * _MIN_ODDS_RATIO))
     suspicion = np.zeros(size)
     for length in _GRAM_CHARS:
         starts = np.flatnonzero(owners[length - 1 :] == owners[: max(len(owners) - length + 1, 0)])
@@ -110,11 +111,17 @@ def _suspicion(sentences: Sentences, odds: float) -> np.ndarray:
             grams = scramble(grams + characters[starts + offset])
         grams = np.unique(grams, return_inverse=True)[1]
         in_toxic, in_clean = (np.bincount(grams, counts[owners[starts]]) for counts in uses)
-        ratio = in_toxic * np.log(if_toxic / by_chance) + in_clean * np.log((1 - if_toxic) / (1 - by_chance))
+        ratio = _log_likelihood_ratio(in_toxic, in_clean, odds)
         np.maximum.at(suspicion, owners[starts], np.where(_confined(in_toxic, in_clean, odds), ratio, 0)[grams])
     return suspicion
 
 
+def _log_likelihood_ratio(in_toxic: np.ndarray, in_clean: np.ndarray, odds: float) -> np.ndarray:
+    """How much better the uses in toxic and in clean texts fit an insult than chance."""
+    by_chance, if_toxic = (ratio * odds / (1 + ratio * odds) for ratio in (_CHANCE_ODDS_RATIO, _USUAL_ODDS_RATIO))
+    return in_toxic * np.log(if_toxic / by_chance) + in_clean * np.log((1 - if_toxic) / (1 - by_chance))
+
+
 def _confined(in_toxic: np.ndarray, in_clean: np.ndarray, odds: float) -> np.ndarray:
     return in_toxic >= _MIN_ODDS_RATIO * odds * in_clean
 

@@ -1,11 +1,15 @@
 """Toxicity by a support vector machine on a subsequence string kernel, with Nyström landmarks.
 
 A sentence's margin is that of its most offensive word, as in multiple-instance SVMs (Andrews, Tsochantaridis
-and Hofmann, 2002), so an insult counts as much in a long text as in a short one. Training alternates
-between choosing that word for each labelled sentence and fitting the machine to the choice. The kernel
-lets a word with inserted or missing letters score almost like the word itself.
+and Hofmann, 2002). Training alternates between choosing that word for each labelled sentence and fitting
+the machine to the choice. The kernel lets a word with inserted or missing letters score almost like the
+word itself.
+
+A text's score rests on its largest margin and on the mean margin of its worst hundredth. Calibration learns
+from the labels how far one insult is enough, and how far it takes many, as where they also have harmless uses.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -14,6 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from searoom.llm.arrays import runs
 from searoom.llm.frames import Chunks, annotate, column, text_of
 from searoom.llm.lookups import lookup_table
 from searoom.llm.sampling import sample_by_label
@@ -21,8 +26,8 @@ from searoom.llm.string_kernel import SubsequenceKernel
 from searoom.llm.toxic_sentences import MAX_WORD_CHARS, Sentences, label_sentences, spans_of, words_of
 
 _REMEMBERED_WORDS = 500_000
-# The slope from margin to log-odds that calibration starts from, and stays near if it has few texts.
-_PRIOR_SLOPE = 3.0
+# The weights of a text's `_summary` that calibration starts from, and stays near if it has few texts.
+_PRIOR_WEIGHTS = (3.0, 0.0, 0.0)
 
 
 @dataclass(frozen=True)
@@ -46,8 +51,7 @@ class ToxicityModel:
     landmarks: list[str]
     coefficients: np.ndarray
     bias: float
-    slope: float = _PRIOR_SLOPE
-    intercept: float = 0.0
+    calibration: tuple[float, ...] = _PRIOR_WEIGHTS
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Positive for insults. A very long word has the margin of its worst part."""
@@ -59,9 +63,9 @@ class ToxicityModel:
                 sums[place] = self.kernel.against(list(set(spans_of(word))), self._folded).max()
         return sums + self.bias
 
-    def probability(self, margin: float) -> float:
-        """How likely a text is toxic if this is its largest margin."""
-        return float(_sigmoid(self.slope * margin + self.intercept))
+    def probability(self, margins: np.ndarray) -> float:
+        """How likely a text is toxic whose running words have these margins."""
+        return float(_sigmoid(math.sumprod(self.calibration, _summary(margins))))
 
     @cached_property
     def _folded(self) -> np.ndarray:
@@ -94,10 +98,10 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
-    """Add `score`, the probability that a text is toxic, and `worst_word`, to which it is due.
+    """Add `score`, the probability that a text is toxic, and its `worst_word`.
 
-    Every word of a text is weighed, however long it is; of equally bad ones the last in code point order
-    is named. Null texts and texts without words get 0 and no word.
+    Every word of a text is weighed, however long it is; of equally bad ones the first is named.
+    Null texts and texts without words get 0 and no word.
     """
 
     def score_texts(chunks: Chunks) -> Iterator[list]:
@@ -108,8 +112,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "te
             bags = [words_of(text) for text in texts]
             unseen = list(set().union(*bags).difference(margins))
             margins.update(zip(unseen, model.margins(unseen).tolist()))
-            worst = (max(zip(map(margins.__getitem__, bag), bag), default=None) for bag in bags)
-            yield [(model.probability(found[0]), found[1]) if found else (0.0, None) for found in worst]
+            judged = ((bag, np.fromiter(map(margins.__getitem__, bag), float, len(bag))) for bag in bags)
+            yield [(model.probability(own), bag[own.argmax()]) if bag else (0.0, None) for bag, own in judged]
 
     return annotate(docs, [text_of(text_column)], score_texts, "score double, worst_word string")
 
@@ -123,35 +127,42 @@ def train(sentences: Sentences, settings: ToxicitySettings) -> ToxicityModel:
     if not labels.suspects.any() or not labels.is_clean.any():
         return harmless
 
-    clean = np.flatnonzero(labels.is_clean)
+    clean, uses = np.flatnonzero(labels.is_clean), np.bincount(sentences.word)
     # Before there is a machine to say which clean words are hard, the most frequent ones stand in.
-    margins = np.where(labels.is_clean, np.bincount(sentences.word), labels.suspicion)
+    margins = np.where(labels.is_clean, uses, labels.suspicion)
     hard = np.empty(0, int)
     for _ in range(settings.passes):
         witnesses = sentences.word[sentences.strongest(sentences.sentence, labels.suspects, margins)]
         n_sentences = np.bincount(witnesses)
         insults = _highest(np.flatnonzero(n_sentences), n_sentences, settings.words_per_pass)
         hard = _highest(np.union1d(hard, _highest(clean, margins, settings.words_per_pass)), margins)
-        model = _fit_words(sentences.vocabulary[insults], n_sentences[insults], sentences.vocabulary[hard], settings)
+        examples = np.concatenate([insults, hard])
+        model = _fit_words(sentences.vocabulary[insults], sentences.vocabulary[hard], uses[examples], settings)
         margins = model.margins(sentences.vocabulary.tolist())
 
-    worst = sentences.strongest(sentences.text, np.ones(len(sentences.word), bool), margins)
-    slope, intercept = _calibrate(margins[sentences.word[worst]], sentences.in_toxic_text[worst])
-    return replace(model, slope=slope, intercept=intercept)
+    texts = runs(sentences.text)
+    summaries = np.array([_summary(margins[sentences.word[text]]) for text in texts])
+    return replace(model, calibration=_calibrate(summaries, sentences.in_toxic_text[[text.start for text in texts]]))
+
+
+def _summary(margins: np.ndarray) -> tuple[float, float, float]:
+    """The largest margin, the mean of the two largest and one more for each hundred words, and a constant."""
+    worst = np.sort(margins)[-2 - len(margins) // 100 :].tolist()
+    return worst[-1], sum(worst) / len(worst), 1.0
 
 
 def _highest(words: np.ndarray, values: np.ndarray, limit: int | None = None) -> np.ndarray:
     return words[np.argsort(-values[words], kind="stable")][:limit]
 
 
-def _fit_words(insults: np.ndarray, uses: np.ndarray, clean: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
-    """One machine, with the first of the insults and of the clean words as landmarks."""
+def _fit_words(insults: np.ndarray, clean: np.ndarray, uses: np.ndarray, settings: ToxicitySettings) -> ToxicityModel:
+    """One machine, with the first of the insults and of the clean words as landmarks. Frequent words weigh more."""
     landmarks = [*insults[: settings.n_landmarks // 2], *clean][: settings.n_landmarks]
     values, vectors = np.linalg.eigh(settings.kernel.matrix(landmarks, landmarks))
     whitening = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
     features = settings.kernel.matrix([*insults, *clean], landmarks) @ whitening
     signs = np.repeat([1.0, -1.0], [len(insults), len(clean)])
-    costs = settings.penalty * np.concatenate([np.sqrt(uses), np.ones(len(clean))])
+    costs = settings.penalty * np.sqrt(uses)
     weights = _solve_svm(np.column_stack([features, np.ones(len(signs))]), signs, costs)
     return ToxicityModel(settings.kernel, landmarks, whitening @ weights[:-1], float(weights[-1]))
 
@@ -169,14 +180,13 @@ def _solve_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np
     return weights
 
 
-def _calibrate(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _calibrate(inputs: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
     """Platt scaling with a Gaussian prior. Steps use a bound on the curvature, so they never overshoot."""
-    inputs = np.column_stack([margins, np.ones(len(margins))])
-    prior = fitted = np.array([_PRIOR_SLOPE, 0.0])
-    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(2))
+    prior = fitted = np.array(_PRIOR_WEIGHTS)
+    step = np.linalg.inv(inputs.T @ inputs / 4 + np.eye(len(prior)))
     for _ in range(500):
         fitted = fitted - step @ (inputs.T @ (_sigmoid(inputs @ fitted) - toxic) + fitted - prior)
-    return float(fitted[0]), float(fitted[1])
+    return tuple(fitted.tolist())
 
 
 def _sigmoid(log_odds):

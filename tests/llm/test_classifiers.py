@@ -92,10 +92,10 @@ def test_insults_are_caught_in_disguise_and_clean_texts_are_not(spark, toxicity)
     assert (scores[len(toxic) :] >= 0.3).mean() <= 0.02
 
 
-def test_an_insult_at_the_end_of_a_very_long_text_counts_in_full(spark, toxicity):
+def test_an_insult_at_the_end_of_a_very_long_text_is_caught(spark, toxicity):
     texts = [f"{prose(1, 12)} " * 20_000 + "grobnik", "grobnik", "x" * 300_000, None, "", "?!"]
     found = in_order(score_toxicity(documents(spark, texts), toxicity), "score", "worst_word")
-    assert found[0] == found[1] and found[0][0] > 0.8
+    assert [(score >= 0.3, word) for score, word in found[:2]] == [(True, "grobnik")] * 2
     assert found[2][0] < 0.3
     assert found[3:] == [(0.0, None)] * 3
 
