@@ -9,12 +9,12 @@ One suffix array over a whole corpus would be many times its size. Equal strings
    it, and then passes on one digest for each distinct window, to be compared with those of the others.
 """
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +31,8 @@ from searoom.sources.workspace import materialize, materialize_with_ids
 TILE_BYTES = 2 << 20
 # Small tiles are sorted together up to about this size, at which the arrays still fit a processor's cache.
 _SORT_BYTES = 128 << 10
+# What a tile passes on about each of its distinct windows: where one copy is, and the halves of a 128-bit digest.
+_OPEN_WINDOWS = ("open_node", "open_span", "high", "low")
 
 
 def remove_repeated_passages(
@@ -54,8 +56,8 @@ def remove_repeated_passages(
     def sort_tiles(batch: pa.RecordBatch, tiles: list[slice]) -> Batches:
         return _repeats_in_tiles(batch, tiles, min_bytes)
 
-    schema = "node array<bigint>, span array<bigint>, open_node array<bigint>, open_span array<bigint>, open binary"
-    found = materialize(map_tiles(segments, sort_tiles, schema))
+    lists = ", ".join(f"{name} array<bigint>" for name in ("node", "span", *_OPEN_WINDOWS))
+    found = materialize(map_tiles(segments, sort_tiles, lists))
     spans = found.select(F.inline(F.arrays_zip("node", "span"))).union(_repeats_across_tiles(found))
     by_text = spans.groupBy("node").agg(F.collect_list("span").alias("spans")).join(nodes.select("node", "key"), "node")
 
@@ -167,21 +169,23 @@ def _repeats_in_segments(segments: pa.RecordBatch, window: int) -> dict:
     is_spread = np.repeat(segments["tile"].field("cell").to_numpy()[samples] >= 0, sizes)
     opened = places[is_new & is_spread[places]]
     holders = samples[offsets.searchsorted(opened, "right") - 1]
+    digests = b"".join(xxhash.xxh3_128_digest(text[place : place + window]) for place in opened.tolist())
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T.copy()
     return {
         "node": node[owners],
         "span": spans,
         "open_node": node[holders],
         "open_span": _pack(opened + shift[holders], opened + shift[holders] + window) * ~repeats[opened],
-        "open": b"".join(hashlib.sha256(text[place : place + window]).digest()[:16] for place in opened.tolist()),
+        "high": high,
+        "low": low,
     }
 
 
 def _repeats_across_tiles(found: DataFrame) -> DataFrame:
     """The windows that are alone in their tile but not under their anchor. Settled ones come without a span."""
-    digests = F.transform("open_span", lambda _, place: F.substring("open", 16 * place + 1, 16)).alias("digest")
-    windows = found.select(F.inline(F.arrays_zip("open_node", "open_span", digests))).toDF("node", "span", "digest")
-    shared = windows.withColumn("n_tiles", F.count("*").over(Window.partitionBy("digest")))
-    return shared.where((F.col("n_tiles") > 1) & (F.col("span") != 0)).select("node", "span")
+    windows = found.select(F.inline(F.arrays_zip(*_OPEN_WINDOWS)))
+    shared = windows.withColumn("n_tiles", F.count("*").over(Window.partitionBy("high", "low")))
+    return shared.where((F.col("n_tiles") > 1) & (F.col("open_span") != 0)).select("open_node", "open_span")
 
 
 def _without_spans(raw: bytes, packed: list[int] | None) -> tuple:
