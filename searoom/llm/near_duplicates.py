@@ -7,9 +7,12 @@ a large group of near copies costs work in proportion to its size and not to its
 2. In buckets that still hold several groups, the nodes outside the largest are compared with all others.
 
 In both steps only pairs whose odd sketches are close get their texts compared, and every link is exact.
+Pairs never leave the tile that finds them. It only says which nodes of a group are to be hosts, and which
+others its guests, and each guest then tries the closest hosts first until it is linked to one.
 """
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import islice
 
 import numpy as np
@@ -17,18 +20,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from searoom.llm.arrays import byte_ranges, runs
 from searoom.llm.frames import Chunks, annotate, column, digest, text_of, unused_name
 from searoom.llm.groups import first_ids, group_linked
 from searoom.llm.lookups import attach, lookup_table
-from searoom.llm.odd_sketch import MinHashSettings
+from searoom.llm.odd_sketch import MinHashSettings, sketch_distances
 from searoom.llm.tiles import into_tiles, map_tiles, matrix
-from searoom.operators.batches import Batches, map_batches
+from searoom.operators.batches import Batches
 from searoom.sources.workspace import materialize, materialize_with_ids
 
-# Texts are compared in meetings: a task keeps the sets of some hosts of one group, and guests pass by them.
-HOSTS_PER_MEETING = 128
-GUESTS_PER_MEETING = 2048
+# In a tile of texts, a long one takes the room of one row for every so many shingles.
+_SHINGLES_PER_ROW = 1000
 
 
 def group_near_duplicates(
@@ -82,12 +83,12 @@ def _classes(docs: DataFrame, settings: MinHashSettings, text: Column, doc_id: C
     nodes = _signed_nodes(texts, settings)
     members = _shared_buckets(nodes)
     involved = nodes.join(lookup_table(members.select("node").distinct()), "node")
-    sketches = lookup_table(involved.select("node", "key", "sketch"), settings.sketch_bits // 8)
+    sketches = lookup_table(involved.select("node", "key", "n_shingles", "sketch"), settings.sketch_bits // 8)
     wanted = texts.join(sketches.select("key", "node"), "key")
     texts, sketches = materialize(wanted.groupBy("node").agg(F.first("text").alias("text"))), sketches.drop("key")
 
-    groups = group_linked(_confirm(_meet_first_of_bucket(members, sketches, settings), texts, settings))
-    further = _confirm(_meet_other_groups(members, groups, sketches, settings), texts, settings)
+    groups = group_linked(_confirm(_meet_first_of_bucket(members, sketches, settings), sketches, texts, settings))
+    further = _confirm(_meet_other_groups(members, groups, sketches, settings), sketches, texts, settings)
     groups = group_linked(groups.toDF("node_1", "node_2").union(further))
     classes = nodes.drop("bands", "sketch").join(first_ids(groups, nodes), "node", "left")
     return classes.withColumn("component_id", F.coalesce("component_id", "first_id"))
@@ -114,20 +115,21 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _meet_first_of_bucket(members: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """The meetings of step 1, each with one host. The guests of a hot bucket are spread over several."""
-    pairs = members.where(F.col("node") != F.col("first")).groupBy("node", "first").agg(F.max("size").alias("size"))
+    """The hosts and guests of step 1, in which every host is still a group by itself."""
+    sketches = sketches.select("node", "sketch")
+    pairs = members.where(F.col("node") != F.col("first")).select("node", "first").distinct()
     pairs = pairs.join(sketches, "node").join(sketches.toDF("first", "first_sketch"), "first")
     differences = F.zip_with("sketch", "first_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
     distance = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
     close = pairs.where(distance <= settings.max_sketch_distance)
-    meeting = _meeting(F.col("first"), F.ceil(F.col("size") / GUESTS_PER_MEETING))
-    return close.select(meeting, "node", F.array("first").alias("hosts"))
+    seats = close.select("first", F.explode(F.array("first", "node"))).toDF("group", "node")
+    return seats.withColumn("is_host", F.col("node") == F.col("group"))
 
 
 def _meet_other_groups(
     members: DataFrame, groups: DataFrame, sketches: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
-    """The meetings of step 2. Of two nodes, the one from the larger group is the host."""
+    """The hosts and guests of step 2. Of two nodes, the one from the larger group is the host."""
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
     groups = lookup_table(groups.join(lookup_table(sizes), "group"))
     others = members.where((F.col("size") > 2) & (F.col("node") != F.col("first"))).select("bucket", "node")
@@ -137,74 +139,65 @@ def _meet_other_groups(
     shares = others.groupBy("bucket", "group").count()
     buckets = shares.groupBy("bucket").agg(
         F.max_by("group", "count").alias("largest"),
-        F.sum("count").alias("n_rows"),
+        F.sum("count").alias("n_right"),
         (F.sum("count") - F.max("count")).alias("n_left"),
     )
     mixed = others.join(lookup_table(buckets.where(F.col("n_left") > 0)), "bucket")
-    tiles = into_tiles(mixed.withColumn("is_left", F.col("group") != F.col("largest")).drop("largest"))
-    hosted = _meeting(F.col("group"), F.ceil(F.col("group_size") / HOSTS_PER_MEETING))
+    sides = {"is_left": F.col("group") != F.col("largest"), "is_right": F.lit(True)}
+    tiles = into_tiles(mixed.withColumns(sides).drop("largest")).join(sketches.select("node", "sketch"), "node")
 
     def compare_sketches(batch: pa.RecordBatch, ranges: list[slice]) -> Batches:
-        return _close_sketches(batch, ranges, settings.max_sketch_distance)
+        yield _close_sketches(batch, ranges, settings.max_sketch_distance)
 
-    schema = "meeting struct<group: bigint, part: bigint>, node bigint, hosts array<bigint>"
-    visits = map_tiles(tiles.select("*", hosted).join(sketches, "node"), compare_sketches, schema)
-    return visits.groupBy("meeting", "node").agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
+    return map_tiles(tiles, compare_sketches, "group bigint, node bigint, is_host boolean")
 
 
-def _meeting(group: Column, n_parts: Column) -> Column:
-    return F.struct(group.alias("group"), F.pmod(F.hash("node"), n_parts).alias("part")).alias("meeting")
-
-
-def _close_sketches(batch: pa.RecordBatch, tiles: list[slice], max_distance: int) -> Batches:
-    """For each guest and meeting, the hosts of another group in its tile whose sketches are close to its own."""
+def _close_sketches(batch: pa.RecordBatch, tiles: list[slice], max_distance: int) -> pa.RecordBatch:
+    """The nodes whose sketches are close to one of another group in their tile, each under the host's group."""
     names = ("node", "group", "group_size", "is_left", "on_left", "on_right")
     node, group, size, is_left, on_left, on_right = (batch[name].to_numpy(zero_copy_only=False) for name in names)
-    words = matrix(batch["sketch"]).view(np.uint64)
-    rank = np.unique(np.column_stack([size, group]), axis=0, return_inverse=True)[1].ravel()
-    meeting = rank << 32 | batch["meeting"].field("part").to_numpy()
-    visits = []
+    sketches = matrix(batch["sketch"])
+    ranked, rank = np.unique(np.column_stack([size, group]), axis=0, return_inverse=True)
+    seats = set()
     for tile in tiles:
         left, right = (tile.start + np.flatnonzero(side[tile]) for side in (on_left, on_right))
         for rows in np.array_split(left, len(left) // 64 + 1):
-            distances = np.bitwise_count(words[rows, None] ^ words[right]).sum(axis=2, dtype=np.int32)
             # Two left rows meet twice, once from either side.
             wanted = np.where(is_left[right], rank[rows, None] < rank[right], rank[rows, None] != rank[right])
-            down, across = np.nonzero(wanted & (distances <= max_distance))
+            are_close = sketch_distances(sketches[rows, None], sketches[right]) <= max_distance
+            down, across = np.nonzero(wanted & are_close)
             ends = np.array([rows[down], right[across]])
-            guests, hosts = np.where(rank[ends[0]] < rank[ends[1]], ends, ends[::-1])
-            order = np.lexsort((meeting[hosts], guests))
-            guests, hosts = guests[order], hosts[order]
-            visits += [(hosts[run.start], guests[run.start], node[hosts[run]]) for run in runs(guests, meeting[hosts])]
-        if len(visits) >= 10_000 or (visits and tile == tiles[-1]):
-            first_hosts, guests, hosts = map(list, zip(*visits))
-            yield pa.record_batch({"meeting": batch["meeting"].take(first_hosts), "node": node[guests], "hosts": hosts})
-            visits = []
-
-
-def _confirm(guests: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Link each guest to one of its hosts that is truly similar. One is enough, as they are of one group."""
-
-    def compare_sets(batches: Batches) -> Batches:
-        current, sets = None, {}
-        for batch in batches:
-            links = []
-            for part in byte_ranges(batch["text"]):
-                for row in batch[part].to_pylist():
-                    if row["meeting"] != current:
-                        current, sets = row["meeting"], {}
-                    own = settings.shingles(row["text"])
-                    if row["hosts"] is None:
-                        sets[row["node"]] = own
-                    else:
-                        similar = (host for host in row["hosts"] if settings.are_similar(sets[host], own))
-                        links += [{"node_1": host, "node_2": row["node"]} for host in islice(similar, 1)]
-            if links:
-                yield pa.RecordBatch.from_pylist(links)
-
-    guests = materialize(guests)
-    hosts = guests.select("meeting", F.explode("hosts").alias("node")).distinct()
-    seats = lookup_table(guests.unionByName(hosts, allowMissingColumns=True), 8 * F.zeroifnull(F.array_size("hosts")))
-    seated = texts.join(seats, "node").repartition("meeting")
-    in_order = seated.sortWithinPartitions("meeting.group", "meeting.part", F.col("hosts").isNotNull())
-    return materialize(map_batches(in_order, compare_sets, "node_1 bigint, node_2 bigint"))
+            seats.update((rank[ends].max(axis=0) * len(batch) + ends).ravel().tolist())
+    hosting, rows = np.divmod(np.array(list(seats), np.int64), len(batch))
+    return pa.record_batch({"group": ranked[hosting, 1], "node": node[rows], "is_host": rank[rows] == hosting})
+
+
+def _confirm(seats: DataFrame, sketches: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Link each guest of a `group` to its hosts, if any is truly similar. One link for each tile is enough."""
+
+    def compare_sets(batch: pa.RecordBatch, tiles: list[slice]) -> Batches:
+        if links := list(_true_links(batch, tiles, settings)):
+            yield pa.record_batch([batch["node"].take(ends) for ends in np.array(links).T], ["node_1", "node_2"])
+
+    room = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("room")
+    sides = F.col("is_host").alias("is_left"), (~F.col("is_host")).alias("is_right")
+    seats = seats.distinct().join(sketches, "node")
+    seats = materialize(seats.select(F.col("group").alias("bucket"), "node", "sketch", room, *sides))
+    sizes = (F.sum(F.when(F.col(f"is_{side}"), F.col("room"))).alias(f"n_{side}") for side in ("left", "right"))
+    tiles = into_tiles(seats.join(lookup_table(seats.groupBy("bucket").agg(*sizes)), "bucket"))
+    seated = texts.join(lookup_table(tiles, settings.sketch_bits // 8), "node")
+    return materialize(map_tiles(seated, compare_sets, "node_1 bigint, node_2 bigint"))
+
+
+def _true_links(batch: pa.RecordBatch, tiles: list[slice], settings: MinHashSettings) -> Iterator[tuple[int, int]]:
+    sketches, is_host = matrix(batch["sketch"]), batch["is_left"].to_numpy(zero_copy_only=False)
+
+    def shingles(row: int) -> np.ndarray:
+        return settings.shingles(batch["text"][row].as_py())
+
+    for tile in tiles:
+        hosts, of_host = tile.start + np.flatnonzero(is_host[tile]), cache(shingles)
+        for guest in tile.start + np.flatnonzero(~is_host[tile]):
+            distances, own = sketch_distances(sketches[hosts], sketches[guest]), shingles(guest)
+            closest = hosts[distances.argsort()[: np.count_nonzero(distances <= settings.max_sketch_distance)]]
+            yield from islice(((host, guest) for host in closest if settings.are_similar(of_host(host), own)), 1)

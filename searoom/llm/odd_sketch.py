@@ -84,3 +84,8 @@ class MinHashSettings:
     def _multipliers(self) -> np.ndarray:
         """Each odd multiplier permutes the odd 32-bit numbers."""
         return scramble(np.arange(1, self.n_samples + 1, dtype=np.uint64)).astype(np.uint32) | 1
+
+
+def sketch_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The number of bits in which sketches differ, whose words lie along the last axis."""
+    return np.bitwise_count((first ^ second).view(np.uint64)).sum(axis=-1, dtype=np.int32)

@@ -100,9 +100,10 @@ def _seats(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
         F.xxhash64("space", "col").alias("bucket"),
         F.floor(F.col("pos") / hashing.n_probes).alias("table"),
         (F.col("pos") % hashing.n_probes == 0).alias("is_left"),
+        F.lit(True).alias("is_right"),
     )
-    buckets = members.groupBy("bucket").agg(F.count_if("is_left").alias("n_left"), F.count("*").alias("n_rows"))
-    shared = materialize(buckets.where((F.col("n_left") > 0) & (F.col("n_rows") > 1)))
+    buckets = members.groupBy("bucket").agg(F.count_if("is_left").alias("n_left"), F.count("*").alias("n_right"))
+    shared = materialize(buckets.where((F.col("n_left") > 0) & (F.col("n_right") > 1)))
     return into_tiles(members.join(shared.hint("merge"), "bucket"))
 
 

@@ -15,24 +15,26 @@ TILE_ROWS = 512
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
-    """Copy rows into tiles, such that each left row meets each row of its bucket in exactly one of them.
+    """Copy rows into tiles, such that each left row meets each right row of its bucket in exactly one of them.
 
-    `members` has `bucket`, `node`, whether it `is_left`, and the bucket's counts `n_left` and `n_rows`.
-    The result has `node`, `tile`, whether the row is `on_left` and `on_right` there, and the other columns.
+    `members` has `bucket`, `node`, whether it `is_left`, `is_right` or both, and the bucket's sizes `n_left`
+    and `n_right`. The result has `tile`, whether the row is `on_left` and `on_right` there, and the other columns.
     """
-    n_down, n_across = (F.ceil(F.col(count) / TILE_ROWS) for count in ("n_left", "n_rows"))
+    n_down, n_across = (F.ceil(F.col(count) / TILE_ROWS) for count in ("n_left", "n_right"))
     down, across = (F.pmod(F.xxhash64("node"), n_blocks) for n_blocks in (n_down, n_across))
-    as_right = F.transform(F.sequence(F.lit(0), n_down - 1), lambda block: block * n_across + across)
-    as_left = F.sequence(down * n_across, (down + 1) * n_across - 1)
-    cells = F.when(F.col("is_left"), F.array_union(as_left, as_right)).otherwise(as_right)
-    placed = members.withColumn("cell", F.explode(cells)).withColumns(
+    cells = {
+        "is_left": F.sequence(down * n_across, (down + 1) * n_across - 1),
+        "is_right": F.transform(F.sequence(F.lit(0), n_down - 1), lambda block: block * n_across + across),
+    }
+    own_cells = F.array_union(*(F.when(F.col(side), listed).otherwise(F.array()) for side, listed in cells.items()))
+    placed = members.withColumn("cell", F.explode(own_cells)).withColumns(
         {
             "tile": F.struct("bucket", "cell"),
             "on_left": F.col("is_left") & (F.floor(F.col("cell") / n_across) == down),
-            "on_right": F.col("cell") % n_across == across,
+            "on_right": F.col("is_right") & (F.col("cell") % n_across == across),
         }
     )
-    return placed.drop("bucket", "cell", "n_left", "n_rows")
+    return placed.drop("bucket", "cell", "n_left", "n_right")
 
 
 def map_tiles(rows: DataFrame, function: Callable[[pa.RecordBatch, list[slice]], Batches], schema: str) -> DataFrame:

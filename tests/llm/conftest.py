@@ -1,6 +1,6 @@
 import pytest
 
-from searoom.llm import decontamination, groups, line_dedup, lookups, near_duplicates, repeated_passages, tiles
+from searoom.llm import decontamination, groups, line_dedup, lookups, repeated_passages, tiles
 from searoom.llm.corpus import tokenizer_file
 from searoom.llm.personal_data import fit_span_model
 from searoom.llm.pii_examples import example_sentences
@@ -15,8 +15,6 @@ def either_scale(request, monkeypatch):
         monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(groups, "TASK_LINKS", 0)
         monkeypatch.setattr(tiles, "TILE_ROWS", 16)
-        monkeypatch.setattr(near_duplicates, "HOSTS_PER_MEETING", 4)
-        monkeypatch.setattr(near_duplicates, "GUESTS_PER_MEETING", 8)
         monkeypatch.setattr(repeated_passages, "TILE_BYTES", 400)
         monkeypatch.setattr(line_dedup, "SHARD_WORDS", 4)
         monkeypatch.setattr(decontamination, "BLOCK_CHARS", 300)

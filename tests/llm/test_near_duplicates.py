@@ -1,10 +1,9 @@
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from searoom.llm import near_duplicates, tiles
 from searoom.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from searoom.llm.odd_sketch import MinHashSettings
+from searoom.llm.odd_sketch import MinHashSettings, sketch_distances
 from tests.llm import brute_force
 from tests.llm.builders import documents, edited, in_order, prose, words
 
@@ -44,9 +43,10 @@ def test_null_and_repeated_ids(spark):
 def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch):
     comparisons, confirm = [], near_duplicates._confirm
 
-    def counting(guests, *rest):
-        comparisons.append(guests.agg(F.sum(F.size("hosts"))).first()[0] or 0)
-        return confirm(guests, *rest)
+    def counting(seats, *rest):
+        pairs = seats.distinct().groupBy("group").agg(F.count_if("is_host") * F.count_if(~F.col("is_host")))
+        comparisons.extend(count for _, count in pairs.collect())
+        return confirm(seats, *rest)
 
     monkeypatch.setattr(near_duplicates, "_confirm", counting)
     texts = [edited(prose(1, 200), seed, 1) for seed in range(1500)]
@@ -60,7 +60,7 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_those_well_below():
     def distance(seed: int, n_shared: int) -> int:
         sets = (settings.shingles(prose(seed, size + 4).encode()) for size in (n_shared, 200))
         (_, first), (_, second) = map(settings.signature, sets)
-        return np.bitwise_count((first ^ second).view(np.uint64)).sum()
+        return sketch_distances(first, second)
 
     assert max(distance(seed, 150) for seed in range(500)) <= settings.max_sketch_distance
     assert min(distance(seed, 100) for seed in range(500)) > settings.max_sketch_distance
@@ -68,11 +68,13 @@ def test_sketches_pass_pairs_at_the_threshold_and_stop_those_well_below():
 
 def test_tiles_are_small_and_bring_each_pair_together_once(spark, monkeypatch):
     monkeypatch.setattr(tiles, "TILE_ROWS", 10)
-    members = spark.range(120).selectExpr("id node", "0L bucket", "id < 30 is_left", "30L n_left", "120L n_rows")
+    members = spark.range(120).selectExpr(
+        "id node", "0L bucket", "id < 30 is_left", "id >= 20 is_right", "30L n_left", "100L n_right"
+    )
     sides = (F.collect_list(F.when(F.col(side), F.col("node"))) for side in ("on_left", "on_right"))
     found = tiles.into_tiles(members).groupBy("tile").agg(*sides).collect()
     pairs = sorted((a, b) for _, left, right in found for a in left for b in right)
-    assert pairs == [(a, b) for a in range(30) for b in range(120)]
+    assert pairs == [(a, b) for a in range(30) for b in range(20, 120)]
     assert max(len(left) + len(right) for _, left, right in found) < 40
 
 
