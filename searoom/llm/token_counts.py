@@ -9,7 +9,7 @@ Counts can fall as a text grows, since a whole word often takes fewer tokens tha
 import json
 import re
 from array import array
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from operator import sub
 
 import ahocorasick
@@ -20,7 +20,9 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from searoom.llm.frames import Chunks, annotate, text_of
 
-_REMEMBERED = 400_000
+# So many pieces take about 150 MB.
+_REMEMBERED = 1_000_000
+_NO_TOKEN = -1
 _BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
 # Cut after their second character, these pieces fall apart into a mark and a letter.
 _LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
@@ -37,6 +39,7 @@ def count_tokens(
 
     With `keep_table`, `prefix_tokens[i]` is the count of the first i characters, from which `longest_prefix`
     answers for other budgets later. Null counts as the empty text, which has no tokens.
+    Each row, also a repeated one, keeps its columns except any named like the added ones. No rows give no rows.
     """
     if any(budget < 0 for budget in budgets):
         raise ValueError("A budget of tokens cannot be negative")
@@ -74,7 +77,7 @@ class PrefixCounter:
         )
         self._spaces = re.compile(f"[{space}][{space}]+")
         self._merges = _Merges(definition["model"]["merges"])
-        self._steps = _Memo(self._merges.steps)
+        self._steps = _KnownSteps(self._merges)
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """For each i from 0 to the length of the text, the tokens that `text[:i]` has when encoded alone."""
@@ -119,23 +122,25 @@ class _Merges:
             numbers[left + right] = len(numbers)
             self._halves.append((numbers[left], numbers[right]))
         self._merged = {halves: token for token, halves in enumerate(self._halves) if halves}
-        self._neighbours = _Memo(self._stay_apart)
+        # Each token comes with its length and with what is known of which tokens can stand before it.
         self._endings = ahocorasick.Automaton()
         for spelling, token in numbers.items():
-            if token < 256 or self._stay_apart(self._halves[token], until=token):
-                self._endings.add_word(spelling, (token, len(spelling)))
+            if token < 256 or self._stay_apart(*self._halves[token], until=token):
+                self._endings.add_word(spelling, (token, len(spelling), {_NO_TOKEN: True}))
         self._endings.make_automaton()
 
     def steps(self, piece: str) -> bytes:
         """By how much each character of a piece changes the count, as 16-bit integers."""
         raw = piece.encode()
-        last, counts, settled, neighbours = [-1], [0], -1, self._neighbours
-        for end, (token, size) in self._endings.iter(raw.decode("latin-1")):
+        last, counts, settled = [_NO_TOKEN], [0], -1
+        for end, (token, size, can_follow) in self._endings.iter(raw.decode("latin-1")):
             if end > settled:
-                start = end + 1 - size
-                if not start or neighbours[last[start], token]:
+                fits = can_follow.get(last[-size])
+                if fits is None:
+                    fits = can_follow[last[-size]] = self._stay_apart(last[-size], token)
+                if fits:
                     last.append(token)
-                    counts.append(counts[start] + 1)
+                    counts.append(counts[-size] + 1)
                     settled = end
         if len(raw) > len(piece):
             counts = [count for count, byte in zip(counts, raw + b" ") if byte & 0xC0 != 0x80]
@@ -143,9 +148,14 @@ class _Merges:
             counts[2] = 2
         return array("h", map(sub, counts[1:], counts)).tobytes()
 
-    def _stay_apart(self, pair: tuple[int, int], until: float = float("inf")) -> bool:
+    def forget(self) -> None:
+        """Free what was learned about neighbours."""
+        for _, _, can_follow in self._endings.values():
+            can_follow.clear()
+            can_follow[_NO_TOKEN] = True
+
+    def _stay_apart(self, left: int, right: int, until: float = float("inf")) -> bool:
         """Whether no merge before `until` joins across two tokens, found by undoing their merges from the last."""
-        left, right = pair
         while self._merged.get((left, right), until) >= until:
             if max(left, right) < 256:
                 return True
@@ -157,17 +167,18 @@ class _Merges:
         return False
 
 
-class _Memo(dict):
-    """The results of a function, forgotten when there are too many."""
+class _KnownSteps(dict):
+    """The steps of the pieces met so far, forgotten when there are too many."""
 
-    def __init__(self, function: Callable) -> None:
-        self._function = function
+    def __init__(self, merges: _Merges) -> None:
+        self._merges = merges
 
-    def __missing__(self, key):
+    def __missing__(self, piece: str) -> bytes:
         if len(self) >= _REMEMBERED:
             self.clear()
-        self[key] = value = self._function(key)
-        return value
+            self._merges.forget()
+        self[piece] = steps = self._merges.steps(piece)
+        return steps
 
 
 def _character_classes() -> list[str]:
