@@ -5,7 +5,8 @@ axis that it then lies closest to. A bucket combines several such hashes. A neig
 bucket most likely has a runner-up axis in their place, so those buckets are probed too.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -14,6 +15,9 @@ from searoom.llm.arrays import scramble
 _SIGN_PASSES = 3
 # In fewer dimensions there are too few different rotations, so shorter vectors are filled up with zeros.
 _MIN_DIMENSIONS = 32
+# With so many buckets for each probe, few vectors ever meet one that is not near them.
+_BUCKETS_PER_PROBE = 10
+_TRIAL_PAIRS = 2000
 
 
 @dataclass(frozen=True)
@@ -25,10 +29,25 @@ class CrossPolytope:
     n_probes: int = 5
     seed: int = 0
 
+    @classmethod
+    def suited_to(cls, n_vectors: dict[int, int], min_cosine: float, miss_rate: float = 1e-6) -> "CrossPolytope":
+        """The tables for so many vectors of each length that miss a pair at `min_cosine` about that rarely.
+
+        Buckets stay sparse however many vectors there are. How often one table then brings such a pair
+        together is measured on random ones, and decides the number of tables.
+        """
+        n_vectors = n_vectors or {_MIN_DIMENSIONS: 1}
+        needed = (math.log(n * cls.n_probes * _BUCKETS_PER_PROBE, 2 * _padded(size)) for size, n in n_vectors.items())
+        single = cls(n_tables=1, hashes_per_table=math.ceil(max(needed)))
+        axes = np.linalg.qr(np.random.default_rng(0).normal(size=(_TRIAL_PAIRS, _padded(max(n_vectors)), 2))).Q
+        first, second = axes[..., 0], axes @ [min_cosine, math.sqrt(1 - min_cosine**2)]
+        n_met = (single.probes(first) == single.probes(second)[..., :1]).sum()
+        return replace(single, n_tables=math.ceil(math.log(miss_rate, 1 - (n_met + 1) / (_TRIAL_PAIRS + 2))))
+
     def probes(self, vectors: np.ndarray) -> np.ndarray:
         """Bucket keys by vector, table and probe. The first probe is the vector's own bucket."""
-        size = max(_MIN_DIMENSIONS, 1 << (vectors.shape[1] - 1).bit_length())
-        padded = np.pad(vectors.T, [(0, size - vectors.shape[1]), (0, 0)]).astype(np.float32, order="C")
+        size = vectors.shape[1]
+        padded = np.pad(vectors.T, [(0, _padded(size) - size), (0, 0)]).astype(np.float32, order="C")
         return np.stack([self._probe_table(padded, table) for table in range(self.n_tables)], axis=1).view(np.int64)
 
     def _probe_table(self, columns: np.ndarray, table: int) -> np.ndarray:
@@ -59,3 +78,7 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     for _ in range(len(columns).bit_length() - 1):
         columns = np.concatenate([columns[::2] + columns[1::2], columns[::2] - columns[1::2]])
     return columns * len(columns) ** -0.5
+
+
+def _padded(size: int) -> int:
+    return max(_MIN_DIMENSIONS, 1 << (size - 1).bit_length())

@@ -27,7 +27,7 @@ _VECTORS_AT_ONCE = 1024
 def group_similar_vectors(
     rows: DataFrame,
     min_cosine: float = 0.98,
-    hashing: CrossPolytope = CrossPolytope(),
+    hashing: CrossPolytope | None = None,
     vector_column: str = "embedding",
     id_column: str = "vec_id",
     label_column: str | None = "label",
@@ -38,6 +38,9 @@ def group_similar_vectors(
     precision, at or above `min_cosine`. A row with a null label has no links, nor has a vector that is null,
     empty, zero, or holds a null or non-finite value. Without a `label_column` all rows are compared.
     Repeated rows are linked with each other; a null id names a group only if it has no other.
+    Each row keeps its columns, except any named like the added ones; an empty table stays empty.
+
+    By default the `hashing` is suited to the vectors, to miss one in a million pairs at the threshold.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("The least cosine must be above 0 and at most 1")
@@ -50,7 +53,11 @@ def group_similar_vectors(
     copies = usable.select(key.alias("key"), space.alias("space"), vector.alias("vector"), own_id.alias("id"))
     same = [F.first(name).alias(name) for name in ("space", "vector")]
     nodes = copies.groupBy("key").agg(F.min("id").alias("first_id"), F.count("*").alias("n_copies"), *same)
-    nodes = materialize_with_ids(_with_probes(nodes, hashing)).withColumnRenamed("row_id", "node")
+    nodes = materialize_with_ids(nodes).withColumnRenamed("row_id", "node")
+    if hashing is None:
+        spaces = nodes.groupBy("space", F.size("vector").alias("size")).count()
+        hashing = CrossPolytope.suited_to(dict(spaces.groupBy("size").max("count").collect()), min_cosine)
+    nodes = materialize(_with_probes(nodes, hashing))
 
     def compare_vectors(batch: pa.RecordBatch, tiles: list[slice]) -> Batches:
         if found := list(_links_in_tiles(batch, tiles, hashing.n_tables, min_cosine)):

@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from searoom.llm.cross_polytope import CrossPolytope, hadamard
 from searoom.llm.similar_vectors import group_similar_vectors
@@ -38,8 +39,7 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 def test_a_cosine_equal_to_the_limit_links_and_labels_can_be_ignored(spark):
     rows = embeddings(spark, [[4.0, 3.0], [1.0, 0.0]], labels=[1, 2])
-    hashing = CrossPolytope(hashes_per_table=1)
-    assert in_order(group_similar_vectors(rows, 0.8, hashing, label_column=None), "n_links") == [1, 1]
+    assert in_order(group_similar_vectors(rows, 0.8, label_column=None), "n_links") == [1, 1]
 
 
 def test_recall_at_the_threshold_and_what_probing_adds():
@@ -53,6 +53,15 @@ def test_recall_at_the_threshold_and_what_probing_adds():
     assert (hashing.probes(first) == hashing.probes(axes[..., 1])[:, :, :1]).mean() < 1e-4
 
 
+@pytest.mark.parametrize(("size", "n_vectors", "cosine"), [(64, 10**9, 0.98), (300, 10**4, 0.95), (3, 100, 0.9)])
+def test_tables_suited_to_any_size_keep_their_recall_and_stay_sparse(size, n_vectors, cosine):
+    axes = np.linalg.qr(np.random.default_rng(3).normal(size=(300, size, 2))).Q
+    hashing = CrossPolytope.suited_to({size: n_vectors}, cosine)
+    meets = hashing.probes(axes[..., 0]) == hashing.probes(axes @ [cosine, np.sqrt(1 - cosine**2)])[:, :, :1]
+    assert meets.any(axis=(1, 2)).all()
+    assert (2 * max(size, 32)) ** hashing.hashes_per_table > 10 * n_vectors
+
+
 def test_the_fast_transform_is_an_orthonormal_hadamard_matrix():
     transform = hadamard(np.eye(16))
     assert np.allclose(np.abs(transform), 0.25)
