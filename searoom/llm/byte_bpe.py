@@ -71,7 +71,10 @@ class ByteBpe:
 
 
 def encode(docs: DataFrame, bpe: ByteBpe, text_column: str = "text") -> DataFrame:
-    """Add `token_ids` and `n_tokens` for each whole text, of any length. Null and empty texts have no tokens."""
+    """Add `token_ids` and `n_tokens` for each whole text, of any length. Null and empty texts have no tokens.
+
+    Each row, also a repeated one, keeps its columns except any named like the added ones. No rows give no rows.
+    """
 
     def encode_texts(chunks: Chunks) -> Iterator[list]:
         for (texts,) in chunks:
