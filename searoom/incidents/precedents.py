@@ -1,4 +1,4 @@
-"""Finding the earlier, reviewed incidents in which two vessels closed and parted most like those of each one.
+"""Finding the earlier incidents of known outcome in which two vessels closed and parted most like those of each one.
 
 An incident's profile is the distance between its vessels, minute by minute. Profiles are sorted into cells
 around a bounded sample of them. A search of an incident's nearest cells gives a radius within which its
@@ -64,9 +64,9 @@ def nearest_precedents(profiled: DataFrame, k: int = 5, min_age_seconds: int = 1
     `difference_m` is the root mean square difference of two profiles. Ties to the millimetre go to the smaller id.
     """
     profiled = materialize(profiled)
-    reviewed = profiled.where(F.col("outcome").isin(*OUTCOMES))
-    n_cells = min(MAX_CELLS, math.isqrt(4 * reviewed.count()) + 1)
-    sample = reviewed.select("profile").distinct().orderBy(F.xxhash64("profile")).take(n_cells)
+    settled = profiled.where(F.col("outcome").isin(*OUTCOMES))
+    n_cells = min(MAX_CELLS, math.isqrt(4 * settled.count()) + 1)
+    sample = settled.select("profile").distinct().orderBy(F.xxhash64("profile")).take(n_cells)
     centres = np.array([row.profile for row in sample] or [np.zeros(len(OFFSETS))])
 
     def place_in_cells(batches: Batches) -> Batches:
@@ -74,7 +74,7 @@ def nearest_precedents(profiled: DataFrame, k: int = 5, min_age_seconds: int = 1
             distances = _distances(_matrix(batch), centres)
             yield batch.append_column("cell", distances.argmin(axis=1)).append_column("reach", distances.min(axis=1))
 
-    placed = materialize(map_batches(reviewed, place_in_cells, f"{reviewed.schema.toDDL()}, cell long, reach double"))
+    placed = materialize(map_batches(settled, place_in_cells, f"{settled.schema.toDDL()}, cell long, reach double"))
     cells = _Cells(centres, np.zeros(len(centres)), np.full(len(centres), np.inf))
     for cell, radius, earliest in placed.groupBy("cell").agg(F.max("reach"), F.min("second")).collect():
         cells.radii[cell], cells.earliest[cell] = radius, earliest

@@ -109,7 +109,7 @@ class Table:
 
     def is_mid_update(self) -> bool:
         """Whether an update is unfinished, so that the files can only be trusted through `read`."""
-        return bool(self.note(_PENDING))
+        return f"_{_PENDING}.json" in files.list_names(self.spark, self.path) and bool(self.note(_PENDING))
 
     def recover(self) -> None:
         """Finish an update that was stopped halfway, if there is one."""

@@ -109,7 +109,7 @@ def _reduce_cyclically(own: np.ndarray, earlier: np.ndarray, target: np.ndarray)
     """Eliminate all odd blocks at once, solve for the even ones, and put those back in.
 
     Blocks run along the last axis. `earlier` couples each to the one before, and is zero for the first, so
-    that whatever `np.roll` brings round from the other end drops out.
+    that whatever `np.roll` brings in from the other end drops out.
     """
     size = own.shape[2]
     if size == 1:
