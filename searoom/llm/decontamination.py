@@ -33,6 +33,7 @@ def flag_contaminated(
     and with each run of white space as one space. Items that are null or shorter than `min_item_chars` in that
     form would be found anywhere and match nothing; a repeated item is listed once, and equally close ones are
     ordered by id. Null and empty documents hold no item.
+    Each row, also a repeated one, keeps its columns except any named like the added ones. No rows give no rows.
     """
     name = unused_name(docs, "found")
     leaks = _leaks_by_text(docs, text_of(text_column), items, error_rate, min_item_chars).toDF("key", name)
@@ -50,7 +51,8 @@ def decontaminate(
     """The rows, unchanged, in which `flag_contaminated` finds nothing."""
     name = unused_name(docs, "leaking")
     leaks = _leaks_by_text(docs, text_of(text_column), items, error_rate, min_item_chars)
-    return docs.join(leaks.select(F.col("key").alias(name)), digest(text_of(text_column)) == F.col(name), "left_anti")
+    keyed = docs.withColumn(name, digest(text_of(text_column)))
+    return keyed.join(leaks.select(F.col("key").alias(name)), name, "anti").drop(name)
 
 
 def normalize(text: str) -> str:

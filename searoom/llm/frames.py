@@ -44,7 +44,7 @@ def annotate(rows: DataFrame, inputs: list[Column], function: Callable[[Chunks],
 
 def column(name: str) -> Column:
     """The column of exactly this name, also if it has dots in it."""
-    return F.col(_quoted(name))
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def text_of(name: str) -> Column:
@@ -57,10 +57,10 @@ def digest(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def columns_except(rows: DataFrame, replaced: Iterable[str], qualifier: str = "") -> list[Column]:
+def columns_except(rows: DataFrame, replaced: Iterable[str]) -> list[Column]:
     """The columns whose names do not clash with the given ones. Like Spark, this ignores case."""
     taken = {name.lower() for name in replaced}
-    return [F.col(qualifier + _quoted(name)) for name in rows.columns if name.lower() not in taken]
+    return [column(name) for name in rows.columns if name.lower() not in taken]
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -68,7 +68,3 @@ def unused_name(rows: DataFrame, name: str) -> str:
     while any(taken.lower().startswith(name) for taken in rows.columns):
         name = f"_{name}"
     return name
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

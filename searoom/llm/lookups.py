@@ -32,5 +32,6 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
     added = [name for name in findings.columns if name != "key"]
     nested = unused_name(rows, "finding")
     keyed = findings.select(F.col("key").alias(f"{nested}_key"), F.struct(*added).alias(nested))
-    joined = rows.alias("given").join(keyed, key == F.col(f"{nested}_key"), "left")
-    return joined.select(*columns_except(rows, added, "given."), f"{nested}.*")
+    # As a column, the key is computed once, and a text that only went into it is not shuffled.
+    joined = rows.withColumn(f"{nested}_key", key).join(keyed, f"{nested}_key", "left")
+    return joined.select(*columns_except(rows, added), f"{nested}.*")

@@ -44,6 +44,7 @@ def group_near_duplicates(
     Jaccard similarity of their shingle sets is at or above the threshold. Null texts and texts without words
     have no shingles and no links. Rows are linked by text alone, whatever their ids; a null id names a
     group only if it has no other. Repeated rows get the same result.
+    Each row keeps its columns, except any named like the added ones; an empty table stays empty.
     """
     name, own_id = unused_name(docs, "class"), column(id_column)
     classes = _classes(docs, settings, text_of(text_column), own_id)
@@ -72,9 +73,12 @@ def drop_near_duplicates(
     duplicated = classes.where(F.col("group").isNotNull() | (F.col("n_copies") > 1))
     found = duplicated.select("key", F.struct(F.coalesce("group", "node").alias("group"), "component_id").alias(name))
     marked = attach(docs, key, lookup_table(found))
-    firsts = marked.where(F.col(name).isNotNull() & own_id.eqNullSafe(F.col(f"{name}.component_id")))
+    is_alone, is_first = F.col(name).isNull(), own_id.eqNullSafe(F.col(f"{name}.component_id"))
+    if docs.groupBy(own_id.alias("id")).count().where(F.col("count") > 1).isEmpty():
+        return marked.where(is_alone | is_first).drop(name)
+    firsts = marked.where(~is_alone & is_first)
     ranked = firsts.withColumn(name, F.row_number().over(Window.partitionBy(f"{name}.group").orderBy(key)))
-    return marked.where(F.col(name).isNull()).drop(name).union(ranked.where(F.col(name) == 1).drop(name))
+    return marked.where(is_alone).drop(name).union(ranked.where(F.col(name) == 1).drop(name))
 
 
 def _classes(docs: DataFrame, settings: MinHashSettings, text: Column, doc_id: Column) -> DataFrame:
