@@ -7,7 +7,7 @@ word whose spelling is all but confined to toxic texts, and in each toxic text a
 import re
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, product
 
 import numpy as np
 
@@ -104,8 +104,10 @@ def _suspicion(sentences: Sentences, odds: float) -> np.ndarray:
     characters = np.frombuffer(framed, "<u4")
     owners = np.repeat(np.arange(size, dtype=np.int32), [len(word) + 2 for word in sentences.vocabulary])
     suspicion = np.zeros(size)
-    for length in _GRAM_CHARS:
-        starts = np.flatnonzero(owners[length - 1 :] == owners[: max(len(owners) - length + 1, 0)])
+    # Equal runs begin alike, so they can be counted in parts by their first letter, which takes less memory.
+    for length, part in product(_GRAM_CHARS, range(16)):
+        starts = np.flatnonzero(characters[: 1 - length] % 16 == part)
+        starts = starts[owners[starts] == owners[starts + length - 1]]
         grams = np.zeros(len(starts), np.uint64)
         for offset in range(length):
             grams = scramble(grams + characters[starts + offset])
