@@ -48,8 +48,8 @@ def column(name: str) -> Column:
 
 
 def text_of(name: str) -> Column:
-    """A text column in which null reads as the empty text."""
-    return F.coalesce(column(name).cast("string"), F.lit(""))
+    """A text column in which null reads as the empty text, and bytes that are not UTF-8 as replacement marks."""
+    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
 
 
 def digest(value: Column) -> Column:

@@ -58,9 +58,10 @@ class ToxicityModel:
         if not self.landmarks:
             return np.full(len(words), self.bias)
         sums = self.kernel.against([word[:MAX_WORD_CHARS] for word in words], self._folded)
-        for place, word in enumerate(words):
-            if len(word) > MAX_WORD_CHARS:
-                sums[place] = self.kernel.against(list(set(spans_of(word))), self._folded).max()
+        long = ((place, word) for place, word in enumerate(words) if len(word) > MAX_WORD_CHARS)
+        if rest := {(place, span) for place, word in long for span in spans_of(word)[1:]}:
+            places, spans = zip(*rest)
+            np.maximum.at(sums, list(places), self.kernel.against(spans, self._folded))
         return sums + self.bias
 
     def probability(self, margins: np.ndarray) -> float:

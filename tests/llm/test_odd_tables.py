@@ -82,6 +82,13 @@ def test_an_empty_table_gives_an_empty_result(operators, odd_rows, name):
     assert (result.columns, result.collect()) == (odd_rows.columns + ADDED[name], [])
 
 
+@pytest.mark.parametrize("name", ["line_dedup", "byte_bpe"])
+def test_bytes_that_are_not_utf_8_stop_nothing(spark, operators, name):
+    # Deliberately corrupted text, made up for this test.
+    docs = spark.range(1).selectExpr("id doc_id", "string(x'61ff62') text")
+    assert operators[name](docs).select(F.col(ADDED[name][-1]).cast("string")).first()[0] == "a\ufffdb"
+
+
 def test_filters_return_their_rows_unchanged(odd_rows):
     docs = odd_rows.withColumn("kept", F.lit("mine")).withColumn("leaking", F.lit("mine")).drop("row")
     given = docs.collect()
