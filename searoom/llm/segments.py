@@ -34,9 +34,9 @@ def segments_of(text: bytes, window: int) -> Segments:
 
 
 def _segments_of_slab(slab: bytes, offset: int, window: int) -> Segments:
-    # Longer grams are shared by chance less often; shorter ones make fewer segments.
+    # Shorter grams would make fewer segments, but let every common phrase become a hot anchor.
     hashes, gram = scramble(q_grams(slab)[: len(slab) - Q + 1]), Q
-    while 8 * gram <= window:
+    while 4 * gram <= window:
         hashes, gram = scramble(3 * hashes[:-gram] + hashes[gram:]), 2 * gram
     least, covered = hashes, gram
     while covered < window:
