@@ -31,6 +31,8 @@ _OTHER_CUES = "order|invoice|tracking|serial|isbn|version|build|commit|checksum|
 _UNITS = r"^ ?(%|€|(usd|eur|kg|km|ms|bytes|units|people)\b)"
 
 _CONTEXT_CHARS = 32
+# No kind has a value shorter than a@b.c, while most numbers in prose are.
+_SHORTEST = 5
 _MARK = "\x01"
 
 
@@ -89,7 +91,8 @@ def propose(text: Column) -> Column:
 
     unmarked = F.replace(text, F.lit(_MARK), F.lit("\x02"))
     given = F.struct(unmarked.alias("text"), F.array(*map(text.rlike, hints)).alias("hinted"))
-    return F.flatten(F.transform(let(given, gaps_and_matches), spans))
+    proposed = F.flatten(F.transform(let(given, gaps_and_matches), spans))
+    return F.filter(proposed, lambda span: span["end"] - span["start"] >= _SHORTEST)
 
 
 def describe(points: Column, candidate: Column) -> Column:
