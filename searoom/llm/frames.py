@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 import searoom
 from searoom.llm.arrays import byte_ranges
 
+# Spark's own limit on an Arrow batch suits short rows. With texts it costs each task some hundred megabytes.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 Chunks = Iterator[tuple[list, ...]]
 
 
@@ -20,7 +23,10 @@ def annotate(rows: DataFrame, inputs: list[Column], function: Callable[[Chunks],
 
     `function` is called once per task with the task's chunks. A chunk has one list per input and about
     a megabyte of the first. For each chunk it yields a list with one tuple per row.
+    A session that has not chosen a size for Arrow batches is given one that suits texts.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     result = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(result)
 

@@ -5,6 +5,7 @@ word whose spelling is all but confined to toxic texts, and in each toxic text a
 """
 
 import re
+from array import array
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import count, product
@@ -51,18 +52,18 @@ class Sentences:
     def of(cls, examples: list[tuple[int, str]]) -> "Sentences":
         """Split (label, text) pairs."""
         numbers = defaultdict(count().__next__)
-        running, sizes, texts = [], [], []
+        running, sizes, texts = array("q"), [], []
         for place, (_, text) in enumerate(examples):
             for words in filter(None, map(words_of, _SENTENCE_END.split(text))):
                 if max(map(len, words)) > MAX_WORD_CHARS:
                     words = [span for word in words for span in spans_of(word)]
-                running += map(numbers.__getitem__, words)
+                running.extend(map(numbers.__getitem__, words))
                 sizes.append(len(words))
                 texts.append(place)
         sentence = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
         text = np.array(texts, np.int32)[sentence]
         toxic = np.array([label == 1 for label, _ in examples], bool)
-        return cls(np.array(list(numbers), object), np.array(running, np.int64), sentence, text, toxic[text])
+        return cls(np.array(list(numbers), object), np.asarray(running), sentence, text, toxic[text])
 
     def strongest(self, groups: np.ndarray, among: np.ndarray, strengths: np.ndarray) -> np.ndarray:
         """The place of the strongest running word of each group, among the marked ones."""

@@ -94,8 +94,8 @@ def fit_toxicity(
     rows = rows.where(F.col("label").isin(0, 1) & (F.col("example") != ""))
     size = F.octet_length("example")
     totals = dict(rows.groupBy("label").agg(F.sum(size)).collect())
-    examples = sample_by_label(rows, size, {0: settings.max_clean_bytes, 1: settings.max_toxic_bytes}, totals)
-    return train(Sentences.of(examples), settings)
+    budgets = {0: settings.max_clean_bytes, 1: settings.max_toxic_bytes}
+    return train(Sentences.of(sample_by_label(rows, size, budgets, totals)), settings)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_column: str = "text") -> DataFrame:
