@@ -5,7 +5,7 @@ from pytest import approx
 
 from searoom import catalog
 from searoom.sources.inputs import input_path
-from tests.builders import DAY, MIDNIGHT, NOON, at, collision, incident, place, records, report, table
+from tests.builders import DAY, MIDNIGHT, NOON, at, collision, incident, place, records, report, table, voyage
 
 QUERIES = catalog.queries()
 TODAY, TOMORROW = NOON.date(), at(DAY).date()
@@ -84,6 +84,12 @@ def test_the_nearest_vessel_is_within_a_mile_and_ties_go_by_text(run):
     ]
 
 
+def test_a_vessel_that_stops_to_give_way_has_slowed(run):
+    sighting = voyage("1", range(-120, -119), 0) + voyage("2", range(-120, -119), 270)
+    found = run("avoiding_actions", [*sighting, report("1", -60, sog=0.2)], "mmsi", "min_sog", "action")
+    assert found == [("1", 0.2, "slowed"), ("2", None, "unheard")]
+
+
 def test_ten_minutes_of_company_chain_into_a_group(run):
     spells = {("9", "b"): range(0, 600, 60), ("b", "10"): range(6000, 6600, 60), ("9", "z"): range(9000, 9540, 60)}
     rows = [row for ids, seconds in spells.items() for row in side_by_side(ids, seconds)]
