@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.lookups import lookup_table
+from searoom.llm.salting import join_totals
 from searoom.operators.batches import Batches, map_batches
 from searoom.operators.components import connected_components, lowest_connected
 from searoom.sources.workspace import materialize
@@ -29,8 +30,8 @@ def first_ids(groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each grouped `node` with its `group` and `component_id`, the smallest `first_id` of the nodes in it."""
     groups = lookup_table(groups)
     members = nodes.select("node", "first_id").join(groups, "node")
-    firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"))
-    return lookup_table(members.join(lookup_table(firsts), "group").drop("first_id"))
+    firsts = members.groupBy("group").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
+    return lookup_table(join_totals(members, firsts, "group", "size", spread="node").drop("first_id", "size"))
 
 
 def _group_in_memory(batches: Batches) -> Batches:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from searoom.llm.arrays import byte_ranges, changes, runs
 from searoom.llm.frames import Chunks, annotate, column, digest, text_of, unused_name
 from searoom.llm.lookups import attach, fits_broadcast, lookup_table
+from searoom.llm.salting import join_salted, join_totals
 from searoom.operators.batches import Batches, map_batches
 from searoom.sources.workspace import materialize
 
@@ -63,7 +64,7 @@ def drop_repeated_lines(
             yield list(map(_without_lines, raws, places))
 
     places = unused_name(docs, "places")
-    marked = attach(docs, key, lookup_table(dropped, 4 * F.size("places")).toDF("key", places))
+    marked = attach(docs, key, dropped.toDF("key", places), 4 * F.size(places))
     schema = "n_lines bigint, n_dropped bigint, kept_text string"
     return annotate(marked, [text_of(text_column).cast("binary"), F.col(places)], drop_lines, schema).drop(places)
 
@@ -117,8 +118,9 @@ def _probe_by_join(texts: DataFrame, twice: DataFrame, n_words: int, min_chars:
             yield [_locate(list(_lines(raw, min_chars)), n_words) for raw in raws]
 
     located = annotate(texts, [F.col("text").cast("binary")], locate_lines, "words array<bigint>, masks array<bigint>")
+    located = materialize(located.select("key", "words", "masks"))
     probes = located.select("key", F.posexplode(F.arrays_zip("words", "masks"))).select("key", "pos", "col.*")
-    hits = probes.join(materialize(twice).select(F.inline(F.arrays_zip("words", "bits"))).hint("merge"), "words")
+    hits = join_salted(probes, twice.select(F.inline(F.arrays_zip("words", "bits"))), "words", spread="key")
     hits = hits.where(F.col("bits").bitwiseAND(F.col("masks")) == F.col("masks"))
     chosen = lookup_table(hits.groupBy("key").agg(F.collect_set("pos").alias("chosen")), 4 * F.size("chosen"))
     return _chosen_lines(texts.join(chosen, "key"), lambda _, places: places, min_chars, "chosen")
@@ -148,7 +150,7 @@ def _confirm(suspects: DataFrame, min_documents: int, keep_first: bool) -> DataF
     places = F.col("places")
     if keep_first:
         places = F.when(F.col("key") == F.col("first.key"), F.slice(places, 2, F.size(places))).otherwise(places)
-    going = suspects.join(lookup_table(repeated, F.length("line")), "line").select("key", F.explode(places))
+    going = join_totals(suspects, repeated, "line", "n_documents", spread="key").select("key", F.explode(places))
     return going.groupBy("key").agg(F.collect_set("col").alias("places"))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from searoom.llm.frames import columns_except, unused_name
+from searoom.llm.salting import join_salted
 from searoom.sources.workspace import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -17,21 +18,37 @@ def fits_broadcast(n_bytes: int) -> bool:
 
 
 def lookup_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Store rows for joining. They are broadcast if they measure at most `MAX_BROADCAST_BYTES`.
+    """Store rows for a join without hot keys. They are broadcast if they measure at most `MAX_BROADCAST_BYTES`.
 
-    Otherwise the join shuffles, and as this side is stored, adaptive execution can split its hot keys.
-    `payload_bytes` is the size of a row's arrays and texts.
+    Otherwise the join shuffles. `payload_bytes` is the size of a row's arrays and texts.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.lit(_ROW_BYTES) + payload_bytes)).first()[0] or 0
-    return F.broadcast(rows) if fits_broadcast(size) else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows, payload_bytes) else rows.hint("merge")
 
 
-def attach(rows: DataFrame, key: Column, findings: DataFrame) -> DataFrame:
-    """Add the other columns of `findings`, which has one row per `key`. Rows without a finding get nulls."""
+def attach(
+    rows: DataFrame, key: Column, findings: DataFrame, payload_bytes: Column | int = 0, spread: Column | None = None
+) -> DataFrame:
+    """Add the other columns of `findings`, which has one row per `key`. Rows without a finding get nulls.
+
+    The findings are stored and measured as in `lookup_table`. Where many rows can share a key, as copies do,
+    `spread` is what tells them apart, and a shuffle deals them over tasks by it.
+    """
+    findings = materialize(findings)
     added = [name for name in findings.columns if name != "key"]
     nested = unused_name(rows, "finding")
-    keyed = findings.select(F.col("key").alias(f"{nested}_key"), F.struct(*added).alias(nested))
+    on = f"{nested}_key"
+    table = findings.select(F.col("key").alias(on), F.struct(*added).alias(nested))
     # As a column, the key is computed once, and a text that only went into it is not shuffled.
-    joined = rows.withColumn(f"{nested}_key", key).join(keyed, f"{nested}_key", "left")
+    keyed = rows.withColumn(on, key)
+    if _is_small(findings, payload_bytes):
+        joined = keyed.join(F.broadcast(table), on, "left")
+    elif spread is None:
+        joined = keyed.join(table.hint("merge"), on, "left")
+    else:
+        joined = join_salted(keyed, table, on, spread, "left")
     return joined.select(*columns_except(rows, added), f"{nested}.*")
+
+
+def _is_small(rows: DataFrame, payload_bytes: Column | int) -> bool:
+    return fits_broadcast(rows.agg(F.sum(F.lit(_ROW_BYTES) + payload_bytes)).first()[0] or 0)

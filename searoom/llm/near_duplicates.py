@@ -24,6 +24,7 @@ from searoom.llm.frames import Chunks, annotate, column, digest, text_of, unused
 from searoom.llm.groups import first_ids, group_linked
 from searoom.llm.lookups import attach, lookup_table
 from searoom.llm.odd_sketch import MinHashSettings, sketch_distances
+from searoom.llm.salting import join_totals
 from searoom.llm.tiles import into_tiles, map_tiles, matrix
 from searoom.operators.batches import Batches
 from searoom.sources.workspace import materialize, materialize_with_ids
@@ -55,7 +56,7 @@ def group_near_duplicates(
         "component_id": component_id,
         "kept": own_id.eqNullSafe(component_id),
     }
-    return attach(docs, digest(text_of(text_column)), lookup_table(found)).withColumns(results).drop(name)
+    return attach(docs, digest(text_of(text_column)), found, spread=own_id).withColumns(results).drop(name)
 
 
 def drop_near_duplicates(
@@ -72,7 +73,7 @@ def drop_near_duplicates(
     classes = _classes(docs, settings, text_of(text_column), own_id)
     duplicated = classes.where(F.col("group").isNotNull() | (F.col("n_copies") > 1))
     found = duplicated.select("key", F.struct(F.coalesce("group", "node").alias("group"), "component_id").alias(name))
-    marked = attach(docs, key, lookup_table(found))
+    marked = attach(docs, key, found, spread=own_id)
     is_alone, is_first = F.col(name).isNull(), own_id.eqNullSafe(F.col(f"{name}.component_id"))
     if docs.groupBy(own_id.alias("id")).count().where(F.col("count") > 1).isEmpty():
         return marked.where(is_alone | is_first).drop(name)
@@ -87,9 +88,11 @@ def _classes(docs: DataFrame, settings: MinHashSettings, text: Column, doc_id: C
     nodes = _signed_nodes(texts, settings)
     members = _shared_buckets(nodes)
     involved = nodes.join(lookup_table(members.select("node").distinct()), "node")
-    sketches = lookup_table(involved.select("node", "key", "n_shingles", "sketch"), settings.sketch_bits // 8)
-    wanted = texts.join(sketches.select("key", "node"), "key")
-    texts, sketches = materialize(wanted.groupBy("node").agg(F.first("text").alias("text"))), sketches.drop("key")
+    involved = lookup_table(involved.drop("bands", "n_copies"), settings.sketch_bits // 8)
+    # With the id as a part of the join's key, the copies of a text are dealt over all tasks.
+    wanted = texts.join(involved.select("key", "first_id", "node"), "key").where(F.expr("id <=> first_id"))
+    texts = materialize(wanted.groupBy("node").agg(F.first("text").alias("text")))
+    sketches = involved.select("node", "n_shingles", "sketch")
 
     groups = group_linked(_confirm(_meet_first_of_bucket(members, sketches, settings), sketches, texts, settings))
     further = _confirm(_meet_other_groups(members, groups, sketches, settings), sketches, texts, settings)
@@ -115,14 +118,16 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """Each `node` of each `bucket` with more than one, with the bucket's `size` and `first` node."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("first"))
-    return materialize(members.join(materialize(buckets.where(F.col("size") > 1)).hint("merge"), "bucket"))
+    return materialize(join_totals(members, buckets.where(F.col("size") > 1), "bucket", "size", spread="node"))
 
 
 def _meet_first_of_bucket(members: DataFrame, sketches: DataFrame, settings: MinHashSettings) -> DataFrame:
     """The hosts and guests of step 1, in which every host is still a group by itself."""
     sketches = sketches.select("node", "sketch")
     pairs = members.where(F.col("node") != F.col("first")).select("node", "first").distinct()
-    pairs = pairs.join(sketches, "node").join(sketches.toDF("first", "first_sketch"), "first")
+    firsts = members.where(F.col("node") == F.col("first")).select("node").distinct().join(sketches, "node")
+    firsts = firsts.toDF("key", "first_sketch")
+    pairs = attach(pairs, F.col("first"), firsts, settings.sketch_bits // 8, F.col("node")).join(sketches, "node")
     differences = F.zip_with("sketch", "first_sketch", lambda ours, theirs: F.bit_count(ours.bitwiseXOR(theirs)))
     distance = F.aggregate(differences, F.lit(0), lambda total, bits: total + bits)
     close = pairs.where(distance <= settings.max_sketch_distance)
@@ -135,7 +140,7 @@ def _meet_other_groups(
 ) -> DataFrame:
     """The hosts and guests of step 2. Of two nodes, the one from the larger group is the host."""
     sizes = groups.groupBy("group").agg(F.count("*").alias("group_size"))
-    groups = lookup_table(groups.join(lookup_table(sizes), "group"))
+    groups = lookup_table(join_totals(groups, sizes, "group", "group_size", spread="node"))
     others = members.where((F.col("size") > 2) & (F.col("node") != F.col("first"))).select("bucket", "node")
     alone = {"group": F.coalesce("group", "node"), "group_size": F.coalesce("group_size", F.lit(1))}
     others = others.join(groups, "node", "left").withColumns(alone)
@@ -146,7 +151,7 @@ def _meet_other_groups(
         F.sum("count").alias("n_right"),
         (F.sum("count") - F.max("count")).alias("n_left"),
     )
-    mixed = others.join(lookup_table(buckets.where(F.col("n_left") > 0)), "bucket")
+    mixed = join_totals(others, buckets.where(F.col("n_left") > 0), "bucket", "n_right", spread="node")
     sides = {"is_left": F.col("group") != F.col("largest"), "is_right": F.lit(True)}
     tiles = into_tiles(mixed.withColumns(sides).drop("largest")).join(sketches.select("node", "sketch"), "node")
 
@@ -188,7 +193,8 @@ def _confirm(seats: DataFrame, sketches: DataFrame, texts: DataFrame, settings:
     seats = seats.distinct().join(sketches, "node")
     seats = materialize(seats.select(F.col("group").alias("bucket"), "node", "sketch", room, *sides))
     sizes = (F.sum(F.when(F.col(f"is_{side}"), F.col("room"))).alias(f"n_{side}") for side in ("left", "right"))
-    tiles = into_tiles(seats.join(lookup_table(seats.groupBy("bucket").agg(*sizes)), "bucket"))
+    buckets = seats.groupBy("bucket").agg(*sizes, F.count("*").alias("size"))
+    tiles = into_tiles(join_totals(seats, buckets, "bucket", "size", spread="node").drop("size"))
     seated = texts.join(lookup_table(tiles, settings.sketch_bits // 8), "node")
     return materialize(map_tiles(seated, compare_sets, "node_1 bigint, node_2 bigint"))
 

@@ -22,6 +22,7 @@ from searoom.llm.arrays import byte_ranges, ranges, runs
 from searoom.llm.bucket_pointers import Q, equal_windows
 from searoom.llm.frames import Chunks, annotate, column, digest, text_of, unused_name
 from searoom.llm.lookups import attach, lookup_table
+from searoom.llm.salting import join_totals
 from searoom.llm.segments import segments_of
 from searoom.llm.tiles import map_tiles
 from searoom.operators.batches import Batches, map_batches
@@ -67,8 +68,8 @@ def remove_repeated_passages(
             yield list(map(_without_spans, raws, packed))
 
     name = unused_name(docs, "spans")
-    by_text = lookup_table(by_text.select("key", "spans"), 8 * F.size("spans"))
-    marked = attach(docs, digest(raw), by_text.toDF("key", name))
+    by_text = by_text.select("key", F.col("spans").alias(name))
+    marked = attach(docs, digest(raw), by_text, 8 * F.size(name), spread=column(id_column))
     schema = "removed_spans array<struct<start: bigint, end: bigint>>, kept_bytes binary"
     return annotate(marked, [raw, F.col(name)], cut_out, schema).drop(name)
 
@@ -95,9 +96,8 @@ def _wanted_segments(nodes: DataFrame, window: int) -> DataFrame:
         (F.count("*") + F.count_if(F.col("is_copied") | (F.col("sizes") < 0))).alias("n_uses"),
         F.ceil(F.sum(F.abs("sizes") + window - 1) / TILE_BYTES).alias("n_tiles"),
     )
-    shared = materialize(anchors.where(F.col("n_uses") > 1).drop("n_uses"))
-    wanted = segments.join(shared.hint("merge"), "anchor").groupBy("node")
-    wanted = wanted.agg(F.collect_list(_pack(F.col("pos"), F.col("n_tiles"))).alias("wanted"))
+    shared = join_totals(segments, anchors.where(F.col("n_uses") > 1), "anchor", "n_uses", spread="node")
+    wanted = shared.groupBy("node").agg(F.collect_list(_pack(F.col("pos"), F.col("n_tiles"))).alias("wanted"))
     return lookup_table(wanted.join(nodes.drop("anchors", "sizes"), "node"), 8 * F.size("wanted"))
 
 

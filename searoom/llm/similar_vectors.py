@@ -16,6 +16,7 @@ from searoom.llm.cross_polytope import CrossPolytope
 from searoom.llm.frames import column, digest, unused_name
 from searoom.llm.groups import first_ids, group_linked
 from searoom.llm.lookups import attach, lookup_table
+from searoom.llm.salting import join_totals
 from searoom.llm.tiles import into_tiles, map_tiles, matrix
 from searoom.operators.batches import Batches, map_batches
 from searoom.operators.components import lowest_connected
@@ -79,7 +80,7 @@ def group_similar_vectors(
         "component_id": component_id,
         "kept": own_id.eqNullSafe(component_id),
     }
-    return attach(rows, key, lookup_table(classes.select("key", summary.alias(name)))).withColumns(results).drop(name)
+    return attach(rows, key, classes.select("key", summary.alias(name)), spread=own_id).withColumns(results).drop(name)
 
 
 def _has_direction(vector: Column) -> Column:
@@ -110,8 +111,8 @@ def _seats(nodes: DataFrame, hashing: CrossPolytope) -> DataFrame:
         F.lit(True).alias("is_right"),
     )
     buckets = members.groupBy("bucket").agg(F.count_if("is_left").alias("n_left"), F.count("*").alias("n_right"))
-    shared = materialize(buckets.where((F.col("n_left") > 0) & (F.col("n_right") > 1)))
-    return into_tiles(members.join(shared.hint("merge"), "bucket"))
+    shared = buckets.where((F.col("n_left") > 0) & (F.col("n_right") > 1))
+    return into_tiles(join_totals(members, shared, "bucket", "n_right", spread="node"))
 
 
 def _links_in_tiles(batch: pa.RecordBatch, tiles: list[slice], n_tables: int, min_cosine: float) -> Iterator[tuple]:

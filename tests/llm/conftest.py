@@ -1,6 +1,6 @@
 import pytest
 
-from searoom.llm import decontamination, groups, line_dedup, lookups, repeated_passages, tiles
+from searoom.llm import decontamination, groups, line_dedup, lookups, repeated_passages, salting, tiles
 from searoom.llm.corpus import tokenizer_file
 from searoom.llm.personal_data import fit_span_model
 from searoom.llm.pii_examples import example_sentences
@@ -14,6 +14,7 @@ def either_scale(request, monkeypatch):
         request.getfixturevalue("tiny_batches")
         monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
         monkeypatch.setattr(groups, "TASK_LINKS", 0)
+        monkeypatch.setattr(salting, "SALT_ROWS", 2)
         monkeypatch.setattr(tiles, "TILE_ROWS", 16)
         monkeypatch.setattr(repeated_passages, "TILE_BYTES", 400)
         monkeypatch.setattr(line_dedup, "SHARD_WORDS", 4)
