@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself needs none of these settings."""
+"""A Spark session for the command line. No result of the library depends on these settings."""
 
 from pyspark.sql import SparkSession
 
@@ -8,6 +8,8 @@ RECOMMENDED_CONFIG = {
     # Parquet keeps no usable statistics for the default INT96, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Beyond 2000 partitions Spark reports a task's blocks at their mean size, which hides skew from adaptive joins.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Streaming state lives off the heap, and only its changes are uploaded with each batch.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
