@@ -1,22 +1,24 @@
-"""Finding test items of benchmarks in training documents, also when they were slightly edited."""
+"""Finding test items of benchmarks in training documents, also when they were slightly edited.
+
+The items go to the tasks in blocks. The first is searched as the documents stream by, so a benchmark of one
+block costs one pass and no shuffle. Each further block has a pass of its own, whose findings are joined in.
+"""
 
 from collections.abc import Iterator
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.llm.arrays import byte_ranges
 from searoom.llm.edit_search import EditSearch
-from searoom.llm.frames import digest, text_of, unused_name
-from searoom.llm.lookups import attach, lookup_table
-from searoom.operators.batches import Batches, map_batches
+from searoom.llm.frames import Chunks, annotate, columns_except, digest, text_of, unused_name
+from searoom.llm.lookups import attach
 from searoom.sources.workspace import materialize
 
-# The items go to the tasks in blocks of about so many characters, with one pass over the documents for each.
+# The items of a block have about so many characters.
 BLOCK_CHARS = 2_000_000
 
-_LEAK_SCHEMA = "key binary, item_id bigint, distance bigint"
+_LEAKS = "array<struct<distance: bigint, item_id: bigint>>"
 
 
 def flag_contaminated(
@@ -36,9 +38,8 @@ def flag_contaminated(
     Each row, also a repeated one, keeps its columns except any named like the added ones. No rows give no rows.
     """
     name = unused_name(docs, "found")
-    leaks = _leaks_by_text(docs, text_of(text_column), items, error_rate, min_item_chars).toDF("key", name)
-    flags = {"contaminated": F.col(name).isNotNull(), "leaks": F.coalesce(name, F.array())}
-    return attach(docs, digest(text_of(text_column)), leaks).withColumns(flags).drop(name)
+    flags = {"contaminated": F.size(name) > 0, "leaks": F.sort_array(name)}
+    return _with_leaks(docs, name, items, error_rate, min_item_chars, text_column).withColumns(flags).drop(name)
 
 
 def decontaminate(
@@ -50,9 +51,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, unchanged, in which `flag_contaminated` finds nothing."""
     name = unused_name(docs, "leaking")
-    leaks = _leaks_by_text(docs, text_of(text_column), items, error_rate, min_item_chars)
-    keyed = docs.withColumn(name, digest(text_of(text_column)))
-    return keyed.join(leaks.select(F.col("key").alias(name)), name, "anti").drop(name)
+    return _with_leaks(docs, name, items, error_rate, min_item_chars, text_column).where(F.size(name) == 0).drop(name)
 
 
 def normalize(text: str) -> str:
@@ -60,43 +59,47 @@ def normalize(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def _leaks_by_text(docs: DataFrame, text: Column, items: DataFrame, error_rate: float, min_chars: int) -> DataFrame:
+def _with_leaks(
+    docs: DataFrame, name: str, items: DataFrame, error_rate: float, min_chars: int, text_column: str
+) -> DataFrame:
+    """Add each text's leaks, in no order, as the column `name`."""
     if not 0 <= error_rate < 1:
         raise ValueError("The error rate must be at least 0 and below 1")
-    texts = docs.select(digest(text).alias("key"), text.alias("text"))
-    found = docs.sparkSession.createDataFrame([], _LEAK_SCHEMA).limit(0)
-    for block in _blocks(items):
-        usable = [(item_id, item) for item_id, raw in block if len(item := normalize(raw)) >= max(min_chars, 1)]
-        if usable:
-            found = found.union(materialize(_search(texts, usable, error_rate)))
-    closest = found.groupBy("key", "item_id").agg(F.min("distance").alias("distance"))
-    leaks = closest.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("distance", "item_id"))).alias("leaks"))
-    return lookup_table(leaks, 32 * F.size("leaks"))
-
-
-def _blocks(items: DataFrame) -> Iterator[list]:
+    text, nothing = text_of(text_column), F.array().cast(_LEAKS)
+    blocks = filter(None, _blocks(items, min_chars))
+    if (first := next(blocks, None)) is None:
+        return docs.withColumn(name, nothing)
+    passes = (_search(docs.withColumn(name, nothing), name, text, block, error_rate) for block in blocks)
+    further = [materialize(found.select(digest(text).alias("key"), F.explode(name))) for found in passes]
+    if not further:
+        return _search(docs.withColumn(name, nothing), name, text, first, error_rate)
+    known = reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("col").alias(name))
+    others = F.struct(*columns_except(docs, [text_column])).cast("string")
+    return _search(attach(docs, digest(text), known, 32 * F.size(name), others), name, text, first, error_rate)
+
+
+def _blocks(items: DataFrame, min_chars: int) -> Iterator[list[tuple]]:
+    """The ids and normalized texts of the items that are long enough."""
     items = items.select(F.col("item_id").cast("bigint"), text_of("text").alias("text")).distinct()
     n_blocks = (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS + 1
-    for block in range(n_blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
+    for number in range(n_blocks):
+        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == number).collect()
+        yield [(item_id, item) for item_id, raw in block if len(item := normalize(raw)) >= max(min_chars, 1)]
 
 
-def _search(texts: DataFrame, items: list[tuple], error_rate: float) -> DataFrame:
-    """A row for each text and each of the items that it holds."""
+def _search(docs: DataFrame, name: str, text: Column, items: list[tuple], error_rate: float) -> DataFrame:
+    """Extend the leaks in the column `name` by those of a block of items."""
 
-    def search_items(batches: Batches) -> Batches:
+    def merged(known: list[dict] | None, distances: dict[int, int]) -> tuple:
+        closest = {}
+        earlier = ((leak["item_id"], leak["distance"]) for leak in known or ())
+        for item_id, distance in (*earlier, *((items[number][0], edits) for number, edits in distances.items())):
+            closest[item_id] = min(distance, closest.get(item_id, distance))
+        return ([(distance, item_id) for item_id, distance in closest.items()],)
+
+    def search_items(chunks: Chunks) -> Iterator[list]:
         index = EditSearch([item for _, item in items], error_rate)
-        for batch in batches:
-            for part in byte_ranges(batch["text"]):
-                found = index.find([normalize(text) for text in batch["text"][part].to_pylist()])
-                leaks = [
-                    (place, items[number][0], distance)
-                    for place, distances in enumerate(found, part.start)
-                    for number, distance in distances.items()
-                ]
-                if leaks:
-                    places, item_ids, distances = (pa.array(values, pa.int64()) for values in zip(*leaks))
-                    keys = batch["key"].take(places)
-                    yield pa.record_batch({"key": keys, "item_id": item_ids, "distance": distances})
-
-    return map_batches(texts, search_items, _LEAK_SCHEMA)
+        for texts, known in chunks:
+            yield list(map(merged, known, index.find(list(map(normalize, texts)))))
+
+    return annotate(docs, [text, F.col(name)], search_items, f"{name} {_LEAKS}")

@@ -2,6 +2,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from searoom.llm.decontamination import decontaminate, flag_contaminated
 from searoom.llm.edit_search import EditSearch, myers_distance
@@ -69,3 +70,12 @@ def test_an_empty_benchmark_flags_nothing_and_an_item_needs_no_id(spark):
     docs = documents(spark, [prose(1)])
     assert in_order(flag_contaminated(docs, items(spark, [])), "contaminated") == [False]
     assert in_order(flag_contaminated(docs, items(spark, [(None, prose(1))])), "contaminated") == [True]
+
+
+def test_texts_that_share_an_item_id_count_as_their_closest(spark, either_scale):
+    item = prose(1, 40)
+    wordings = [(5, "#" * n_edits + item[n_edits:]) for n_edits in (4, 2, 3, 6)]
+    docs = documents(spark, [item, item, prose(2)], ids=[1, 1, None]).withColumn("tags", F.expr("map('a', 1)"))
+    flagged = flag_contaminated(docs, items(spark, [*wordings, (None, item)]))
+    assert [list(map(tuple, found)) for found in in_order(flagged, "leaks")] == [[(0, None), (2, 5)]] * 2 + [[]]
+    assert [row.text for row in decontaminate(docs.select("text"), items(spark, wordings)).collect()] == [prose(2)]
