@@ -3,12 +3,13 @@
 An incident's profile is the distance between its vessels, minute by minute. Profiles are sorted into cells
 around a bounded sample of them. A search of an incident's nearest cells gives a radius within which its
 precedents must lie, and then only the cells that reach into that radius are searched, so the result is exact.
+A cell is searched in tiles of bounded size, and only the best few of a tile ever become rows.
 """
 
 import math
-import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from searoom.sources.workspace import materialize
 
 OFFSETS = range(-600, 601, 60)
 MAX_CELLS = 2048
+# A cell with more profiles than this is dealt out to several tiles.
+PROFILES_PER_TILE = 2048
 
 _FIRST_CELLS = 3
 _PROFILES_AT_ONCE = 256
@@ -75,9 +78,10 @@ def nearest_precedents(profiled: DataFrame, k: int = 5, min_age_seconds: int = 1
             yield batch.append_column("cell", distances.argmin(axis=1)).append_column("reach", distances.min(axis=1))
 
     placed = materialize(map_batches(settled, place_in_cells, f"{settled.schema.toDDL()}, cell long, reach double"))
-    cells = _Cells(centres, np.zeros(len(centres)), np.full(len(centres), np.inf))
-    for cell, radius, earliest in placed.groupBy("cell").agg(F.max("reach"), F.min("second")).collect():
-        cells.radii[cell], cells.earliest[cell] = radius, earliest
+    cells = _Cells(centres, np.zeros(len(centres)), np.full(len(centres), np.inf), np.ones(len(centres), dtype=int))
+    sizes = placed.groupBy("cell").agg(F.max("reach"), F.min("second"), F.ceil(F.count("*") / PROFILES_PER_TILE))
+    for cell, radius, earliest, n_tiles in sizes.collect():
+        cells.radii[cell], cells.earliest[cell], cells.n_tiles[cell] = radius, earliest, n_tiles
 
     asking = profiled.select("incident_id", "profile", (F.col("second") - min_age_seconds).alias("before"))
     first = _search(asking.withColumn("radius", F.lit(math.nan)), placed, cells, k)
@@ -87,11 +91,12 @@ def nearest_precedents(profiled: DataFrame, k: int = 5, min_age_seconds: int = 1
 
 @dataclass(frozen=True)
 class _Cells:
-    """For each cell its centre, how far its profiles are from that, and the time of its earliest."""
+    """For each cell its centre, how far its profiles are from that, the time of its earliest, and its tiles."""
 
     centres: np.ndarray
     radii: np.ndarray
     earliest: np.ndarray
+    n_tiles: np.ndarray
 
     def visits(self, batches: Batches) -> Batches:
         """Repeat each row for the cells that may hold a precedent within its `radius`, or for its nearest if NaN."""
@@ -109,15 +114,63 @@ class _Cells:
 
 def _search(asking: DataFrame, placed: DataFrame, cells: _Cells, k: int) -> DataFrame:
     visits = map_batches(asking, lambda batches: cells.visits(batches), f"{asking.schema.toDDL()}, cell long")
-    names = {"incident_id": "precedent_id", "outcome": "precedent_outcome", "profile": "precedent"}
-    gaps = [F.col("profile")[place] - F.col("precedent")[place] for place in range(len(OFFSETS))]
-    difference = F.sqrt(reduce(operator.add, (gap * gap for gap in gaps)) / len(gaps)).alias("difference_m")
-    met = visits.join(placed.withColumnsRenamed(names).hint("merge"), "cell").where(F.col("second") < F.col("before"))
-    compared = met.select("incident_id", "precedent_id", "precedent_outcome", difference)
+    n_tiles = F.lit(cells.n_tiles)[F.col("cell")]
+    dealt = placed.drop("reach").withColumn("tile", F.pmod(F.xxhash64("incident_id"), n_tiles))
+    copied = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+    tiles = (
+        dealt.withColumn("is_asking", F.lit(False))
+        .unionByName(copied.withColumn("is_asking", F.lit(True)), allowMissingColumns=True)
+        .withColumn("tile", F.col("tile") * len(cells.centres) + F.col("cell"))
+        .repartition("tile")
+        .sortWithinPartitions("tile", "is_asking")
+    )
+    names = {"incident_id": "precedent_id", "outcome": "precedent_outcome", "reach": "difference_m"}
+    schema = placed.select("incident_id", *(F.col(old).alias(new) for old, new in names.items())).schema.toNullable()
+    compared = map_batches(tiles, partial(_search_tiles, k=k), schema)
     best = top_per_group(compared, ["incident_id"], [millimetres("difference_m"), "precedent_id"], k, "precedent_rank")
     return best.select("incident_id", "precedent_rank", "precedent_id", "precedent_outcome", "difference_m")
 
 
+def _search_tiles(batches: Batches, k: int) -> Batches:
+    """Hold the precedents of one tile at a time, which come first, while the incidents that ask stream by."""
+    current, held = None, None
+    for batch in batches:
+        tiles, is_asking = (batch[name].to_numpy(zero_copy_only=False) for name in ("tile", "is_asking"))
+        starts = np.flatnonzero(np.diff(2 * tiles + is_asking, prepend=-1))
+        for start, end in pairwise([*starts, len(batch)]):
+            run, is_held = batch.slice(start, end - start), tiles[start] == current
+            if not is_asking[start]:
+                current, held = tiles[start], pa.concat_batches([held, run] if is_held else [run])
+                held = held.sort_by("incident_id")
+            elif is_held:
+                yield from (_nearest(asking, held, k) for asking in _in_small_batches([run]))
+
+
+def _nearest(asking: pa.RecordBatch, held: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The best `k` of the `held` precedents, which are sorted by id, leaving out those well beyond a row's `radius`.
+
+    A matrix product rules out most. The differences of the others are then worked out term by term.
+    """
+    own, others = _matrix(asking), _matrix(held)
+    is_earlier = held["second"].to_numpy() < asking["before"].to_numpy()[:, None]
+    rough = np.where(is_earlier, _distances(own, others), np.inf)
+    last = min(k, len(held)) - 1
+    reach = np.fmin(np.partition(rough, last, axis=1)[:, last], asking["radius"].to_numpy())
+    rows, found = np.nonzero(is_earlier & (rough <= reach[:, None] + _SLACK_M))
+    squares = sum((mine[rows] - theirs[found]) ** 2 for mine, theirs in zip(own.T, others.T, strict=True))
+    differences = np.sqrt(squares / own.shape[1])
+    best_first = np.lexsort((np.floor(differences * 1000 + 0.5), rows))
+    best = best_first[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return pa.record_batch(
+        {
+            "incident_id": asking["incident_id"].take(rows[best]),
+            "precedent_id": held["incident_id"].take(found[best]),
+            "precedent_outcome": held["outcome"].take(found[best]),
+            "difference_m": differences[best],
+        }
+    )
+
+
 def _in_small_batches(batches: Batches) -> Batches:
     for batch in batches:
         yield from (batch.slice(start, _PROFILES_AT_ONCE) for start in range(0, len(batch), _PROFILES_AT_ONCE))

@@ -1,5 +1,7 @@
 """Profiles of incidents, and the search for the most similar earlier ones."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -28,3 +30,15 @@ def test_the_search_finds_what_comparing_all_pairs_does(spark):
         differences = np.sqrt(((shapes[earlier] - shapes[own]) ** 2).mean(axis=1)).round(3)
         expected += [(own, *ranked) for ranked in enumerate(earlier[np.argsort(differences, kind="stable")[:5]], 1)]
     assert records(precedents.nearest_precedents(profiled), "incident_id", "precedent_rank", "precedent_id") == expected
+
+
+@pytest.mark.parametrize("n_tiles", [1, 3])
+def test_only_the_best_of_a_crowded_cell_are_sorted(spark, monkeypatch, tiny_batches, n_tiles):
+    monkeypatch.setattr(precedents, "PROFILES_PER_TILE", 300 // n_tiles, raising=False)
+    profiled = spark.range(300).selectExpr(
+        "id AS incident_id", "2000 * id AS second", "'routine' AS outcome", "array_repeat(50d, 21) AS profile"
+    )
+    with patch.object(precedents, "top_per_group", wraps=precedents.top_per_group) as ranking:
+        found = records(precedents.nearest_precedents(profiled), "incident_id", "precedent_rank", "precedent_id")
+    assert found == [(own, other + 1, other) for own in range(300) for other in range(min(own, 5))]
+    assert ranking.call_args.args[0].count() <= 300 * 5 * n_tiles
