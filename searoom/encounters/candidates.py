@@ -2,12 +2,16 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from searoom.encounters.pairs import PAIR_COLUMNS, VESSEL_PAIR
 from searoom.functions.clock import HOUR, MINUTE, seconds_between, time_slot
 from searoom.functions.geo import millimetres
+from searoom.operators.batches import Batches, map_batches
 from searoom.operators.ranking import best_per_group, number_all
 from searoom.operators.timeline import drop_context, in_blocks, session_slots
 from searoom.settings import DEFAULTS, Validation, Windows
@@ -54,19 +58,21 @@ def _closeness() -> list[Column | str]:
 def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataFrame:
     """The candidates with the density of the pairs, and the duration of the candidates, around each.
 
-    Pairs are first reduced to one row per second, which bounds the frames. One more shuffle, by
-    vessel pair and block of time, then serves both frames and the choice of candidates between them.
+    One shuffle, by vessel pair and block of time, serves both frames and the choice of candidates between
+    them. Pairs are reduced to one row per second, which bounds the frames, mostly before that shuffle.
     """
-    key = ["collision_ts", *CANDIDATE_KEY]
+    key = [*VESSEL_PAIR, "block", "second", "collision_ts", "collision_minute", "is_context"]
     details = (name for name in CANDIDATE_COLUMNS if name not in [*key, *_TIE_BREAKERS])
-    seconds = _with_minute(pairs).groupBy(key).agg(
-        F.min(F.struct(*_closeness(), *details)).alias("closest"),
-        F.count("*").alias("n_pairs"),
-        F.min("distance_m").alias("nearest_m"),
-        F.max("distance_m").alias("farthest_m"),
-    )
     # Context comes in whole minutes, or a block could choose another candidate than its neighbour.
     context = math.ceil(windows.pair_reach_seconds / MINUTE) * MINUTE
+    blocks = in_blocks(_merge_nearby_pairs(pairs), "collision_ts", _BLOCK_SECONDS, context, context)
+    times = {"second": F.unix_seconds("collision_ts"), "collision_minute": time_slot("collision_ts", MINUTE)}
+    seconds = blocks.repartition(*VESSEL_PAIR, "block").withColumns(times).groupBy(key).agg(
+        F.min(F.struct(*_closeness(), *details)).alias("closest"),
+        F.sum("n_pairs").alias("n_pairs"),
+        F.min("nearest_m").alias("nearest_m"),
+        F.max("farthest_m").alias("farthest_m"),
+    )
     in_order = Window.partitionBy(*VESSEL_PAIR, "block").orderBy("second")
     pairs_around = in_order.rangeBetween(-windows.density_seconds, windows.density_seconds)
     candidates_around = in_order.rangeBetween(-windows.duration_seconds, windows.duration_seconds)
@@ -82,8 +88,7 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
         "last_close_ts": F.max("collision_ts").over(candidates_around),
     }
     return (
-        in_blocks(seconds.select("*", "closest.*"), "collision_ts", _BLOCK_SECONDS, context, context)
-        .withColumn("second", F.unix_seconds("collision_ts"))
+        seconds.select("*", "closest.*")
         .withColumns(density)
         .withColumn("place", F.row_number().over(closest_first))
         .where(F.col("place") == 1)
@@ -94,6 +99,35 @@ def with_contact(pairs: DataFrame, windows: Windows = DEFAULTS.windows) -> DataF
     )
 
 
+def _merge_nearby_pairs(pairs: DataFrame) -> DataFrame:
+    """In each Arrow batch, the closest pair of two vessels and a second, with their number and range of distances.
+
+    An aggregate would shuffle its partial results by second, where no window can use them. A pair that is beaten
+    within its minute is no candidate, so it keeps only the columns that say how close it is.
+    """
+    pairs = pairs.select(PAIR_COLUMNS)
+    schema = f"{pairs.schema.toNullable().toDDL()}, n_pairs long, nearest_m double, farthest_m double"
+    helpers = {"millimetres": millimetres("distance_m"), "collision_minute": time_slot("collision_ts", MINUTE)}
+    return map_batches(pairs.withColumns(helpers), _merge_seconds, schema)
+
+
+def _merge_seconds(batches: Batches) -> Batches:
+    key = [*CANDIDATE_KEY, "collision_ts"]
+    always_kept = {*key, "distance_m", *_TIE_BREAKERS}
+    closest_first = [(name, "ascending") for name in ("millimetres", *_TIE_BREAKERS, *CANDIDATE_COLUMNS)]
+    totals = {"n_pairs": "row_count", "nearest_m": "distance_m_min", "farthest_m": "distance_m_max"}
+    for batch in batches:
+        rows = pa.table(batch).sort_by(closest_first, null_placement="at_start")
+        groups = rows.append_column("row", [np.arange(len(rows))]).group_by(key, use_threads=False)
+        seconds = groups.aggregate([("row", "min"), ("row", "count"), ("distance_m", "min"), ("distance_m", "max")])
+        seconds = seconds.sort_by([(name, "ascending") for name in key])
+        minutes = seconds.group_by(CANDIDATE_KEY, use_threads=False).aggregate([("row_min", "min")])
+        closest = seconds["row_min"]
+        if_unbeaten = pc.if_else(pc.is_in(closest, minutes["row_min_min"]), closest, None)
+        columns = {name: rows[name].take(closest if name in always_kept else if_unbeaten) for name in PAIR_COLUMNS}
+        yield from pa.table(columns | {name: seconds[source] for name, source in totals.items()}).to_batches()
+
+
 def closest_overall(candidates: DataFrame, limit: int = 1_000_000) -> DataFrame:
     """The `limit` closest candidates, numbered in `candidate_id`.
 

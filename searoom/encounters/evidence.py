@@ -14,10 +14,12 @@ from searoom.encounters.candidates import (
     candidate_moments,
     with_contact,
 )
+from searoom.functions.clock import HOUR
+from searoom.functions.columns import ColumnOrName, column
 from searoom.functions.geo import haversine_m
 from searoom.functions.validity import is_moving, is_stationary
 from searoom.operators.intervals import Span
-from searoom.operators.pairing import of_side, per_vessel
+from searoom.operators.pairing import per_vessel
 from searoom.operators.skew import HotKeys
 from searoom.operators.timeline import look_up_as_of
 from searoom.settings import DEFAULTS, Aftermath, Settings, SpeedRange
@@ -85,38 +87,46 @@ def gather(
 ) -> DataFrame:
     """The candidates of the pairs, each with all of its `FEATURE_COLUMNS` in one row."""
     candidates = materialize_with_ids(with_contact(pairs, settings.windows))
-    measures = _speed_measures(settings) + _movement_measures(settings)
     bundles = _as_bundles(reports, settings.speeds, floods)
-    vessels = _measure(candidates, bundles, settings.windows.report_reach_seconds, measures)
-    side_by_side = (
-        of_side(side, source).alias(f"vessel_{side}_{name}")
-        for side in (1, 2)
-        for name, source in _VESSEL_FEATURES.items()
-    )
-    both_vessels = vessels.groupBy("row_id").agg(*side_by_side)
+
+    def features(side: int) -> list[Column]:
+        offset = F.when(F.col("side") == side, F.col("seconds_from_event"))
+        measures = _speed_measures(settings, offset) | _movement_measures(settings, offset)
+        if_heard = {name: F.when(F.count(offset) > 0, measures[source]) for name, source in _VESSEL_FEATURES.items()}
+        return [value.alias(f"vessel_{side}_{name}") for name, value in if_heard.items()]
+
+    around = _reports_around(candidates, bundles, settings.windows.report_reach_seconds)
+    both_vessels = around.groupBy("row_id").agg(*features(1), *features(2))
     return candidates.join(both_vessels, "row_id").select(*CANDIDATE_COLUMNS, *FEATURE_COLUMNS)
 
 
-def _measure(candidates: DataFrame, bundles: DataFrame, reach: int, measures: list[Column]) -> DataFrame:
+def _measure(candidates: DataFrame, bundles: DataFrame, reach: int, measures: dict[str, Column]) -> DataFrame:
     """Per `row_id` and `side`, the `measures` over that vessel's moving reports within `reach` seconds."""
+    named = (value.alias(name) for name, value in measures.items())
+    return _reports_around(candidates, bundles, reach).groupBy("row_id", "side").agg(*named)
+
+
+def _reports_around(candidates: DataFrame, bundles: DataFrame, reach: int) -> DataFrame:
     vessels = per_vessel(candidates).select("row_id", "side", *_MOMENT)
-    around = Span("collision_ts", reach, reach).join_stored(vessels, bundles)
-    return around.groupBy("row_id", "side").agg(*measures)
+    return Span("collision_ts", reach, reach, min_slot=HOUR).join_stored(vessels, bundles)
 
 
 def _as_bundles(reports: DataFrame, speeds: SpeedRange, floods: HotKeys | None) -> DataFrame:
-    """The count, summed speed and box of each moving report or, on a flooded day, of each second's together."""
+    """The count, summed speed and box of each moving report or, on a flooded day, of each second's together.
+
+    The box of a single report is a point, so its `north` and `east` are left null.
+    """
     parts = {
-        "n_reports": (F.lit(1), F.sum),
-        "sog_sum": (F.col("sog"), F.sum),
-        "south": (F.col("latitude"), F.min),
-        "west": (F.col("longitude"), F.min),
-        "north": (F.col("latitude"), F.max),
-        "east": (F.col("longitude"), F.max),
+        "n_reports": (F.lit(1), F.sum("n_reports")),
+        "south": (F.col("latitude"), F.min("south")),
+        "west": (F.col("longitude"), F.min("west")),
+        "sog_sum": (F.col("sog"), F.sum("sog_sum")),
+        "north": (F.lit(None).cast("double"), F.max("south")),
+        "east": (F.lit(None).cast("double"), F.max("west")),
     }
     moving = reports.where(is_moving(speeds))
     singles = moving.select("mmsi", "ts", *(value.alias(name) for name, (value, _) in parts.items()))
-    combined = [combine(name).alias(name) for name, (_, combine) in parts.items()]
+    combined = [total.alias(name) for name, (_, total) in parts.items()]
     return (floods or find_floods(reports)).treat(singles, lambda flood: flood.groupBy("mmsi", "ts").agg(*combined))
 
 
@@ -124,30 +134,31 @@ def _with_keys(measured: DataFrame, moments: DataFrame) -> DataFrame:
     return per_vessel(moments).join(measured, ["row_id", "side"])
 
 
-def _speed_measures(settings: Settings) -> list[Column]:
-    offset, seconds = F.col("seconds_from_event"), settings.windows.speed_seconds
+def _speed_measures(settings: Settings, offset: ColumnOrName = "seconds_from_event") -> dict[str, Column]:
+    offset, seconds = column(offset), settings.windows.speed_seconds
     points_before, before = _points_and_mean_sog(offset.between(-seconds, -1))
     points_after, after = _points_and_mean_sog(offset.between(1, seconds))
     ratio = F.when(before > settings.aftermath.ratio_floor_knots, after / before)
-    return [
-        points_before.alias("points_before_10m"),
-        points_after.alias("points_after_10m"),
-        F.round(before, SPEED_DECIMALS).alias("avg_sog_before_10m"),
-        F.round(after, SPEED_DECIMALS).alias("avg_sog_after_10m"),
-        F.round(before - after, SPEED_DECIMALS).alias("sog_drop_10m"),
-        F.round(ratio, SPEED_DECIMALS).alias("sog_after_before_ratio"),
-    ]
-
-
-def _movement_measures(settings: Settings) -> list[Column]:
-    is_around = F.abs("seconds_from_event") <= settings.windows.movement_seconds
+    return {
+        "points_before_10m": points_before,
+        "points_after_10m": points_after,
+        "avg_sog_before_10m": F.round(before, SPEED_DECIMALS),
+        "avg_sog_after_10m": F.round(after, SPEED_DECIMALS),
+        "sog_drop_10m": F.round(before - after, SPEED_DECIMALS),
+        "sog_after_before_ratio": F.round(ratio, SPEED_DECIMALS),
+    }
+
+
+def _movement_measures(settings: Settings, offset: ColumnOrName = "seconds_from_event") -> dict[str, Column]:
+    is_around = F.abs(offset) <= settings.windows.movement_seconds
     points, mean_sog = _points_and_mean_sog(is_around)
-    south, west, north, east = (F.when(is_around, F.col(edge)) for edge in ("south", "west", "north", "east"))
-    return [
-        points.alias("point_count"),
-        mean_sog.alias("avg_sog"),
-        haversine_m(F.min(south), F.min(west), F.max(north), F.max(east)).alias("bbox_distance_m"),
-    ]
+    edges = F.col("south"), F.col("west"), F.coalesce("north", "south"), F.coalesce("east", "west")
+    south, west, north, east = (F.when(is_around, edge) for edge in edges)
+    return {
+        "point_count": points,
+        "avg_sog": mean_sog,
+        "bbox_distance_m": haversine_m(F.min(south), F.min(west), F.max(north), F.max(east)),
+    }
 
 
 def _points_and_mean_sog(is_counted: Column) -> tuple[Column, Column]:

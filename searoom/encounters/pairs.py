@@ -6,14 +6,14 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, MINUTE, slot_start, time_slot, utc_date
+from searoom.functions.clock import DAY, HOUR, MINUTE, slot_start, time_slot, utc_date
 from searoom.functions.columns import difference, first_match
 from searoom.functions.validity import in_period, is_moving, is_stationary
-from searoom.operators.proximity import crowding_limit, join_nearby, pair_vessels
-from searoom.operators.skew import take_census
+from searoom.operators.proximity import crowding_limit, join_nearby, pair_vessels, pair_vessels_in_blocks, slot_seconds
+from searoom.operators.skew import count_tasks, take_census
 from searoom.settings import DEFAULTS, PairRule, Settings
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import POSITION_KEY, flood_limit, remove_jumps
+from searoom.tracks.cleaning import POSITION_KEY, flood_limit, remove_jumps, remove_jumps_in_blocks, thin_floods
 
 VESSEL_PAIR = ["mmsi_1", "mmsi_2"]
 PAIR_KEY = ["mmsi_1", "ts_1", "mmsi_2", "ts_2"]
@@ -24,6 +24,9 @@ PAIR_SCHEMA = """event_date date,
     collision_ts timestamp, collision_latitude double, collision_longitude double"""
 PAIR_COLUMNS = [field.split()[0] for field in PAIR_SCHEMA.split(",")]
 
+# Blocks of time last an hour, or less in proportion if the busiest hour has more reports than this.
+REPORTS_PER_BLOCK = 1_000_000
+
 
 class Traffic:
     """The moving reports of some days, counted once for hot keys and cleaned once, for all steps that need them.
@@ -47,25 +50,55 @@ class Traffic:
     def close_pairs(self, all_days: bool = False) -> DataFrame:
         """The pairs as `detect` describes them, in the study's period or on all days."""
         rule, tracks = self.settings.pairs, self.tracks if all_days else self.tracks_in_period
-        conditions = time_slot("ts_1", DAY) == time_slot("ts_2", DAY), within_box(rule)
-        midpoint = {
-            "event_date": utc_date("ts_1"),
-            "collision_ts": F.timestamp_seconds(F.floor((F.unix_seconds("ts_1") + F.unix_seconds("ts_2")) / 2)),
-            "collision_latitude": (F.col("latitude_1") + F.col("latitude_2")) / 2,
-            "collision_longitude": (F.col("longitude_1") + F.col("longitude_2")) / 2,
-        }
+        conditions = _pair_conditions(rule)
         pairs = pair_vessels(tracks, rule.max_distance_m, rule.max_seconds, *conditions, crowded=self._crowded)
-        return pairs.withColumns(midpoint).select(PAIR_COLUMNS)
+        return _with_midpoint(pairs)
+
+    def close_pairs_by_day(self) -> DataFrame:
+        """The same pairs of the study's period, each task's from one stretch of time, to be stored without regrouping.
+
+        One shuffle of the reports serves cleaning, pairing and storing, at the price of more passes over them.
+        """
+        rule = self.settings.pairs
+        reports = self.reports.where(in_period(self.settings.period))
+        hours = self.floods.part(reports)[0].groupBy(time_slot("ts", HOUR)).count()
+        n_reports, busiest = (n or 0 for n in hours.agg(F.sum("count"), F.max("count")).first())
+        if self.floods.listed is not None:
+            n_reports += 2 * DAY * self.floods.listed.count()
+        slot = slot_seconds(rule.max_seconds)
+        length = slot * max(1, HOUR * REPORTS_PER_BLOCK // max(busiest, REPORTS_PER_BLOCK) // slot)
+        thinned, n_tasks = thin_floods(reports, self.floods), count_tasks(reports.sparkSession, n_reports)
+        tracks = remove_jumps_in_blocks(thinned, self.settings.jumps, length, rule.max_seconds, n_tasks)
+        pairs = pair_vessels_in_blocks(
+            tracks, length, rule.max_distance_m, rule.max_seconds, *_pair_conditions(rule), crowded=self._crowded
+        )
+        return _with_midpoint(pairs)
+
+
+def _pair_conditions(rule: PairRule) -> list[Column]:
+    return [time_slot("ts_1", DAY) == time_slot("ts_2", DAY), within_box(rule)]
+
+
+def _with_midpoint(pairs: DataFrame) -> DataFrame:
+    midpoint = {
+        "event_date": utc_date("ts_1"),
+        "collision_ts": F.timestamp_seconds(F.floor((F.unix_seconds("ts_1") + F.unix_seconds("ts_2")) / 2)),
+        "collision_latitude": (F.col("latitude_1") + F.col("latitude_2")) / 2,
+        "collision_longitude": (F.col("longitude_1") + F.col("longitude_2")) / 2,
+    }
+    return pairs.withColumns(midpoint).select(PAIR_COLUMNS)
 
 
-def detect(reports: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def detect(reports: DataFrame, settings: Settings = DEFAULTS, by_day: bool = False) -> DataFrame:
     """The close pairs of the study period, from typed but uncleaned reports.
 
     The midpoint of each pair is the place of a possible collision. Both of its reports lie on one UTC
     day, so that days can be computed and replaced independently. `all_close_pairs` also finds the
     pairs across midnight, across the 180th meridian and near the poles.
+    With `by_day`, the pairs are laid out for storing, as by `Traffic.close_pairs_by_day`.
     """
-    return Traffic(reports.where(in_period(settings.period)), settings).close_pairs()
+    traffic = Traffic(reports.where(in_period(settings.period)), settings)
+    return traffic.close_pairs_by_day() if by_day else traffic.close_pairs()
 
 
 def within_box(rule: PairRule) -> Column:

@@ -15,12 +15,14 @@ class Span:
 
     Events have the `keys` and the column `at`; reports have the `keys` and `ts`. A time slot is part of
     the join key, so an event only meets nearby reports and a busy vessel spreads over many tasks.
+    A longer `min_slot` copies fewer events but compares more.
     """
 
     at: str
     before: int
     after: int
     keys: tuple[str, ...] = ("mmsi",)
+    min_slot: int = MINUTE
 
     def join(self, events: DataFrame, reports: DataFrame) -> DataFrame:
         """One row per event and report in its span, with the report's signed `seconds_from_event`."""
@@ -48,7 +50,7 @@ class Span:
 
     @property
     def _slot(self) -> int:
-        return max(MINUTE, (self.before + self.after) // 2)
+        return max(self.min_slot, (self.before + self.after) // 2)
 
     def _meet(self, copies: DataFrame, reports: DataFrame) -> DataFrame:
         return (

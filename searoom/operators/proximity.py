@@ -46,13 +46,46 @@ def pair_vessels(
     """
     search = _Search(radius_m, max_seconds)
     copies = search.cover(points, radius_m / 2, before=0, after=max_seconds)
-    keys, meet_once = ["cell"], F.expr("(overflow_1 & overflow_2) = 0")
     listed = crowded.listed if crowded else search.crowded_cells(points if source is None else source)
-    if listed is not None:
-        copies = skew.salt_for_self_join(copies, "cell", listed, ["mmsi", "ts", "latitude", "longitude"])
-        keys, meet_once = ["cell", "tile"], F.expr("corner_1 + corner_2 = 0") & meet_once
-    candidates = _as_side(copies, 1).join(_as_side(copies, 2).hint("merge"), keys)
-    return search.measure(candidates.where(meet_once & search.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)))
+    return search.vessel_pairs(_join_with_itself(copies, listed), *conditions)
+
+
+def pair_vessels_in_blocks(
+    points: DataFrame, length: int, radius_m: float, max_seconds: int, *conditions: Column, crowded: skew.HotKeys
+) -> DataFrame:
+    """Like `pair_vessels`, for points that are partitioned by a `block` of time. Only crowded cells are shuffled.
+
+    The `length` of a block is a multiple of `slot_seconds`, and each also holds the `max_seconds` before it.
+    """
+    search = _Search(radius_m, max_seconds)
+    in_block = F.floor(F.col("slot") / (length // slot_seconds(max_seconds))) == F.col("block")
+    copies = search.cover(points, radius_m / 2, before=0, after=max_seconds, only_slots=in_block)
+    plain, hot = skew.HotKeys(F.col("cell"), crowded.listed, F.lit(True)).part(copies)
+    names = copies.drop("block", "cell").columns
+    met = (
+        plain.groupBy("cell", "block")
+        .agg(F.collect_list(F.struct(*names)).alias("points"), (F.min("mmsi") < F.max("mmsi")).alias("is_shared"))
+        .where("is_shared")
+        .select("points", F.inline("points").alias(*(f"{name}_1" for name in names)))
+        .select("*", F.inline("points").alias(*(f"{name}_2" for name in names)))
+    )
+    pairs = search.vessel_pairs(met.drop("points"), *conditions)
+    if hot is None:
+        return pairs
+    return pairs.unionByName(search.vessel_pairs(_join_with_itself(hot.drop("block"), crowded.listed), *conditions))
+
+
+def _join_with_itself(copies: DataFrame, crowded_cells: DataFrame | None) -> DataFrame:
+    if crowded_cells is None:
+        return _as_side(copies, 1).join(_as_side(copies, 2).hint("merge"), "cell")
+    copies = skew.salt_for_self_join(copies, "cell", crowded_cells, ["mmsi", "ts", "latitude", "longitude"])
+    met = _as_side(copies, 1).join(_as_side(copies, 2).hint("merge"), ["cell", "tile"])
+    return met.where("corner_1 + corner_2 = 0")
+
+
+def slot_seconds(max_seconds: int) -> int:
+    """How long a cell lasts in a join within this limit."""
+    return max(1, CELL_FACTOR * max_seconds)
 
 
 def crowding_limit(radius_m: float, max_seconds: int) -> skew.Limit:
@@ -96,7 +129,9 @@ class _Search:
         """The cell in which a point lies."""
         return _in_slot(self._grid.home_cell(F.col("latitude"), F.col("longitude")), time_slot("ts", self._slot))
 
-    def cover(self, points: DataFrame, radius_m: float, before: int, after: int) -> DataFrame:
+    def cover(
+        self, points: DataFrame, radius_m: float, before: int, after: int, only_slots: Column | None = None
+    ) -> DataFrame:
         """Repeat each point for every `cell` that its circle and span of seconds reach, with its `overflow`."""
         slots = F.posexplode(slots_touched("ts", before, after, self._slot)).alias("slot_step", "slot")
         cell = _in_slot(F.col("cell"), F.col("slot"))
@@ -104,6 +139,7 @@ class _Search:
         return (
             self._grid.cover(points, F.col("latitude"), F.col("longitude"), radius_m)
             .select("*", slots)
+            .where(F.lit(True) if only_slots is None else only_slots)
             .select(*points.columns, cell.alias("cell"), overflow.alias("overflow"))
         )
 
@@ -121,6 +157,11 @@ class _Search:
         ]
         return all_of(cheapest_first)
 
+    def vessel_pairs(self, met: DataFrame, *conditions: Column) -> DataFrame:
+        """Of all two copies that share a cell, the measured pairs of different vessels within the limits, each once."""
+        meet_once = F.expr("(overflow_1 & overflow_2) = 0")
+        return self.measure(met.where(meet_once & self.is_near(F.col("mmsi_1") < F.col("mmsi_2"), *conditions)))
+
     def measure(self, pairs: DataFrame) -> DataFrame:
         """Exchange the columns of the join for the time and the distance between the two sides."""
         measures = {"time_diff_seconds": _seconds_apart(), "distance_m": _metres_apart()}
@@ -132,7 +173,7 @@ class _Search:
 
     @property
     def _slot(self) -> int:
-        return max(1, CELL_FACTOR * self.max_seconds)
+        return slot_seconds(self.max_seconds)
 
 
 def _seconds_apart() -> Column:

@@ -4,6 +4,7 @@ Hot keys are found by counting a random sample. The sample only decides which pa
 take. Every row is processed on one path or the other, and both give the same result.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ MAX_HOT_KEYS = 100_000
 MAX_SHARDS = 10_000
 # A longer list in a scan's filter would skip little and slow down planning.
 MAX_NAMED_OWNERS = 1000
+# So many narrow rows take about 50 MB in each sort that a task holds open.
+ROWS_PER_TASK = 400_000
 
 # A key at the limit has about this many rows in the sample, which tells its size to within a third.
 _SAMPLED_ROWS_AT_LIMIT = 50
@@ -35,6 +38,15 @@ def broadcast_or_merge(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_broadcastable(rows) else rows.hint("merge")
 
 
+def count_tasks(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep each within `ROWS_PER_TASK`, and all cores busy unless the rows are very few.
+
+    Adaptive execution sizes tasks by compressed bytes, which is too much for one that sorts its rows several times.
+    """
+    tasks = n_rows / ROWS_PER_TASK
+    return max(1, math.ceil(tasks), min(math.ceil(20 * tasks), spark.sparkContext.defaultParallelism))
+
+
 @dataclass(frozen=True)
 class Limit:
     """The most rows that one value of a numeric `key` should bring to a task.

@@ -4,7 +4,7 @@ Cleaning and pairing never look across midnight, so a change affects its own day
 read and rewrite just the days that they must, and both can be repeated safely.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,19 +16,32 @@ from searoom.functions.clock import utc_text
 from searoom.functions.columns import fails, first_match
 from searoom.functions.validity import has_position, is_moving
 from searoom.operators.ranking import best_per_group
+from searoom.operators.skew import HotKeys
 from searoom.plans.store import with_day
 from searoom.settings import DEFAULTS, Settings, SpeedRange
 from searoom.sources.tables import Table, partition_values, table_exists
 from searoom.sources.workspace import materialize
-from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, drop_repeats
+from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, drop_repeats, find_floods
 
 _DELIVERIES = "deliveries"
+_VESSEL_DAY = ("event_date", "mmsi")
 
 
 def start_table(reports: DataFrame, table: Table, speeds: SpeedRange = DEFAULTS.speeds) -> None:
     """Fill a `corrected_table` with the distinct moving reports."""
-    distinct = drop_repeats(reports.where(is_moving(speeds)))
-    table.overwrite(with_day(distinct.withColumn("last_change_id", F.lit(None).cast("long"))))
+    moving = with_day(reports.where(is_moving(speeds))).select("event_date", *REPORT_COLUMNS)
+    distinct = _reduce_by_day(moving, find_floods(reports), lambda rows: drop_repeats(rows, *_VESSEL_DAY))
+    table.overwrite(distinct.withColumn("last_change_id", F.lit(None).cast("long")), regroup=False)
+
+
+def _reduce_by_day(rows: DataFrame, floods: HotKeys, reduction: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a `reduction` within vessel-days, in the same shuffle that lays the rows out day by day for storing.
+
+    A flooded vessel-day is too much for one task, so it is reduced first and laid out afterwards.
+    """
+    plain, flooded = floods.part(rows)
+    reduced = reduction(plain.repartitionByRange(*_VESSEL_DAY))
+    return reduced if flooded is None else reduced.unionByName(reduction(flooded).hint("rebalance", "event_date"))
 
 
 def merge_changes(
@@ -58,15 +71,19 @@ def merge_changes(
     usable = with_day(judged.where(F.col("reason").isNull()))
     latest_first = [-F.unix_micros("delivered_at"), F.bitwise_not("change_id")]
     deciding = best_per_group(usable.where(utc_text("delivered_at") >= latest), POSITION_KEY, latest_first)
-    upserts = deciding.where((F.col("change_kind") == "upsert") & is_moving(speeds)).select(
-        *REPORT_COLUMNS, F.col("change_id").alias("last_change_id"), "event_date"
-    )
+    is_kept = ((F.col("change_kind") == "upsert") & is_moving(speeds)).alias("is_kept")
+    decisions = deciding.select("event_date", is_kept, F.col("change_id").alias("last_change_id"), *REPORT_COLUMNS)
+
+    def decide(rows: DataFrame) -> DataFrame:
+        return best_per_group(rows, ["event_date", *POSITION_KEY], ["is_stored"]).where("is_kept")
 
     def apply(stored: DataFrame) -> DataFrame:
-        return stored.join(deciding, POSITION_KEY, "anti").unionByName(upserts)
+        standing = stored.withColumns({"is_stored": F.lit(True), "is_kept": F.lit(True)})
+        rows = decisions.select(F.lit(False).alias("is_stored"), "*").unionByName(standing)
+        return _reduce_by_day(rows, find_floods(stored), decide).select(stored.columns)
 
     days = partition_values(usable, "event_date")
-    table.update(days, apply, notes={_DELIVERIES: merged | given})
+    table.without_regrouping().update(days, apply, notes={_DELIVERIES: merged | given})
     return days
 
 

@@ -49,7 +49,7 @@ class DailyDetection:
         settings = replace(self.settings, period=Period(min(days), max(days)))
         reports = self.reports.where(stored_day(self.reports).isin(*days))
         self.table.clear(days)
-        self.table.overwrite_partitions(pairs.detect(reports, settings))
+        self.table.without_regrouping().overwrite_partitions(pairs.detect(reports, settings, by_day=True))
 
     def finished_days(self) -> set[date]:
         """The days whose pairs are stored for good."""

@@ -131,7 +131,7 @@ def read_shortlist(spark: SparkSession, outputs: Outputs) -> DataFrame:
 def _store_pairs(spark: SparkSession, outputs: Outputs, settings: Settings, days: Period) -> pairs.Traffic:
     traffic = pairs.Traffic(read_reports(spark, outputs.positions, days), settings)
     withdraw_ranking(spark, outputs)
-    pair_table(spark, outputs.pairs).overwrite(traffic.close_pairs())
+    pair_table(spark, outputs.pairs).overwrite(traffic.close_pairs_by_day(), regroup=False)
     log.info("Stored the close pairs at %s", outputs.pairs)
     return traffic
 

@@ -2,7 +2,8 @@
 
 import json
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from searoom.sources import files
 # What Spark leaves in the folder of a finished batch write, and of a streaming sink.
 _MARKERS = ("_SUCCESS", "_spark_metadata")
 _PENDING = "pending"
+# Sorted rows repeat their neighbours' values, which zstd finds more of without Parquet's dictionaries in between.
+_ENCODING = {"compression": "zstd", "parquet.compression.codec.zstd.level": 9, "parquet.enable.dictionary": False}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -41,6 +44,11 @@ class Table:
     schema: str
     partition: str
     sort_by: tuple[str, ...]
+    regroups: bool = True
+
+    def without_regrouping(self) -> Self:
+        """The same table for rows that already come partition by partition, so that no write shuffles them."""
+        return replace(self, regroups=False)
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only some of its partitions. An update that stopped halfway is read as finished."""
@@ -102,7 +110,7 @@ class Table:
             return
         with files.staging_folder(self.spark, self.path, keep_on_error=True) as folder:
             staged = f"{folder}/rows"
-            change(self.read(partitions)).write.parquet(staged)
+            change(self.read(partitions)).write.options(**_ENCODING).parquet(staged)
             pending = {"staged": staged, "partitions": [str(value) for value in partitions], "notes": notes}
             self.write_note(_PENDING, pending)
             self._swap_in(**pending)
@@ -124,9 +132,9 @@ class Table:
 
     def _writer(self, rows: DataFrame, regroup: bool) -> DataFrameWriter:
         # Unlike a repartition, a rebalance spreads one heavy partition over many tasks.
-        rows = rows.hint("rebalance", self.partition) if regroup else rows
+        rows = rows.hint("rebalance", self.partition) if regroup and self.regroups else rows
         in_order = rows.sortWithinPartitions(self.partition, *self.sort_by)
-        return in_order.write.mode("overwrite").partitionBy(self.partition)
+        return in_order.write.mode("overwrite").options(**_ENCODING).partitionBy(self.partition)
 
 
 class VesselTable:

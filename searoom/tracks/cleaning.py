@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from searoom.functions.clock import DAY, seconds_between, time_slot
+from searoom.functions.clock import DAY, seconds_between, shifted, slots_touched, time_slot
 from searoom.functions.geo import haversine_m, speed_knots
 from searoom.operators.ranking import best_per_group, number_all
 from searoom.operators.skew import HotKeys, Limit, find_hot_keys
@@ -60,9 +60,13 @@ def copy_preference() -> list[Column | str]:
     return [F.isnull("vessel_name"), "vessel_name", "sog"]
 
 
-def drop_repeats(reports: DataFrame) -> DataFrame:
-    """One report per vessel, time and position: the first by `copy_preference`."""
-    return best_per_group(reports.select(REPORT_COLUMNS), [*FIX, "mmsi"], copy_preference())
+def drop_repeats(reports: DataFrame, *within: str) -> DataFrame:
+    """One report per vessel, time and position: the first by `copy_preference`.
+
+    The columns `within` are kept and lead the key, so that reports partitioned by them need no shuffle.
+    """
+    columns, key = (list(dict.fromkeys(names)) for names in ([*REPORT_COLUMNS, *within], [*within, *FIX, "mmsi"]))
+    return best_per_group(reports.select(columns), key, copy_preference())
 
 
 def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps, floods: HotKeys | None = None) -> DataFrame:
@@ -72,9 +76,38 @@ def remove_jumps(reports: DataFrame, rule: JumpRule = DEFAULTS.jumps, floods: Ho
     Repeats need no step of their own, because they follow their original after no time at all.
     Passing `floods` that are known already saves a pass over the reports.
     """
-    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY)).orderBy(*FIX, *copy_preference())
-    days = by_vessel_day((floods or find_floods(reports)).treat(reports.select(REPORT_COLUMNS), _ends_of_seconds))
-    return _with_step(days, in_order).where(jump_reason(rule).isNull()).select(REPORT_COLUMNS)
+    return _without_jumps(by_vessel_day(thin_floods(reports, floods or find_floods(reports))), rule)
+
+
+def remove_jumps_in_blocks(reports: DataFrame, rule: JumpRule, length: int, look_back: int, n_tasks: int) -> DataFrame:
+    """The tracks of `remove_jumps`, from reports that went through `thin_floods`, in tasks by ranges of time.
+
+    Each `block` of `length` seconds also holds the `look_back` seconds before it, which may not be longer.
+    To judge a vessel's first report there, it borrows the one directly before, however long ago that was.
+    """
+    blocks, block = slots_touched("ts", 0, look_back, length), F.col("block")
+    last_block = time_slot(shifted("ts", look_back), length)
+    ends = reports.groupBy("mmsi", last_block.alias("block")).agg(F.max(F.struct(*FIX)).alias("last"))
+    borrowers = F.sequence(F.greatest(block + 1, F.col("next_block") - 1), "next_block")
+    borrowed = (
+        ends.withColumn("next_block", F.lead(block).over(Window.partitionBy("mmsi").orderBy(block)))
+        .dropna(subset="next_block")
+        .select("mmsi", "last.*", F.explode(borrowers).alias("block"))
+    )
+    # In the order of their tracks, the reports compress better in the shuffle.
+    own = reports.sortWithinPartitions("mmsi", "ts").select(F.explode(blocks).alias("block"), "*")
+    rows = own.unionByName(borrowed, allowMissingColumns=True)
+    return _without_jumps(rows.repartitionByRange(n_tasks, block), rule, "block").where(last_block >= block)
+
+
+def _without_jumps(reports: DataFrame, rule: JumpRule, *within: str) -> DataFrame:
+    in_order = Window.partitionBy("mmsi", time_slot("ts", DAY), *within).orderBy(*FIX, *copy_preference())
+    return _with_step(reports, in_order).where(jump_reason(rule).isNull()).select(*REPORT_COLUMNS, *within)
+
+
+def thin_floods(reports: DataFrame, floods: HotKeys) -> DataFrame:
+    """Of flooded vessel-days, keep only the reports that bear on which ones are jumps."""
+    return floods.treat(reports.select(REPORT_COLUMNS), _ends_of_seconds)
 
 
 def _ends_of_seconds(reports: DataFrame) -> DataFrame:

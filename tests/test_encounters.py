@@ -128,3 +128,17 @@ def test_an_event_follows_a_chain_until_the_gap_is_too_long(spark):
     chain = [pair(600 * n, ids=ids) for n, ids in enumerate(["cd", "bc", "ab"])]
     found = company.linked_events(candidate_rows(spark, [*chain, pair(1801, ids="ae")]))
     assert records(found, "first_mmsi", "n_candidates", "vessels") == [("c", 3, ["a", "b", "c", "d"])]
+
+
+def test_contact_takes_one_shuffle_and_is_the_same_however_the_pairs_are_batched(spark, configured, capsys):
+    rows = [pair(second, 1.0 + (7 * second + n) % 11, ts_2=at(second + n)) for second in range(150) for n in range(3)]
+    whole = pair_rows(spark, rows).coalesce(1)
+    contact = candidates.with_contact(whole)
+    closest = records(candidates.closest_per_minute(whole), *candidates.CANDIDATE_COLUMNS)
+    assert records(contact, *candidates.CANDIDATE_COLUMNS) == closest
+    expected = records(contact, *contact.columns)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        scattered = candidates.with_contact(pair_rows(spark, rows))
+        assert records(scattered, *contact.columns) == expected
+        scattered.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
