@@ -5,6 +5,7 @@ read and rewrite just the days that they must, and both can be repeated safely.
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,15 +13,16 @@ from pyspark.sql import functions as F
 
 from searoom.encounters import pairs
 from searoom.errors import MissingInputError, OutOfOrderError
-from searoom.functions.clock import utc_text
+from searoom.functions.clock import HOUR, time_slot, utc_text
 from searoom.functions.columns import fails, first_match
 from searoom.functions.validity import has_position, is_moving
 from searoom.operators.ranking import best_per_group
 from searoom.operators.skew import HotKeys
 from searoom.plans.store import with_day
 from searoom.settings import DEFAULTS, Settings, SpeedRange
+from searoom.sources import files
 from searoom.sources.tables import Table, partition_values, table_exists
-from searoom.sources.workspace import materialize
+from searoom.sources.workspace import materialize, shared_folder
 from searoom.tracks.cleaning import POSITION_KEY, REPORT_COLUMNS, drop_repeats, find_floods
 
 _DELIVERIES = "deliveries"
@@ -107,15 +109,20 @@ def refresh_pairs(
 ) -> DataFrame:
     """Detect the given days again and store those whose pairs differ. Returns the differences."""
     positions.recover()
-    fresh = materialize(pairs.detect(positions.read(days), settings))
-    differences = materialize(compare_pairs(stored_pairs.read(days), fresh))
-    changed_days = partition_values(differences, "event_date")
-    stored_pairs.replace(fresh.where(F.col("event_date").isin(changed_days)), changed_days)
+    with files.staging_folder(positions.spark, shared_folder(positions.spark)) as folder:
+        fresh = replace(stored_pairs, path=f"{folder}/pairs")
+        fresh.overwrite(pairs.detect(positions.read(days), settings, by_day=True), regroup=False)
+        differences = materialize(compare_pairs(stored_pairs.read(days), fresh.read()))
+        changed_days = partition_values(differences, "event_date")
+        stored_pairs.without_regrouping().replace(fresh.read(changed_days), changed_days)
     return differences
 
 
 def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The pairs that were 'added', 'removed' or 'changed', with their distance before and after."""
+    """The pairs that were 'added', 'removed' or 'changed', with their distance before and after.
+
+    Each side holds a pair once. Those of two vessels in one hour travel together, since they compress well so.
+    """
     content = F.struct(
         *(f"{name}_{side}" for side in (1, 2) for name in ("vessel_name", "latitude", "longitude", "sog"))
     )
@@ -126,7 +133,11 @@ def compare_pairs(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     kinds = [(F.isnull("old"), "added"), (F.isnull("new"), "removed"), (F.col("old") != F.col("new"), "changed")]
     return (
-        before.join(after, key, "full")
+        before.unionByName(after, allowMissingColumns=True)
+        .withColumn("hour", time_slot("ts_1", HOUR))
+        .repartition(*pairs.VESSEL_PAIR, "hour")
+        .groupBy("hour", *key)
+        .agg(*(F.max(name).alias(name) for name in ("old", "new", "old_distance_m", "new_distance_m")))
         .select(*key, first_match(kinds).alias("change_kind"), "old_distance_m", "new_distance_m")
         .dropna(subset="change_kind")
     )

@@ -98,7 +98,7 @@ def refresh_close_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     study = Study(spark, data_dir)
     folder = new_run_folder(spark, "refresh")
     stored_pairs = pair_table(spark, f"{folder}/close_pairs")
-    stored_pairs.overwrite(study.close_pairs)
+    stored_pairs.overwrite(study.traffic.close_pairs_by_day(), regroup=False)
     positions, touched_days = _corrected_positions(study, folder)
     return corrections.refresh_pairs(positions, stored_pairs, touched_days, study.settings)
 

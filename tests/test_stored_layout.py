@@ -4,12 +4,14 @@ import random
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from searoom.encounters import pairs
 from searoom.operators import proximity, skew
+from searoom.plans import corrections, store
 from searoom.settings import DEFAULTS
 from searoom.tracks import cleaning
-from tests.builders import MIDNIGHT, records, report, table
+from tests.builders import DAY, MIDNIGHT, at, records, report, table
 
 
 @pytest.fixture
@@ -38,3 +40,46 @@ def test_pairs_by_day_lose_nothing_at_the_edges_of_blocks(reports, monkeypatch,
         monkeypatch.setattr(skew, "ROWS_PER_TASK", 20)
     assert len(expected) > 20
     assert records(pairs.detect(reports, settings, by_day=True), *pairs.PAIR_COLUMNS) == expected
+
+
+def correct(spark, folder):
+    """Store three vessels side by side on two days, rename one and withdraw one. Returns the stored pairs."""
+    positions, stored = store.corrected_table(spark, f"{folder}/positions"), store.pair_table(spark, f"{folder}/pairs")
+    rows = [report(mmsi, day * DAY, int(mmsi)) for day in range(2) for mmsi in "1123"]
+    changes = [
+        rows[0] | {"change_id": 1, "delivered_at": at(5 * DAY), "change_kind": "upsert", "vessel_name": "NEW"},
+        rows[-1] | {"change_id": 2, "delivered_at": at(5 * DAY), "change_kind": "delete"},
+    ]
+    stored.create()
+    corrections.start_table(table(spark, rows), positions)
+    days = corrections.merge_changes(table(spark, changes, "position_changes"), positions, f"{folder}/rejected")
+    corrections.refresh_pairs(positions, stored, days)
+    return records(stored.read(), "event_date", "vessel_name_1", "mmsi_2")
+
+
+CORRECTED = [
+    (at(0).date(), "BOAT 2", "3"),
+    (at(0).date(), "NEW", "2"),
+    (at(0).date(), "NEW", "3"),
+    (at(DAY).date(), "BOAT 1", "2"),
+]
+
+
+def test_corrections_shuffle_no_rows_just_to_store_them(spark, tmp_path, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer, path, **options):
+        if not path.endswith("rejected"):
+            writer._df.explain()
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    assert correct(spark, tmp_path) == CORRECTED
+    plans = capsys.readouterr().out
+    assert "REBALANCE" not in plans and "SortMergeJoin" not in plans and "partitioning(cell" not in plans
+    assert plans.count("REPARTITION_BY_") == 3
+
+
+def test_flooded_days_are_corrected_like_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "FLOOD_REPORTS", 0.5)
+    assert correct(spark, tmp_path) == CORRECTED
