@@ -12,6 +12,7 @@ from searoom.incidents.trajectories import TRACK_KEY, track_keys
 from searoom.learning.classifier import TEST, TRAIN, UNLABELLED, Classifier
 from searoom.operators.intervals import Span
 from searoom.operators.pairing import per_vessel
+from searoom.operators.skew import count_tasks
 from searoom.settings import DEFAULTS, Settings
 from searoom.sources.workspace import materialize, materialize_with_ids
 
@@ -105,7 +106,8 @@ def _closeness(seconds: DataFrame) -> DataFrame:
     )
     at_event = F.abs("second") <= 2 * TIME_SLACK_SECONDS
     return (
-        seconds.withColumn("is_first", F.col("mmsi") == F.min("mmsi").over(incident))
+        seconds.repartition(count_tasks(seconds.sparkSession, seconds.count()), "incident_id")
+        .withColumn("is_first", F.col("mmsi") == F.min("mmsi").over(incident))
         .withColumns({"earlier": other_vessel(F.asc("second")), "later": other_vessel(F.desc("second"))})
         .withColumns(
             {"apart": apart, "from_last": haversine_m("latitude", "longitude", earlier.latitude, earlier.longitude)}

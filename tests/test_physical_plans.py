@@ -7,6 +7,7 @@ import pytest
 
 from searoom import catalog
 from searoom.encounters import pairs
+from searoom.learning import collisions
 from searoom.operators import proximity, skew
 from searoom.operators.intervals import Span
 from searoom.plans import store
@@ -140,3 +141,15 @@ def test_the_join_of_events_with_a_flooded_slot_is_split(spark, configured, fina
     }
     with configured(as_if_large):
         assert "skew=true" in final_plan(operation(Span("event_ts", 600, 600), events, reports))
+
+
+@pytest.mark.parametrize("n_events", [30, 90])
+def test_more_evidence_is_sorted_in_more_tasks_and_not_in_larger_ones(spark, monkeypatch, final_plan, n_events):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 20, raising=False)
+    vessels = spark.range(2 * n_events).selectExpr(
+        "id div 2 AS incident_id", "string(id) AS mmsi", f"timestamp_seconds({int(NOON.timestamp())}) AS event_ts"
+    )
+    feed = table(spark, [report(str(mmsi), second) for mmsi in range(2 * n_events) for second in range(10)])
+    plan = final_plan(collisions.event_features(vessels, feed))
+    below_the_windows = plan.rsplit("Window", 1)[1]
+    assert int(re.search(r"hashpartitioning\(incident_id#\w+, (\d+)\)", below_the_windows)[1]) >= n_events
