@@ -105,9 +105,11 @@ def _closeness(seconds: DataFrame) -> DataFrame:
         earlier.longitude + signed_angle(earlier.longitude, later.longitude) * share,
     )
     at_event = F.abs("second") <= 2 * TIME_SLACK_SECONDS
+    # Ordered only so that it shares the sort of the window that follows.
+    whole = incident.orderBy("second").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         seconds.repartition(count_tasks(seconds.sparkSession, seconds.count()), "incident_id")
-        .withColumn("is_first", F.col("mmsi") == F.min("mmsi").over(incident))
+        .withColumn("is_first", F.col("mmsi") == F.min("mmsi").over(whole))
         .withColumns({"earlier": other_vessel(F.asc("second")), "later": other_vessel(F.desc("second"))})
         .withColumns(
             {"apart": apart, "from_last": haversine_m("latitude", "longitude", earlier.latitude, earlier.longitude)}

@@ -153,3 +153,4 @@ def test_more_evidence_is_sorted_in_more_tasks_and_not_in_larger_ones(spark, mon
     plan = final_plan(collisions.event_features(vessels, feed))
     below_the_windows = plan.rsplit("Window", 1)[1]
     assert int(re.search(r"hashpartitioning\(incident_id#\w+, (\d+)\)", below_the_windows)[1]) >= n_events
+    assert len(re.findall(r"Sort \[incident_id#\w+ ASC NULLS FIRST, second", plan)) == 2
